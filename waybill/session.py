@@ -1,0 +1,24 @@
+"""The Spark session that the command line uses.
+
+The library works with any session. These settings only make it faster and easier to read.
+"""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The default timestamp encoding has no statistics, so time filters could not skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with the recommended settings, overridden by ``settings``."""
+    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    return SparkSession.builder.appName("waybill").config(conf=conf).getOrCreate()

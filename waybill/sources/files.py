@@ -1,0 +1,27 @@
+"""Folder listings on whichever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it knows it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(location)
+    )
+    # One call for the whole listing: asking each entry for its name is a call to the JVM.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())

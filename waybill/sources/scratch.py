@@ -1,0 +1,56 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill.sources.files import hadoop_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new shared folder that lasts until the application ends."""
+    path = f"{shared_folder(spark)}/waybill-{uuid4().hex}"
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table.
+
+    This cuts the lineage, survives the loss of executors, and tells the optimizer the true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Hold rows on the executors for the length of a block, and give their number.
+
+    The lineage is kept, so what a lost executor held is computed again.
+    """
+    rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
