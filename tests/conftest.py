@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import settings
+from waybill.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from waybill.session import build_session
+from waybill.sources.folders import FolderStore
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +44,29 @@ def tiny_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_tables(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> FolderStore:
+    return FolderStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def eager_splitting(spark):
+    """Treat even a small key as hot if it holds a large share of the rows."""
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "1"}):
+        yield

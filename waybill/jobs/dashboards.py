@@ -26,21 +26,21 @@ from waybill.sources.store import Store
 Panels = Mapping[str, Callable[[], DataFrame]]
 
 
-def write_panels(store: Store, panels: Panels) -> dict[str, DataFrame]:
+def write_panels(target: Store, panels: Panels) -> dict[str, DataFrame]:
     """Replace the table ``panel_<name>`` of each panel, and return the written tables."""
 
     def write(name: str) -> DataFrame:
         rows = panels[name]()
         spec = TableSpec.of(f"panel_{name}", rows)
-        store.replace(spec, rows)
-        return store.read(spec)
+        target.replace(spec, rows)
+        return target.read(spec)
 
-    written = run_together(store.spark, [partial(write, name) for name in panels])
+    written = run_together(target.spark, [partial(write, name) for name in panels])
     return dict(zip(panels, written, strict=True))
 
 
 def refresh_operations(
-    store: Store, start: datetime, end: datetime, routes_as_of: datetime | None = None
+    store: Store, target: Store, start: datetime, end: datetime, routes_as_of: datetime | None = None
 ) -> DataFrame:
     """Write the operations panels, and return the banded tiles and each chart's number of rows.
 
@@ -49,7 +49,7 @@ def refresh_operations(
     """
     shipments, events = store.read(SHIPMENTS), store.read(SHIPMENT_EVENTS)
     charts = write_panels(
-        store,
+        target,
         {
             "operations_tiles": lambda: kpis.as_tiles(kpis.shipment_totals(shipments)),
             "status_counts": lambda: kpis.count_by_status(shipments),
@@ -67,11 +67,11 @@ def refresh_operations(
     return stack(tiles, *sizes)
 
 
-def refresh_intelligence(store: Store, as_of: datetime) -> DataFrame:
+def refresh_intelligence(store: Store, target: Store, as_of: datetime) -> DataFrame:
     """Write the intelligence panels, and return the tiles, top warehouses and the last hour."""
     shipments, assessments = store.read(SHIPMENTS), store.read(SHIPMENT_RISK)
     panels = write_panels(
-        store,
+        target,
         {
             "executive_kpis": lambda: executive.with_json(key_figures(store, as_of)),
             "risk_distribution": lambda: risk.count_by_level(assessments),

@@ -33,7 +33,9 @@ def rebuild(events: DataFrame, store: Store, as_of: datetime) -> None:
     shipments = store.read(SHIPMENTS)
 
     def warehouses() -> None:
-        store.replace(WAREHOUSE_HEALTH, health_updates(shipments, as_of))
+        # Shipments without a warehouse must not sway the rate of one that is called "Unknown".
+        placed = shipments.where("warehouse_id IS NOT NULL")
+        store.replace(WAREHOUSE_HEALTH, health_updates(placed, as_of))
 
     def regions() -> None:
         no_history = REGION_PERFORMANCE.empty(spark)

@@ -18,6 +18,7 @@ MAX_PLAUSIBLE_KMH = 150
 
 # A group's record is blended with this many average rows, so that a small group says little.
 PRIOR_ROWS = 20
+FOLDS = 5
 
 RIDGE_PENALTY = 0.001
 
@@ -78,40 +79,57 @@ class Examples:
         )
 
 
-def examples(bookings: DataFrame, groups: Sequence[str]) -> Examples:
+def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Examples:
     """Describe bookings by their amounts and by the record of each of their ``groups``.
 
     ``bookings`` has a boolean ``lesson``: the outcome on training rows, and null on all others. A
     group's record is the log odds of its lessons against those of all groups. It takes two
-    features however many vehicles or warehouses there are, and is 0 for one never seen. A training
-    row's own lesson is left out of its record, or the model would learn to trust records too much.
+    features however many vehicles or warehouses there are, and is 0 for one never seen.
+
+    Training rows are dealt into folds by ``fold_by`` and see only the records of the other folds.
+    A record that included a row's own lesson would give the answer away.
     """
-    members = ", ".join(f"'{name}', {name}" for name in groups)
-    records = materialize(
-        bookings.where("lesson IS NOT NULL")
-        .selectExpr(f"stack({len(groups)}, {members}) AS (kind, member)", "lesson")
-        .groupBy("kind", "member")
-        .agg(F.expr("count(*) AS seen"), F.expr("count_if(lesson) AS positive"))
+    rows = bookings.selectExpr(
+        "*",
+        f"if(lesson IS NULL, NULL, int(pmod(xxhash64({fold_by}), {FOLDS}))) AS fold",
+        *(f"{value} AS {name}" for name, value in AMOUNTS.items()),
     )
-    lessons, positives = (
+    records = materialize(_count_lessons(rows, groups))
+    positives, negatives = (
         records.where(F.col("kind") == groups[0])
-        .selectExpr("zeroifnull(sum(seen))", "zeroifnull(sum(positive))")
+        .selectExpr("zeroifnull(sum(positives))", "zeroifnull(sum(negatives))")
         .first()
     )
-    rate = _base_rate(lessons, positives)
-    good = f"zeroifnull(seen - positive) - int(lesson <=> false) + {PRIOR_ROWS * (1 - rate)}D"
-    bad = f"zeroifnull(positive) - int(lesson <=> true) + {PRIOR_ROWS * rate}D"
-    record = f"ln(({bad}) / ({good})) - ({log(rate / (1 - rate))}D)"
+    rate = _base_rate(positives + negatives, positives)
 
-    rows = bookings.selectExpr("*", *(f"{value} AS {name}" for name, value in AMOUNTS.items()))
+    def against_the_prior(count: str, share: float) -> str:
+        outside_the_fold = f"zeroifnull({count}) - zeroifnull({count}_by_fold[fold])"
+        return f"log1p(({outside_the_fold}) / {PRIOR_ROWS * share}D)"
+
+    record = f"{against_the_prior('positives', rate)} - {against_the_prior('negatives', 1 - rate)}"
     features = list(BOOKING_FEATURES)
     for name in groups:
-        counts = records.where(F.col("kind") == name).drop("kind").withColumnRenamed("member", name)
-        rows = join_on(rows, counts, [name], "left").selectExpr("*", f"{record} AS {name}_record")
-        rows = rows.drop("seen", "positive")
+        counts = records.where(F.col("kind") == name).withColumnRenamed("member", name)
+        joined = join_on(rows, counts, [name], "left")
+        rows = joined.selectExpr(*rows.columns, f"{record} AS {name}_record")
         features += [f"{name}_record", f"{name}_record * sqrt(km)"]
     described = rows.selectExpr(*bookings.columns, f"array({', '.join(features)}) AS features")
-    return Examples(described, lessons, positives)
+    return Examples(described, positives + negatives, positives)
+
+
+def _count_lessons(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per ``kind`` of group and ``member``, its true and false lessons in all and in each fold."""
+    counts = []
+    for name, condition in {"positives": "lesson", "negatives": "NOT lesson"}.items():
+        by_fold = ", ".join(f"count_if({condition} AND fold = {fold})" for fold in range(FOLDS))
+        counts += [f"count_if({condition}) AS {name}", f"array({by_fold}) AS {name}_by_fold"]
+    members = ", ".join(f"'{name}', {name}" for name in groups)
+    return (
+        rows.where("lesson IS NOT NULL")
+        .selectExpr(f"stack({len(groups)}, {members}) AS (kind, member)", "lesson", "fold")
+        .groupBy("kind", "member")
+        .agg(*map(F.expr, counts))
+    )
 
 
 def _base_rate(lessons: int, positives: int) -> float:

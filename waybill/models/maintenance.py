@@ -38,9 +38,8 @@ def hauls(events: DataFrame) -> DataFrame:
 
 def assess_vehicles(events: DataFrame) -> DataFrame:
     """One row per vehicle: its use, its delays against expectation, and ``needs_maintenance``."""
-    described = examples(
-        materialize(hauls(events)).withColumnRenamed("delayed", "lesson"), ["region", "warehouse_id"]
-    )
+    lessons = materialize(hauls(events)).withColumnRenamed("delayed", "lesson")
+    described = examples(lessons, ["region", "warehouse_id"], fold_by="vehicle_id")
     vehicles = materialize(
         described.rows.withColumn("chance", described.probability())
         .groupBy("vehicle_id")

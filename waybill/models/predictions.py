@@ -48,4 +48,5 @@ def _bookings(shipments: DataFrame, cutoff: datetime) -> Examples:
         "overrun": overrun_hours(),
         "lesson": F.when(~is_new, violated),
     }
-    return examples(shipments.withColumns(outcomes), ["region", "warehouse_id", "vehicle_id"])
+    groups = ["region", "warehouse_id", "vehicle_id"]
+    return examples(shipments.withColumns(outcomes), groups, fold_by="shipment_id")

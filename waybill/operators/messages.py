@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.delays import delayed_by_hours
 from waybill.functions.times import TEXT_TIME_OPTIONS, instant, parse_iso_time
-from waybill.schemas import EVENT_FIELDS, REQUIRED_FIELDS
+from waybill.schemas import EVENT_FIELDS, REQUIRED_FIELDS, SHIPMENT_EVENTS
 
 # The wire format: the event fields, with plain numbers for amounts and text for times.
 WIRE_NAMES = {name: "timestamp" if name == "event_timestamp" else name for name in EVENT_FIELDS}
@@ -29,24 +29,13 @@ def decode_messages(messages: DataFrame, allow_non_finite: bool = False) -> Data
     payload is not a JSON object, all are null. ``created_at_given`` tells an unreadable creation
     time from a missing one. ``allow_non_finite`` reads "NaN" and "Infinity" as numbers.
     """
-    # Spark reports a mistyped field and a cut-off payload alike, and overlooks trailing text.
-    # Inside an envelope, only a syntactically whole payload lets the parser reach `complete`.
-    envelope = F.from_json(
-        F.concat(F.lit('{"event":'), "payload", F.lit(',"complete":true}')),
-        f"event struct<{WIRE_SCHEMA}>, complete boolean",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_non_finite).lower()},
-    )
-    # A generator keeps later filters from being pushed down, which would parse every payload again.
-    opened = messages.select("*", F.inline_outer(F.array(envelope))).selectExpr(
-        *messages.columns, "CASE WHEN complete THEN event END AS event"
-    )
     fields = [
         parse_iso_time(f"event.{WIRE_NAMES[name]}").alias(name)
         if kind == "timestamp"
         else f"event.{name}"
         for name, kind in EVENT_FIELDS.items()
     ]
-    return opened.select(
+    return _with_event(messages, allow_non_finite).select(
         *messages.columns,
         F.expr("event IS NOT NULL AS well_formed"),
         F.expr("(event.created_at != '') <=> true AS created_at_given"),
@@ -54,6 +43,27 @@ def decode_messages(messages: DataFrame, allow_non_finite: bool = False) -> Data
     )
 
 
+def _with_event(messages: DataFrame, allow_non_finite: bool) -> DataFrame:
+    """Add ``event``: a struct of the wire fields, or null unless the payload is one JSON object.
+
+    Spark's parser overlooks text after an object, so payloads are parsed inside an envelope whose
+    end it has to reach. It also reports a mistyped field and broken syntax alike. The few payloads
+    with either are parsed once more, without typed fields, to tell which it was.
+    """
+    envelope = F.concat(F.lit('{"events":['), "payload", F.lit('],"complete":true}'))
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(allow_non_finite).lower(),
+        "columnNameOfCorruptRecord": "faulty",
+    }
+    schema = f"events array<struct<{WIRE_SCHEMA}>>, complete boolean, faulty string"
+    sound = F.isnull("faulty") | F.from_json(envelope, "complete boolean", options)["complete"]
+    event = F.when(F.expr("complete AND size(events) = 1") & sound, F.expr("events[0]"))
+    # A generator keeps later filters from being pushed down, which would parse every payload again.
+    parsed = messages.select("*", F.inline_outer(F.array(F.from_json(envelope, schema, options))))
+    return parsed.select(*messages.columns, event.alias("event"))
+
+
 def round_amounts(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({name: F.round(name, 2) for name in AMOUNT_FIELDS})
 
@@ -75,6 +85,12 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def accepted_events(messages: DataFrame) -> DataFrame:
+    """The messages that pass the checks, as rows of the event feed."""
+    accepted = check_messages(messages).where("accepted")
+    return SHIPMENT_EVENTS.conform(accepted.withColumnRenamed("message_seq", "ingest_seq"))
+
+
 def fill_gaps(decoded: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Complete decoded messages for the state-keeping jobs and flag delays by hours.
 

@@ -85,11 +85,13 @@ def performance_updates(
     used again. Repeating an interrupted refresh therefore finds the same trends and drops.
     """
     now = instant(as_of)
-    redone = F.when(F.col("calculated_at") == now, F.col("previous_rate"))
-    baseline = stored.select("region", F.coalesce(redone, "on_time_rate").alias("previous_rate"))
+    redone = F.col("compared_at") == now
+    basis = F.when(redone, F.col("previous_rate")).otherwise(F.col("on_time_rate"))
+    baseline = stored.select("region", basis.alias("previous_rate"))
     compared = recent_region_figures(shipments, as_of, look_back).join(baseline, "region", "left")
     trend = RateChange.since_rate("previous_rate").trend()
-    return REGION_PERFORMANCE.conform(compared.withColumns({"trend": trend, "calculated_at": now}))
+    verdict = {"trend": trend, "calculated_at": now, "compared_at": now}
+    return REGION_PERFORMANCE.conform(compared.withColumns(verdict))
 
 
 def worst_first(performance: DataFrame) -> DataFrame:

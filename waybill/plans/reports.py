@@ -9,7 +9,14 @@ from waybill.jobs import dashboards, reports
 from waybill.operators import executive, kpis, listings, summaries
 from waybill.operators.rows import side_by_side
 from waybill.operators.shipments import matching
-from waybill.plans.base import FEED_AS_OF, STORED_AS_OF, named_query, output_folder, working_store
+from waybill.plans.base import (
+    FEED_AS_OF,
+    STORED_AS_OF,
+    empty_store,
+    named_query,
+    output_folder,
+    working_store,
+)
 from waybill.schemas import (
     ALERTS,
     SHIPMENT_EVENTS,
@@ -105,8 +112,8 @@ def operations_dashboard_job(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the operations dashboard's tables, and return its tiles and the size of each chart."""
-    store = working_store(spark, data_dir, out_dir)
-    return dashboards.refresh_operations(store, start, end, routes_as_of)
+    store, target = existing_store(spark, data_dir), empty_store(spark, out_dir)
+    return dashboards.refresh_operations(store, target, start, end, routes_as_of)
 
 
 @named_query
@@ -118,7 +125,8 @@ def intelligence_dashboard_job(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the intelligence dashboard's tables, and return its tiles, top list and last hour."""
-    return dashboards.refresh_intelligence(working_store(spark, data_dir, out_dir), as_of)
+    store, target = existing_store(spark, data_dir), empty_store(spark, out_dir)
+    return dashboards.refresh_intelligence(store, target, as_of)
 
 
 # Executive figures

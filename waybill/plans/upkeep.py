@@ -20,6 +20,7 @@ from waybill.schemas import (
     SHIPMENT_RISK,
     SHIPMENTS,
     SLA_VIOLATIONS,
+    TREND_BASIS,
     WAREHOUSE_HEALTH,
     TableSpec,
 )
@@ -74,7 +75,7 @@ def upsert_region_performance(
     """Reassess regions on the last day's shipments, and merge them into the region snapshot."""
     store = working_store(spark, data_dir, out_dir)
     refresh.refresh_regions(store, as_of)
-    return store.read(REGION_PERFORMANCE).drop("previous_rate")
+    return store.read(REGION_PERFORMANCE).drop(*TREND_BASIS)
 
 
 @named_query

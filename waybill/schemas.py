@@ -150,6 +150,9 @@ WAREHOUSE_HEALTH = TableSpec(
     fixed=("capacity",),
 )
 
+# The rate that a region's trend was judged against, and when. Older files read as null here.
+TREND_BASIS = {"previous_rate": PERCENT, "compared_at": "timestamp"}
+
 REGION_PERFORMANCE = TableSpec(
     "region_performance",
     {
@@ -162,8 +165,7 @@ REGION_PERFORMANCE = TableSpec(
         "avg_delivery_hours": HOURS,
         "trend": "string",
         "calculated_at": "timestamp",
-        # The rate that the trend was judged against. Files without the column read as null.
-        "previous_rate": PERCENT,
+        **TREND_BASIS,
     },
     key=("region",),
 )

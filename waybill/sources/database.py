@@ -4,7 +4,7 @@ Executors write their rows in parallel to a staging table. One transaction then
 target and records the write's tag.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -14,9 +14,11 @@ from waybill.schemas import TableSpec
 from waybill.sources.store import Store
 
 WRITES_TABLE = "waybill_writes"
-MAX_KEY_LENGTH = 1000
 
-# From a table and the query that yields its staged rows, the statements that apply them.
+# Not every database can index or compare unbounded text.
+KEY_TEXT = "VARCHAR(1000)"
+
+# From a table and the name of its staging table, the statements that apply the staged rows.
 Statements = Callable[[TableSpec, str], list[str]]
 
 
@@ -69,7 +71,8 @@ class DatabaseStore(Store):
             self._create(spec)
         staging = f"{spec.name}_{uuid4().hex[:12]}"
         try:
-            self._load(spec, spec.conform(rows), staging)
+            options = {**self._properties, "numPartitions": str(self._connections)}
+            spec.conform(rows).write.jdbc(self._url, staging, properties=options)
             with self._transaction() as connection:
                 for statement in statements(spec, staging):
                     _prepared(connection, statement).execute()
@@ -81,18 +84,13 @@ class DatabaseStore(Store):
                 self._execute(f"DROP TABLE {staging}")
 
     def _create(self, spec: TableSpec) -> None:
-        self._load(spec, spec.empty(self.spark), spec.name)
+        writer = spec.empty(self.spark).write
+        if types := [f"{name} {KEY_TEXT}" for name in spec.key if _is_text_key(spec, name)]:
+            writer = writer.option("createTableColumnTypes", ", ".join(types))
+        writer.jdbc(self._url, spec.name, properties=self._properties)
         if spec.key:
             index = f"{spec.name}_key ON {spec.name} ({_listed(spec.key)})"
-            self._execute(f"CREATE UNIQUE INDEX {index}")
-
-    def _load(self, spec: TableSpec, rows: DataFrame, table: str) -> None:
-        options = {**self._properties, "numPartitions": str(self._connections)}
-        text_keys = [name for name in spec.key if spec.columns[name] == "string"]
-        if text_keys:
-            types = [f"{name} VARCHAR({MAX_KEY_LENGTH})" for name in text_keys]
-            options["createTableColumnTypes"] = ", ".join(types)
-        rows.write.jdbc(self._url, table, properties=options)
+            self._execute(f"CREATE INDEX {index}")
 
     def _read_ranges(self, spec: TableSpec) -> dict[str, str]:
         """Options that split a read into ranges of the first id or time column."""
@@ -153,13 +151,25 @@ def _prepared(connection, sql: str, *values: str):
     return statement
 
 
-def _listed(names, prefix: str = "") -> str:
-    return ", ".join(f'{prefix}"{name}"' for name in names)
+def _is_text_key(spec: TableSpec, name: str) -> bool:
+    return name in spec.key and spec.columns[name] == "string"
+
+
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _staged(spec: TableSpec) -> dict[str, str]:
+    """For each column, its value in the staging table ``s``."""
+    return {
+        name: f'CAST(s."{name}" AS {KEY_TEXT})' if _is_text_key(spec, name) else f's."{name}"'
+        for name in spec.columns
+    }
 
 
 def _append_statements(spec: TableSpec, staging: str) -> list[str]:
-    columns = _listed(spec.columns)
-    return [f"INSERT INTO {spec.name} ({columns}) SELECT {columns} FROM {staging}"]
+    values = ", ".join(_staged(spec).values())
+    return [f"INSERT INTO {spec.name} ({_listed(spec.columns)}) SELECT {values} FROM {staging} s"]
 
 
 def _replace_statements(spec: TableSpec, staging: str) -> list[str]:
@@ -167,16 +177,22 @@ def _replace_statements(spec: TableSpec, staging: str) -> list[str]:
 
 
 def _upsert_statements(spec: TableSpec, staging: str) -> list[str]:
+    staged = _staged(spec)
+
+    def equal(name: str) -> str:
+        # Some databases ignore trailing spaces when they compare text.
+        same_length = f' AND LENGTH(t."{name}") = LENGTH({staged[name]})'
+        return f't."{name}" = {staged[name]}' + (same_length if _is_text_key(spec, name) else "")
+
     *nullable, last = spec.key
-    matches = [f't."{last}" = s."{last}"'] + [
-        f'(t."{name}" = s."{name}" OR (t."{name}" IS NULL AND s."{name}" IS NULL))'
-        for name in nullable
+    matches = [equal(last)] + [
+        f'({equal(name)} OR t."{name}" IS NULL AND s."{name}" IS NULL)' for name in nullable
     ]
     updated = [name for name in spec.columns if name not in (*spec.key, *spec.fixed)]
-    assignments = ", ".join(f'"{name}" = s."{name}"' for name in updated)
+    assignments = ", ".join(f'"{name}" = {staged[name]}' for name in updated)
     return [
         f"""MERGE INTO {spec.name} t USING {staging} s ON {" AND ".join(matches)}
             WHEN MATCHED THEN UPDATE SET {assignments}
             WHEN NOT MATCHED THEN
-                INSERT ({_listed(spec.columns)}) VALUES ({_listed(spec.columns, "s.")})"""
+                INSERT ({_listed(spec.columns)}) VALUES ({", ".join(staged.values())})"""
     ]

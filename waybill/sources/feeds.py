@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from waybill.schemas import SHIPMENT_MESSAGES, TableSpec
 
-TOPIC_SCHEME = "kafka://"
 MAX_TOPIC_PARTITIONS = 65_536
 
 

@@ -91,8 +91,8 @@ def run_scoring(
 def run_intelligence(
     messages: DataFrame, store: Store, schedule: Schedule, as_of: datetime | None = None
 ) -> DataFrame:
-    """Update shipments and risk until the stream ends, then refresh once and return the findings."""
-    run_scoring(messages, store, schedule, as_of)
+    """Update shipments and risk from the waiting messages, then refresh and list the findings."""
+    run_scoring(messages, store, Schedule(schedule.checkpoints, interval=None), as_of)
     return refresh(store, as_of or datetime.now(UTC))
 
 

@@ -71,11 +71,13 @@ def run_critical_risk_alerts(events: DataFrame, store: Store, schedule: Schedule
     await_end(start_stream("critical_risk_alerts", reports, write, schedule, prepare=first_alerts))
 
 
-def run_resend_filter(events: DataFrame, store: FolderStore, schedule: Schedule) -> None:
+def run_resend_filter(events: DataFrame, store: Store, schedule: Schedule) -> None:
     """Keep the first copy of every report in a dated log beside the store's tables.
 
     Copies share their event time, so a batch is compared only with the dates that it mentions.
     """
+    if not isinstance(store, FolderStore):
+        raise ValueError("The clean event log can only be kept in a folder")
     log = DatedLog(store.spark, store.root, CLEAN_EVENTS)
 
     def write(reports: DataFrame, _tag: str) -> None:
