@@ -34,7 +34,7 @@ STORED_TIMES = [
     datetime(1969, 12, 31, 23, 59, 59, 999999, UTC),
     None,
 ]
-BROKEN_PAYLOADS = [None, "", "null", "42", "[]", "{}", '{"status": "x"', '{"a": 1} tail', "{'a': 1}"]
+BROKEN_PAYLOADS = [None, "", "null", "42", "[]", "{}", '{"a": "x"', '{"a": 1} tail', "{'a': 1}"]
 MISTYPED_VALUES = ["soon", "12", True, 2.5, 1e12, [1], {"a": 1}]
 UNREADABLE_TIMES = ["", "n/a", "2025", "12:30", "2025-02-30T00:00:00Z", "2025-03-28T10:00:00"]
 
@@ -68,7 +68,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         lag = pick([0, 0, 0, 1, 600, 601, -1, 7200, 86400 * 2])
         sent_at = pick([received_at - timedelta(seconds=lag)] * 9 + [pick(STORED_TIMES)])
         created_at = pick([received_at - timedelta(hours=pick([0, 0, 2, 30, -30]))] * 9 + [None])
-        row = report(pick([HOT_SHIPMENT, pick(SHIPMENT_IDS), pick(SHIPMENT_IDS)]), created_at, sent_at)
+        shipment_id = pick([HOT_SHIPMENT, pick(SHIPMENT_IDS), pick(SHIPMENT_IDS)])
+        row = report(shipment_id, created_at, sent_at)
         return row | {name: None for name in schemas.REQUIRED_FIELDS if random.random() < 0.03}
 
     def payload(received_at: datetime) -> str | None:

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            # A zone with a half-hour offset and a clock change in March: no result may depend on it.
+            # No result may depend on the zone. This one is off by half hours and changes in March.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
     )

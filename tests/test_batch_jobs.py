@@ -1,5 +1,4 @@
 from functools import reduce
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +9,7 @@ from waybill.jobs.refresh import refresh
 from waybill.jobs.reports import record_snapshot
 from waybill.operators.rows import merge_by_key
 from waybill.operators.shipments import shipment_updates
-from waybill.plans import QUERIES
+from waybill.plans import QUERIES, upkeep
 from waybill.schemas import (
     ALERTS,
     DELIVERY_METRICS,
@@ -97,7 +96,7 @@ def test_a_rerun_leaves_the_written_table_the_same(spark, awkward_tables, tmp_pa
         ("new_delivery_metrics", DELIVERY_METRICS),
     ],
 )
-def test_appends_keep_stored_rows_and_add_new_ones_once(spark, awkward_tables, tmp_path, query, spec):
+def test_appends_keep_old_rows_and_add_new_ones_once(spark, awkward_tables, tmp_path, query, spec):
     stored = read_table(spark, awkward_tables, spec)
     added = QUERIES[query](spark, awkward_tables, out_dir=str(tmp_path))
     assert QUERIES[query](spark, awkward_tables, out_dir=str(tmp_path)).isEmpty()
@@ -137,7 +136,7 @@ def test_a_stopped_refresh_is_completed_by_a_rerun(
 
 def test_only_changed_metrics_get_a_new_time(spark, tiny_tables, tmp_path):
     later = at(days=1)
-    outcomes = QUERIES["refresh_stale_metrics"](spark, tiny_tables, as_of=later, out_dir=str(tmp_path))
+    outcomes = upkeep.refresh_stale_metrics(spark, tiny_tables, as_of=later, out_dir=str(tmp_path))
     written = records(read_table(spark, str(tmp_path), DELIVERY_METRICS))
     advanced = sorted(row["shipment_id"] for row in written if row["processed_at"] == later)
     assert advanced == values(outcomes.where("outcome != 'unchanged'"), "shipment_id")
@@ -180,7 +179,8 @@ def test_a_second_run_replaces_the_panel_tables(spark, tiny_tables, tmp_path, jo
     for panel in panels.split():
         newest = max((tmp_path / f"panel_{panel}").iterdir())
         spec = TableSpec.of(f"panel_{panel}", spark.read.parquet(str(newest)))
-        assert_same_rows(read_table(spark, str(tmp_path), spec), run_sql(tiny_tables, sql_of(panel)))
+        written = read_table(spark, str(tmp_path), spec)
+        assert_same_rows(written, run_sql(tiny_tables, sql_of(panel)))
 
 
 def test_each_report_has_its_own_folder_and_a_header_even_if_empty(spark, empty_tables, tmp_path):
@@ -198,7 +198,7 @@ def test_each_report_has_its_own_folder_and_a_header_even_if_empty(spark, empty_
     }
 
 
-def test_the_history_holds_one_snapshot_per_time_and_serves_the_newest(spark, tiny_tables, tmp_path):
+def test_history_holds_one_snapshot_per_time_and_serves_the_newest(spark, tiny_tables, tmp_path):
     store = FolderStore(spark, str(tmp_path), tiny_tables)
     for as_of in (NOW, NOW, at(days=-1)):
         assert values(record_snapshot(store, as_of), "calculated_at") == [NOW]

@@ -14,7 +14,7 @@ from waybill.streaming.trackers import VEHICLE_POSITIONS
 
 @pytest.fixture
 def run(spark, tiny_tables, tmp_path, capsys):
-    """Run a command line in which ``{data}`` and ``{work}`` stand for folders; return its output."""
+    """Run a command line in which ``{data}`` and ``{work}`` are folders; return its output."""
 
     def run_line(line: str) -> str:
         main(shlex.split(line.format(data=tiny_tables, work=tmp_path)), spark)
@@ -32,17 +32,23 @@ def test_from_published_events_to_reports(run, spark, tiny_tables, tmp_path):
 
     shipments = read_table(spark, str(tmp_path / "tables"), schemas.SHIPMENTS).count()
     assert f"|{shipments} " in run("snapshot " + tables)
-    assert f"|{shipments} " in run("sql 'SELECT sum(shipment_count) FROM v_risk_distribution' " + tables)
+    assessed = "SELECT sum(shipment_count) FROM v_risk_distribution"
+    assert f"|{shipments} " in run(f"sql '{assessed}' {tables}")
     assert "daily_brief" in run("export-reports --out {work}/reports " + tables)
     assert "bottlenecks" in run("intelligence-dashboard --out {work}/panels " + tables)
-    assert "00000001" in run("compact shipments --tables {work}/tables")
+    run("compact shipments --tables {work}/tables")
+    assert "/shipments/00000001" in run("superseded --tables {work}/tables")
     assert read_table(spark, str(tmp_path / "tables"), schemas.SHIPMENTS).count() == shipments
 
 
 @pytest.mark.parametrize(
     ("command", "spec", "query"),
     [
-        ("ingest --source {data}/shipment_messages.parquet", schemas.EVENT_LOG, "stream_ingest_job"),
+        (
+            "ingest --source {data}/shipment_messages.parquet",
+            schemas.EVENT_LOG,
+            "stream_ingest_job",
+        ),
         (
             "track vehicle-positions --source {data}/shipment_events.parquet",
             VEHICLE_POSITIONS,
@@ -75,8 +81,8 @@ def test_other_batch_commands(run, spark, tmp_path):
 
 
 def test_query_options_come_from_the_querys_signature(run, spark):
-    line = "query recent_shipments --tables {data} --status '' --region south --limit 3 --json {work}"
-    written = spark.read.json(run(line).strip())
+    line = "query recent_shipments --tables {data} --status '' --region south --limit 3"
+    written = spark.read.json(run(line + " --json {work}").strip())
     assert values(written, "row_rank", "region") == [(1, "south"), (2, "south"), (3, "south")]
 
 

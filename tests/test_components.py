@@ -1,8 +1,7 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
-
-import pytest
+from unittest.mock import Mock
 
 from tests.support import frame, settings, values
 from waybill.operators import components
@@ -56,12 +55,11 @@ def mixed_graph() -> list[tuple[int, int]]:
 
 
 def test_long_chains_take_few_passes_across_many_tasks(spark, monkeypatch):
-    passes = []
-    materialize = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    passes = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", passes)
     with settings(spark, MANY_TASKS):
         assert computed(spark, mixed_graph()) == searched(mixed_graph())
-    assert 1 < len(passes) < 25
+    assert 1 < passes.call_count < 25
 
 
 def test_a_task_may_see_its_links_in_several_merges(spark):

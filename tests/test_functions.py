@@ -90,7 +90,11 @@ def test_a_trailing_span_is_open_ended_and_a_range_is_closed(spark):
 
 
 def test_the_two_definitions_of_delayed(spark):
-    columns = {"status": "string", "estimated_delivery_hours": "int", "actual_delivery_hours": "int"}
+    columns = {
+        "status": "string",
+        "estimated_delivery_hours": "int",
+        "actual_delivery_hours": "int",
+    }
     cases = {
         ("delivered", 10, 12): (False, False),
         ("delivered", 10, 13): (True, True),
@@ -123,7 +127,8 @@ def test_scales_at_their_limits(spark, scale, expected):
 
 def test_only_exact_severities_have_a_rank(spark):
     labels = ["Critical", "High", "Medium", "Low", "high", None]
-    assert evaluate(spark, severity_rank("label"), {"label": "string"}, labels) == [1, 2, 3, 4, 4, 4]
+    ranks = evaluate(spark, severity_rank("label"), {"label": "string"}, labels)
+    assert ranks == [1, 2, 3, 4, 4, 4]
 
 
 def test_positions(spark):

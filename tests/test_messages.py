@@ -12,7 +12,7 @@ from waybill.schemas import EVENT_FIELDS, QUARANTINE, SHIPMENT_MESSAGES
 
 WHOLE = json.dumps(
     {
-        "shipment_id": "A\"é\n",
+        "shipment_id": 'A"é\n',
         "device": {"status": "nested", "parts": [1, {}]},
         "latitude": "no fix",
         "longitude": -1.5e1,
@@ -53,7 +53,7 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
     [row] = decoded(spark, [WHOLE])
     found = {name: row[name] for name in EVENT_FIELDS if row[name] is not None}
     assert found == {
-        "shipment_id": "A\"é\n",
+        "shipment_id": 'A"é\n',
         "longitude": -15.0,
         "estimated_delivery_hours": 12,
         "status": "created",
@@ -71,7 +71,10 @@ def test_every_failing_field_is_named_in_order(spark):
     cases = [
         (message(1, "🚚" * 20, region="r" * 50, status="", weight_kg=99999999.994), ""),
         (message(2, "x" * 21, vehicle_id=None), "shipment_id,vehicle_id"),
-        (message(3, status=None, region="r" * 51, warehouse_id="w" * 21), "warehouse_id,region,status"),
+        (
+            message(3, status=None, region="r" * 51, warehouse_id="w" * 21),
+            "warehouse_id,region,status",
+        ),
         (message(4, weight_kg=99999999.995, distance_km=-1e300), "weight_kg,distance_km"),
         (message(5, weight_kg="heavy", timestamp="never"), ""),
         (raw_message(6, "{}"), "shipment_id,vehicle_id,status"),

@@ -90,8 +90,8 @@ def test_risk_weights_need_both_outcomes_but_survive_a_perfect_factor(spark):
     def fitted(*deliveries: tuple[int, int]) -> dict:
         booked = {"status": "delivered", "estimated_delivery_hours": 9}
         rows = [booked | {"distance_km": km, "actual_delivery_hours": h} for km, h in deliveries]
-        result = risk_weights.odds_ratios(frame(spark, SHIPMENTS, rows), WAREHOUSE_HEALTH.empty(spark))
-        return dict(values(result, "factor", "odds_ratio"))
+        tables = frame(spark, SHIPMENTS, rows), WAREHOUSE_HEALTH.empty(spark)
+        return dict(values(risk_weights.odds_ratios(*tables), "factor", "odds_ratio"))
 
     assert set(fitted((10, 9), (2000, 9)).values()) == {None}
     ratios = fitted((10, 9), (2000, 99))

@@ -23,13 +23,16 @@ def shipments(count: int, **fields) -> list[dict]:
 
 
 def scored(spark, events, rules=risk.DEFAULT_RULES, north_volume=101) -> list[dict]:
-    rates = [{"warehouse_id": "slow", "delay_rate": 20.1}, {"warehouse_id": "edge", "delay_rate": 20}]
+    rates = [
+        {"warehouse_id": "slow", "delay_rate": 20.1},
+        {"warehouse_id": "edge", "delay_rate": 20},
+    ]
     volumes = [
         {"region": "north", "total_shipments": north_volume},
         {"region": "west", "total_shipments": 999},
     ]
     rows = [event(seq, **fields) for seq, fields in enumerate(events)]
-    tables = zip((SHIPMENT_EVENTS, WAREHOUSE_HEALTH, REGION_PERFORMANCE), (rows, rates, volumes))
+    tables = [(SHIPMENT_EVENTS, rows), (WAREHOUSE_HEALTH, rates), (REGION_PERFORMANCE, volumes)]
     result = risk.score_events(*(frame(spark, *table) for table in tables), rules)
     return records(result.orderBy("ingest_seq"))
 
@@ -166,7 +169,8 @@ def test_trends_and_drops_compare_exact_rates(spark):
 
 def test_region_means_skip_zero_hours_but_keep_negative_ones(spark):
     rows = [{"actual_delivery_hours": hours} for hours in (0, -2, 10, None)]
-    assert values(regions.region_figures(frame(spark, SHIPMENTS, rows)), "avg_delivery_hours") == [4]
+    figures = regions.region_figures(frame(spark, SHIPMENTS, rows))
+    assert values(figures, "avg_delivery_hours") == [4]
 
 
 def test_a_tie_for_the_worst_goes_to_the_lowest_violating_shipment(spark):

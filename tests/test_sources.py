@@ -8,15 +8,17 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, event, frame, records, values
+from waybill.concurrency import run_together
 from waybill.operators.messages import accepted_events, encode_events
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_RISK, TableSpec
 from waybill.sources import exports
 from waybill.sources.feeds import consecutive_slices, from_records, to_records
-from waybill.sources.scratch import materialize, shared_folder
+from waybill.sources.files import exists
+from waybill.sources.scratch import materialize, scratch_scope, shared_folder
 
 NOTES = TableSpec("notes", {"note": "string", "at": "timestamp", "again": "string"})
 
-TRICKY_TEXT = st.text(st.sampled_from('a ,"\'\\\n\r\t#;é🚚﻿ '), max_size=6)
+TRICKY_TEXT = st.text(st.sampled_from('a ,"\'\\\n\r\t#;é🚚\ufeff\u2028'), max_size=6)
 
 
 def notes(spark, texts):
@@ -35,7 +37,11 @@ def test_csv_and_json_round_trips(spark, tmp_path_factory, texts):
 
 
 def test_other_tools_can_read_the_exports(spark, tmp_path):
-    row = {"shipment_id": ' a,"b"\n', "rules_triggered": ["x", "y"], "created_at": at(microseconds=1)}
+    row = {
+        "shipment_id": ' a,"b"\n',
+        "rules_triggered": ["x", "y"],
+        "created_at": at(microseconds=1),
+    }
     rows = frame(spark, SHIPMENT_RISK, [row]).coalesce(1)
     shown = row | {"created_at": "2025-03-15T00:00:00.000001Z"}
 
@@ -81,6 +87,16 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_takes_its_own_scratch_tables_with_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = run_together(spark, [lambda: materialize(spark.range(3))])
+        files = inside.inputFiles()
+        assert files and all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

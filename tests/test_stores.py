@@ -124,7 +124,7 @@ def test_many_small_writes_are_gathered(spark, store, monkeypatch, write):
     assert values(store.read(ITEMS)) == sorted(expected.values())
     read_folders = {Path(file).parent.name for file in store.read(ITEMS).inputFiles()}
     assert sorted(int(name[:8]) for name in read_folders) == [1, 9, 12, 13]
-    superseded = {Path(path).name for path in store.superseded(ITEMS)}
+    superseded = {Path(path).name for path in store.superseded()}
     assert len(superseded) == 9 and not superseded & read_folders
 
 
@@ -141,8 +141,8 @@ def test_overlapping_loads_store_each_event_once_under_its_own_date(spark, tmp_p
     for load in (first, second, second):
         load_events(frame(spark, SHIPMENT_EVENTS, load), str(tmp_path))
 
-    log, quarantine = (DatedLog(spark, str(tmp_path), s) for s in (DATED_EVENTS, INCOMPLETE_EVENTS))
+    log = DatedLog(spark, str(tmp_path), DATED_EVENTS)
     assert values(log.read(), "ingest_seq") == [1, 2, 4, 5]
-    assert values(quarantine.read(), "ingest_seq") == [3]
+    assert values(read_table(spark, str(tmp_path), INCOMPLETE_EVENTS), "ingest_seq") == [3]
     dates = {path.name for path in Path(log.path).glob("event_date=2*")}
     assert dates == {"event_date=2025-03-01", "event_date=2025-03-15"}

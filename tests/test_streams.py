@@ -11,8 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOW, arrow_table, assert_same_rows, at, event, frame, message
-from tests.support import raw_message, run_sql, values
+from tests.support import (
+    NOW,
+    arrow_table,
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    message,
+    raw_message,
+    run_sql,
+    values,
+)
 from waybill import schemas
 from waybill.operators.routes import SUM_COLUMNS
 from waybill.plans import network_sql, streams, streams_sql
@@ -21,7 +31,7 @@ from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore, read_table
 from waybill.streaming import consumers, firsts, ingest, overdue, trackers
 from waybill.streaming.replay import catch_up, deliveries
-from waybill.streaming.runner import Schedule
+from waybill.streaming.runner import STREAM_SETTINGS, Schedule
 
 LONG_AND_HASTY = {"warehouse_id": "W", "distance_km": 1200, "estimated_delivery_hours": 4}
 LATE = {"warehouse_id": "W", "estimated_delivery_hours": 1, "actual_delivery_hours": 9}
@@ -121,6 +131,13 @@ def test_a_redone_batch_still_knows_which_state_is_new(spark, store):
     assert values(store.read(trackers.TRANSIT_TIMES), "delivered_at") == [at(seconds=2)]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, store):
+    Inbox(store, SHIPMENT_EVENTS).run(trackers.run_transit_times, event(1, status="created"))
+    progress = Path(store.root, "_checkpoints", "transit_times", "offsets", "0").read_text()
+    assert "RocksDBStateStoreProvider" in progress
+    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
+
+
 def test_the_drill_stops_after_the_log_and_resumes_from_the_saved_progress(
     spark, awkward_tables, tmp_path, monkeypatch
 ):

@@ -9,6 +9,19 @@ from waybill import schemas
 from waybill.functions.grades import RISK_LEVELS
 from waybill.operators import alerts, risk, sla, warehouses
 from waybill.sources.store import Store
+from waybill.streaming import consumers, firsts, overdue, trackers
+
+TABLES = (
+    *schemas.CORE_TABLES,
+    consumers.REFRESH_FINDINGS,
+    firsts.CRITICAL_RISK_ALERTS,
+    overdue.OVERDUE_SHIPMENTS,
+    trackers.TIMELY_ROUTE_PERFORMANCE,
+    trackers.TRANSIT_TIMES,
+    trackers.UNTIMELY_EVENTS,
+    trackers.VEHICLE_POSITIONS,
+    trackers.WAREHOUSE_LOAD,
+)
 
 VIEWS: dict[str, Callable[[Store, datetime], DataFrame]] = {
     "v_risk_distribution": lambda store, _: risk.count_by_level(store.read(schemas.SHIPMENT_RISK)),
@@ -48,7 +61,7 @@ def register_functions(spark: SparkSession) -> None:
 
 def register_all(store: Store, as_of: datetime) -> None:
     """Offer the store's tables under their own names, along with all views and functions."""
-    for spec in schemas.CORE_TABLES:
+    for spec in TABLES:
         if store.has(spec):
             store.read(spec).createOrReplaceTempView(spec.name)
     for name in VIEWS:

@@ -4,13 +4,14 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.catalog import TABLES
 from waybill.cli import options
 from waybill.functions.times import DAY, WEEK
 from waybill.jobs import dashboards, loads, reports
 from waybill.jobs.rebuild import rebuild
 from waybill.jobs.refresh import refresh
 from waybill.operators.messages import encode_events
-from waybill.schemas import CORE_TABLES, SHIPMENT_EVENTS
+from waybill.schemas import SHIPMENT_EVENTS
 from waybill.sources.feeds import Folder
 from waybill.sources.folders import existing_store
 from waybill.sources.store import Store
@@ -18,7 +19,7 @@ from waybill.sources.store import Store
 EVENTS_HELP = "a Parquet table of events"
 PANELS_HELP = "a folder or JDBC URL for the panel tables"
 
-KEYED_TABLES = {spec.name: spec for spec in CORE_TABLES if spec.key}
+KEYED_TABLES = {spec.name: spec for spec in TABLES if spec.key}
 
 
 def add_commands(commands) -> None:
@@ -64,6 +65,9 @@ def add_commands(commands) -> None:
     command.add_argument("table", choices=KEYED_TABLES)
     command.add_argument("--tables", required=True, help="the tables' folder")
 
+    command = options.add_command(commands, "superseded", run_superseded)
+    command.add_argument("--tables", required=True, help="the tables' folder")
+
 
 def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh warehouse health, regions, violations and alerts once."""
@@ -109,10 +113,15 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table as one folder while its job is stopped, and list the folders it supersedes."""
+    """Rewrite a table as one folder, while the job that writes it is stopped."""
     store, spec = existing_store(spark, args.tables), KEYED_TABLES[args.table]
     store.replace(spec, store.read(spec))
-    print(*store.superseded(spec), sep="\n")
+
+
+def run_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table needs any more, for a retention policy to remove."""
+    for path in existing_store(spark, args.tables).superseded():
+        print(path)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> Store:

@@ -2,12 +2,14 @@
 
 import argparse
 import json
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from inspect import Parameter, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.operators.warehouses import BottleneckLimits
 from waybill.schemas import SHIPMENT_MESSAGES, TableSpec
 from waybill.sources.database import DatabaseStore
 from waybill.sources.feeds import Feed, Folder, Topic
@@ -36,6 +38,52 @@ def duration(text: str) -> timedelta:
     return timedelta(**{DURATION_UNITS[text[-1]]: float(text[:-1])})
 
 
+def whole_numbers(text: str) -> list[int]:
+    return [int(part) for part in text.split(",")]
+
+
+def bottleneck_limits(text: str) -> BottleneckLimits:
+    """Three numbers joined by commas: hours, delay rate and volume ratio."""
+    return BottleneckLimits(*map(float, text.split(",")))
+
+
+# How an optional parameter is read from the command line. Other types need the Python API.
+OPTION_READERS = {
+    int: int,
+    float: float,
+    str | None: str,
+    date: date.fromisoformat,
+    datetime: moment,
+    datetime | None: moment,
+    timedelta: duration,
+    Sequence[int]: whole_numbers,
+    BottleneckLimits: bottleneck_limits,
+}
+
+
+def add_keywords(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Offer a function's optional parameters as options of a command."""
+    for parameter in _settable(function):
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=OPTION_READERS[parameter.annotation],
+            default=parameter.default,
+            help="default: %(default)s",
+        )
+
+
+def keywords(args: argparse.Namespace, function: Callable) -> dict:
+    return {parameter.name: getattr(args, parameter.name) for parameter in _settable(function)}
+
+
+def _settable(function: Callable) -> list[Parameter]:
+    return [
+        parameter
+        for parameter in signature(function).parameters.values()
+        if parameter.default is not Parameter.empty and parameter.annotation in OPTION_READERS
+    ]
+
+
 def summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "")
 
@@ -73,8 +121,8 @@ def open_store(
         return FolderStore(spark, location, args.seed)
     if args.seed:
         raise argparse.ArgumentError(None, "--seed needs a folder of tables")
-    properties = json.loads(args.database_properties.read_text()) if args.database_properties else {}
-    return DatabaseStore(spark, location, properties)
+    file = args.database_properties
+    return DatabaseStore(spark, location, json.loads(file.read_text()) if file else None)
 
 
 def open_feed(

@@ -1,42 +1,16 @@
 """Commands that answer questions: the named queries, and free SQL."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.catalog import register_all
 from waybill.cli import options
-from waybill.operators.warehouses import BottleneckLimits
 from waybill.plans import QUERIES
 from waybill.plans.base import Query
 from waybill.sources.exports import export_csv, export_json
 
 
-def whole_numbers(text: str) -> list[int]:
-    return [int(part) for part in text.split(",")]
-
-
-def bottleneck_limits(text: str) -> BottleneckLimits:
-    """Three numbers joined by commas: hours, delay rate and volume ratio."""
-    return BottleneckLimits(*map(float, text.split(",")))
-
-
-# How a query's keyword option is read from the command line. Other types need the Python API.
-OPTION_READERS = {
-    int: int,
-    float: float,
-    str | None: str,
-    date: date.fromisoformat,
-    datetime: options.moment,
-    timedelta: options.duration,
-    Sequence[int]: whole_numbers,
-    BottleneckLimits: bottleneck_limits,
-}
-
-
 def add_commands(commands) -> None:
     query = commands.add_parser("query", help="Run a named query.")
     names = query.add_subparsers(required=True, metavar="NAME")
@@ -57,25 +31,12 @@ def run_sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _add_query(commands, name: str, query: Query) -> None:
-    settable = [
-        parameter
-        for parameter in signature(query).parameters.values()
-        if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in OPTION_READERS
-    ]
-
     def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
-        chosen = {parameter.name: getattr(args, parameter.name) for parameter in settable}
-        return _deliver(query(spark, args.tables, **chosen), args)
+        return _deliver(query(spark, args.tables, **options.keywords(args, query)), args)
 
     command = options.add_command(commands, name, run, options.summary(query))
     command.add_argument("--tables", required=True, help="the tables' folder")
-    for parameter in settable:
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=OPTION_READERS[parameter.annotation],
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+    options.add_keywords(command, query)
     _add_formats(command)
 
 

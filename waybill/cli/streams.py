@@ -2,7 +2,6 @@
 
 import argparse
 from collections.abc import Callable
-from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +41,10 @@ def add_commands(commands) -> None:
 
 
 def _add_stream(commands, name: str, job: Callable, spec: TableSpec) -> None:
-    has_clock = "as_of" in signature(job).parameters
-
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         store = options.open_store(spark, args.tables, args)
         schedule = Schedule(args.checkpoints, None if args.once else args.interval)
-        clock = {"as_of": args.as_of} if has_clock else {}
-        return job(_open_stream(spark, args, spec), store, schedule, **clock)
+        return job(_open_stream(spark, args, spec), store, schedule, **options.keywords(args, job))
 
     command = options.add_command(commands, name, run, options.summary(job))
     command.add_argument("--source", required=True, help=options.FEED_HELP)
@@ -63,8 +59,7 @@ def _add_stream(commands, name: str, job: Callable, spec: TableSpec) -> None:
     command.add_argument(
         "--tolerate-lost-offsets", action="store_true", help="go on if the topic dropped messages"
     )
-    if has_clock:
-        command.add_argument("--as-of", type=options.moment, help="fix the job's clock")
+    options.add_keywords(command, job)
 
 
 def _open_stream(spark: SparkSession, args: argparse.Namespace, spec: TableSpec) -> DataFrame:

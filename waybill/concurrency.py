@@ -2,20 +2,18 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
-
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run the steps side by side, so that a small job does not leave the cluster idle.
 
     All steps run to their end before the first failure, if any, is raised.
     """
-    with_callers_context = inheritable_thread_target(spark)
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(with_callers_context(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
     return [future.result() for future in futures]

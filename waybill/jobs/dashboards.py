@@ -40,7 +40,11 @@ def write_panels(target: Store, panels: Panels) -> dict[str, DataFrame]:
 
 
 def refresh_operations(
-    store: Store, target: Store, start: datetime, end: datetime, routes_as_of: datetime | None = None
+    store: Store,
+    target: Store,
+    start: datetime,
+    end: datetime,
+    routes_as_of: datetime | None = None,
 ) -> DataFrame:
     """Write the operations panels, and return the banded tiles and each chart's number of rows.
 

@@ -1,13 +1,16 @@
 """Batch loads of raw messages and decoded events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.concurrency import run_together
 from waybill.functions.delays import delayed_by_status_or_hours
 from waybill.operators.messages import check_messages, drop_accepted_payloads
+from waybill.operators.rows import first_per_key, stack
 from waybill.operators.shipments import has_required_fields
 from waybill.schemas import EVENT_FIELDS, QUARANTINE, SHIPMENT_EVENTS, TableSpec
 from waybill.sources.dated_log import DatedLog
+from waybill.sources.folders import FolderStore
 from waybill.sources.scratch import cached
 from waybill.sources.store import Store
 
@@ -38,13 +41,23 @@ def load_events(events: DataFrame, folder: str) -> None:
     Each ``ingest_seq`` is stored once, so loads may overlap or be repeated.
     """
     spark = events.sparkSession
-    distinct = events.distinct().withColumn("is_delayed", delayed_by_status_or_hours())
-    complete = has_required_fields()
-    log, quarantine = (DatedLog(spark, folder, spec) for spec in (DATED_EVENTS, INCOMPLETE_EVENTS))
-    run_together(
-        spark,
-        [
-            lambda: log.add_missing(distinct.where(complete)),
-            lambda: quarantine.add_missing(distinct.where(~complete)),
-        ],
-    )
+    log, quarantine = DatedLog(spark, folder, DATED_EVENTS), FolderStore(spark, folder)
+
+    def log_complete() -> None:
+        complete = events.where(has_required_fields())
+        fresh = _not_stored(complete, log.on_dates_of(complete))
+        log.append(fresh.withColumn("is_delayed", delayed_by_status_or_hours()))
+
+    def set_aside_incomplete() -> None:
+        incomplete = events.where(~has_required_fields())
+        fresh = _not_stored(incomplete, quarantine.read(INCOMPLETE_EVENTS))
+        quarantine.append(INCOMPLETE_EVENTS, fresh)
+
+    run_together(spark, [log_complete, set_aside_incomplete])
+
+
+def _not_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each event that is not stored. One shuffle finds both kinds of repeat."""
+    candidates = stack(events, stored.selectExpr("ingest_seq", "true AS stored"))
+    firsts = first_per_key(candidates, ["ingest_seq"], F.desc_nulls_last("stored"))
+    return firsts.where("stored IS NULL").drop("stored")

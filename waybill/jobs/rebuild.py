@@ -46,7 +46,7 @@ def rebuild(events: DataFrame, store: Store, as_of: datetime) -> None:
         store.replace(SLA_VIOLATIONS, found)
 
     run_together(spark, [warehouses, regions, violations])
-    health = store.read(WAREHOUSE_HEALTH)
-    store.replace(SHIPMENT_RISK, risk_updates(events, health, store.read(REGION_PERFORMANCE), as_of))
+    health, performance = store.read(WAREHOUSE_HEALTH), store.read(REGION_PERFORMANCE)
+    store.replace(SHIPMENT_RISK, risk_updates(events, health, performance, as_of))
     alerts = current_alerts(shipments, health, store.read(SHIPMENT_RISK))
     store.replace(ALERTS, unraised_alerts(alerts, ALERTS.empty(spark), as_of))

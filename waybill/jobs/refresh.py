@@ -36,7 +36,7 @@ def refresh(
     look_back: timedelta = DAY,
     limits: BottleneckLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Run one refresh and return a ``finding``, ``subject``, ``label`` and ``amount`` per row written.
+    """Refresh once, and list each written row as ``finding``, ``subject``, ``label``, ``amount``.
 
     The first three steps do not depend on each other and overlap. Alerts come last, because they
     read the refreshed snapshots.

@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import join_on
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import cached, materialize
 
 # A promise that implies a higher mean speed than this is not meant seriously.
 MAX_PLAUSIBLE_KMH = 150
@@ -63,19 +61,24 @@ class Examples:
         """Fit a logistic regression of the lesson, and return its prediction for any row."""
         if self.positives in (0, self.lessons):
             return F.lit(_base_rate(self.lessons, self.positives))
-        model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(self._training("lesson"))
+        # Reweighted least squares needs a handful of passes, where gradient methods need dozens.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=0.01)
+        with cached(self._training("lesson")) as (training, _):
+            model = learner.fit(training)
         return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients)))
 
     def expectation(self, target: str) -> Column:
         """Fit a ridge regression of a column in one pass, and return its prediction for any row."""
         if not self.lessons:
             return F.lit(0.0)
-        model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(self._training(target))
+        learner = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
+        model = learner.fit(self._training(target))
         return _linear(model.intercept, model.coefficients)
 
     def _training(self, target: str) -> DataFrame:
         return self.rows.where("lesson IS NOT NULL").select(
-            array_to_vector("features").alias("features"), F.col(target).cast("double").alias("label")
+            array_to_vector("features").alias("features"),
+            F.col(target).cast("double").alias("label"),
         )
 
 

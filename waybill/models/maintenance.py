@@ -40,12 +40,13 @@ def assess_vehicles(events: DataFrame) -> DataFrame:
     """One row per vehicle: its use, its delays against expectation, and ``needs_maintenance``."""
     lessons = materialize(hauls(events)).withColumnRenamed("delayed", "lesson")
     described = examples(lessons, ["region", "warehouse_id"], fold_by="vehicle_id")
+    kg_km = F.expr("greatest(weight_kg, 0) * greatest(distance_km, 0)")
     vehicles = materialize(
         described.rows.withColumn("chance", described.probability())
         .groupBy("vehicle_id")
         .agg(
             F.expr("count(*) AS hauls"),
-            F.expr("double(sum(greatest(weight_kg, 0) * greatest(distance_km, 0))) / 1000 AS tonne_km"),
+            (F.sum(kg_km).cast("double") / 1000).alias("tonne_km"),
             F.expr("count_if(lesson) AS delayed_hauls"),
             F.expr("round(sum(chance), 2) AS expected_delays"),
             # The added 1 keeps a single delay on an easy haul from looking like proof.

@@ -40,8 +40,9 @@ def odds_ratios(shipments: DataFrame, warehouse_health: DataFrame) -> DataFrame:
     design, violated, counts = table[:, :-2], table[:, -2], table[:, -1]
 
     names = ["intercept", *FACTORS]
-    both_outcomes = len(set(violated)) == 2
-    ratios = np.exp(_fit(design, violated, counts)).tolist() if both_outcomes else [None] * len(names)
+    ratios = [None] * len(names)
+    if len(set(violated)) == 2:
+        ratios = np.exp(_fit(design, violated, counts)).tolist()
     rows = [
         F.struct(F.lit(name), F.lit(int(count)).cast("bigint"), F.lit(ratio).cast("double"))
         for name, count, ratio in zip(names, counts @ design, ratios, strict=True)

@@ -152,7 +152,7 @@ def newest_open(log: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def resolution_times(log: DataFrame) -> DataFrame:
-    """Per type and severity: counts, mean and median hours to resolve, and the oldest open alert."""
+    """Per type and severity: counts, mean and median hours to resolve, and the oldest open one."""
     key = ["alert_type", "severity"]
     hours = in_hours(micros_between("created_at", "resolved_at"))
     timed = log.withColumn("hours", F.when(F.col("resolved") & (hours >= 0), hours))

@@ -69,7 +69,7 @@ def round_amounts(decoded: DataFrame) -> DataFrame:
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages, round their amounts, and add ``accepted`` and ``failed_fields``.
+    """Decoded messages with amounts to two decimals, ``accepted`` and ``failed_fields``.
 
     ``failed_fields`` lists every field that would not fit the shipments table, or is ``payload``
     if the message is not a JSON object.

@@ -55,9 +55,17 @@ def first_and_last(
 
 def merge_by_key(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """Upsert: incoming rows are added, or replace all but the fixed columns of a stored row."""
-    older = spec.conform(stored).withColumn("_age", F.lit(0))
-    newer = spec.conform(incoming).withColumn("_age", F.lit(1))
-    return first_and_last(older.unionByName(newer), spec.key, "_age", spec.fixed)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return spec.conform(rows).selectExpr("*", "true AS _present").alias(name)
+
+    def merged(name: str) -> str:
+        preferred, other = ("old", "new") if name in spec.fixed else ("new", "old")
+        return f"if({preferred}._present, {preferred}.{name}, {other}.{name}) AS {name}"
+
+    same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in spec.key))
+    pairs = side(stored, "old").join(side(incoming, "new"), same_key, "full")
+    return pairs.selectExpr(*map(merged, spec.columns))
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

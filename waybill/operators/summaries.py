@@ -17,8 +17,8 @@ from waybill.schemas import TableSpec
 PERCENTILES = (50, 90, 99)
 # A percentile's rank is off by at most one in this many values.
 PERCENTILE_ACCURACY = 2000
-# Distinct counts keep 2**15 registers, for a standard error of 0.6 percent.
-SKETCH_BITS = 15
+# Distinct counts keep 2**14 registers, for a standard error of 0.8 percent.
+SKETCH_BITS = 14
 
 ACTIVITY_SKETCHES = TableSpec(
     "activity_sketches",

@@ -15,7 +15,7 @@ from waybill.functions.numbers import (
     rounded_percent,
     rounded_ratio,
 )
-from waybill.functions.times import DAY, HOUR, as_interval, floor_time, instant, trailing, utc_date
+from waybill.functions.times import DAY, HOUR, floor_time, instant, micros, trailing, utc_date
 from waybill.operators.rows import ranked, top
 from waybill.schemas import WAREHOUSE_HEALTH
 
@@ -81,11 +81,12 @@ def with_capacity(rows: DataFrame, capacities: DataFrame | None = None) -> DataF
 
 
 def judge_bottlenecks(figures: DataFrame, limits: BottleneckLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Add ``bottleneck``, ``severity``, ``reason`` and ``volume_ratio`` to figures with capacity."""
+    """Add ``bottleneck``, ``severity``, ``reason`` and ``volume_ratio``, given a capacity."""
     slow, delayed, full = limits.too_slow(), limits.too_often_delayed(), limits.too_full()
+    hours, rate = limits.processing_hours, limits.delay_rate
     findings = (
-        (slow, f"Avg processing time {{avg_processing_hours}}h exceeds {limits.processing_hours:g}h"),
-        (delayed, f"Delay rate {{delay_rate}}% exceeds {limits.delay_rate:g}%"),
+        (slow, f"Avg processing time {{avg_processing_hours}}h exceeds {hours:g}h"),
+        (delayed, f"Delay rate {{delay_rate}}% exceeds {rate:g}%"),
         (full, "Volume {total_shipments} at {_percent_full}% capacity"),
     )
     reasons = [F.when(fires, fill_template(text)) for fires, text in findings]
@@ -166,18 +167,22 @@ def critical_episodes(shipments: DataFrame, limits: BottleneckLimits = DEFAULT_L
 def rolling_intake(arrivals: DataFrame, span: timedelta = DAY, step: timedelta = HOUR) -> DataFrame:
     """Count shipments by ``received_at`` per warehouse and sliding window.
 
-    They are counted per step first, so that counts and not shipments are copied into each window.
+    ``span`` is a multiple of ``step``. Shipments are counted per step first, so that counts and
+    not shipments are copied into each window.
     """
     per_step = arrivals.groupBy(
         or_unknown("warehouse_id"), floor_time("received_at", step).alias("step")
     ).count()
+    last_start = F.unix_micros("step")
+    starts = F.sequence(last_start - micros(span - step), last_start, F.lit(micros(step)))
     return (
-        per_step.groupBy("warehouse_id", F.window("step", as_interval(span), as_interval(step)))
+        per_step.withColumn("start", F.explode(starts))
+        .groupBy("warehouse_id", "start")
         .agg(F.sum("count").alias("total_shipments"))
         .selectExpr(
             "warehouse_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
+            "timestamp_micros(start) AS window_start",
+            f"timestamp_micros(start + {micros(span)}) AS window_end",
             "total_shipments",
         )
     )

@@ -49,8 +49,8 @@ def rank_by(order: str) -> str:
 
 
 def severity_rank(label: str) -> str:
-    return f"""CASE {label} WHEN 'Critical' THEN 1 WHEN 'High' THEN 2 WHEN 'Medium' THEN 3 ELSE 4 END
-        AS severity_rank"""
+    return f"""CASE {label} WHEN 'Critical' THEN 1 WHEN 'High' THEN 2 WHEN 'Medium' THEN 3
+        ELSE 4 END AS severity_rank"""
 
 
 def one_per_shipment(order: str, where: str = "true", source: str = "shipment_events") -> str:

@@ -36,7 +36,9 @@ def validate_messages(
     accepted = store.read(loads.ACCEPTED_EVENTS).selectExpr(
         "message_seq", "true AS accepted", "'' AS failed_fields"
     )
-    rejected = store.read(QUARANTINE).selectExpr("message_seq", "false AS accepted", "failed_fields")
+    rejected = store.read(QUARANTINE).selectExpr(
+        "message_seq", "false AS accepted", "failed_fields"
+    )
     return accepted.unionByName(rejected)
 
 

@@ -33,7 +33,8 @@ def _time(field: str) -> str:
     local = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
     return rf"""try_cast(CASE
         WHEN regexp_full_match({text}, '{local}') THEN {text} || 'Z'
-        WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d:\d\d)') THEN {text} END AS TIMESTAMPTZ)"""
+        WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d:\d\d)') THEN {text}
+    END AS TIMESTAMPTZ)"""
 
 
 def _rounded(field: str) -> str:

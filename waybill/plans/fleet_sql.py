@@ -18,7 +18,8 @@ _LOWEST_REACHABLE = """lowest(node, name) USING KEY (node) AS (
     SELECT node, node FROM nodes
     UNION ALL
     SELECT l.neighbour, min(changed.name)
-    FROM lowest changed JOIN links l USING (node) JOIN recurring.lowest known ON known.node = l.neighbour
+    FROM lowest changed JOIN links l USING (node)
+    JOIN recurring.lowest known ON known.node = l.neighbour
     WHERE changed.name < known.name GROUP BY 1
 )"""
 

@@ -125,7 +125,8 @@ WAREHOUSE_HEALTH_HISTORY = f"""
 BOTTLENECK_EPISODES = f"""
     WITH critical AS (
         SELECT coalesce(warehouse_id, 'Unknown') AS warehouse_id, {utc_date("created_at")} AS day,
-            count(*) AS total, {count_of("is_delayed")} AS delayed, {percent_of("is_delayed")} AS rate
+            count(*) AS total, {count_of("is_delayed")} AS delayed,
+            {percent_of("is_delayed")} AS rate
         FROM shipments WHERE created_at IS NOT NULL GROUP BY 1, 2 HAVING 100 * delayed > 15 * total
     ),
     marked AS (
@@ -134,7 +135,8 @@ BOTTLENECK_EPISODES = f"""
         FROM critical
     ),
     runs AS (
-        SELECT *, max(day) FILTER (begins) OVER (PARTITION BY warehouse_id ORDER BY day) AS first_date
+        SELECT *,
+            max(day) FILTER (begins) OVER (PARTITION BY warehouse_id ORDER BY day) AS first_date
         FROM marked
     )
     SELECT warehouse_id, first_date, max(day) AS last_date, count(*)::INTEGER AS day_count,

@@ -78,7 +78,8 @@ REGION_DELAY_SPLIT = f"""
     FROM shipments GROUP BY 1"""
 
 DELIVERY_TRENDS = """
-    SELECT region, avg(actual_delivery_hours) AS avg_hours, avg(estimated_delivery_hours) AS est_hours
+    SELECT region, avg(actual_delivery_hours) AS avg_hours,
+        avg(estimated_delivery_hours) AS est_hours
     FROM shipments WHERE status = 'delivered' GROUP BY 1"""
 
 HOURLY_VOLUME = f"""
@@ -87,12 +88,14 @@ HOURLY_VOLUME = f"""
 
 MINUTE_TRENDS = f"""
     SELECT date_trunc('minute', event_timestamp) AS minute_start, count(*) AS total_shipments,
-        {count_of("is_delayed")} AS delayed, {mean_of("actual_delivery_hours")} AS avg_delivery_hours
+        {count_of("is_delayed")} AS delayed,
+        {mean_of("actual_delivery_hours")} AS avg_delivery_hours
     FROM shipments WHERE event_timestamp BETWEEN {_WEEK_AGO} AND {STORED_AS_OF} GROUP BY 1"""
 
 KPI_ROLLUP = f"""
     SELECT CASE grouping(region, warehouse_id, created_date)
-            WHEN 0 THEN 'day' WHEN 1 THEN 'warehouse' WHEN 3 THEN 'region' ELSE 'total' END AS grain,
+            WHEN 0 THEN 'day' WHEN 1 THEN 'warehouse' WHEN 3 THEN 'region' ELSE 'total'
+        END AS grain,
         region, warehouse_id, created_date, count(*) AS total_shipments,
         {count_of("is_delayed")} AS delayed, {percent_of("NOT is_delayed")} AS on_time_rate,
         {count_of("is_critical")} AS critical_risk, {count_of("has_violated")} AS violating,

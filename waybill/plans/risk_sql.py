@@ -27,7 +27,8 @@ def scored_with_rate(rated_events: str, regions: str = "region_performance") ->
             {RISK_LEVEL},
             if(risk_score = 0, 'No risk factors detected', concat_ws('; ',
                 if(long_haul, 'Long-distance shipment in transit', NULL),
-                if(history, printf('Warehouse %s delay rate %.2f%%', warehouse_id, delay_rate), NULL),
+                if(history,
+                    printf('Warehouse %s delay rate %.2f%%', warehouse_id, delay_rate), NULL),
                 if(volume, 'High volume in north region', NULL),
                 if(late, 'Shipment already delayed', NULL),
                 if(unrealistic, 'Unrealistic SLA (short time, long distance)', NULL)
@@ -37,7 +38,8 @@ def scored_with_rate(rated_events: str, regions: str = "region_performance") ->
                 distance_km > 1000 AND status = 'in_transit' AS long_haul,
                 delay_rate > 20 AS history,
                 lower(region) = 'north' AND
-                    (SELECT r.total_shipments FROM {regions} r WHERE r.region = 'north') > 100 AS volume,
+                    (SELECT r.total_shipments FROM {regions} r WHERE r.region = 'north')
+                    > 100 AS volume,
                 {DELAYED_BY_HOURS} AS late,
                 estimated_delivery_hours < 5 AND distance_km > 800 AS unrealistic
             FROM {rated_events}
@@ -48,7 +50,9 @@ def scored_with_rate(rated_events: str, regions: str = "region_performance") ->
 def scored(
     events: str, warehouses: str = "warehouse_health", regions: str = "region_performance"
 ) -> str:
-    rated = f"(SELECT e.*, w.delay_rate FROM {events} e LEFT JOIN {warehouses} w USING (warehouse_id))"
+    rated = f"""(
+        SELECT e.*, w.delay_rate FROM {events} e LEFT JOIN {warehouses} w USING (warehouse_id)
+    )"""
     return scored_with_rate(rated, regions)
 
 
@@ -60,7 +64,8 @@ RISK_CONTEXT = """
     LEFT JOIN region_performance r ON r.region = lower(e.region)"""
 
 EVENT_RISK_SCORES = f"""
-    SELECT ingest_seq, coalesce(shipment_id, 'Unknown') AS shipment_id, risk_score, risk_level, reason
+    SELECT ingest_seq, coalesce(shipment_id, 'Unknown') AS shipment_id,
+        risk_score, risk_level, reason
     FROM {scored("shipment_events")}"""
 
 STATIC_RISK_SCORES = f"""

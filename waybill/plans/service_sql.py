@@ -36,8 +36,8 @@ def threshold_alerts(
 ) -> str:
     return f"""
         SELECT 'delayed_shipment' AS alert_type,
-            CASE WHEN 5 * n > total THEN 'Critical' WHEN 10 * n > total THEN 'High' ELSE 'Medium' END
-                AS severity,
+            CASE WHEN 5 * n > total THEN 'Critical' WHEN 10 * n > total THEN 'High'
+                ELSE 'Medium' END AS severity,
             printf('Delayed shipments (%d) exceed threshold (10)', n) AS message,
             NULL::VARCHAR AS shipment_id, NULL::VARCHAR AS warehouse_id, NULL::VARCHAR AS region
         FROM (SELECT count(*) AS total, {count_of("is_delayed")} AS n FROM {shipments}) WHERE n > 10

@@ -101,7 +101,8 @@ STREAM_TRANSIT_TIMES = f"""
 
 STREAM_OVERDUE_SHIPMENTS = f"""
     SELECT shipment_id, warehouse_id,
-        created_at + to_hours(estimated_delivery_hours::BIGINT + 2) AS deadline, delivery_received_at
+        created_at + to_hours(estimated_delivery_hours::BIGINT + 2) AS deadline,
+        delivery_received_at
     FROM {FIRST_EVENTS} LEFT JOIN (
         SELECT shipment_id, min(received_at) AS delivery_received_at
         FROM shipment_events WHERE status = 'delivered' GROUP BY 1

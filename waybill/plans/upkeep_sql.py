@@ -32,7 +32,8 @@ def merged_shipments(events: str) -> str:
             SELECT {EVENT_COLUMNS}, is_delayed, processed_at FROM shipments
             UNION ALL
             SELECT {EVENT_COLUMNS}, NULL, NULL
-            FROM {one_per_shipment("ingest_seq", source=events)} ANTI JOIN shipments USING (shipment_id)
+            FROM {one_per_shipment("ingest_seq", source=events)}
+            ANTI JOIN shipments USING (shipment_id)
         ) s
         LEFT JOIN (
             SELECT *, {DELAYED_BY_HOURS} AS late
@@ -51,7 +52,8 @@ def merged_health(shipments: str, as_of: str) -> str:
         LEFT JOIN warehouse_health s ON s.warehouse_id = f.warehouse_id
         UNION ALL
         SELECT * EXCLUDE (reason)
-        FROM warehouse_health ANTI JOIN {recent_warehouses(shipments, as_of)} USING (warehouse_id)"""
+        FROM warehouse_health
+        ANTI JOIN {recent_warehouses(shipments, as_of)} USING (warehouse_id)"""
 
 
 def not_open(alerts: str) -> str:
@@ -69,12 +71,14 @@ def refresh_findings(shipments: str, risk: str, as_of: str) -> str:
     regions = recent_regions(shipments, as_of)
     alerts = f"{threshold_alerts(shipments, health, risk)} UNION ALL {drop_alerts(regions)}"
     return f"""
-        SELECT 'warehouse' AS finding, warehouse_id AS subject, severity AS label, delay_rate AS amount
+        SELECT 'warehouse' AS finding, warehouse_id AS subject, severity AS label,
+            delay_rate AS amount
         FROM {health} SEMI JOIN {recent_warehouses(shipments, as_of)} USING (warehouse_id)
         UNION ALL SELECT 'region', region, trend, on_time_rate FROM {regions}
         UNION ALL SELECT 'violation', shipment_id, severity, violation_hours
         FROM {recent_violations(shipments, as_of)} ANTI JOIN sla_violations USING (shipment_id)
-        UNION ALL SELECT alert_type, coalesce(shipment_id, warehouse_id, region, 'all'), severity, NULL
+        UNION ALL
+        SELECT alert_type, coalesce(shipment_id, warehouse_id, region, 'all'), severity, NULL
         FROM {not_open(alerts)}"""
 
 

@@ -94,8 +94,8 @@ class DatabaseStore(Store):
 
     def _read_ranges(self, spec: TableSpec) -> dict[str, str]:
         """Options that split a read into ranges of the first id or time column."""
-        splittable = (name for name, kind in spec.columns.items() if kind in ("bigint", "timestamp"))
-        column = next(splittable, None)
+        splittable = ("bigint", "timestamp")
+        column = next((name for name, kind in spec.columns.items() if kind in splittable), None)
         if column is None:
             return {}
         low, high = self._first_row(f'SELECT MIN("{column}"), MAX("{column}") FROM {spec.name}')
@@ -131,8 +131,8 @@ class DatabaseStore(Store):
         jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
         # Connecting through Spark finds a JDBC jar that was added with --jars or --packages.
-        connect = dialect.createConnectionFactory(jdbc.JDBCOptions(self._url, WRITES_TABLE, settings))
-        connection = connect.apply(-1)
+        options = jdbc.JDBCOptions(self._url, WRITES_TABLE, settings)
+        connection = dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection

@@ -4,46 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import utc_date
-from waybill.operators.rows import unseen
 from waybill.schemas import TableSpec
 from waybill.sources.files import exists
 
-# A load with more distinct dates than this is compared with the whole log.
+# Events with more distinct dates than this are compared with the whole log.
 MAX_LISTED_DATES = 2000
 
 
 class DatedLog:
-    """An insert-only log in which each value of the table's key is stored once.
+    """An append-only log that any engine can read.
 
-    Rows with the same key must have the same ``event_timestamp``. A load then only has to look
-    into the folders of its own dates, and one that stopped halfway is completed by repeating it.
+    Its writers first leave out what it already holds. That makes a repeated append harmless and
+    completes one that stopped halfway.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self._spark = spark
-        self._spec = spec
+        self._spec = TableSpec(spec.name, {**spec.columns, "event_date": "date"})
         self.path = f"{folder.rstrip('/')}/{spec.name}"
 
     def read(self) -> DataFrame:
         """The table's columns and ``event_date``, the UTC date of the event time."""
-        dated = TableSpec(self._spec.name, {**self._spec.columns, "event_date": "date"})
         if not exists(self._spark, self.path):
-            return dated.empty(self._spark)
-        return self._spark.read.schema(dated.ddl).parquet(self.path)
-
-    def add_missing(self, events: DataFrame) -> None:
-        """Append those of ``events``, which hold each key once, that are not in the log."""
-        rows = self._spec.conform(events).withColumn("event_date", utc_date("event_timestamp"))
-        if exists(self._spark, self.path):
-            rows = unseen(rows, self._stored_on_dates_of(rows), self._spec.key)
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
-        writer.mode("append").parquet(self.path)
+            return self._spec.empty(self._spark)
+        return self._spark.read.schema(self._spec.ddl).parquet(self.path)
 
-    def _stored_on_dates_of(self, rows: DataFrame) -> DataFrame:
-        found = rows.select("event_date").distinct().take(MAX_LISTED_DATES + 1)
+    def on_dates_of(self, events: DataFrame) -> DataFrame:
+        """The part of the log in which copies of ``events`` would lie."""
+        if not exists(self._spark, self.path):
+            return self.read()
+        found = events.select(utc_date("event_timestamp")).distinct().take(MAX_LISTED_DATES + 1)
         if len(found) > MAX_LISTED_DATES:
             return self.read()
-        dates = [row.event_date for row in found]
+        dates = [row[0] for row in found]
         date = F.col("event_date")
         return self.read().where(date.isin(dates) | (date.isNull() & F.lit(None in dates)))
+
+    def append(self, events: DataFrame) -> None:
+        rows = self._spec.conform(events.withColumn("event_date", utc_date("event_timestamp")))
+        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
+        writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
+        writer.mode("append").parquet(self.path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.schemas import SHIPMENT_MESSAGES, TableSpec
+from waybill.sources.files import is_file
 
 MAX_TOPIC_PARTITIONS = 65_536
 
@@ -27,8 +28,10 @@ class Folder:
         reader = spark.readStream.schema(self.spec.ddl)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if not is_file(spark, self.path):
+            return reader.parquet(self.path)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -112,7 +115,7 @@ def consecutive_slices(rows: DataFrame, position: str, count: int) -> Iterator[D
     """
     place = F.expr(position)
     shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(place, shares)).first()[0] or []
+    ends = rows.agg(F.percentile_approx(place, shares, accuracy=100 * count)).first()[0] or []
     for low, high in pairwise([None, *sorted(set(ends))[:-1], None]):
         part = rows if low is None else rows.where(place > low)
         yield part if high is None else part.where(place <= high)

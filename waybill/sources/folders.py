@@ -8,7 +8,7 @@ Until its first write, a table is whatever lies at ``<root>/<table>.parquet`` or
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from waybill.sources.store import Store
 ROWS, CHANGES = "rows", "changes"
 PART_NAME = re.compile(rf"(\d+)-from-(\d+)-({ROWS}|{CHANGES})(?:-(.+))?")
 
-# Every 16th write to a keyed table takes in the last 16, and every 256th the last 256. A stream
+# Every 256th write takes in the last 256, and on a keyed table every 16th the last 16. A stream
 # thus leaves few folders to read, without ever rewriting the whole table.
 GATHER_EVERY = (256, 16)
 
@@ -51,12 +51,12 @@ class FolderStore(Store):
     def has(self, spec: TableSpec) -> bool:
         return (
             exists(self.spark, self.plain_path(spec))
-            or bool(self._live(self._parts(spec)))
+            or bool(self._live(self._parts(spec.name)))
             or (self._seed is not None and self._seed.has(spec))
         )
 
     def read(self, spec: TableSpec) -> DataFrame:
-        live = self._live(self._parts(spec))
+        live = self._live(self._parts(spec.name))
         if not live:
             return self._initial_rows(spec)
         rows = self._scan(spec, [part for part in live if part.kind == ROWS])
@@ -76,13 +76,15 @@ class FolderStore(Store):
         self._add(spec, spec.conform(rows), CHANGES, tag)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._write(spec, spec.conform(rows), _next_number(self._parts(spec)), 0, ROWS, None)
+        self._write(spec, spec.conform(rows), _next_number(self._parts(spec.name)), 0, ROWS, None)
 
-    def superseded(self, spec: TableSpec) -> list[str]:
+    def superseded(self) -> Iterator[str]:
         """Folders that new readers no longer need and that a retention policy may remove."""
-        parts = self._parts(spec)
-        live = self._live(parts)
-        return [part.path for part in parts if live and part < live[0] and part not in live]
+        for name in child_names(self.spark, self.root):
+            parts = self._parts(name)
+            if live := self._live(parts):
+                older = (part for part in parts if part.number < live[0].number)
+                yield from (part.path for part in older if part not in live)
 
     def plain_path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}.parquet"
@@ -93,18 +95,18 @@ class FolderStore(Store):
         return self._seed.read(spec) if self._seed else spec.empty(self.spark)
 
     def _add(self, spec: TableSpec, rows: DataFrame, kind: str, tag: str | None) -> None:
-        parts = self._parts(spec)
+        parts = self._parts(spec.name)
         if tag and any(part.tag == tag and self._is_complete(part) for part in parts):
             return
         number, live = _next_number(parts), self._live(parts)
         if not live:
             if self.has(spec):
                 stored = self._initial_rows(spec)
-                rows = stored.unionByName(rows) if kind == ROWS else merge_by_key(stored, rows, spec)
+                rows = stored.union(rows) if kind == ROWS else merge_by_key(stored, rows, spec)
             self._write(spec, rows, number, 0, ROWS, tag)
             return
 
-        gathered = _parts_to_gather(live, number, kind) if spec.key else []
+        gathered = _parts_to_gather(spec, live, number, kind)
         if kind == CHANGES:
             rows = rows.withColumn("_write", F.lit(number))
         if gathered:
@@ -125,9 +127,9 @@ class FolderStore(Store):
         schema = spec.ddl if parts[0].kind == ROWS else f"{spec.ddl}, _write int"
         return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
 
-    def _parts(self, spec: TableSpec) -> list[Part]:
+    def _parts(self, table: str) -> list[Part]:
         """Every attempted write, newest first."""
-        folder = f"{self.root}/{spec.name}"
+        folder = f"{self.root}/{table}"
         names = filter(None, map(PART_NAME.fullmatch, child_names(self.spark, folder)))
         parts = [Part(int(n[1]), int(n[2]), n[3], n[4], f"{folder}/{n[0]}") for n in names]
         return sorted(parts, key=lambda part: part.number, reverse=True)
@@ -150,8 +152,9 @@ def _next_number(parts: Sequence[Part]) -> int:
     return parts[0].number + 1 if parts else 1
 
 
-def _parts_to_gather(live: Sequence[Part], number: int, kind: str) -> list[Part]:
-    span = next((span for span in GATHER_EVERY if number % span == 0), 1)
+def _parts_to_gather(spec: TableSpec, live: Sequence[Part], number: int, kind: str) -> list[Part]:
+    spans = GATHER_EVERY if spec.key else GATHER_EVERY[:1]
+    span = next((span for span in spans if number % span == 0), 1)
     return list(takewhile(lambda part: part.kind == kind and part.start > number - span, live))
 
 

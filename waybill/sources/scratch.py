@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from waybill.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -33,12 +36,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes only for that block, so that an endless job piles up none."""
+    folder = scratch_folder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, made_here = hadoop_path(spark, folder)
+        file_system.delete(made_here, True)
+        file_system.cancelDeleteOnExit(made_here)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table.
 
     This cuts the lineage, survives the loss of executors, and tells the optimizer the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{_scope_folder.get() or scratch_folder(rows.sparkSession)}/{uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

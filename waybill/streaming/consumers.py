@@ -23,6 +23,7 @@ from waybill.schemas import (
     WAREHOUSE_HEALTH,
     TableSpec,
 )
+from waybill.sources.scratch import scratch_scope
 from waybill.sources.store import Store
 from waybill.streaming.ingest import with_quarantine
 from waybill.streaming.runner import BatchWriter, Schedule, await_end, latest_time, start_stream
@@ -71,7 +72,8 @@ def run_shipment_state(
     """
 
     def add_metrics(now: datetime) -> None:
-        add_missing_metrics(store, as_of or now)
+        with scratch_scope(store.spark):
+            add_missing_metrics(store, as_of or now)
 
     write = with_quarantine(store, _state_writer(store, as_of))
     query = start_stream("shipment_state", _normalized(messages, as_of), write, schedule)
@@ -110,8 +112,9 @@ def run_live_intelligence(
     """
 
     def refresh_and_log(now: datetime) -> None:
-        findings = refresh(store, now).withColumn("refreshed_at", instant(now))
-        store.append(REFRESH_FINDINGS, findings)
+        with scratch_scope(store.spark):
+            findings = refresh(store, now).withColumn("refreshed_at", instant(now))
+            store.append(REFRESH_FINDINGS, findings)
 
     refreshes = Periodic(refresh_and_log, refresh_interval)
     endless = schedule.interval is not None

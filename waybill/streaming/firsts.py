@@ -81,7 +81,7 @@ def run_resend_filter(events: DataFrame, store: Store, schedule: Schedule) -> No
     log = DatedLog(store.spark, store.root, CLEAN_EVENTS)
 
     def write(reports: DataFrame, _tag: str) -> None:
-        log.add_missing(reports)
+        log.append(unseen(reports, log.on_dates_of(reports), CLEAN_EVENTS.key))
 
     await_end(start_stream("resend_filter", events, write, schedule, prepare=first_copies))
 

@@ -58,7 +58,9 @@ def with_quarantine(store: Store, *writers: BatchWriter) -> BatchWriter:
 def reconcile(store: Store) -> DataFrame:
     """Per region, what each of the ingest's three tables holds."""
     counts = stack(
-        store.read(EVENT_LOG).selectExpr("region", "1 AS log_rows", "int(is_delayed) AS log_delayed"),
+        store.read(EVENT_LOG).selectExpr(
+            "region", "1 AS log_rows", "int(is_delayed) AS log_delayed"
+        ),
         store.read(DELIVERY_METRICS).selectExpr("region", "1 AS metric_rows"),
         store.read(ROUTE_PERFORMANCE).selectExpr(
             "region", "1 AS window_rows", "total_shipments AS window_events"

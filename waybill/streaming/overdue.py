@@ -2,7 +2,8 @@
 
 A shipment that falls silent sends no event that could raise the flag. Deadlines that still lie
 ahead are therefore noted in a table, and each batch looks up those that its clock has just passed.
-The clock is the greatest arrival time seen so far.
+The clock is the greatest arrival time seen so far. Whenever it reaches a new hour, the table is
+rewritten without the past deadlines, so that it only grows with the shipments under way.
 """
 
 from datetime import datetime
@@ -10,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.concurrency import run_together
 from waybill.functions.delays import GRACE_HOURS
 from waybill.functions.times import HOUR, instant, micros
 from waybill.operators.rows import aggregate_by
@@ -49,17 +49,18 @@ def run_overdue_watch(
     def write(heard: DataFrame, tag: str) -> None:
         before = latest_time(store.read(OVERDUE_CLOCK), "reached")
         now = max(filter(None, [before, latest_time(heard, "last_heard_at")]))
-        watched = heard.where("shipment_id IS NOT NULL AND has_news")
+        watched = OVERDUE_SHIPMENTS.conform(heard.where("shipment_id IS NOT NULL AND has_news"))
         passed = F.col("deadline") < instant(now)
-        flags = _flags(watched.where(passed), store.read(COMING_DEADLINES).where(passed), before)
-        coming = watched.where(~passed).sortWithinPartitions("deadline")
-        run_together(
-            store.spark,
-            [
-                lambda: store.upsert(OVERDUE_SHIPMENTS, flags, tag),
-                lambda: store.append(COMING_DEADLINES, coming, tag),
-            ],
-        )
+        noted = store.read(COMING_DEADLINES)
+        flags = _flags(watched.where(passed), noted.where(passed), before)
+        store.upsert(OVERDUE_SHIPMENTS, flags, tag)
+
+        coming = watched.where(~passed)
+        if before is None or (before.date(), before.hour) == (now.date(), now.hour):
+            store.append(COMING_DEADLINES, coming.sortWithinPartitions("deadline"), tag)
+        else:
+            kept = noted.where(F.col("deadline") >= instant(now)).unionByName(coming)
+            store.replace(COMING_DEADLINES, kept.orderBy("deadline"))
         # The clock moves last, so a batch that is redone covers the same stretch of time.
         reached = store.spark.range(1, numPartitions=1).select(instant(now).alias("reached"))
         store.replace(OVERDUE_CLOCK, reached)
@@ -99,7 +100,6 @@ def _standings(events: DataFrame, grace_hours: int) -> DataFrame:
 
 def _flags(news: DataFrame, noted: DataFrame, before: datetime | None) -> DataFrame:
     """Rows to upsert, from this batch's news and the noted deadlines that have now passed."""
-    news = OVERDUE_SHIPMENTS.conform(news)
     if before is None:
         return news.where(MISSED)
     just_passed = F.col("deadline") >= instant(before)

@@ -14,14 +14,16 @@ from waybill.sources.scratch import cached
 
 BATCH_INTERVAL = timedelta(seconds=10)
 
-# State with one entry per shipment outgrows the heap, so it is kept on disk unless the session
-# says otherwise.
-STATE_SETTINGS = {
+# What streams run with unless the session says otherwise.
+STREAM_SETTINGS = {
+    # State with one entry per shipment would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached too briefly to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # Takes a cached batch that has rows, and the tag for its writes.
@@ -64,16 +66,16 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=as_interval(schedule.interval))
-    with _state_settings(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{schedule.checkpoints}/{name}")
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the state settings to a starting query, which takes a copy of the session's."""
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the stream settings to a starting query, which takes a copy of the session's."""
+    lent = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, STREAM_SETTINGS[name])
     try:
         yield
     finally:
