@@ -6,9 +6,12 @@ import pytest
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import settings
 from waybill.operators.hot_keys import MIN_HOT_ROWS_SETTING
-from waybill.session import build_session
+from waybill.runtime.session import build_session
 from waybill.sources.folders import FolderStore
 
+# Test queries are too short to repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

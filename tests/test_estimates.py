@@ -6,10 +6,11 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import records, run_sql
+from tests.support import assert_same_rows, records, run_sql
 from waybill.operators import summaries
 from waybill.plans import feeds, reports
 from waybill.plans.base_sql import one_per_shipment, utc_date
+from waybill.schemas import SHIPMENT_EVENTS
 from waybill.sources.folders import read_table
 
 
@@ -60,6 +61,15 @@ def test_active_counts_lie_near_the_distinct_counts(spark, tables):
         assert all(map(close_enough, estimated[group][1:], distinct))
 
 
+def test_copies_and_row_order_do_not_change_the_active_counts(spark, data_root):
+    events = read_table(spark, str(data_root / "sf0.1"), SHIPMENT_EVENTS)
+    as_stored, doubled = (
+        summaries.active_counts(summaries.activity_sketches(rows))
+        for rows in (events.coalesce(1), events.union(events).repartition(5))
+    )
+    assert_same_rows(as_stored.withColumn("event_count", F.col("event_count") * 2), doubled)
+
+
 def test_stored_sketches_answer_for_any_range_of_days(spark, small_tables, tmp_path):
     feeds.approx_active_counts(spark, small_tables, out_dir=str(tmp_path))
     sketches = read_table(spark, str(tmp_path), summaries.ACTIVITY_SKETCHES)

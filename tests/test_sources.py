@@ -8,13 +8,13 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, event, frame, records, values
-from waybill.concurrency import run_together
 from waybill.operators.messages import accepted_events, encode_events
+from waybill.runtime.concurrency import run_together
+from waybill.runtime.files import exists
+from waybill.runtime.scratch import materialize, scratch_scope, shared_folder
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_RISK, TableSpec
 from waybill.sources import exports
 from waybill.sources.feeds import consecutive_slices, from_records, to_records
-from waybill.sources.files import exists
-from waybill.sources.scratch import materialize, scratch_scope, shared_folder
 
 NOTES = TableSpec("notes", {"note": "string", "at": "timestamp", "again": "string"})
 

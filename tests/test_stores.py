@@ -1,5 +1,6 @@
 """Both kinds of store. The database is Spark's bundled Derby, inside the test's own process."""
 
+import dataclasses
 from pathlib import Path
 from uuid import uuid4
 
@@ -128,6 +129,19 @@ def test_many_small_writes_are_gathered(spark, store, monkeypatch, write):
     assert len(superseded) == 9 and not superseded & read_folders
 
 
+def test_compaction_applies_the_changes_and_sorts_by_the_filtered_column(spark, store):
+    spec = dataclasses.replace(ITEMS, filtered_by="seen")
+    store.upsert(spec, items(spark, ("a", 1, 0, 1), ("a", 2, 0, 2), ("a", 3, 0, 3)))
+    store.upsert(spec, items(spark, ("a", 2, 9, 9)))
+    store.compact(spec)
+    [file] = store.read(spec).inputFiles()
+    assert [(row.id, row.born) for row in spark.read.parquet(file).collect()] == [
+        (1, 0),
+        (3, 0),
+        (2, 0),
+    ]
+
+
 def test_a_mistyped_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table items"):
         read_table(spark, str(tmp_path), ITEMS)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 import waybill
 from waybill.cli import jobs, queries, streams
-from waybill.session import build_session
+from waybill.runtime.session import build_session
 
 SHOWN_ROWS = 50
 

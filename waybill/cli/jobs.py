@@ -114,8 +114,7 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table as one folder, while the job that writes it is stopped."""
-    store, spec = existing_store(spark, args.tables), KEYED_TABLES[args.table]
-    store.replace(spec, store.read(spec))
+    existing_store(spark, args.tables).compact(KEYED_TABLES[args.table])
 
 
 def run_superseded(spark: SparkSession, args: Namespace) -> None:

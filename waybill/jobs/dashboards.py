@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from waybill.concurrency import run_together
 from waybill.functions.times import HOUR, clock_label, minute_of_day
 from waybill.jobs.reports import key_figures
 from waybill.operators import alerts, executive, kpis, regions, risk, routes, sla, warehouses
 from waybill.operators.rows import side_by_side, stack
+from waybill.runtime.concurrency import run_together
 from waybill.schemas import (
     ALERTS,
     REGION_PERFORMANCE,

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.concurrency import run_together
 from waybill.functions.delays import delayed_by_status_or_hours
 from waybill.operators.messages import check_messages, drop_accepted_payloads
 from waybill.operators.rows import first_per_key, stack
 from waybill.operators.shipments import has_required_fields
+from waybill.runtime.concurrency import run_together
+from waybill.runtime.scratch import cached
 from waybill.schemas import EVENT_FIELDS, QUARANTINE, SHIPMENT_EVENTS, TableSpec
 from waybill.sources.dated_log import DatedLog
 from waybill.sources.folders import FolderStore
-from waybill.sources.scratch import cached
 from waybill.sources.store import Store
 
 ACCEPTED_EVENTS = TableSpec(

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from waybill.concurrency import run_together
 from waybill.operators.alerts import current_alerts, unraised_alerts
 from waybill.operators.regions import performance_updates
 from waybill.operators.risk import risk_updates
 from waybill.operators.shipments import shipment_updates
 from waybill.operators.sla import unlogged_violations
 from waybill.operators.warehouses import health_updates
+from waybill.runtime.concurrency import run_together
 from waybill.schemas import (
     ALERTS,
     REGION_PERFORMANCE,

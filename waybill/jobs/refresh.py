@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from waybill.concurrency import run_together
 from waybill.functions.times import DAY
 from waybill.operators.alerts import current_alerts, unraised_alerts
 from waybill.operators.metrics import missing_metrics
@@ -16,6 +15,8 @@ from waybill.operators.regions import performance_updates
 from waybill.operators.rows import merge_by_key, stack
 from waybill.operators.sla import unlogged_violations
 from waybill.operators.warehouses import DEFAULT_LIMITS, BottleneckLimits, health_updates
+from waybill.runtime.concurrency import run_together
+from waybill.runtime.scratch import materialize
 from waybill.schemas import (
     ALERTS,
     DELIVERY_METRICS,
@@ -26,7 +27,6 @@ from waybill.schemas import (
     WAREHOUSE_HEALTH,
     TableSpec,
 )
-from waybill.sources.scratch import materialize
 from waybill.sources.store import Store
 
 

@@ -6,11 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from waybill.concurrency import run_together
 from waybill.operators import executive, listings
 from waybill.operators.alerts import newest_open
 from waybill.operators.regions import worst_first
 from waybill.operators.rows import stack
+from waybill.runtime.concurrency import run_together
 from waybill.schemas import (
     ALERTS,
     EXECUTIVE_SNAPSHOTS,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import join_on
-from waybill.sources.scratch import cached, materialize
+from waybill.runtime.concurrency import run_together
+from waybill.runtime.scratch import cached, materialize
 
 # A promise that implies a higher mean speed than this is not meant seriously.
 MAX_PLAUSIBLE_KMH = 150
@@ -97,12 +99,9 @@ def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Exampl
         f"if(lesson IS NULL, NULL, int(pmod(xxhash64({fold_by}), {FOLDS}))) AS fold",
         *(f"{value} AS {name}" for name, value in AMOUNTS.items()),
     )
-    records = materialize(_count_lessons(rows, groups))
-    positives, negatives = (
-        records.where(F.col("kind") == groups[0])
-        .selectExpr("zeroifnull(sum(positives))", "zeroifnull(sum(negatives))")
-        .first()
-    )
+    records = run_together(rows.sparkSession, [partial(_records, rows, name) for name in groups])
+    totals = records[0].selectExpr("zeroifnull(sum(positives))", "zeroifnull(sum(negatives))")
+    positives, negatives = totals.first()
     rate = _base_rate(positives + negatives, positives)
 
     def against_the_prior(count: str, share: float) -> str:
@@ -111,8 +110,7 @@ def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Exampl
 
     record = f"{against_the_prior('positives', rate)} - {against_the_prior('negatives', 1 - rate)}"
     features = list(BOOKING_FEATURES)
-    for name in groups:
-        counts = records.where(F.col("kind") == name).withColumnRenamed("member", name)
+    for name, counts in zip(groups, records, strict=True):
         joined = join_on(rows, counts, [name], "left")
         rows = joined.selectExpr(*rows.columns, f"{record} AS {name}_record")
         features += [f"{name}_record", f"{name}_record * sqrt(km)"]
@@ -120,19 +118,16 @@ def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Exampl
     return Examples(described, positives + negatives, positives)
 
 
-def _count_lessons(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per ``kind`` of group and ``member``, its true and false lessons in all and in each fold."""
+def _records(rows: DataFrame, group: str) -> DataFrame:
+    """The true and false lessons per value of ``group``, in all and in each fold.
+
+    Written out, each table has a known size, and Spark broadcasts those that are small.
+    """
     counts = []
     for name, condition in {"positives": "lesson", "negatives": "NOT lesson"}.items():
         by_fold = ", ".join(f"count_if({condition} AND fold = {fold})" for fold in range(FOLDS))
         counts += [f"count_if({condition}) AS {name}", f"array({by_fold}) AS {name}_by_fold"]
-    members = ", ".join(f"'{name}', {name}" for name in groups)
-    return (
-        rows.where("lesson IS NOT NULL")
-        .selectExpr(f"stack({len(groups)}, {members}) AS (kind, member)", "lesson", "fold")
-        .groupBy("kind", "member")
-        .agg(*map(F.expr, counts))
-    )
+    return materialize(rows.where("lesson IS NOT NULL").groupBy(group).agg(*map(F.expr, counts)))
 
 
 def _base_rate(lessons: int, positives: int) -> float:

@@ -12,7 +12,7 @@ from waybill.functions.grades import Scale
 from waybill.models.features import examples
 from waybill.operators.rows import aggregate_by
 from waybill.operators.shipments import identified
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 # Severity by the standard deviations that a vehicle's delays lie above expectation. Chance alone
 # takes about one sound vehicle in a hundred past the lowest limit.
@@ -46,7 +46,7 @@ def assess_vehicles(events: DataFrame) -> DataFrame:
         .groupBy("vehicle_id")
         .agg(
             F.expr("count(*) AS hauls"),
-            (F.sum(kg_km).cast("double") / 1000).alias("tonne_km"),
+            F.round(F.sum(kg_km) / 1000, 2).alias("tonne_km"),
             F.expr("count_if(lesson) AS delayed_hauls"),
             F.expr("round(sum(chance), 2) AS expected_delays"),
             # The added 1 keeps a single delay on an easy haul from looking like proof.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.positions import grid_cell, on_the_map
 from waybill.operators.shipments import last_arrivals
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 ZONES = 12
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read no clock and write no table."""
+"""Transformations from DataFrames to DataFrames. They read no clock and change no stored table."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import key_hash
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 # Arrow batches that a task merges at a time, which bounds its memory.
 BATCHES_PER_MERGE = 200

@@ -13,7 +13,7 @@ from waybill.operators.risk import apply_rules, score_events, with_region_figure
 from waybill.operators.rows import aggregate_by, key_hash, stack
 from waybill.operators.shipments import identified, last_arrivals
 from waybill.operators.warehouses import judge_bottlenecks, warehouse_figures, with_capacity
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 
 def _daily_ends(events: DataFrame, from_first: list[str], from_last: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import join_on, key_hash
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.waybill.minHotKeyRows"

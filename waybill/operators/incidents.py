@@ -9,7 +9,7 @@ from waybill.functions.positions import grid_cell, on_the_map
 from waybill.functions.times import utc_date
 from waybill.operators.components import connected_components
 from waybill.operators.shipments import identified
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 CELLS_PER_DEGREE = 8
 HOT_CELL_PERCENT = 20

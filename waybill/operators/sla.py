@@ -48,7 +48,8 @@ def unlogged_violations(
     """New rows for the log: violators created within ``look_back``, or ever, that it lacks."""
     if look_back is not None:
         shipments = shipments.where(trailing("created_at", as_of, look_back))
-    fresh = find_violations(shipments).join(log, "shipment_id", "left_anti")
+    logged = log.select("shipment_id").distinct()
+    fresh = find_violations(shipments).join(logged, "shipment_id", "left_anti")
     numbered = with_new_ids(fresh, log, "violation_id", ["shipment_id"])
     return SLA_VIOLATIONS.conform(numbered.withColumn("created_at", instant(as_of)))
 

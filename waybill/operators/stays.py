@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import in_hours, micros_between
 from waybill.operators.hot_keys import chunk_window, chunked, order_statistics
-from waybill.sources.scratch import materialize
+from waybill.runtime.scratch import materialize
 
 EVENT_ORDER = ("event_timestamp", "ingest_seq")
 

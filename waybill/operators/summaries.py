@@ -121,10 +121,17 @@ def activity_sketches(events: DataFrame) -> DataFrame:
 
 def active_counts(sketches: DataFrame) -> DataFrame:
     """Approximate distinct shipments and vehicles by day, by region and over all the sketches."""
+
+    def estimate(name: str) -> Column:
+        # A sketch that was never merged estimates from the order in which it was filled. Merging
+        # it with itself makes the estimate depend on the set of ids alone.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"active_{name}")
+
     return subtotals(
         sketches,
         {"region": "region", "day": "received_date"},
         _sum_or_zero("event_count"),
-        F.expr("hll_sketch_estimate(hll_union_agg(shipments)) AS active_shipments"),
-        F.expr("hll_sketch_estimate(hll_union_agg(vehicles)) AS active_vehicles"),
+        estimate("shipments"),
+        estimate("vehicles"),
     )

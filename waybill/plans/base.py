@@ -6,8 +6,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.runtime.scratch import scratch_folder
 from waybill.sources.folders import FolderStore
-from waybill.sources.scratch import scratch_folder
 
 # The default clocks: when the stored tables were last written, and when the feeds end. Every query
 # that depends on the time takes another as ``as_of``.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.jobs import refresh
 from waybill.jobs.rebuild import rebuild
 from waybill.operators.alerts import resolve_cleared
+from waybill.operators.audit import audit_tables
 from waybill.operators.metrics import refreshed_metrics
 from waybill.operators.risk import risk_updates
 from waybill.operators.shipments import has_required_fields, shipment_updates
@@ -24,7 +25,7 @@ from waybill.schemas import (
     WAREHOUSE_HEALTH,
     TableSpec,
 )
-from waybill.sources.folders import FolderStore, read_table
+from waybill.sources.folders import FolderStore, read_table, read_tables
 
 
 @named_query
@@ -176,6 +177,13 @@ def intelligence_rebuild_job(
     return store.read(SHIPMENT_RISK).select("shipment_id", "risk_score", "risk_level", "reason")
 
 
+@named_query
+def table_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far metrics, risk, violations and alerts have drifted from the shipments table."""
+    specs = (SHIPMENTS, DELIVERY_METRICS, SHIPMENT_RISK, SLA_VIOLATIONS, ALERTS)
+    return audit_tables(*read_tables(spark, data_dir, *specs))
+
+
 def _rewrite(store: FolderStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Replace a table and read it back, with the extra columns that say what this run changed.
 

@@ -14,7 +14,7 @@ from waybill.plans.base_sql import (
     percent_of,
 )
 from waybill.plans.network_sql import bottleneck_severity, recent_regions, recent_warehouses
-from waybill.plans.risk_sql import scored
+from waybill.plans.risk_sql import RISK_LEVEL, scored
 from waybill.plans.service_sql import drop_alerts, recent_violations, threshold_alerts
 
 
@@ -163,3 +163,49 @@ INTELLIGENCE_REBUILD_JOB = f"""
     fresh_volumes AS (SELECT region, count(*) AS total_shipments FROM recent GROUP BY 1)
     SELECT shipment_id, risk_score, risk_level, reason
     FROM {scored(LAST_EVENTS, "fresh_rates", "fresh_volumes")}"""
+
+
+def _check(name: str, rows: str, holds: str) -> str:
+    failing = f"({holds}) IS NOT TRUE"
+    return f"""SELECT '{name}' AS check_name, count(*) AS checked,
+        count(*) FILTER (fails) AS failed, {percent_of("fails")} AS failure_rate
+        FROM (SELECT {failing} AS fails FROM {rows})"""
+
+
+def _among(rows: str) -> str:
+    return f"shipment_id IN (SELECT shipment_id FROM {rows})"
+
+
+_VIOLATING = f"shipments WHERE {OVERRUN} > 2"
+_LOGGED = "(SELECT shipment_id, count(*) AS times FROM sla_violations GROUP BY 1)"
+_CRITICAL = "shipment_risk WHERE risk_score >= 80"
+_ALERTED = """(
+    SELECT DISTINCT shipment_id FROM alerts
+    WHERE NOT resolved AND alert_type = 'critical_risk' AND shipment_id IS NOT NULL
+)"""
+
+TABLE_CONSISTENCY_AUDIT = " UNION ALL ".join(
+    [
+        _check("flag_matches_hours", "shipments", f"is_delayed = {DELAYED_BY_HOURS}"),
+        _check("shipment_has_metrics", "shipments", _among("delivery_metrics")),
+        _check("metrics_have_shipment", "delivery_metrics", _among("shipments")),
+        _check(
+            "metrics_are_current",
+            "shipments s JOIN delivery_metrics m USING (shipment_id)",
+            """(s.status, s.actual_delivery_hours, s.is_delayed)
+                IS NOT DISTINCT FROM (m.status, m.actual_delivery_hours, m.is_delayed)""",
+        ),
+        _check("shipment_has_risk", "shipments", _among("shipment_risk")),
+        _check("risk_has_shipment", "shipment_risk", _among("shipments")),
+        _check(
+            "level_matches_score",
+            f"(SELECT r.risk_level AS stored_level, {RISK_LEVEL} FROM shipment_risk r)",
+            "stored_level = risk_level",
+        ),
+        _check("violation_is_logged", _VIOLATING, _among("sla_violations")),
+        _check("logged_violation_holds", _LOGGED, _among(_VIOLATING)),
+        _check("violation_is_logged_once", _LOGGED, "times = 1"),
+        _check("critical_risk_has_alert", _CRITICAL, _among(_ALERTED)),
+        _check("risk_alert_still_holds", _ALERTED, _among(_CRITICAL)),
+    ]
+)

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.sources.files import hadoop_path
+from waybill.runtime.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -14,12 +14,14 @@ class TableSpec:
         columns: Column names and their Spark SQL types, in order.
         key: The columns that identify a row. Plain logs have none.
         fixed: Columns that are set when a row is inserted and that later upserts leave alone.
+        filtered_by: The column that most reads filter on. Compaction sorts the table by it.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     fixed: tuple[str, ...] = ()
+    filtered_by: str | None = None
 
     @classmethod
     def of(cls, name: str, rows: DataFrame) -> "TableSpec":
@@ -98,6 +100,7 @@ SHIPMENTS = TableSpec(
         "estimated_delivery_hours",
         "event_timestamp",
     ),
+    filtered_by="created_at",
 )
 
 DELIVERY_METRICS = TableSpec(
@@ -130,6 +133,7 @@ SHIPMENT_RISK = TableSpec(
     },
     key=("shipment_id",),
     fixed=("created_at",),
+    filtered_by="risk_score",
 )
 
 WAREHOUSE_HEALTH = TableSpec(
@@ -184,6 +188,7 @@ SLA_VIOLATIONS = TableSpec(
         "created_at": "timestamp",
     },
     key=("violation_id",),
+    filtered_by="created_at",
 )
 
 ALERTS = TableSpec(
@@ -201,6 +206,7 @@ ALERTS = TableSpec(
         "resolved_at": "timestamp",
     },
     key=("alert_id",),
+    filtered_by="resolved",
 )
 
 EXECUTIVE_SNAPSHOTS = TableSpec(

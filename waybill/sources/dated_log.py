@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import utc_date
+from waybill.runtime.files import exists
 from waybill.schemas import TableSpec
-from waybill.sources.files import exists
 
 # Events with more distinct dates than this are compared with the whole log.
 MAX_LISTED_DATES = 2000

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.times import TEXT_TIME_OPTIONS
-from waybill.sources.files import child_names
+from waybill.runtime.files import child_names
 
 JSON_OPTIONS = {**TEXT_TIME_OPTIONS, "ignoreNullFields": "false"}
 

@@ -7,8 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.runtime.files import is_file
 from waybill.schemas import SHIPMENT_MESSAGES, TableSpec
-from waybill.sources.files import is_file
 
 MAX_TOPIC_PARTITIONS = 65_536
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import first_and_last, join_on, merge_by_key
+from waybill.runtime.files import child_names, exists
 from waybill.schemas import TableSpec
-from waybill.sources.files import child_names, exists
 from waybill.sources.store import Store
 
 # A part holds either plain rows, or changes to apply to them by key.
@@ -78,6 +78,11 @@ class FolderStore(Store):
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         self._write(spec, spec.conform(rows), _next_number(self._parts(spec.name)), 0, ROWS, None)
 
+    def compact(self, spec: TableSpec) -> None:
+        """Rewrite a table as one folder, sorted so that the usual filter skips most files."""
+        rows = self.read(spec)
+        self.replace(spec, rows.orderBy(spec.filtered_by, *spec.key) if spec.filtered_by else rows)
+
     def superseded(self) -> Iterator[str]:
         """Folders that new readers no longer need and that a retention policy may remove."""
         for name in child_names(self.spark, self.root):

@@ -16,6 +16,7 @@ from waybill.jobs.refresh import add_missing_metrics, refresh
 from waybill.operators.messages import check_messages, drop_accepted_payloads, fill_gaps
 from waybill.operators.risk import risk_updates
 from waybill.operators.shipments import shipment_updates
+from waybill.runtime.scratch import scratch_scope
 from waybill.schemas import (
     REGION_PERFORMANCE,
     SHIPMENT_RISK,
@@ -23,7 +24,6 @@ from waybill.schemas import (
     WAREHOUSE_HEALTH,
     TableSpec,
 )
-from waybill.sources.scratch import scratch_scope
 from waybill.sources.store import Store
 from waybill.streaming.ingest import with_quarantine
 from waybill.streaming.runner import BatchWriter, Schedule, await_end, latest_time, start_stream

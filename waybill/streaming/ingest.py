@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.concurrency import run_together
 from waybill.functions.delays import delayed_by_status_or_hours
 from waybill.operators.messages import check_messages, drop_accepted_payloads
 from waybill.operators.metrics import first_outcome_metrics
 from waybill.operators.routes import add_windows, route_windows
 from waybill.operators.rows import join_on, stack, unseen
+from waybill.runtime.concurrency import run_together
 from waybill.schemas import DELIVERY_METRICS, EVENT_LOG, QUARANTINE, ROUTE_PERFORMANCE
 from waybill.sources.store import Store
 from waybill.streaming.runner import BatchWriter, Schedule, await_end, start_stream

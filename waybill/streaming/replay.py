@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.runtime.files import exists
 from waybill.schemas import TableSpec
 from waybill.sources.feeds import Folder, consecutive_slices
-from waybill.sources.files import exists
 from waybill.sources.folders import FolderStore
 from waybill.streaming.ingest import run_ingest
 from waybill.streaming.runner import Schedule

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.times import as_interval
-from waybill.sources.scratch import cached
+from waybill.runtime.scratch import cached
 
 BATCH_INTERVAL = timedelta(seconds=10)
 
