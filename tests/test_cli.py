@@ -97,7 +97,10 @@ def test_streams_take_a_batch_every_ten_seconds_by_default():
 
 
 def test_a_topic_address_becomes_reader_options():
-    assert open_feed("kafka://a:9092,b:9092/events", batch_limit=50).reader_options() == {
+    secured = {"security.protocol": "SSL"}
+    topic = open_feed("kafka://a:9092,b:9092/events", batch_limit=50, properties=secured)
+    assert topic.reader_options() == {
+        "kafka.security.protocol": "SSL",
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "events",
         "startingOffsets": "earliest",

@@ -112,6 +112,13 @@ def test_files_without_a_success_marker_are_not_read(spark, store):
     assert values(store.read(ITEMS), "id") == [1, 2]
 
 
+def test_a_second_writer_is_reported(spark, store, monkeypatch):
+    store.append(ITEMS, items(spark, ("a", 1, 1, 1)), "one-job")
+    monkeypatch.setattr(folders, "_next_number", lambda parts: 1)
+    with pytest.raises(RuntimeError, match="Two jobs"):
+        store.append(ITEMS, items(spark, ("a", 2, 2, 2)), "another-job")
+
+
 @pytest.mark.parametrize("write", ["append", "upsert"])
 def test_many_small_writes_are_gathered(spark, store, monkeypatch, write):
     monkeypatch.setattr(folders, "GATHER_EVERY", (9, 3))

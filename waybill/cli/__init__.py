@@ -1,6 +1,7 @@
 """The ``waybill`` command: every job and named query, for schedulers and for the terminal."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(waybill.__name__).setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(), args)
     except (argparse.ArgumentError, FileNotFoundError) as mistake:

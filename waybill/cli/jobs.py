@@ -55,7 +55,7 @@ def add_commands(commands) -> None:
 
     command = options.add_command(commands, "publish", run_publish)
     command.add_argument("--events", required=True, help=EVENTS_HELP)
-    command.add_argument("--target", required=True, help=options.FEED_HELP)
+    options.add_feed(command, "--target")
 
     command = options.add_command(commands, "load-events", run_load)
     command.add_argument("--events", required=True, help=EVENTS_HELP)
@@ -104,7 +104,8 @@ def run_intelligence_dashboard(spark: SparkSession, args: Namespace) -> DataFram
 
 def run_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of events as keyed JSON messages."""
-    options.open_feed(args.target).publish(encode_events(_events(spark, args)))
+    target = options.open_feed(args.target, properties=args.topic_properties)
+    target.publish(encode_events(_events(spark, args)))
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:

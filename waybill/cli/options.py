@@ -18,7 +18,6 @@ from waybill.sources.store import Store
 
 DATABASE_SCHEME = "jdbc:"
 TOPIC_SCHEME = "kafka://"
-FEED_HELP = f"a folder of Parquet files, or {TOPIC_SCHEME}SERVERS/TOPIC"
 
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -38,6 +37,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{DURATION_UNITS[text[-1]]: float(text[:-1])})
 
 
+def json_file(path: str) -> dict[str, str]:
+    """Settings from a file, which keeps secrets off the command line."""
+    try:
+        return json.loads(Path(path).read_text())
+    except OSError as failure:
+        raise argparse.ArgumentTypeError(str(failure)) from failure
+
+
 def whole_numbers(text: str) -> list[int]:
     return [int(part) for part in text.split(",")]
 
@@ -99,7 +106,7 @@ def add_tables(command: argparse.ArgumentParser, seed: bool = False) -> None:
     command.add_argument("--tables", required=True, help="the tables' folder, or a JDBC URL")
     command.add_argument(
         "--database-properties",
-        type=Path,
+        type=json_file,
         metavar="FILE",
         help="a JSON object of JDBC properties, such as user and password",
     )
@@ -108,6 +115,19 @@ def add_tables(command: argparse.ArgumentParser, seed: bool = False) -> None:
         command.add_argument("--seed", help="a folder of tables to start from, which is only read")
 
 
+def add_feed(command: argparse.ArgumentParser, flag: str) -> None:
+    command.add_argument(
+        flag, required=True, help=f"a folder of Parquet files, or {TOPIC_SCHEME}SERVERS/TOPIC"
+    )
+    command.add_argument(
+        "--topic-properties",
+        type=json_file,
+        default={},
+        metavar="FILE",
+        help="a JSON object of Kafka client settings",
+    )
+
+
 def add_as_of(command: argparse.ArgumentParser, flag: str = "--as-of") -> None:
     command.add_argument(flag, type=moment, default=datetime.now(UTC), help="default: now")
 
@@ -121,8 +141,7 @@ def open_store(
         return FolderStore(spark, location, args.seed)
     if args.seed:
         raise argparse.ArgumentError(None, "--seed needs a folder of tables")
-    file = args.database_properties
-    return DatabaseStore(spark, location, json.loads(file.read_text()) if file else None)
+    return DatabaseStore(spark, location, args.database_properties)
 
 
 def open_feed(

@@ -47,7 +47,7 @@ def _add_stream(commands, name: str, job: Callable, spec: TableSpec) -> None:
         return job(_open_stream(spark, args, spec), store, schedule, **options.keywords(args, job))
 
     command = options.add_command(commands, name, run, options.summary(job))
-    command.add_argument("--source", required=True, help=options.FEED_HELP)
+    options.add_feed(command, "--source")
     options.add_tables(command, seed=True)
     command.add_argument("--checkpoints", required=True, help="a shared folder for the progress")
     command.add_argument(
@@ -69,6 +69,7 @@ def _open_stream(spark: SparkSession, args: argparse.Namespace, spec: TableSpec)
         args.batch_limit,
         starting_offsets=args.starting_offsets,
         fail_on_data_loss=not args.tolerate_lost_offsets,
+        properties=args.topic_properties,
     )
     needs_decoding = isinstance(feed, Topic) and spec is SHIPMENT_EVENTS
     return accepted_events(feed.stream(spark)) if needs_decoding else feed.stream(spark)

@@ -16,7 +16,7 @@ from waybill.runtime.scratch import cached, materialize
 # A promise that implies a higher mean speed than this is not meant seriously.
 MAX_PLAUSIBLE_KMH = 150
 
-# A group's record is blended with this many average rows, so that a small group says little.
+# A group's labels are blended with this many average rows, so that a small group says little.
 PRIOR_ROWS = 20
 FOLDS = 5
 
@@ -48,91 +48,92 @@ BOOKING_FEATURES = (
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a ``features`` array, of which those with a non-null ``lesson`` are learned from.
+    """Rows with a ``features`` array, of which those with a non-null ``label`` are learned from.
 
     Attributes:
-        lessons: The number of rows to learn from.
-        positives: How many of them have a true lesson.
+        labelled: The number of rows to learn from.
+        positives: How many of them have a true label.
     """
 
     rows: DataFrame
-    lessons: int
+    labelled: int
     positives: int
 
     def probability(self) -> Column:
-        """Fit a logistic regression of the lesson, and return its prediction for any row."""
-        if self.positives in (0, self.lessons):
-            return F.lit(_base_rate(self.lessons, self.positives))
+        """Fit a logistic regression of the label, and return its prediction for any row."""
+        if self.positives in (0, self.labelled):
+            return F.lit(_base_rate(self.labelled, self.positives))
         # Reweighted least squares needs a handful of passes, where gradient methods need dozens.
         learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=0.01)
-        with cached(self._training("lesson")) as (training, _):
+        with cached(self._training("label")) as (training, _):
             model = learner.fit(training)
         return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients)))
 
     def expectation(self, target: str) -> Column:
         """Fit a ridge regression of a column in one pass, and return its prediction for any row."""
-        if not self.lessons:
+        if not self.labelled:
             return F.lit(0.0)
         learner = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
         model = learner.fit(self._training(target))
         return _linear(model.intercept, model.coefficients)
 
     def _training(self, target: str) -> DataFrame:
-        return self.rows.where("lesson IS NOT NULL").select(
+        return self.rows.where("label IS NOT NULL").select(
             array_to_vector("features").alias("features"),
             F.col(target).cast("double").alias("label"),
         )
 
 
 def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Examples:
-    """Describe bookings by their amounts and by the record of each of their ``groups``.
+    """Describe bookings by their amounts and by a target encoding of each of their ``groups``.
 
-    ``bookings`` has a boolean ``lesson``: the outcome on training rows, and null on all others. A
-    group's record is the log odds of its lessons against those of all groups. It takes two
+    ``bookings`` has a boolean ``label``: the outcome on training rows, and null on all others. A
+    group is encoded as the log odds of its labels against those of all groups. That takes two
     features however many vehicles or warehouses there are, and is 0 for one never seen.
 
-    Training rows are dealt into folds by ``fold_by`` and see only the records of the other folds.
-    A record that included a row's own lesson would give the answer away.
+    Training rows are dealt into folds by ``fold_by`` and encoded from the other folds only. An
+    encoding that included a row's own label would give the answer away.
     """
     rows = bookings.selectExpr(
         "*",
-        f"if(lesson IS NULL, NULL, int(pmod(xxhash64({fold_by}), {FOLDS}))) AS fold",
+        f"if(label IS NULL, NULL, int(pmod(xxhash64({fold_by}), {FOLDS}))) AS fold",
         *(f"{value} AS {name}" for name, value in AMOUNTS.items()),
     )
-    records = run_together(rows.sparkSession, [partial(_records, rows, name) for name in groups])
-    totals = records[0].selectExpr("zeroifnull(sum(positives))", "zeroifnull(sum(negatives))")
+    counters = [partial(_label_counts, rows, name) for name in groups]
+    tables = run_together(rows.sparkSession, counters)
+    totals = tables[0].selectExpr("zeroifnull(sum(positives))", "zeroifnull(sum(negatives))")
     positives, negatives = totals.first()
     rate = _base_rate(positives + negatives, positives)
 
-    def against_the_prior(count: str, share: float) -> str:
+    def over_prior(count: str, share: float) -> str:
         outside_the_fold = f"zeroifnull({count}) - zeroifnull({count}_by_fold[fold])"
         return f"log1p(({outside_the_fold}) / {PRIOR_ROWS * share}D)"
 
-    record = f"{against_the_prior('positives', rate)} - {against_the_prior('negatives', 1 - rate)}"
+    encoded = f"{over_prior('positives', rate)} - {over_prior('negatives', 1 - rate)}"
     features = list(BOOKING_FEATURES)
-    for name, counts in zip(groups, records, strict=True):
+    for name, counts in zip(groups, tables, strict=True):
         joined = join_on(rows, counts, [name], "left")
-        rows = joined.selectExpr(*rows.columns, f"{record} AS {name}_record")
-        features += [f"{name}_record", f"{name}_record * sqrt(km)"]
+        rows = joined.selectExpr(*rows.columns, f"{encoded} AS {name}_odds")
+        features += [f"{name}_odds", f"{name}_odds * sqrt(km)"]
     described = rows.selectExpr(*bookings.columns, f"array({', '.join(features)}) AS features")
     return Examples(described, positives + negatives, positives)
 
 
-def _records(rows: DataFrame, group: str) -> DataFrame:
-    """The true and false lessons per value of ``group``, in all and in each fold.
+def _label_counts(rows: DataFrame, group: str) -> DataFrame:
+    """The true and false labels per value of ``group``, in all and in each fold.
 
     Written out, each table has a known size, and Spark broadcasts those that are small.
     """
     counts = []
-    for name, condition in {"positives": "lesson", "negatives": "NOT lesson"}.items():
+    for name, condition in {"positives": "label", "negatives": "NOT label"}.items():
         by_fold = ", ".join(f"count_if({condition} AND fold = {fold})" for fold in range(FOLDS))
         counts += [f"count_if({condition}) AS {name}", f"array({by_fold}) AS {name}_by_fold"]
-    return materialize(rows.where("lesson IS NOT NULL").groupBy(group).agg(*map(F.expr, counts)))
+    return materialize(rows.where("label IS NOT NULL").groupBy(group).agg(*map(F.expr, counts)))
 
 
-def _base_rate(lessons: int, positives: int) -> float:
-    """The share of true lessons, kept off 0 and 1 by one imagined row of each kind."""
-    return (positives + 1) / (lessons + 2)
+def _base_rate(labelled: int, positives: int) -> float:
+    """The share of true labels, kept off 0 and 1 by one imagined row of each kind."""
+    return (positives + 1) / (labelled + 2)
 
 
 def _linear(intercept: float, weights: Sequence[float]) -> Column:

@@ -38,8 +38,8 @@ def hauls(events: DataFrame) -> DataFrame:
 
 def assess_vehicles(events: DataFrame) -> DataFrame:
     """One row per vehicle: its use, its delays against expectation, and ``needs_maintenance``."""
-    lessons = materialize(hauls(events)).withColumnRenamed("delayed", "lesson")
-    described = examples(lessons, ["region", "warehouse_id"], fold_by="vehicle_id")
+    labelled = materialize(hauls(events)).withColumnRenamed("delayed", "label")
+    described = examples(labelled, ["region", "warehouse_id"], fold_by="vehicle_id")
     kg_km = F.expr("greatest(weight_kg, 0) * greatest(distance_km, 0)")
     vehicles = materialize(
         described.rows.withColumn("chance", described.probability())
@@ -47,11 +47,11 @@ def assess_vehicles(events: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS hauls"),
             F.round(F.sum(kg_km) / 1000, 2).alias("tonne_km"),
-            F.expr("count_if(lesson) AS delayed_hauls"),
+            F.expr("count_if(label) AS delayed_hauls"),
             F.expr("round(sum(chance), 2) AS expected_delays"),
             # The added 1 keeps a single delay on an easy haul from looking like proof.
             F.expr(
-                """round(sum(int(lesson) - chance) / sqrt(sum(chance * (1 - chance)) + 1), 2)
+                """round(sum(int(label) - chance) / sqrt(sum(chance * (1 - chance)) + 1), 2)
                    AS excess_score"""
             ),
         )

@@ -46,7 +46,7 @@ def _bookings(shipments: DataFrame, cutoff: datetime) -> Examples:
         "is_new": is_new,
         "violated": violated,
         "overrun": overrun_hours(),
-        "lesson": F.when(~is_new, violated),
+        "label": F.when(~is_new, violated),
     }
     groups = ["region", "warehouse_id", "vehicle_id"]
     return examples(shipments.withColumns(outcomes), groups, fold_by="shipment_id")

@@ -136,13 +136,14 @@ def resolve_cleared(
 
 
 def count_open(log: DataFrame) -> DataFrame:
-    """Open alerts per type and severity, with the time of the newest."""
+    """Open alerts per type and severity, gravest first, with the time of the newest."""
     counts = (
         open_alerts(log)
         .groupBy("alert_type", "severity")
         .agg(F.expr("count(*) AS alert_count"), F.expr("max(created_at) AS latest"))
     )
-    return counts.withColumn("severity_rank", severity_rank("severity"))
+    graded = counts.withColumn("severity_rank", severity_rank("severity"))
+    return graded.orderBy("severity_rank", "alert_type", "severity")
 
 
 def newest_open(log: DataFrame, limit: int = 5) -> DataFrame:

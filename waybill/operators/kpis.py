@@ -106,7 +106,7 @@ def volume_by_clock_hour(
     hour = F.floor(minute_of_day("event_timestamp") / 60).alias("hour")
     counts = shipments.where(trailing("event_timestamp", as_of, look_back)).groupBy(hour).count()
     label = clock_label(F.col("hour") * 60).alias("hour_label")
-    return counts.select(label, F.col("count").alias("shipment_count"))
+    return counts.select(label, F.col("count").alias("shipment_count")).orderBy("hour_label")
 
 
 def minute_series(shipments: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -119,4 +119,5 @@ def minute_series(shipments: DataFrame, start: datetime, end: datetime) -> DataF
             F.expr("count_if(is_delayed) AS delayed"),
             rounded_mean("actual_delivery_hours").alias("avg_delivery_hours"),
         )
+        .orderBy("minute_start")
     )

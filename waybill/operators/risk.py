@@ -134,9 +134,10 @@ def risk_updates(
 
 
 def count_by_level(risk: DataFrame) -> DataFrame:
-    """Stored assessments per level, with the rank that puts the gravest first."""
+    """Stored assessments per level, gravest first."""
     counts = risk.groupBy("risk_level").agg(F.count("*").alias("shipment_count"))
-    return counts.withColumn("severity_rank", severity_rank("risk_level"))
+    graded = counts.withColumn("severity_rank", severity_rank("risk_level"))
+    return graded.orderBy("severity_rank", "risk_level")
 
 
 def riskiest(

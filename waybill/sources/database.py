@@ -4,6 +4,7 @@ Executors write their rows in parallel to a staging table. One transaction then
 target and records the write's tag.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.schemas import TableSpec
 from waybill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 WRITES_TABLE = "waybill_writes"
 
 # Not every database can index or compare unbounded text.
@@ -79,6 +82,7 @@ class DatabaseStore(Store):
                 if tag:
                     record = f"INSERT INTO {WRITES_TABLE} VALUES (?, ?)"
                     _prepared(connection, record, spec.name, tag).execute()
+            log.info("Wrote table %s", spec.name)
         finally:
             if self._exists(staging):
                 self._execute(f"DROP TABLE {staging}")

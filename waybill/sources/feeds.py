@@ -1,7 +1,7 @@
 """Message and event feeds: Kafka topics, and folders into which Parquet files are delivered."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,17 +43,25 @@ class Folder:
 
 @dataclass(frozen=True)
 class Topic:
-    """A Kafka topic of messages keyed by shipment id. Needs Spark's Kafka package."""
+    """A Kafka topic of messages keyed by shipment id. Needs Spark's Kafka package.
+
+    ``properties`` are further Kafka client settings, such as ``security.protocol``.
+    """
 
     servers: str
     name: str
     starting_offsets: str = "earliest"
     fail_on_data_loss: bool = True
     messages_per_batch: int | None = None
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.properties}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
     def reader_options(self) -> dict[str, str]:
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **self.client_options(),
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
@@ -69,8 +77,7 @@ class Topic:
         return from_records(spark.read.load(format="kafka", **self.reader_options()))
 
     def publish(self, rows: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_records(rows).write.save(format="kafka", **options)
+        to_records(rows).write.save(format="kafka", topic=self.name, **self.client_options())
 
 
 Feed = Folder | Topic

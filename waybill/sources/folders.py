@@ -7,6 +7,7 @@ readers never see half a write, and a failed attempt needs no cleaning up.
 Until its first write, a table is whatever lies at ``<root>/<table>.parquet`` or in the seed folder.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from itertools import takewhile
@@ -20,6 +21,8 @@ from waybill.runtime.files import child_names, exists
 from waybill.schemas import TableSpec
 from waybill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # A part holds either plain rows, or changes to apply to them by key.
 ROWS, CHANGES = "rows", "changes"
 PART_NAME = re.compile(rf"(\d+)-from-(\d+)-({ROWS}|{CHANGES})(?:-(.+))?")
@@ -63,6 +66,7 @@ class FolderStore(Store):
         change_parts = [part for part in live if part.kind == CHANGES]
         if not change_parts:
             return rows
+        # Only the rows that changes touch are merged, so a few changes shuffle little.
         changes = self._scan(spec, change_parts)
         keys = changes.select(*spec.key)
         touched = join_on(rows, keys, spec.key, "left_semi").withColumn("_write", F.lit(0))
@@ -105,6 +109,7 @@ class FolderStore(Store):
             return
         number, live = _next_number(parts), self._live(parts)
         if not live:
+            # The first write takes in the initial rows, and the table stands alone from then on.
             if self.has(spec):
                 stored = self._initial_rows(spec)
                 rows = stored.union(rows) if kind == ROWS else merge_by_key(stored, rows, spec)
@@ -127,6 +132,9 @@ class FolderStore(Store):
         name = f"{number:08d}-from-{start}-{kind}" + (f"-{tag}" if tag else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.root}/{spec.name}/{name}")
+        if sum(part.number == number for part in self._parts(spec.name)) > 1:
+            raise RuntimeError(f"Two jobs made write {number} of {self.root}/{spec.name}")
+        log.info("Wrote %s/%s/%s", self.root, spec.name, name)
 
     def _scan(self, spec: TableSpec, parts: Sequence[Part]) -> DataFrame:
         schema = spec.ddl if parts[0].kind == ROWS else f"{spec.ddl}, _write int"

@@ -1,5 +1,7 @@
 """Starting streams whose batches are written to a store."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.functions.times import as_interval
 from waybill.runtime.scratch import cached
 
+log = logging.getLogger(__name__)
+
 BATCH_INTERVAL = timedelta(seconds=10)
 
 # What streams run with unless the session says otherwise.
@@ -57,9 +61,11 @@ def start_stream(
     def on_batch(batch: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint's batches get new tags.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         with cached(prepare(batch) if prepare else batch) as (rows, count):
             if count:
                 write(rows, f"{query_id}-{number}")
+        log.info("%s, batch %d: %d rows in %.1f s", name, number, count, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if schedule.interval is None:
