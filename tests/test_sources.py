@@ -14,7 +14,7 @@ from waybill.runtime.files import exists
 from waybill.runtime.scratch import materialize, scratch_scope, shared_folder
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_RISK, TableSpec
 from waybill.sources import exports
-from waybill.sources.feeds import consecutive_slices, from_records, to_records
+from waybill.sources.feeds import from_records, to_records
 
 NOTES = TableSpec("notes", {"note": "string", "at": "timestamp", "again": "string"})
 
@@ -74,14 +74,6 @@ def test_events_survive_the_layout_of_kafka_records(spark):
     assert times == sorted(times)
 
 
-@pytest.mark.parametrize("positions", [[], [5], [5, 5, 5, 6], list(range(40, 0, -1))])
-def test_slices_are_consecutive_and_whole(spark, positions):
-    events = frame(spark, SHIPMENT_EVENTS, [event(seq) for seq in positions])
-    slices = [values(part, "ingest_seq") for part in consecutive_slices(events, "ingest_seq", 3)]
-    assert sum(slices, []) == sorted(positions)
-    assert len(slices) == min(3, max(1, len(set(positions))))
-
-
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -21,9 +21,10 @@ from waybill.schemas import (
 from waybill.sources import folders
 from waybill.sources.database import DatabaseStore
 from waybill.sources.dated_log import DatedLog
-from waybill.sources.feeds import Folder, consecutive_slices
+from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore, read_table
 from waybill.streaming.ingest import run_ingest
+from waybill.streaming.replay import deliveries
 from waybill.streaming.runner import Schedule
 
 ITEMS = TableSpec(
@@ -89,9 +90,7 @@ def test_the_ingest_fills_a_database_as_it_does_folders(
 ):
     messages = Folder(f"{awkward_tables}/shipment_messages.parquet")
     run_ingest(messages.stream(spark), store, Schedule(str(tmp_path / "at_once"), None))
-    inbox = Folder(str(tmp_path / "inbox"))
-    for part in consecutive_slices(messages.read(spark), "message_seq", 2):
-        inbox.publish(part)
+    for inbox in deliveries(messages, store, "message_seq", 2):
         run_ingest(inbox.stream(spark), database, Schedule(str(tmp_path / "in_parts"), None))
     for spec in (EVENT_LOG, QUARANTINE, DELIVERY_METRICS, ROUTE_PERFORMANCE):
         assert_same_rows(database.read(spec), store.read(spec))

@@ -22,6 +22,7 @@ from tests.support import (
     raw_message,
     run_sql,
     values,
+    write_table,
 )
 from waybill import schemas
 from waybill.operators.routes import SUM_COLUMNS
@@ -29,7 +30,7 @@ from waybill.plans import network_sql, streams, streams_sql
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_MESSAGES, TableSpec
 from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore, read_table
-from waybill.streaming import consumers, firsts, ingest, overdue, trackers
+from waybill.streaming import consumers, firsts, ingest, overdue, replay, trackers
 from waybill.streaming.replay import catch_up, deliveries
 from waybill.streaming.runner import STREAM_SETTINGS, Schedule
 
@@ -116,6 +117,28 @@ def test_a_batch_that_is_redone_after_a_stop_counts_once(
         assert_same_rows(store.read(spec), uninterrupted.read(spec))
 
 
+@pytest.mark.parametrize("positions", [[], [5], [5, 5, 5, 6], list(range(40, 0, -1))])
+def test_deliveries_are_consecutive_and_whole(spark, store, tmp_path, positions):
+    write_table(tmp_path, SHIPMENT_EVENTS, [event(seq) for seq in positions])
+    feed = Folder(str(tmp_path / "shipment_events.parquet"), SHIPMENT_EVENTS)
+    inboxes = deliveries(feed, store, "ingest_seq", 3)
+    arrived = [values(inbox.read(spark), "ingest_seq") for inbox in inboxes]
+    assert all(so_far == sorted(positions)[: len(so_far)] for so_far in arrived)
+    assert arrived[-1] == sorted(positions)
+    assert len(arrived) == min(3, max(1, len(set(positions))))
+
+
+def test_a_large_feed_is_replayed_in_batches_and_only_once(
+    spark, tiny_tables, tmp_path, monkeypatch
+):
+    size = Path(tiny_tables, "shipment_events.parquet").stat().st_size
+    monkeypatch.setattr(replay, "BATCH_BYTES_PER_PARTITION", size / 8 / 2.5)
+    for _ in range(2):
+        load = streams.stream_warehouse_load(spark, tiny_tables, out_dir=str(tmp_path))
+    assert_same_rows(load, run_sql(tiny_tables, streams_sql.STREAM_WAREHOUSE_LOAD))
+    assert len(list(tmp_path.glob("_checkpoints/warehouse_load/commits/[0-9]"))) == 3
+
+
 def test_a_redone_batch_still_knows_which_state_is_new(spark, store):
     class StopsBeforeWriting(FolderStore):
         def append(self, spec, rows, tag=None):

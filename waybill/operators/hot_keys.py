@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.rows import join_on, key_hash
 from waybill.runtime.scratch import materialize
+from waybill.runtime.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.waybill.minHotKeyRows"
@@ -51,9 +52,8 @@ def chunked(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFr
     into one with a count of ``copies``, and its chunk numbers rise with ``order``. Rows of other
     keys have a null chunk and one copy. ``rows`` is read several times.
     """
-    conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    partitions = shuffle_partitions(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     hot_keys = heavy_keys(rows, key, partitions).where(F.col("key_rows") >= min_rows)
     hot_hashes = [row[0] for row in hot_keys.select(key_hash(key)).collect()]
 

@@ -1,7 +1,7 @@
 """Queries that run a streaming job over a stored feed and return the table that it kept.
 
-``batches`` says into how many batches the feed is cut. One is the cheapest way through a backlog,
-and the results do not depend on it, except where a query says so.
+The feed is cut into as few batches as its size allows, but at least into ``batches``. The results
+do not depend on their number, except where a query says so.
 """
 
 from datetime import datetime

@@ -1,7 +1,10 @@
-"""Folder listings on whichever file system a path names."""
+"""Looking at files on whichever file system a path names."""
 
 from pyspark.sql import SparkSession
 
+# Write options that make Spark mark a finished folder, even where the cluster turns that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as it knows it."""
@@ -19,6 +22,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_marked_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, path)

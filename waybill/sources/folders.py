@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import first_and_last, join_on, merge_by_key
-from waybill.runtime.files import child_names, exists
+from waybill.runtime.files import MARK_SUCCESS, child_names, exists, is_marked_complete
 from waybill.schemas import TableSpec
 from waybill.sources.store import Store
 
@@ -130,8 +130,7 @@ class FolderStore(Store):
         self, spec: TableSpec, rows: DataFrame, number: int, start: int, kind: str, tag: str | None
     ) -> None:
         name = f"{number:08d}-from-{start}-{kind}" + (f"-{tag}" if tag else "")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.root}/{spec.name}/{name}")
+        rows.write.options(**MARK_SUCCESS).parquet(f"{self.root}/{spec.name}/{name}")
         if sum(part.number == number for part in self._parts(spec.name)) > 1:
             raise RuntimeError(f"Two jobs made write {number} of {self.root}/{spec.name}")
         log.info("Wrote %s/%s/%s", self.root, spec.name, name)
@@ -156,7 +155,7 @@ class FolderStore(Store):
         return live
 
     def _is_complete(self, part: Part) -> bool:
-        if part.path not in self._known_complete and exists(self.spark, f"{part.path}/_SUCCESS"):
+        if part.path not in self._known_complete and is_marked_complete(self.spark, part.path):
             self._known_complete.add(part.path)
         return part.path in self._known_complete
 

@@ -1,18 +1,24 @@
 """Feeding a stored table to a streaming job, for backfills and recovery drills."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import accumulate, count
+from math import ceil
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.runtime.files import exists
+from waybill.runtime.files import MARK_SUCCESS, child_names, exists, is_marked_complete, size_of
+from waybill.runtime.session import shuffle_partitions
 from waybill.schemas import TableSpec
-from waybill.sources.feeds import Folder, consecutive_slices
+from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore
 from waybill.streaming.ingest import run_ingest
 from waybill.streaming.runner import Schedule
 
+# A batch is cached and shuffled whole, so its size goes by the number of shuffle partitions.
+BATCH_BYTES_PER_PARTITION = 256 * 2**20
+
 StreamJob = Callable[[DataFrame, FolderStore, Schedule], object]
 
 
@@ -24,26 +30,48 @@ def catch_up(store: FolderStore) -> Schedule:
 def replay(
     job: StreamJob, feed: Folder, store: FolderStore, position: str, batches: int = 1
 ) -> None:
-    """Run a job over a stored feed in order of ``position``. Repeating it does only what is left.
+    """Run a job over a stored feed in order of ``position``.
+
+    The feed is cut into at least ``batches`` batches, and into more if it is too large for that.
+    A table's files may be in any order, so only a single batch can take them as they lie.
 
-    A table's files may be in any order. A single batch takes them all as they lie, while for
-    several the rows are first delivered to an inbox, one range of positions after the other.
+    Repeating a replay of the same feed with the same settings does only what is left. For a feed
+    that still grows, run the job itself on its folder.
     """
+    spark = store.spark
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    batches = max(batches, ceil(size_of(spark, feed.path) / batch_bytes))
     for source in [feed] if batches == 1 else deliveries(feed, store, position, batches):
-        job(source.stream(store.spark), store, catch_up(store))
+        job(source.stream(spark), store, catch_up(store))
+
 
+def deliveries(feed: Folder, store: FolderStore, position: str, batches: int) -> list[Folder]:
+    """The feed as it would look after each of ``batches`` deliveries, from one sliced copy."""
+    inbox = _sliced_copy(feed, store, position, batches)
+    names = [name for name in child_names(store.spark, inbox) if name.startswith("slice=")]
+    arrived = accumulate(names, lambda earlier, name: f"{earlier},{name}")
+    return [Folder(f"{inbox}/{{{pattern}}}", feed.spec) for pattern in arrived] or [feed]
 
-def deliveries(feed: Folder, store: FolderStore, position: str, batches: int) -> Iterator[Folder]:
-    """Deliver a feed slice by slice to an inbox beside the tables, yielding it after each."""
+
+def _sliced_copy(feed: Folder, store: FolderStore, position: str, slices: int) -> str:
+    """Copy a feed into a folder per range of ``position``, unless an earlier replay has.
+
+    ``position`` is an integer expression that is never null.
+    """
     spark = store.spark
-    inbox = Folder(f"{store.root}/_inbox/{feed.spec.name}", feed.spec)
-    pending = feed.read(spark)
-    if exists(spark, inbox.path):
-        reached = inbox.read(spark).agg(F.max(F.expr(position))).first()[0]
-        pending = pending if reached is None else pending.where(F.expr(position) > reached)
-    for rows in consecutive_slices(pending, position, batches):
-        inbox.publish(rows)
-        yield inbox
+    for attempt in count():
+        inbox = f"{store.root}/_inbox/{feed.spec.name}-{attempt}"
+        if is_marked_complete(spark, inbox):
+            return inbox
+        if not exists(spark, inbox):
+            break
+    rows, place = feed.read(spark), F.expr(position)
+    shares = [number / slices for number in range(1, slices + 1)]
+    ends = rows.agg(F.percentile_approx(place, shares, accuracy=100 * slices)).first()[0]
+    number = F.size(F.filter(F.lit(ends or [0]), lambda end: end < place))
+    sliced = rows.withColumn("slice", F.format_string("%06d", number))
+    sliced.write.options(**MARK_SUCCESS).partitionBy("slice").parquet(inbox)
+    return inbox
 
 
 class DrillStop(Exception):
