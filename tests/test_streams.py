@@ -154,6 +154,19 @@ def test_a_redone_batch_still_knows_which_state_is_new(spark, store):
     assert values(store.read(trackers.TRANSIT_TIMES), "delivered_at") == [at(seconds=2)]
 
 
+def test_a_stateful_batch_survives_the_loss_of_its_cached_rows(spark, tiny_tables, tmp_path):
+    class LosesCache(FolderStore):
+        def append(self, spec, rows, tag=None):
+            spark.catalog.clearCache()
+            super().append(spec, rows, tag)
+
+    store = LosesCache(spark, str(tmp_path))
+    feed = Folder(f"{tiny_tables}/shipment_events.parquet", SHIPMENT_EVENTS)
+    replay.replay(trackers.run_transit_times, feed, store, "ingest_seq", batches=2)
+    expected = run_sql(tiny_tables, streams_sql.STREAM_TRANSIT_TIMES)
+    assert_same_rows(store.read(trackers.TRANSIT_TIMES), expected)
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, store):
     Inbox(store, SHIPMENT_EVENTS).run(trackers.run_transit_times, event(1, status="created"))
     progress = Path(store.root, "_checkpoints", "transit_times", "offsets", "0").read_text()

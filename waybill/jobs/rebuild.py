@@ -3,14 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from waybill.functions.times import instant
 from waybill.operators.alerts import current_alerts, unraised_alerts
 from waybill.operators.regions import performance_updates
-from waybill.operators.risk import risk_updates
-from waybill.operators.shipments import shipment_updates
+from waybill.operators.risk import RULE_INPUTS, as_assessments, score_events
+from waybill.operators.shipments import STATE_COLUMNS, shipment_state
 from waybill.operators.sla import unlogged_violations
 from waybill.operators.warehouses import health_updates
 from waybill.runtime.concurrency import run_together
+from waybill.runtime.scratch import materialize
 from waybill.schemas import (
     ALERTS,
     REGION_PERFORMANCE,
@@ -29,8 +32,12 @@ def rebuild(events: DataFrame, store: Store, as_of: datetime) -> None:
     ``as_of``, and violations are logged for the whole history.
     """
     spark = store.spark
-    store.replace(SHIPMENTS, shipment_updates(events, as_of))
-    shipments = store.read(SHIPMENTS)
+    # Risk is judged on the last report's own values. Carrying them along spares a second pass.
+    reports = events.withColumn("last_report", F.struct(*RULE_INPUTS))
+    shipments = materialize(shipment_state(reports, columns=(*STATE_COLUMNS, "last_report")))
+
+    def state() -> None:
+        store.replace(SHIPMENTS, shipments.withColumn("processed_at", instant(as_of)))
 
     def warehouses() -> None:
         # Shipments without a warehouse must not sway the rate of one that is called "Unknown".
@@ -45,8 +52,9 @@ def rebuild(events: DataFrame, store: Store, as_of: datetime) -> None:
         found = unlogged_violations(shipments, SLA_VIOLATIONS.empty(spark), as_of, look_back=None)
         store.replace(SLA_VIOLATIONS, found)
 
-    run_together(spark, [warehouses, regions, violations])
+    run_together(spark, [state, warehouses, regions, violations])
     health, performance = store.read(WAREHOUSE_HEALTH), store.read(REGION_PERFORMANCE)
-    store.replace(SHIPMENT_RISK, risk_updates(events, health, performance, as_of))
+    scored = score_events(shipments.select("shipment_id", "last_report.*"), health, performance)
+    store.replace(SHIPMENT_RISK, as_assessments(scored, as_of))
     alerts = current_alerts(shipments, health, store.read(SHIPMENT_RISK))
     store.replace(ALERTS, unraised_alerts(alerts, ALERTS.empty(spark), as_of))

@@ -55,7 +55,8 @@ def shipment_state(
     """One row per shipment, as it stands after its events in arrival order.
 
     The last event sets the status, the actual hours and the delayed flag. Everything else stays
-    as first reported. Asking for fewer ``columns`` reads and shuffles less.
+    as first reported. Asking for fewer ``columns`` reads and shuffles less, and any that the
+    shipments table lacks are taken from the last event.
     """
     flagged = identified(events).withColumn("is_delayed", delayed_by_hours())
     from_first = [name for name in SHIPMENTS.fixed if name in columns]
