@@ -55,7 +55,7 @@ class FailingStore(FolderStore):
             raise OSError("stopped")
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6)
 @given(st.lists(REPORTS, min_size=6, max_size=10), st.integers(0, 6))
 def test_merging_in_overlapping_batches_equals_merging_at_once(spark, reports, cut):
     events = [event(seq, **fields) for seq, fields in enumerate(reports)]

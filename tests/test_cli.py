@@ -80,6 +80,16 @@ def test_other_batch_commands(run, spark, tmp_path):
     assert "minute_trends" in run("operations-dashboard --tables {data} --out {work}/p")
 
 
+def test_the_route_chart_falls_back_on_the_ingests_windows(run, spark, tmp_path):
+    tables = " --tables {work}/t"
+    run("ingest --source {data}/shipment_messages.parquet --checkpoints {work}/c --once" + tables)
+    run("operations-dashboard --out {work}/p --end 2025-03-20" + tables)
+    chart = spark.read.parquet(f"{tmp_path}/p/panel_latest_route_performance/*")
+    windows = read_table(spark, str(tmp_path / "t"), schemas.ROUTE_PERFORMANCE)
+    begun = values(windows.where("window_start < '2025-03-20T00:00:00Z'"), "region", "window_start")
+    assert begun and dict(values(chart, "region", "window_start")) == dict(begun)
+
+
 def test_query_options_come_from_the_querys_signature(run, spark):
     line = "query recent_shipments --tables {data} --status '' --region south --limit 3"
     written = spark.read.json(run(line + " --json {work}").strip())

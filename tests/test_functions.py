@@ -27,7 +27,7 @@ def evaluate(spark, expression: Column, columns: dict[str, str], rows) -> list:
     return [row["result"] for row in records(results)]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.tuples(st.integers(-(10**12), 10**12), st.integers(1, 10**12)), min_size=30))
 @example([(1, 200), (-1, 200), (201, 200), (1, 8), (49_999_999_999, 10**13)])
 def test_ratios_are_exact_with_halves_away_from_zero(spark, pairs):

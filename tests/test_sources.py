@@ -26,7 +26,7 @@ def notes(spark, texts):
     return frame(spark, NOTES, rows)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(st.lists(st.none() | TRICKY_TEXT, min_size=40))
 @example(["", None, '""', "\r\n", "\r", " ", "#", "null", "\\", "x" * 100_000])
 def test_csv_and_json_round_trips(spark, tmp_path_factory, texts):

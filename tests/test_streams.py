@@ -289,6 +289,7 @@ def test_the_live_job_refreshes_while_no_messages_come(spark, store):
             wait_for(schemas.ALERTS, "alert_type = 'warehouse_bottleneck'")
             inbox.drop(message(2, "next", warehouse_id="W"))
             wait_for(schemas.SHIPMENT_RISK, "reason = 'Warehouse W delay rate 100.00%'")
+            spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()

@@ -5,8 +5,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waybill.functions.times import HOUR, clock_label, minute_of_day
+from waybill.functions.times import HOUR, clock_label, instant, minute_of_day
 from waybill.jobs.reports import key_figures
 from waybill.operators import alerts, executive, kpis, regions, risk, routes, sla, warehouses
 from waybill.operators.rows import side_by_side, stack
@@ -14,6 +15,7 @@ from waybill.runtime.concurrency import run_together
 from waybill.schemas import (
     ALERTS,
     REGION_PERFORMANCE,
+    ROUTE_PERFORMANCE,
     SHIPMENT_EVENTS,
     SHIPMENT_RISK,
     SHIPMENTS,
@@ -51,7 +53,7 @@ def refresh_operations(
     The minute chart runs from ``start`` through ``end``. The route chart shows the newest windows
     before ``routes_as_of``, which defaults to ``end``.
     """
-    shipments, events = store.read(SHIPMENTS), store.read(SHIPMENT_EVENTS)
+    shipments = store.read(SHIPMENTS)
     charts = write_panels(
         target,
         {
@@ -60,7 +62,7 @@ def refresh_operations(
             "region_delay_split": lambda: kpis.delay_split_by_region(shipments),
             "warehouse_analytics": lambda: warehouses.scorecards(shipments),
             "minute_trends": lambda: kpis.minute_series(shipments, start, end),
-            "latest_route_performance": lambda: routes.newest_windows(events, routes_as_of or end),
+            "latest_route_performance": lambda: _newest_routes(store, routes_as_of or end),
         },
     )
     tiles = charts.pop("operations_tiles")
@@ -71,6 +73,14 @@ def refresh_operations(
     return stack(tiles, *sizes)
 
 
+def _newest_routes(store: Store, as_of: datetime) -> DataFrame:
+    """From the events if the store has them, or else from the windows that the ingest keeps."""
+    if store.has(SHIPMENT_EVENTS):
+        return routes.newest_windows(store.read(SHIPMENT_EVENTS), as_of)
+    begun = store.read(ROUTE_PERFORMANCE).where(F.col("window_start") < instant(as_of))
+    return routes.newest_per_region(begun)
+
+
 def refresh_intelligence(store: Store, target: Store, as_of: datetime) -> DataFrame:
     """Write the intelligence panels, and return the tiles, top warehouses and the last hour."""
     shipments, assessments = store.read(SHIPMENTS), store.read(SHIPMENT_RISK)

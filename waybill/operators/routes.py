@@ -43,7 +43,10 @@ def add_windows(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def newest_windows(events: DataFrame, as_of: datetime) -> DataFrame:
     """Each region's on-time rate in its newest window before ``as_of``, however old that is."""
-    windows = route_windows(events.where(F.col("event_timestamp") < instant(as_of)))
+    return newest_per_region(route_windows(events.where(F.col("event_timestamp") < instant(as_of))))
+
+
+def newest_per_region(windows: DataFrame) -> DataFrame:
     rates = windows.select("region", "window_start", "total_shipments", "on_time_rate")
     return first_per_key(rates, ["region"], F.desc("window_start"))
 
