@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from waybill.operators.rows import key_hash
 from waybill.runtime.scratch import materialize
+from waybill.runtime.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Arrow batches that a task merges at a time, which bounds its memory.
 BATCHES_PER_MERGE = 200
@@ -69,19 +72,19 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _set_namer(batches_per_merge: int) -> Callable[[Batches], Batches]:
-    """The task function. It is nested so that executors need not have this package installed."""
-
-    def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        root = np.arange(size)
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, shortcut := root[root]):
-                root = shortcut
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        return root
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered below ``size``, the lowest node that the links connect each one to."""
+    root = np.arange(size)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, shortcut := root[root]):
+            root = shortcut
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
 
+
+def _set_namer(batches_per_merge: int) -> Callable[[Batches], Batches]:
     def name_sets(batches):
         while group := list(islice(batches, batches_per_merge)):
             links = pa.Table.from_batches(group)

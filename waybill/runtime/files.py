@@ -12,6 +12,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, as readers outside the JVM need it."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)

@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -50,13 +50,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(made_here)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into a scratch table.
 
     This cuts the lineage, survives the loss of executors, and tells the optimizer the true size.
     """
     path = f"{_scope_folder.get() or scratch_folder(rows.sparkSession)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**(write_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

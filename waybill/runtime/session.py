@@ -3,9 +3,10 @@
 The library works with any session. These settings only make it faster and easier to read.
 """
 
+import sys
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -30,3 +31,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, which is how a session is sized for its data."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's or package's code with the tasks that use it, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
