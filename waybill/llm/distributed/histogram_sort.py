@@ -14,11 +14,11 @@ from collections import Counter
 from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.llm.distributed.texts import unused_name
 from waybill.runtime.scratch import materialize
 from waybill.runtime.session import shuffle_partitions
 
@@ -81,7 +81,7 @@ def histogram_sort(
     rows_below = _literals([a.rows - b.rows for a, b in zip(starts, part_starts)], "long")
     weight_below = _literals([a.weight - b.weight for a, b in zip(starts, part_starts)], "long")
 
-    name = f"range_{uuid4().hex}"
+    name = unused_name()
     number = F.col(name)
     in_order = Window.partitionBy(number).orderBy(key)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

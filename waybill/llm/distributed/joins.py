@@ -2,21 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.runtime.scratch import materialize
 from waybill.runtime.session import shuffle_partitions
 
-MAX_BROADCAST_ROWS = 1_000_000
+# The most fixed-width values, of 8 bytes or so each, that a broadcast table may hold.
+BROADCAST_SETTING = "spark.waybill.maxBroadcastValues"
+DEFAULT_BROADCAST_VALUES = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, values_per_row: int = 1) -> DataFrame:
-    """Mark a table of fixed-width values for broadcasting if a count shows it to be small.
+def fits_broadcast(spark: SparkSession, values: int) -> bool:
+    return values <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_VALUES)))
 
-    A larger table is returned as it is, and joins with it shuffle.
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a measurement shows that a table of numbers and strings may be broadcast."""
+    strings = [name for name, kind in table.dtypes if kind == "string"]
+    per_row = sum((F.nvl(F.octet_length(name), F.lit(0)) / 8 for name in strings), F.lit(0))
+    values = table.agg(F.sum(per_row + len(table.columns))).first()[0]
+    return fits_broadcast(table.sparkSession, values or 0)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a small table for broadcasting. Joins with a larger one shuffle."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def labelled_values(docs: DataFrame, labels: DataFrame, **values: Column) -> DataFrame:
+    """``label`` and the ``values`` of each document that ``labels`` lists by ``doc_id``.
+
+    No text is shuffled: a few labels go to the documents, and many meet only the values.
     """
-    return F.broadcast(table) if table.count() * values_per_row <= MAX_BROADCAST_ROWS else table
+    named = [value.alias(name) for name, value in values.items()]
+    if is_small(labels):
+        return docs.drop("label").join(F.broadcast(labels), "doc_id").select("label", *named)
+    identified = docs.where("doc_id IS NOT NULL").select("doc_id", *named)
+    return identified.join(labels, "doc_id").select("label", *values)
 
 
 class Lanes:
@@ -47,8 +70,10 @@ class Lanes:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join a table that has one row per key, with hot keys spread over many tasks.
 
-    ``rows`` is read three times, so it should be a stored table.
+    Both sides are read more than once, so they should be stored tables.
     """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
     fair_share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
     lanes = Lanes(rows, keys, fair_share)
     joined = lanes.deal(rows, spread_by).join(lanes.copy_to_all(table), [*keys, "lane"], "left")

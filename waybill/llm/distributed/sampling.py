@@ -7,15 +7,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.distributed.joins import labelled_values
 from waybill.llm.distributed.texts import whole_text
 from waybill.runtime.scratch import materialize
 
 
+@dataclass(frozen=True)
+class SampleLimit:
+    """The most labelled rows, and the most bytes of their texts, that a model is fitted on."""
+
+    rows: int = 6000
+    text_bytes: int = 24 << 20
+
+
 @dataclass(frozen=True)
 class Sample:
     """Whole texts with their class numbers.
 
-    Adding ``prior_shift`` to the logits of a model fitted on them restores the classes' true shares.
+    Adding ``prior_shift`` to the logits of a model fitted on them restores the true class shares.
     """
 
     texts: pa.Array
@@ -28,24 +37,28 @@ def uniform_draw(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def balanced_sample(labelled: DataFrame, classes: int, max_rows: int, max_bytes: int) -> Sample:
-    """Draw from ``text`` and ``label``, a number below ``classes``, about evenly from all classes.
+def balanced_sample(
+    docs: DataFrame, labels: DataFrame, classes: int, limit: SampleLimit
+) -> Sample:
+    """Draw texts about evenly from all values of ``label``, a number below ``classes``.
 
-    Copies of a text count once, and a text of over an eighth of ``max_bytes`` is not drawn. The
+    Copies of a text count once, and a text of over an eighth of the byte limit is not drawn. The
     draw does not depend on partitioning, and no text outside the sample is shuffled.
     """
-    rows = labelled.select(whole_text(), "label").withColumn("id", F.xxhash64("text", "label"))
-    sizes = materialize(rows.select("id", "label", F.octet_length("text").alias("size")).distinct())
+    text_id = F.xxhash64(whole_text())
+    labelled = labelled_values(docs, labels, id=text_id, size=F.octet_length(whole_text()))
+    sizes = materialize(labelled.distinct())
     counts = dict(sizes.groupBy("label").count().collect())
     population = [counts.get(label, 0) for label in range(classes)]
 
     turn = uniform_draw("id") * F.lit(population)[F.col("label")]
-    drawn = sizes.where(F.col("size") <= max_bytes // 8).orderBy(turn, "id").take(max_rows)
-    fitting = np.searchsorted(np.cumsum([row.size for row in drawn]), max_bytes, "right")
-    ids = pa.table({"id": pa.array([row.id for row in drawn[:fitting]], pa.int64())})
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(ids))
-    sample = rows.join(wanted, "id", "left_semi").distinct().toArrow().sort_by("id")
-
-    labels = sample["label"].to_numpy().astype(np.int64)
-    shift = np.log1p(population) - np.log1p(np.bincount(labels, minlength=classes))
-    return Sample(sample["text"].combine_chunks(), labels, shift)
+    eligible = sizes.where(F.col("size") <= limit.text_bytes // 8)
+    drawn = eligible.orderBy(turn, "id", "label").limit(limit.rows).toArrow()
+    fitting = np.searchsorted(drawn["size"].to_numpy().cumsum(), limit.text_bytes, "right")
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn[:fitting]))
+    texts = docs.select(text_id.alias("id"), whole_text()).join(wanted, "id").distinct()
+    sample = texts.toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+
+    drawn_labels = sample["label"].to_numpy().astype(np.int64)
+    shift = np.log1p(population) - np.log1p(np.bincount(drawn_labels, minlength=classes))
+    return Sample(sample["text"].combine_chunks(), drawn_labels, shift)

@@ -1,6 +1,7 @@
 """Handing texts to array code."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,10 +19,16 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def unused_name() -> str:
+    """A name for a working column that no column of the caller's can clash with."""
+    return f"working_{uuid4().hex}"
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from whole texts, one bounded slice at a time."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[run]) for run in text_runs(texts)])
 
-    return F.arrow_udf(over_slices, result_type)(whole_text())
+    # Unless it is marked so, the optimizer computes the column again for each filter on it.
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text())

@@ -1,11 +1,10 @@
 """Shards of equal bytes, cut by a histogram sort. Only built-in functions run on the executors."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.distributed.histogram_sort import compound_key, histogram_sort
+from waybill.llm.distributed.texts import unused_name
 
 # What a record takes besides its text.
 RECORD_BYTES = 8
@@ -30,7 +29,7 @@ def assign_shards(
     if key is None:
         key = compound_key(F.shiftright(F.xxhash64("text"), 1), F.xxhash64("doc_id"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_BYTES
-    place = f"place_{uuid4().hex}"
+    place = unused_name()
     placed = histogram_sort(docs, key, size, parts=shards, tolerance=tolerance, into=place)
     added = {"size": size, "shard": F.col(place)["part"], "slot": F.col(place)["rows_before"]}
     return placed.withColumns(added).drop(place)
