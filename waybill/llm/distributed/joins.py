@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from waybill.runtime.scratch import materialize
 from waybill.runtime.session import shuffle_partitions
@@ -18,11 +19,21 @@ def fits_broadcast(spark: SparkSession, values: int) -> bool:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a measurement shows that a table of numbers and strings may be broadcast."""
-    strings = [name for name, kind in table.dtypes if kind == "string"]
-    per_row = sum((F.nvl(F.octet_length(name), F.lit(0)) / 8 for name in strings), F.lit(0))
-    values = table.agg(F.sum(per_row + len(table.columns))).first()[0]
-    return fits_broadcast(table.sparkSession, values or 0)
+    """Whether a measurement shows that a table may be broadcast."""
+    per_row = sum(_values_in(table[field.name], field.dataType) for field in table.schema)
+    return fits_broadcast(table.sparkSession, table.agg(F.sum(per_row)).first()[0] or 0)
+
+
+def _values_in(column: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            return 1 + F.zeroifnull(F.octet_length(column)) / 8
+        case StructType():
+            return sum(_values_in(column[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            sizes = F.transform(column, lambda item: _values_in(item, kind.elementType))
+            return F.coalesce(F.aggregate(sizes, F.lit(1.0), lambda a, b: a + b), F.lit(1.0))
+    return F.lit(1.0)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repeatable draws, and bounded samples of labelled texts to fit classifiers on."""
+"""Repeatable draws, and bounded samples to fit models on."""
 
 from dataclasses import dataclass
 
@@ -37,6 +37,18 @@ def uniform_draw(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def uniform_sample(rows: DataFrame, max_rows: int) -> pa.Table:
+    """At most so many distinct rows, the same ones however ``rows`` is partitioned."""
+    draw = uniform_draw(*rows.columns)
+    share = 2 * max_rows / max(rows.count(), 1)
+    # Among copies a small share may find nothing, so it widens until it does.
+    while True:
+        sample = rows.where(draw < share).distinct().orderBy(draw).limit(max_rows).toArrow()
+        if len(sample) or share >= 1:
+            return sample
+        share *= 16
+
+
 def balanced_sample(
     docs: DataFrame, labels: DataFrame, classes: int, limit: SampleLimit
 ) -> Sample:
@@ -52,7 +64,7 @@ def balanced_sample(
     population = [counts.get(label, 0) for label in range(classes)]
 
     turn = uniform_draw("id") * F.lit(population)[F.col("label")]
-    eligible = sizes.where(F.col("size") <= limit.text_bytes // 8)
+    eligible = sizes.where((F.col("size") <= limit.text_bytes // 8) & (turn < 2 * limit.rows))
     drawn = eligible.orderBy(turn, "id", "label").limit(limit.rows).toArrow()
     fitting = np.searchsorted(drawn["size"].to_numpy().cumsum(), limit.text_bytes, "right")
     wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn[:fitting]))

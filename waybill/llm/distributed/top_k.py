@@ -24,7 +24,7 @@ def hit_lists(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
 
 
 def merge_hits(lists: DataFrame, k: int, lists_per_query: int, *, overlapping: bool) -> DataFrame:
-    """Each query's ``k`` best as ``query_id, rank, id, score``, with ties going to the lower id.
+    """One ``HIT_LISTS`` row per query, with its ``k`` best and ties going to the lower id.
 
     Very many lists per query are merged in several levels, so that no group grows with them.
     With ``overlapping``, a hit that is in several lists counts once.
@@ -35,7 +35,11 @@ def merge_hits(lists: DataFrame, k: int, lists_per_query: int, *, overlapping: b
     while (groups := ceil(groups / LISTS_PER_MERGE)) > 1:
         group = F.pmod(F.xxhash64("hits"), F.lit(groups))
         lists = lists.groupBy("query_id", group).agg(best.alias("hits"))
-    merged = lists.groupBy("query_id").agg(best.alias("hits"))
-    return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).selectExpr(
-        "query_id", "place + 1 AS rank", "hit.id", "0 - hit.negated_score AS score"
+    return lists.groupBy("query_id").agg(best.alias("hits"))
+
+
+def ranked_hits(lists: DataFrame, id_name: str) -> DataFrame:
+    """A row per hit: ``query_id``, its ``rank`` from 1, its id under ``id_name`` and ``score``."""
+    return lists.select("query_id", F.posexplode("hits").alias("place", "hit")).selectExpr(
+        "query_id", "place + 1 AS rank", f"hit.id AS {id_name}", "0 - hit.negated_score AS score"
     )
