@@ -7,18 +7,47 @@ token ids, are returned as checksums.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm import bm25
+from waybill.llm.distributed.joins import look_up
+from waybill.llm.kernels.patterns import KINDS
 from waybill.llm.kernels.tokenizing import read_tokenizer
+from waybill.llm.mixing import (
+    Mixture,
+    Shares,
+    assign_rates,
+    fit_domain_classifier,
+    fit_mixture,
+    tempered,
+)
+from waybill.llm.neighbours import nearest_neighbours
 from waybill.llm.packing import pack_documents
+from waybill.llm.pii import find_pii, fit_pii_tagger
 from waybill.llm.sharding import assign_shards
+from waybill.llm.simhash import find_near_duplicates
 from waybill.llm.token_files import read_token_files, write_token_files
 from waybill.llm.toxicity import fit_toxicity, judge_toxicity
-from waybill.runtime.scratch import scratch_folder
+from waybill.llm.url_filter import UrlRule, fit_templates, judge_urls, path_of
+from waybill.runtime.scratch import materialize, scratch_folder
 
 SHARDS = 24
 LABEL_FOLDS = 5
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_LENGTH = 2048
+SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
+NEIGHBOURS, NEIGHBOUR_QUERY_STRIDE = 20, 20
+SEARCH_HITS, SEARCH_QUERY_STRIDE = 10, 50
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+# Small sources and languages gain on large ones by this power of their shares. Text of low quality
+# is a domain of its own, with a fraction of the weight that its share would earn.
+MIXING_EXPONENT = 0.7
+LOW_QUALITY, LOW_QUALITY_WEIGHT = "low quality", 0.25
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +85,62 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", held_out, "score", predicted, "threshold", "rejected")
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, by the rules or else by its path template.
+
+    A page has the labels of the document whose id is the last number in its path. It is bad if that
+    document is toxic or of low quality.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    verdicts = labels.agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS bad"))
+    doc_id = F.regexp_extract(path_of(F.col("url")), r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1)
+    linked = pages.withColumn("doc_id", doc_id.try_cast("long"))
+    templates = fit_templates(look_up(linked, materialize(verdicts), ["doc_id"], "page_id"))
+    return judge_urls(pages, templates, URL_RULES).drop("url")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, to every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % NEIGHBOUR_QUERY_STRIDE == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS).hits
+
+
+def training_mixture(docs: DataFrame, folder: str, budget: float, max_rate: float) -> Mixture:
+    """Rates that temper the sources and languages of ``docs``, and thin out text of low quality.
+
+    The domains are learned from the folder's own documents and labels.
+    """
+    labelled_docs = read_table(docs.sparkSession, folder, "documents")
+    labels = training_labels(docs.sparkSession, folder).select("doc_id", "quality")
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    domains = labels.join(labelled_docs.select("doc_id", "lang"), "doc_id")
+    classifier = fit_domain_classifier(labelled_docs, domains.withColumn("domain", domain))
+    temper = tempered(MIXING_EXPONENT)
+
+    def domain_weights(shares: Shares) -> Shares:
+        weights = temper(shares)
+        return {**weights, LOW_QUALITY: LOW_QUALITY_WEIGHT * weights.get(LOW_QUALITY, 0)}
+
+    return fit_mixture(docs, classifier, domain_weights, temper, budget=budget, max_rate=max_rate)
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rate and copies in a mix as large as the corpus, with up to four epochs."""
+    docs = read_table(spark, folder, "documents")
+    rated = assign_rates(docs, training_mixture(docs, folder, budget=1.0, max_rate=4.0))
+    posteriors = F.to_json("posteriors").alias("posteriors")
+    return rated.select("doc_id", "source", "tokens", posteriors, "rate", "copies")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the lowest id in its group of near duplicates."""
+    docs = read_table(spark, folder, "documents")
+    groups = find_near_duplicates(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def token_file_contents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, and list what they hold for each document."""
     out_dir = out_dir or scratch_folder(spark)
@@ -65,6 +150,13 @@ def token_file_contents(spark: SparkSession, folder: str, out_dir: str | None =
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best BM25 matches among all documents for the whole text of every fiftieth one."""
+    docs = read_table(spark, folder, "documents")
+    queries = docs.where(F.col("doc_id") % SEARCH_QUERY_STRIDE == 0)
+    return bm25.search(bm25.build_index(docs), queries, SEARCH_HITS)
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of 2,048-token sequences, each with its ``ids`` and their checksum."""
     tokenizer = read_tokenizer(PACKING_TOKENIZER)
@@ -83,3 +175,23 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_for_training(read_table(spark, folder, "documents")).drop("ids")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the matches of each pattern, a digest of those, and all spans as text."""
+    docs = read_table(spark, folder, "documents")
+    spans = F.col("spans")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    def listed(some: Column) -> Column:
+        each = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return find_pii(docs, fit_pii_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
