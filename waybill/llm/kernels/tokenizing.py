@@ -6,12 +6,13 @@ copied. A tokenizer that fails a check of this assumption is given the texts unc
 """
 
 import os
-from itertools import repeat
+from array import array
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from waybill.llm.kernels.arrays import expand_ranges, from_raw_bytes, offsets_of, raw_bytes
@@ -54,7 +55,7 @@ class Encoder:
         self._may_cut = True
         cut_ids, _ = self.encode(pa.array([_CUT_CHECK]))
         uncut_ids = self._tokenize(_CUT_CHECK).ids
-        one_by_one = [token for fragment in self._known for token in self._tokenize(fragment).ids]
+        one_by_one = [token for part in self._known for token in self._tokenize(part.as_py()).ids]
         self._may_cut = cut_ids.tolist() == uncut_ids and self._ids.tolist() == one_by_one
         self._forget()
 
@@ -73,7 +74,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = pa.array([], pa.string())
         self._ids = np.empty(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
 
@@ -93,8 +94,9 @@ class Encoder:
         """Each fragment's place among the known ones, which the new ones join."""
         if len(self._ids) + len(self._known) > REMEMBERED_IDS:
             self._forget()
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._known.get, fragments, repeat(-1)), np.int64, len(fragments))
+        places = pc.index_in(self._known, distinct)
+        numbers = np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(numbers < 0)
 
         # A space and a visible character start a new token after anything. Fragments that begin
@@ -102,25 +104,31 @@ class Encoder:
         data, offsets = raw_bytes(distinct)
         first, second = offsets[new], np.minimum(offsets[new] + 1, offsets[new + 1] - 1)
         joinable = (data[first] == ord(" ")) & _STARTS_VISIBLE[data[second]] & self._may_cut
-        shared = new[joinable]
-        calls = np.split(shared, range(FRAGMENTS_PER_CALL, len(shared), FRAGMENTS_PER_CALL))
-        ids, ends = [], []
-        for call in calls:
-            encoding = self._tokenize("".join(fragments[call]))
-            token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
-            fragment_ends = np.fromiter(map(len, fragments[call]), np.int64).cumsum()
-            ends += (len(ids) + np.searchsorted(token_ends, fragment_ends, "right")).tolist()
-            ids += encoding.ids
-        for fragment in fragments[new[~joinable]]:
-            ids += self._tokenize(fragment).ids
+        ids, ends = self._tokenize_joined(distinct.take(new[joinable]))
+        for fragment in distinct.take(new[~joinable]).to_numpy(zero_copy_only=False):
+            ids.fromlist(self._tokenize(fragment).ids)
             ends.append(len(ids))
 
-        new = np.concatenate([shared, new[~joinable]])
+        new = np.concatenate([new[joinable], new[~joinable]])
         numbers[new] = len(self._known) + np.arange(len(new))
-        self._known.update(zip(fragments[new], numbers[new].tolist()))
+        self._known = pa.concat_arrays([self._known, distinct.take(new)])
         self._offsets = np.append(self._offsets, len(self._ids) + np.array(ends, np.int64))
         self._ids = np.append(self._ids, np.array(ids, np.uint32))
         return numbers
 
+    def _tokenize_joined(self, fragments: pa.Array) -> tuple[array, array]:
+        """The ids of the fragments, and where each one's ids end."""
+        data, offsets = raw_bytes(fragments)
+        characters = pc.utf8_length(fragments).to_numpy()
+        ids, ends = array("I"), array("q")
+        for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
+            stop = min(start + FRAGMENTS_PER_CALL, len(fragments))
+            encoding = self._tokenize(str(data[offsets[start] : offsets[stop]], "utf-8"))
+            token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+            within_call = token_ends.searchsorted(characters[start:stop].cumsum(), "right")
+            ends.frombytes((len(ids) + within_call).tobytes())
+            ids.fromlist(encoding.ids)
+        return ids, ends
+
     def _tokenize(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
