@@ -4,10 +4,11 @@ from collections.abc import Callable
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.kernels.arrays import text_runs
+from waybill.llm.kernels.tokenizing import Encoder
 
 
 def whole_text() -> Column:
@@ -32,3 +33,18 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
 
     # Unless it is marked so, the optimizer computes the column again for each filter on it.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text())
+
+
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, with what earlier tasks taught it.
+
+    A worker keeps a broadcast's value while its tasks use it, so the encoder lasts for one stage.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder

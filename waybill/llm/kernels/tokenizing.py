@@ -16,9 +16,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from waybill.llm.kernels.arrays import expand_ranges, from_raw_bytes, offsets_of, raw_bytes
+from waybill.llm.kernels.words import hash_words
 
-# A task forgets its fragments once they have this many ids, which bounds its memory.
-REMEMBERED_IDS = 2_500_000
+# An encoder forgets its fragments once they have this many ids, which bounds its memory.
+REMEMBERED_IDS = 8_000_000
+# A fragment is looked for in the one slot that its hash names. If it lost that, it is new again.
+SLOT_BITS = 23
 FRAGMENTS_PER_CALL = 128
 
 _BYTES = np.arange(256)
@@ -74,9 +77,11 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
+        """Point every slot at the empty fragment, which no text has."""
+        self._slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self._known = pa.array([""])
         self._ids = np.empty(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._offsets = np.zeros(2, np.int64)
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -94,10 +99,9 @@ class Encoder:
         """Each fragment's place among the known ones, which the new ones join."""
         if len(self._ids) + len(self._known) > REMEMBERED_IDS:
             self._forget()
-        places = pc.index_in(self._known, distinct)
-        numbers = np.full(len(distinct), -1)
-        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = np.flatnonzero(numbers < 0)
+        slots = hash_words(distinct) >> (64 - SLOT_BITS)
+        numbers = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._known.take(numbers), distinct))
 
         # A space and a visible character start a new token after anything. Fragments that begin
         # so can share one call, which costs far less than a call each.
@@ -110,7 +114,7 @@ class Encoder:
             ends.append(len(ids))
 
         new = np.concatenate([new[joinable], new[~joinable]])
-        numbers[new] = len(self._known) + np.arange(len(new))
+        self._slots[slots[new]] = numbers[new] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, distinct.take(new)])
         self._offsets = np.append(self._offsets, len(self._ids) + np.array(ends, np.int64))
         self._ids = np.append(self._ids, np.array(ids, np.uint32))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.distributed.histogram_sort import compound_key, histogram_sort
-from waybill.llm.distributed.texts import document_id, whole_text
+from waybill.llm.distributed.texts import document_id, whole_text, worker_encoder
 from waybill.llm.kernels.arrays import (
     bounded_runs,
     expand_ranges,
@@ -21,7 +21,7 @@ from waybill.llm.kernels.arrays import (
     text_slices,
 )
 from waybill.llm.kernels.hilbert import grid_cells, hilbert_keys
-from waybill.llm.kernels.tokenizing import Encoder, id_width
+from waybill.llm.kernels.tokenizing import id_width
 from waybill.llm.kernels.words import bucket_vectors, scramble
 from waybill.runtime.scratch import materialize
 
@@ -58,11 +58,11 @@ def pack_documents(
         raise ValueError(f"Packing needs a positive length and 2 to {KEY_BITS} dimensions")
     id_type = np.dtype(f"<u{id_width(tokenizer, end_id)}")
     projection = np.random.default_rng(seed).standard_normal((HASH_BUCKETS, dimensions))
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def encode(batches):
-        encoder = Encoder(tokenizer)
         for rows in text_slices(batches):
-            ids, offsets = encoder.encode(rows["text"], end_id)
+            ids, offsets = encoder().encode(rows["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.distributed.histogram_sort import KEY_TYPE, histogram_sort
-from waybill.llm.distributed.texts import document_id, whole_text
+from waybill.llm.distributed.texts import document_id, whole_text, worker_encoder
 from waybill.llm.kernels.arrays import bounded_runs, from_raw_bytes, nest, offsets_of, text_slices
 from waybill.llm.kernels.planes import compress_chunk, decompress_chunk
 from waybill.llm.kernels.tokenizing import Encoder
@@ -68,12 +68,12 @@ def write_token_files(
     if exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} holds token files already")
     planes_uri = qualified_uri(spark, f"{folder}/planes")
+    encoder = worker_encoder(spark, tokenizer)
 
     def write_range(batches):
-        encoder = Encoder(tokenizer)
         numbered = enumerate(text_slices(batches))
         for _, group in groupby(numbered, lambda item: item[0] // layout.slices_per_file):
-            yield _write_file(planes_uri, (rows for _, rows in group), encoder, end_id, layout)
+            yield _write_file(planes_uri, (rows for _, rows in group), encoder(), end_id, layout)
 
     nulls_first = F.coalesce(F.col("doc_id").cast(KEY_TYPE), F.expr(f"{-1 << 64}BD"))
     key = nulls_first * (1 << 32) + F.crc32("text")
