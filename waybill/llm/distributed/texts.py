@@ -25,14 +25,20 @@ def unused_name() -> str:
     return f"working_{uuid4().hex}"
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``function`` computes from whole texts, one bounded slice at a time."""
+def per_text(function: Callable[..., pa.Array], result_type: str, *others: Column) -> Column:
+    """A column that ``function`` computes from whole texts, one bounded slice at a time.
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in text_runs(texts)])
+    It also gets the slice of each of the ``others``.
+    """
+
+    def over_slices(texts: pa.Array, *columns: pa.Array) -> pa.Array:
+        results = [function(texts[run], *(c[run] for c in columns)) for run in text_runs(texts)]
+        # Workers live on, and Arrow would keep its peak memory beside that of later stages.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # Unless it is marked so, the optimizer computes the column again for each filter on it.
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text())
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text(), *others)
 
 
 def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:

@@ -31,7 +31,7 @@ OTHER = "(other)"
 MAX_STEPS = 40
 # Keeps steps short in directions that the memberships can hardly tell apart.
 RIDGE = 0.01
-MEMBERSHIP = "struct<tokens: long, posteriors: array<float>>"
+MEMBERS = "tokens long, posteriors array<float>"
 
 Shares = Mapping[str | None, float]
 Weights = Shares | Callable[[Shares], Shares]
@@ -114,7 +114,8 @@ def fit_mixture(
     """
     if budget <= 0 or max_rate <= 0:
         raise ValueError("The budget and the highest rate must be positive")
-    described = docs.select(F.col("source").cast("string"), _membership(classifier).alias("member"))
+    member = per_text(lambda texts: _members(classifier, texts).to_struct_array(), MEMBERS)
+    described = docs.select(F.col("source").cast("string"), member.alias("member"))
     members = materialize(described.select("source", "member.*"))
     sizes = members.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     largest = sizes.orderBy(F.desc("tokens"), "source").take(MAX_SOURCES) if source_weights else []
@@ -143,17 +144,19 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     rerun task repeats it. Other columns are kept, unless they are named like an added one.
     """
 
-    def rates(posteriors: pa.Array, source_numbers: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(mixture.memberships(posteriors, source_numbers)))
+    def describe(texts: pa.Array, source_numbers: pa.Array) -> pa.Array:
+        members = _members(mixture.classifier, texts)
+        rates = mixture.rates(mixture.memberships(members["posteriors"], source_numbers))
+        return members.append_column("rate", pa.array(rates)).to_struct_array()
 
     name = unused_name()
-    member = F.col(name)
+    described = per_text(describe, f"{MEMBERS}, rate double", mixture.source_number())
     domains = F.lit(list(mixture.classifier.domains))
-    rated = docs.withColumns({name: _membership(mixture.classifier)}).withColumns(
+    rated = docs.withColumn(name, described).withColumns(
         {
-            "tokens": member["tokens"],
-            "posteriors": F.map_from_arrays(domains, member["posteriors"]),
-            "rate": F.arrow_udf(rates, "double")(member["posteriors"], mixture.source_number()),
+            "tokens": F.col(name)["tokens"],
+            "posteriors": F.map_from_arrays(domains, F.col(name)["posteriors"]),
+            "rate": F.col(name)["rate"],
         }
     )
     copies = F.floor(F.col("rate") + uniform_draw("doc_id", "text", F.lit(seed)))
@@ -167,13 +170,10 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def _membership(classifier: DomainClassifier) -> Column:
-    def describe(texts: pa.Array) -> pa.Array:
-        words, posteriors = classifier.classify(texts)
-        per_text_lists = nest(posteriors.ravel(), np.arange(len(texts) + 1) * posteriors.shape[1])
-        return pa.StructArray.from_arrays([words + 1, per_text_lists], ["tokens", "posteriors"])
-
-    return per_text(describe, MEMBERSHIP)
+def _members(classifier: DomainClassifier, texts: pa.Array) -> pa.RecordBatch:
+    words, posteriors = classifier.classify(texts)
+    lists = nest(posteriors.ravel(), np.arange(len(texts) + 1) * posteriors.shape[1])
+    return pa.record_batch({"tokens": words + 1, "posteriors": lists})
 
 
 def _target_shares(names, natural: np.ndarray, weights: Weights) -> np.ndarray:
