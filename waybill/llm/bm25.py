@@ -179,7 +179,7 @@ def _search_block(index: InvertedIndex, asked: DataFrame, k: int, k1: float, b:
                 yield _search_shard(batch.slice(row, 1), block, floors, k, k1, b, mean_length)
 
     lists = index.shards.mapInArrow(search_shards, HIT_LISTS)
-    merged = materialize(merge_hits(lists, k, index.shard_count, overlapping=False))
+    merged = materialize(merge_hits(lists, k, index.shard_count))
     shared.destroy()
     return merged
 

@@ -23,14 +23,16 @@ def hit_lists(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
     return pa.record_batch({"query_id": queries, "hits": nest(hits, np.append(starts, len(order)))})
 
 
-def merge_hits(lists: DataFrame, k: int, lists_per_query: int, *, overlapping: bool) -> DataFrame:
+def merge_hits(lists: DataFrame, k: int, lists_per_query: int, repeats: int = 1) -> DataFrame:
     """One ``HIT_LISTS`` row per query, with its ``k`` best and ties going to the lower id.
 
     Very many lists per query are merged in several levels, so that no group grows with them.
-    With ``overlapping``, a hit that is in several lists counts once.
+    If one hit can be in up to ``repeats`` lists, it counts once.
     """
-    hits = F.flatten(F.collect_list("hits"))
-    best = F.slice(F.sort_array(F.array_distinct(hits) if overlapping else hits), 1, k)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k * repeats)
+    if repeats > 1:
+        # Spark compares every pair of structs to find repeats, so only the shortlist is given it.
+        best = F.slice(F.array_distinct(best), 1, k)
     groups = lists_per_query
     while (groups := ceil(groups / LISTS_PER_MERGE)) > 1:
         group = F.pmod(F.xxhash64("hits"), F.lit(groups))

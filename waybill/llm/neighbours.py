@@ -147,7 +147,7 @@ def _calibrate(
             yield hit_lists(query, batch["id"].to_numpy()[row], scores, k)
 
     lists = index.select("id", "vector").mapInArrow(scan, HIT_LISTS)
-    truth = ranked_hits(merge_hits(lists, k, size // settings.block_rows, overlapping=False), "id")
+    truth = ranked_hits(merge_hits(lists, k, size // settings.block_rows), "id")
     found = index.join(F.broadcast(truth), "id").select("query_id", "places").toArrow()
     own_places = as_matrix(sample["places"])[found["query_id"].to_numpy()]
     distances = abs(as_matrix(found["places"]) - own_places).min(1)
@@ -186,4 +186,4 @@ def _search_windows(
     visitors = lanes.deal(visits, "query_id").groupBy("curve", "block", "lane")
     lists = blocks.cogroup(visitors).applyInArrow(score_block, HIT_LISTS)
     lists_per_query = settings.curves * (ceil(2 * reach / block_rows) + 1)
-    return merge_hits(lists, k, lists_per_query, overlapping=True)
+    return merge_hits(lists, k, lists_per_query, repeats=settings.curves)
