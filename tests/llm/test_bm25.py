@@ -62,11 +62,13 @@ def test_many_shards_and_blocks_merge_exactly_among_tied_copies(spark, monkeypat
 def test_block_maxima_spare_most_documents_a_full_score():
     random = np.random.default_rng(3)
     shares = np.array([0.9] * 5 + [0.02] * 20)[:, None]
-    impacts = (random.random((25, 4000)) < shares) * np.ceil(random.uniform(1, 9, (25, 4000)) / shares)
+    present = random.random((25, 4000)) < shares
+    impacts = present * np.ceil(random.uniform(1, 9, (25, 4000)) / shares)
     lists, docs = np.nonzero(impacts)
     index = BlockMaxIndex(offsets_of(np.bincount(lists)), docs, impacts[lists, docs], 4000)
 
-    ((found, scores),) = index.search(np.arange(25), np.ones(25), np.array([0, 25]), 10, np.zeros(1))
+    one_query = np.arange(25), np.ones(25), np.array([0, 25])
+    ((found, scores),) = index.search(*one_query, 10, np.zeros(1))
     totals = impacts.sum(0)
     assert sorted(found) == list(np.flatnonzero(totals >= np.sort(totals)[-10]))
     assert list(scores) == list(totals[found])

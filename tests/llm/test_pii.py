@@ -68,7 +68,8 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
     text = f"É😀 my name is Orla Venn and {prose(1, 3000)} then Venn left Lisbon {prose(2, 9)}"
     assert mentions(text, tagger) == [("name", "Orla Venn"), ("name", "Venn")]
     assert mentions(text.replace("my name is", "so"), tagger) == []
-    chain_only = replace(tagger, potentials=tagger.potentials * np.float32([1, 1, 0, 0])[:, None, None])
+    is_chain = np.float32([1, 1, 0, 0])[:, None, None]
+    chain_only = replace(tagger, potentials=tagger.potentials * is_chain)
     assert ("name", "Venn") not in mentions(text, chain_only)
 
 

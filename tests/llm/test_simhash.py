@@ -74,7 +74,8 @@ def test_a_forest_finds_exactly_what_lies_within_the_radius(trees, probe, radius
     forest = BkForest.grow(values, offsets_of(list(map(len, trees))))
     levels = forest.search(np.full(len(trees), probe, np.uint64), np.arange(len(trees)), radius)
     found = [pair for tree, node in levels for pair in zip(tree, forest.nodes[node].tolist())]
-    near = [(n, v) for n, tree in enumerate(trees) for v in tree if (v ^ probe).bit_count() <= radius]
+    nodes = [(number, value) for number, tree in enumerate(trees) for value in tree]
+    near = [(number, value) for number, value in nodes if (value ^ probe).bit_count() <= radius]
     assert sorted(found) == sorted(near)
 
 

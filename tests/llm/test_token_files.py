@@ -7,7 +7,8 @@ import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, odd_corpus, plain_encoder, with_clashes
+from tests.llm.corpus import documents, odd_corpus, plain_encoder, prose, with_clashes
+from waybill.llm.kernels import tokenizing
 from waybill.llm.kernels.planes import compress_chunk, decompress_chunk
 from waybill.llm.kernels.tokenizing import Encoder, read_tokenizer
 from waybill.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER
@@ -27,7 +28,17 @@ def encoders(request):
 def test_remembered_fragments_give_the_tokenizer_s_own_ids(encoders, texts):
     encoder, plain = encoders
     ids, offsets = encoder.encode(pa.array(texts), 7)
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain(t) + [7] for t in texts]
+    per_text = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert per_text == [plain(text) + [7] for text in texts]
+
+
+def test_fragments_that_lose_their_slot_or_are_forgotten_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokenizing, "SLOT_BITS", 3)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 500)
+    definition = read_tokenizer(FILE_TOKENIZER)
+    encoder, plain = Encoder(definition), plain_encoder(definition)
+    for text in (prose(seed, 60) for seed in range(30)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain(text)
 
 
 @given(st.lists(st.integers(0, (1 << 32) - 1), min_size=1), st.sampled_from([1, 8]))

@@ -1,9 +1,9 @@
 """Preparing text corpora for training language models.
 
 Each operator is one module: ``sharding``, ``toxicity``, ``url_filter``, ``neighbours``, ``mixing``,
-``simhash``, ``token_files``, ``bm25``, ``packing`` and ``pii``. ``queries`` applies them to a folder
-of tables. ``distributed`` holds the Spark steps that they share, and ``kernels`` the array code
-that runs inside their tasks. Nothing else in the library depends on this package.
+``simhash``, ``token_files``, ``bm25``, ``packing`` and ``pii``. ``queries`` applies them to a
+folder of tables. ``distributed`` holds the Spark steps that they share, and ``kernels`` the array
+code that runs inside their tasks. Nothing else in the library depends on this package.
 """
 
 from waybill.runtime.session import ship_with_tasks

@@ -1,6 +1,6 @@
 """Exact BM25 top-k search over a sharded inverted index, pruned by block-max WAND.
 
-Each task indexes the documents that it reads, so indexing shuffles nothing. Shards hold only counts.
+Each task indexes the documents that it reads, so no text is shuffled. Shards hold only counts.
 They are scored with the whole corpus's document frequencies and mean length, which makes their
 scores comparable and the merged top k exact. Queries visit the shards in blocks of a bounded size.
 
@@ -204,11 +204,13 @@ def _search_shard(shard, block: QueryBlock, floors, k, k1, b, mean_length) -> pa
     idf = np.append(block.idf, 0)[find_sorted(block.terms, terms)]
     saturation = k1 * (1 - b + b * lengths / mean_length)
     impacts = np.repeat(idf, frequencies) * (k1 + 1) * counts / (counts + saturation[docs])
-    pruner = BlockMaxIndex(offsets_of(frequencies), docs, np.ceil(impacts / SCORE_UNIT), len(lengths))
+    in_units = np.ceil(impacts / SCORE_UNIT, out=impacts)
+    pruner = BlockMaxIndex(offsets_of(frequencies), docs, in_units, len(lengths))
 
     lists = find_sorted(terms, block.terms)[block.codes]
     present = lists < len(terms)
     weights, offsets = block.counts[present].astype(float), offsets_of(present)[block.offsets]
     found, scores = zip(*pruner.search(lists[present], weights, offsets, k, floors))
     query_ids = np.repeat(block.ids, list(map(len, found)))
-    return hit_lists(query_ids, doc_ids[np.concatenate(found)], np.concatenate(scores) * SCORE_UNIT, k)
+    hit_ids = doc_ids[np.concatenate(found)]
+    return hit_lists(query_ids, hit_ids, np.concatenate(scores) * SCORE_UNIT, k)

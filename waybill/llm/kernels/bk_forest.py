@@ -56,7 +56,9 @@ class BkForest:
             near = distance <= radius
             yield probe[near], node[near]
             edges = self.edges[node]
-            too_short = np.bitwise_count(edges & _BITS_BELOW.take(distance - radius - 1, mode="clip"))
-            reached = np.bitwise_count(edges & _BITS_BELOW.take(distance + radius, mode="clip"))
+            too_short, reached = (
+                np.bitwise_count(edges & _BITS_BELOW.take(longest, mode="clip"))
+                for longest in (distance - radius - 1, distance + radius)
+            )
             probe = np.repeat(probe, reached - too_short)
             node = expand_ranges(self._first_child[node] + too_short, reached - too_short)

@@ -46,7 +46,7 @@ def train(
 
 
 def _with_blends(features: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add mixtures of two texts, or a mixed document would be given wholly to one of its domains."""
+    """Add mixtures of two texts, or a mixed document would go wholly to one of its domains."""
     random = np.random.default_rng(0)
     first, second = random.integers(len(targets), size=(2, len(targets) // 2))
     share = random.random((len(first), 1), np.float32)

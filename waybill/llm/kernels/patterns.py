@@ -39,7 +39,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Find each domain first and the mailbox before it, which is far faster than trying each word."""
+    """Find each domain and then its mailbox, which is far faster than trying every word."""
     floor = 0
     for domain in _DOMAIN.finditer(text):
         start = floor + len(text[floor : domain.start()].rstrip(_MAILBOX_CHARACTERS))

@@ -38,8 +38,8 @@ TELLING_FORMS = {
 }
 DECOY_FORMS = (
     "#|##|###|####|#####|######|#########|##########|################|#.#|#.#.##|##.##|#,###|"
-    "####-##-##|##/##/####|##:##|####-####|###-###|(####)|### ###|?##|??-####|???|#*##*#*###|?? ??-?? #.#|"
-    "order ########|*.com|*.*.org|(*)|[*]|[#]|*-*|*_* = ##|*(*)|*[#].*"
+    "####-##-##|##/##/####|##:##|####-####|###-###|(####)|### ###|?##|??-####|???|#*##*#*###|"
+    "?? ??-?? #.#|order ########|*.com|*.*.org|(*)|[*]|[#]|*-*|*_* = ##|*(*)|*[#].*"
 ).split("|")
 COMMON_WORDS = (
     "the of and a to in is by at on for with from me my name number please written dear call "

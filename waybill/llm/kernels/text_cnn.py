@@ -125,7 +125,8 @@ class TextCnn:
                 place = part.argmax(1)
                 peak = part[np.arange(len(part)), place]
                 higher = peak > peaks[text]
-                peaks[text, higher], places[text, higher] = peak[higher], start + cut + place[higher]
+                peaks[text, higher] = peak[higher]
+                places[text, higher] = start + cut + place[higher]
         return peaks, places
 
 

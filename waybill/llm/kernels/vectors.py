@@ -19,7 +19,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShiftedCurves:
-    """Per curve, a projection of a vector's direction to standard scores, and a shift of the grid."""
+    """Per curve, a projection of directions to standard scores, and a shift of the grid."""
 
     centre: np.ndarray
     projections: np.ndarray

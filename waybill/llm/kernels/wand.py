@@ -24,7 +24,7 @@ MAX_LAGGING_LISTS = 256
 
 
 class BlockMaxIndex:
-    """List ``t`` has the ``docs`` and ``impacts`` from ``offsets[t]``. Documents number ``size``."""
+    """List ``t`` has the ``docs`` and ``impacts`` from ``offsets[t]``, among ``size`` in all."""
 
     def __init__(self, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray, size: int):
         self._starts, self._lengths = offsets[:-1], np.diff(offsets)
@@ -44,9 +44,14 @@ class BlockMaxIndex:
         self._block_maxima = np.ascontiguousarray(blocks.max(1).T)
 
     def search(
-        self, lists: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int, floors: np.ndarray
+        self,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        offsets: np.ndarray,
+        k: int,
+        floors: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, documents and scores: its ``k`` best from its floor up, and all tied with them.
+        """Per query, documents and scores: its ``k`` best from its floor up, and any that tie.
 
         Query ``q`` has the ``lists`` and whole ``weights`` from ``offsets[q]``. A document must
         score above 0. ``floors`` is raised to the thresholds reached, for the next shard to use.
@@ -62,7 +67,7 @@ class BlockMaxIndex:
                 next_up, pivots = pivots[:batch], pivots[batch:]
                 self.scored_docs += len(next_up)
                 docs = np.concatenate([docs, next_up])
-                scores = np.concatenate([scores, partial[next_up] + self._lagging[next_up] @ lagging])
+                scores = np.append(scores, partial[next_up] + self._lagging[next_up] @ lagging)
                 if len(scores) >= k:
                     threshold = max(threshold, np.partition(scores, -k)[-k])
                 pivots = pivots[bounds[pivots] >= threshold]
@@ -71,7 +76,7 @@ class BlockMaxIndex:
             yield docs[scores >= threshold], scores[scores >= threshold]
 
     def _bound(self, lists: np.ndarray, weights: np.ndarray):
-        """Each document's score from the short lists, the lagging lists' weights, and the bounds."""
+        """The scores from the short lists, the lagging lists' weights, and the bounds."""
         columns = self._column_of[lists]
         lags = columns >= 0
         short, lengths = lists[~lags], self._lengths[lists[~lags]]

@@ -201,7 +201,7 @@ def _descend(members: DataFrame, mixture: Mixture, overlap, natural, slack: floa
 
 
 def _reachable_targets(mixture: Mixture, natural: np.ndarray) -> np.ndarray:
-    """Cut each target to what its group can supply. The mix gets smaller, not filled from others."""
+    """Cut each target to what its group can supply. The mix then gets smaller."""
     capped = np.minimum(mixture.targets, mixture.max_rate * natural)
     families = np.split(capped, [len(mixture.classifier.domains)])
     total = min(family.sum() for family in families)

@@ -50,7 +50,7 @@ class CurveSettings:
 class Neighbours:
     """``hits`` has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Windows took in ``reach`` vectors on either side, which gave the sampled queries this ``recall``.
+    Windows took in ``reach`` vectors on either side, which gave the sample this ``recall``.
     """
 
     hits: DataFrame
@@ -161,7 +161,7 @@ def _search_windows(
 ) -> DataFrame:
     """Send each query to the blocks of the curves that its windows touch, and merge their hits."""
     block_rows = settings.block_rows
-    on_curves = f"posexplode(transform(places, (p, curve) -> p - curve * {size}L)) AS (curve, place)"
+    on_curves = f"posexplode(transform(places, (p, n) -> p - n * {size}L)) AS (curve, place)"
     touched = F.sequence(
         F.expr(f"greatest(place - {reach}, 0) DIV {block_rows}"),
         F.expr(f"least(place + {reach}, {size - 1}) DIV {block_rows}"),

@@ -88,7 +88,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
-    """Join pieces into rows of ``sequence_id``, the pieces' ``doc_ids`` and ``offsets``, and ``ids``.
+    """Join pieces into rows of ``sequence_id``, their ``doc_ids`` and ``offsets``, and ``ids``.
 
     ``ids`` is padded to ``sequence_length``, unless its length is a power of two.
     """

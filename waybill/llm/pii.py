@@ -21,7 +21,12 @@ from waybill.llm.kernels.pii_examples import Annotated, invent_examples
 from waybill.llm.kernels.token_graph import build_graph, marks_at
 
 LABELS = ("outside", "name", "mailbox", "telephone", "identifier")
-PATTERN_LABELS = {"email": "mailbox", "ip": "identifier", "card": "identifier", "phone": "telephone"}
+PATTERN_LABELS = {
+    "email": "mailbox",
+    "ip": "identifier",
+    "card": "identifier",
+    "phone": "telephone",
+}
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 INVENTED_EXAMPLES = 2400
 MAX_BACKGROUND_BYTES = 4096

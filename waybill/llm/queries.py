@@ -68,7 +68,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(read_table(spark, folder, "documents"), SHARDS).selectExpr(
         "doc_id",
         "size",
-        "crc32(text) AS text_crc32",
+        "crc32(coalesce(text, '')) AS text_crc32",
         "'bytes' AS law",
         "shard",
         "slot",

@@ -88,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     def matching(listed: DataFrame, how: str) -> DataFrame:
         names = {field: unused_name() for field in ("unnamed", "doc_id", "text_hash")}
         keys = broadcast_if_small(listed.select(*names).withColumnsRenamed(names))
-        return docs.join(keys, [identity[field] == keys[name] for field, name in names.items()], how)
+        is_listed = [identity[field] == keys[name] for field, name in names.items()]
+        return docs.join(keys, is_listed, how)
 
     unique = matching(surplus, "left_anti")
     repeated = surplus.where("stays")
@@ -99,7 +100,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     return unique.union(once.drop(key))
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, tree_nodes: int = MAX_TREE_NODES):
+def link_fingerprints(
+    distinct: DataFrame, radius: int, tree_nodes: int = MAX_TREE_NODES
+) -> DataFrame:
     """Pairs ``left, right`` that connect just those values of ``fingerprint`` that links reach.
 
     ``distinct`` is a stored table with each fingerprint once.
@@ -110,7 +113,9 @@ def link_fingerprints(distinct: DataFrame, radius: int, tree_nodes: int = MAX_TR
     masked = distinct.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
     cells = masked.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS cell")
     lanes = Lanes(cells, ["cell"], tree_nodes).deal(cells, "fingerprint")
-    members = lanes.groupBy("cell", "lane", "lanes").agg(F.expr("collect_set(fingerprint) AS nodes"))
+    members = lanes.groupBy("cell", "lane", "lanes").agg(
+        F.sort_array(F.collect_set("fingerprint")).alias("nodes")
+    )
     trees = materialize(
         members.where("size(nodes) > 1 OR lanes > 1").mapInArrow(
             _grow_trees, "cell long, lane long, lanes long, nodes array<long>, edges array<long>"
@@ -122,7 +127,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, tree_nodes: int = MAX_TR
             yield from _spanning_links(batch, radius)
 
     # Links go both ways, so a lane searches only its own tree and those of later lanes.
-    probes = trees.selectExpr("cell", "explode(sequence(lane, lanes - 1)) AS lane", "nodes AS probes")
+    searched = "explode(sequence(lane, lanes - 1)) AS lane"
+    probes = trees.selectExpr("cell", searched, "nodes AS probes")
     nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
     if fits_broadcast(trees.sparkSession, 2 * nodes):
         trees = F.broadcast(trees)
@@ -167,8 +173,9 @@ def _grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         forest = BkForest.grow(*flatten(batch["nodes"]))
         shards = batch.select(["cell", "lane", "lanes"])
-        with_nodes = shards.append_column("nodes", nest(forest.nodes.view(np.int64), forest.offsets))
-        yield with_nodes.append_column("edges", nest(forest.edges.view(np.int64), forest.offsets))
+        for name, values in {"nodes": forest.nodes, "edges": forest.edges}.items():
+            shards = shards.append_column(name, nest(values.view(np.int64), forest.offsets))
+        yield shards
 
 
 def _spanning_links(batch: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:

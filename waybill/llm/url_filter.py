@@ -35,10 +35,10 @@ class UrlRule(NamedTuple):
 class TreeSettings:
     """How the tree is grown.
 
-    A segment with fewer than ``min_support`` URLs is variable. A branch stands out from its siblings
-    beyond ``z_limit`` standard errors, and is then merged with those in the same one of ``bands``
-    ranges of the bad share. The parent's purity counts for ``smoothing`` labels. The last of the
-    ``levels`` takes all the rest of a path as its segment.
+    A segment with fewer than ``min_support`` URLs is variable. A branch stands out from its
+    siblings beyond ``z_limit`` standard errors, and is then merged with those in the same one of
+    ``bands`` ranges of the bad share. The parent's purity counts for ``smoothing`` labels. The last
+    of the ``levels`` takes all the rest of a path as its segment.
     """
 
     min_support: int = 5
@@ -62,8 +62,8 @@ def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> D
     """Grow the tree from every ``url`` and whether it is ``bad``, which is null where unknown.
 
     The result has a row per ``host`` and path ``shape``, with its ``template``, the template's
-    ``purity``, and how many ``labelled`` URLs that rests on. A merged branch is written as its first
-    and last segment, like ``{de..fr}``. Repeated rows count again. No labels give purity 0.
+    ``purity``, and how many ``labelled`` URLs that rests on. A merged branch is written as its
+    first and last segment, like ``{de..fr}``. Repeated rows count again. No labels give purity 0.
     """
     url = F.col("url")
     shapes = urls.groupBy(host_of(url).alias("host"), _shape_of(url).alias("shape")).agg(
@@ -92,7 +92,7 @@ def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> D
 def judge_urls(
     pages: DataFrame, templates: DataFrame, rules: Sequence[UrlRule] = (), reject_from: float = 0.6
 ) -> DataFrame:
-    """Add the ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of each ``url``.
+    """Add the ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of ``url``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a URL is
     blocked if its template's purity is at least ``reject_from``. A URL whose shape ``templates``
@@ -102,13 +102,16 @@ def judge_urls(
     Other columns are kept, unless they are named like an added one.
     """
     url = F.col("url")
+    # Any numbers that tell pages apart spread a URL that very many of them have.
+    numbers = (F.col(f"`{name}`") for name, kind in pages.dtypes if kind in ("int", "bigint"))
     parsed = pages.select(
         F.struct("*").alias("page"),
+        F.xxhash64(url, *numbers).alias("spread"),
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         _shape_of(url).alias("shape"),
     )
-    placed = look_up(parsed, templates.drop("labelled"), ["host", "shape"], "path")
+    placed = look_up(parsed, templates.drop("labelled"), ["host", "shape"], "spread")
     rule = _longest_rule(rules)
     learned = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
     added = {
