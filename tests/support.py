@@ -125,8 +125,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            files = path / "**/*.parquet" if path.is_dir() else path
+            scan = f"read_parquet('{files}', hive_partitioning = false)"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import NOW, assert_same_rows, at, event, frame, records, run_sql, sql_of, values
+from waybill.jobs.event_log import archive_finished
 from waybill.jobs.refresh import refresh
 from waybill.jobs.reports import record_snapshot
 from waybill.operators.rows import merge_by_key
@@ -13,6 +14,7 @@ from waybill.plans import QUERIES, upkeep
 from waybill.schemas import (
     ALERTS,
     DELIVERY_METRICS,
+    EVENT_LOG,
     EXECUTIVE_SNAPSHOTS,
     REGION_PERFORMANCE,
     SHIPMENT_EVENTS,
@@ -22,6 +24,7 @@ from waybill.schemas import (
     WAREHOUSE_HEALTH,
     TableSpec,
 )
+from waybill.sources.exports import read_csv
 from waybill.sources.folders import FolderStore, read_table
 
 REFRESHED = (WAREHOUSE_HEALTH, REGION_PERFORMANCE, SLA_VIOLATIONS, ALERTS)
@@ -150,6 +153,9 @@ def test_a_rebuild_writes_consistent_tables(spark, small_tables, tmp_path):
     assert values(risk, "shipment_id") == values(store.read(SHIPMENTS), "shipment_id")
     for row in records(risk):
         assert row["reason"] == ("; ".join(row["rules_triggered"]) or "No risk factors detected")
+    recent = store.read_since(SHIPMENTS, at(days=13))
+    assert not recent.where("warehouse_id IS NULL").isEmpty()
+    assert sum(values(store.read(WAREHOUSE_HEALTH), "total_shipments")) == recent.count()
     alerted = store.read(ALERTS).where("alert_type = 'critical_risk'")
     assert values(alerted, "shipment_id") == values(risk.where("risk_score >= 80"), "shipment_id")
     assert_same_rows(
@@ -203,3 +209,33 @@ def test_history_holds_one_snapshot_per_time_and_serves_the_newest(spark, tiny_t
     for as_of in (NOW, NOW, at(days=-1)):
         assert values(record_snapshot(store, as_of), "calculated_at") == [NOW]
     assert values(store.read(EXECUTIVE_SNAPSHOTS), "calculated_at") == [at(days=-1), NOW]
+
+
+def test_the_bottleneck_report_is_exported_as_it_is_returned(spark, tiny_tables, tmp_path):
+    report = QUERIES["warehouse_bottlenecks"](spark, tiny_tables, out_dir=str(tmp_path))
+    [export] = (tmp_path / "warehouse_bottlenecks").iterdir()
+    assert_same_rows(read_csv(spark, str(export), report.schema).fillna(""), report)
+
+
+def test_the_region_panel_shows_the_stored_rates_worst_first(spark, tiny_tables, tmp_path):
+    QUERIES["intelligence_dashboard_job"](spark, tiny_tables, out_dir=str(tmp_path))
+    panel = spark.read.parquet(f"{tmp_path}/panel_region_performance/*")
+    ranked = """SELECT region, row_number() OVER (ORDER BY on_time_rate NULLS LAST, region) row_rank
+        FROM region_performance"""
+    assert_same_rows(panel.select("region", "row_rank"), run_sql(tiny_tables, ranked))
+
+
+def test_a_stopped_move_to_the_archive_is_completed_and_the_log_goes_on(spark, store, tmp_path):
+    finished = [event(1), event(2, status="delivered"), event(3, None)]
+    heard_again = [event(4, "B", status="delivered"), event(5, "B", received_at=at(days=9))]
+    store.log_events(frame(spark, EVENT_LOG, [*finished, *heard_again, event(6, "under way")]))
+    archive, failing = str(tmp_path / "archive"), FailingStore(spark, store.root)
+    failing.broken = EVENT_LOG
+    with pytest.raises(OSError, match="stopped"):
+        archive_finished(failing, archive, at(days=10))
+
+    for _ in range(2):
+        archive_finished(store, archive, at(days=10))
+    store.log_events(frame(spark, EVENT_LOG, [event(7, "new", received_at=at(days=11))]))
+    assert values(spark.read.parquet(archive), "ingest_seq") == [1, 2, 3]
+    assert values(store.read(SHIPMENT_EVENTS), "ingest_seq") == [4, 5, 6, 7]

@@ -7,8 +7,9 @@ from tests.support import assert_same_rows, run_sql, sql_of, values
 from waybill import schemas
 from waybill.cli import build_parser, main
 from waybill.cli.options import open_feed
+from waybill.operators.routes import route_windows
 from waybill.plans import QUERIES
-from waybill.sources.folders import read_table
+from waybill.sources.folders import FolderStore, read_table
 from waybill.streaming.trackers import VEHICLE_POSITIONS
 
 
@@ -37,7 +38,7 @@ def test_from_published_events_to_reports(run, spark, tiny_tables, tmp_path):
     assert "daily_brief" in run("export-reports --out {work}/reports " + tables)
     assert "bottlenecks" in run("intelligence-dashboard --out {work}/panels " + tables)
     run("compact shipments --tables {work}/tables")
-    assert "/shipments/00000001" in run("superseded --tables {work}/tables")
+    assert "/shipments/write=00000001" in run("superseded --tables {work}/tables")
     assert read_table(spark, str(tmp_path / "tables"), schemas.SHIPMENTS).count() == shipments
 
 
@@ -68,7 +69,9 @@ def test_streams_run_once_and_then_have_nothing_left(
 ):
     for _ in range(2):
         run(command + " --tables {work}/tables --checkpoints {work}/progress --once")
-    written = read_table(spark, str(tmp_path / "tables"), spec).drop("processed_at")
+    written = read_table(spark, str(tmp_path / "tables"), spec).drop("processed_at", "received_at")
+    if spec == schemas.EVENT_LOG:
+        written = written.withColumnRenamed("ingest_seq", "message_seq")
     assert_same_rows(written, run_sql(tiny_tables, sql_of(query)))
 
 
@@ -80,12 +83,29 @@ def test_other_batch_commands(run, spark, tmp_path):
     assert "minute_trends" in run("operations-dashboard --tables {data} --out {work}/p")
 
 
-def test_the_route_chart_falls_back_on_the_ingests_windows(run, spark, tmp_path):
-    tables = " --tables {work}/t"
+def test_the_event_queries_and_the_rebuild_read_what_the_ingest_wrote(run, spark, tmp_path):
+    folder, tables = str(tmp_path / "t"), " --tables {work}/t"
     run("ingest --source {data}/shipment_messages.parquet --checkpoints {work}/c --once" + tables)
-    run("operations-dashboard --out {work}/p --end 2025-03-20" + tables)
+    assert (tmp_path / "t/shipment_events.parquet/event_date=2025-03-20").is_dir()
+    for name in ("latest_positions", "route_performance"):
+        assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql_of(name)))
+
+    run("rebuild --events {work}/t/shipment_events.parquet --as-of 2025-03-29" + tables)
+    (tmp_path / "nothing").mkdir()
+    for wrong_source in ("{work}/nothing", "{work}/nowhere", "{data}/alerts.parquet"):
+        with pytest.raises(SystemExit):
+            run(f"rebuild --events {wrong_source}{tables}")
+    expected = run_sql(folder, sql_of("intelligence_rebuild_job"))
+    risk = read_table(spark, folder, schemas.SHIPMENT_RISK)
+    assert len(expected) > 0
+    assert_same_rows(risk.select(*expected.column_names), expected)
+
+
+def test_the_route_chart_falls_back_on_stored_windows(run, spark, tiny_tables, tmp_path):
+    windows = route_windows(read_table(spark, tiny_tables, schemas.SHIPMENT_EVENTS))
+    FolderStore(spark, str(tmp_path / "t")).replace(schemas.ROUTE_PERFORMANCE, windows)
+    run("operations-dashboard --out {work}/p --end 2025-03-20 --tables {work}/t")
     chart = spark.read.parquet(f"{tmp_path}/p/panel_latest_route_performance/*")
-    windows = read_table(spark, str(tmp_path / "t"), schemas.ROUTE_PERFORMANCE)
     begun = values(windows.where("window_start < '2025-03-20T00:00:00Z'"), "region", "window_start")
     assert begun and dict(values(chart, "region", "window_start")) == dict(begun)
 

@@ -56,6 +56,12 @@ def test_iso_times(spark):
         "2025-03-15T00:00:00": NOW,
         "2025-03-15": NOW,
         "2025-03-15T00:00:00.000001999Z": at(microseconds=1),
+        "20250315T120000Z": at(hours=12),
+        "20250315T0530+0530": NOW,
+        "20250315": NOW,
+        "2025-03-15T12:00:00,5Z": at(hours=12, seconds=0.5),
+        "2025-0315": None,
+        "1742000000": None,
         "2025-02-30T00:00:00Z": None,
         "2025-03-15T25:00:00Z": None,
         "2025-03-15T00:00:00 Europe/Paris": None,

@@ -49,6 +49,20 @@ def test_well_formed_agrees_with_a_strict_parser_on_damaged_payloads(spark):
         assert row["well_formed"] or all(row[name] is None for name in EVENT_FIELDS)
 
 
+def test_a_payload_cannot_close_its_own_envelope(spark):
+    event = message(0)["payload"]
+    crafted = [
+        event + '],"x":[1',
+        '1],"events":[' + event,
+        event + '],"complete":true} junk',
+        event + ',{"seal":"guess"}],"complete":true} junk',
+        event + '],"events":[' + event,
+        '],"events":[' + event,
+    ]
+    rows = frame(spark, SHIPMENT_MESSAGES, [raw_message(0, payload) for payload in crafted])
+    assert [row["failed_fields"] for row in records(check_messages(rows))] == ["payload"] * 6
+
+
 def test_a_mistyped_field_leaves_the_others_intact(spark):
     [row] = decoded(spark, [WHOLE])
     found = {name: row[name] for name in EVENT_FIELDS if row[name] is not None}

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, records, run_sql, values
-from waybill.models import maintenance, predictions, risk_weights, zones
+from waybill.models import breakdowns, maintenance, predictions, risk_weights, zones
 from waybill.plans import models
-from waybill.schemas import SHIPMENT_EVENTS, SHIPMENTS, WAREHOUSE_HEALTH
-from waybill.sources.folders import read_table
+from waybill.schemas import SHIPMENT_EVENTS, SHIPMENTS, VEHICLE_SERVICES, WAREHOUSE_HEALTH
+from waybill.sources.folders import read_table, read_tables
 
 PREDICTIONS = {
     "violation_probability": predictions.predict_violations,
@@ -159,3 +159,25 @@ def test_vehicles_flagged_in_one_week_are_delayed_more_in_the_next(spark, data_r
     outcome = later_hauls.join(assessed, "vehicle_id").groupBy("needs_maintenance")
     rates = dict(values(outcome.agg(F.expr("avg(int(delayed))"))))
     assert rates[True] > 1.5 * rates[False]
+
+
+def test_breakdowns_are_ranked_well_on_vehicles_that_training_never_saw(spark, data_root):
+    tables = read_tables(spark, str(data_root / "sf0.1"), SHIPMENT_EVENTS, VEHICLE_SERVICES)
+    outcomes = breakdowns.breakdown_outcomes(*tables, at(days=14))
+    is_held_out = F.crc32("vehicle_id") % 2 == 0
+    chance = breakdowns.fit_breakdown_chance(outcomes.where(~is_held_out))
+    in_the_fleet = outcomes.join(tables[1], "vehicle_id", "left_semi")
+    held_out = table_of(in_the_fleet.where(is_held_out).select("label", chance.alias("chance")))
+    broken = held_out.label
+    mean_rank = held_out.chance.rank()[broken].mean()
+    assert (mean_rank - (broken.sum() + 1) / 2) / (~broken).sum() >= 0.7
+
+
+def test_a_vehicles_condition_uses_only_what_was_known(spark):
+    entries = [(" Breakdown", -2), ("breakdown", -2), ("SERVICE", -5), ("breakdown", 1), (None, -1)]
+    log = [{"vehicle_id": "V1", "kind": kind, "occurred_at": at(days=n)} for kind, n in entries]
+    events = [event(-1, vehicle_id="V2", weight_kg=500, distance_km=10), event(1)]
+    known = breakdowns.vehicle_conditions(
+        frame(spark, SHIPMENT_EVENTS, events), frame(spark, VEHICLE_SERVICES, log), at()
+    )
+    assert values(known.drop("features")) == [("V1", 1, 5.0, 0, 0.0), ("V2", 0, 90.0, 1, 5.0)]

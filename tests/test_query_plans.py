@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import settings
-from waybill.operators.messages import accepted_events
+from waybill.operators.messages import split_decodable
 from waybill.plans import QUERIES
 from waybill.schemas import SHIPMENT_MESSAGES
 from waybill.sources.folders import read_table
@@ -83,5 +83,5 @@ def test_snapshots_are_broadcast_only_while_they_are_small(spark, plan_of):
 
 
 def test_the_fields_of_a_payload_are_parsed_once(spark, small_tables, plan_of):
-    events = accepted_events(read_table(spark, small_tables, SHIPMENT_MESSAGES))
+    events, _ = split_decodable(read_table(spark, small_tables, SHIPMENT_MESSAGES))
     assert plan_of(events).count("from_json(StructField(events") == 1

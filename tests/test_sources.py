@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, event, frame, records, values
-from waybill.operators.messages import accepted_events, encode_events
+from waybill.operators.messages import encode_events, split_decodable
 from waybill.runtime.concurrency import run_together
 from waybill.runtime.files import exists
 from waybill.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -67,7 +67,7 @@ def test_events_survive_the_layout_of_kafka_records(spark):
         for offset, record in enumerate(sent)
     ]
     topic = frame(spark, TableSpec("topic", layout | {"timestamp": "timestamp"}), stored)
-    received = accepted_events(from_records(topic))
+    received, _ = split_decodable(from_records(topic))
     arrival = ("ingest_seq", "received_at")
     assert_same_rows(received.drop(*arrival), events.drop(*arrival))
     times = [time for _, time in values(received, "ingest_seq", "event_timestamp")]

@@ -1,6 +1,5 @@
 """Both kinds of store. The database is Spark's bundled Derby, inside the test's own process."""
 
-import dataclasses
 from pathlib import Path
 from uuid import uuid4
 
@@ -8,14 +7,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOW, assert_same_rows, event, frame, values, write_table
+from tests.support import NOW, assert_same_rows, at, event, frame, values, write_table
 from waybill.jobs.loads import DATED_EVENTS, INCOMPLETE_EVENTS, load_events
+from waybill.operators.shipments import shipment_updates
 from waybill.schemas import (
+    BY_CREATION_DATE,
     DELIVERY_METRICS,
     EVENT_LOG,
     QUARANTINE,
     ROUTE_PERFORMANCE,
     SHIPMENT_EVENTS,
+    SHIPMENTS,
     TableSpec,
 )
 from waybill.sources import folders
@@ -106,7 +108,7 @@ def test_a_seeded_table_stands_alone_after_its_first_write(spark, tmp_path):
 
 def test_files_without_a_success_marker_are_not_read(spark, store):
     store.append(ITEMS, items(spark, ("a", 1, 1, 1)))
-    write_table(Path(store.root, "items", "00000002-from-2-rows-batch-7"), ITEMS, [{"id": 99}])
+    write_table(Path(store.root, "items", "write=00000002-batch-7"), ITEMS, [{"id": 99}])
     store.append(ITEMS, items(spark, ("a", 2, 2, 2)), "batch-7")
     assert values(store.read(ITEMS), "id") == [1, 2]
 
@@ -118,36 +120,57 @@ def test_a_second_writer_is_reported(spark, store, monkeypatch):
         store.append(ITEMS, items(spark, ("a", 2, 2, 2)), "another-job")
 
 
-@pytest.mark.parametrize("write", ["append", "upsert"])
-def test_many_small_writes_are_gathered(spark, store, monkeypatch, write):
-    monkeypatch.setattr(folders, "GATHER_EVERY", (9, 3))
-    expected = {}
-    for number in range(1, 14):
-        key = number if write == "append" else number % 5
-        getattr(store, write)(ITEMS, items(spark, ("a", key, number, number)), f"batch-{number}")
-        born = expected[key][2] if key in expected else number
-        expected[key] = ("a", key, born, number)
-
-    assert values(store.read(ITEMS)) == sorted(expected.values())
-    read_folders = {Path(file).parent.name for file in store.read(ITEMS).inputFiles()}
-    assert sorted(int(name[:8]) for name in read_folders) == [1, 9, 12, 13]
-    superseded = {Path(path).name for path in store.superseded()}
-    assert len(superseded) == 9 and not superseded & read_folders
-
-
-def test_compaction_applies_the_changes_and_sorts_by_the_filtered_column(spark, store):
-    spec = dataclasses.replace(ITEMS, filtered_by="seen")
-    store.upsert(spec, items(spark, ("a", 1, 0, 1), ("a", 2, 0, 2), ("a", 3, 0, 3)))
-    store.upsert(spec, items(spark, ("a", 2, 9, 9)))
-    store.compact(spec)
-    [file] = store.read(spec).inputFiles()
-    assert [(row.id, row.born) for row in spark.read.parquet(file).collect()] == [
-        (1, 0),
-        (3, 0),
-        (2, 0),
+def test_upserts_go_by_sequence_numbers_in_whatever_order_they_come(spark, any_store):
+    older_layout = TableSpec(SHIPMENTS.name, SHIPMENTS.columns, SHIPMENTS.key, (), BY_CREATION_DATE)
+    stored = {"shipment_id": "B", "region": "stored", "status": "created"}
+    any_store.replace(older_layout, frame(spark, SHIPMENTS, [stored]))
+    first = event(1, status="created", region="first", created_at=at(days=-3))
+    last = event(2, status="delivered", region="last", created_at=NOW, actual_delivery_hours=5)
+    for report in (last, first, first):
+        reports = frame(spark, SHIPMENT_EVENTS, [report, report | {"shipment_id": "B"}])
+        any_store.upsert(SHIPMENTS, shipment_updates(reports, NOW))
+
+    columns = ("shipment_id", "region", "created_at", "status", "actual_delivery_hours")
+    assert values(any_store.read(SHIPMENTS), *columns) == [
+        ("A", "first", at(days=-3), "delivered", 5),
+        ("B", "stored", None, "delivered", 5),
     ]
 
 
+def test_after_many_upserts_a_table_is_plain_parquet_that_prunes_by_date(spark, store, capsys):
+    for seq in range(20):
+        report = event(seq, str(seq % 5), created_at=at(days=-(seq % 5)), actual_delivery_hours=seq)
+        store.upsert(SHIPMENTS, shipment_updates(frame(spark, SHIPMENT_EVENTS, [report]), NOW))
+
+    plainly_read = spark.read.parquet(*store.paths(SHIPMENTS))
+    assert values(plainly_read, "actual_delivery_hours") == [15, 16, 17, 18, 19]
+    writes = [Path(path).parent for path in store.paths(SHIPMENTS)]
+    assert [write.name[-2:] for write in writes] == ["16", "17", "18", "19", "20"]
+    assert set(map(Path, store.superseded())) == set(writes[0].parent.iterdir()) - set(writes)
+
+    last_day = store.read_since(SHIPMENTS, at(days=-1))
+    last_day.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(created_date" in plan and "Exchange" not in plan
+    assert values(last_day, "shipment_id") == ["0"]
+
+
+def test_compaction_joins_appends_into_one_folder(spark, store):
+    for key in range(3):
+        store.append(ITEMS, items(spark, ("a", key, 0, 0)))
+    appended = store.paths(ITEMS)
+    store.compact(ITEMS)
+    [folder] = store.paths(ITEMS)
+    assert values(spark.read.parquet(folder), "id") == [0, 1, 2]
+    assert sorted(store.superseded()) == appended
+
+
+def test_events_are_not_logged_into_a_table_of_another_layout(spark, store):
+    write_table(Path(store.root), SHIPMENT_EVENTS, [event(1)])
+    with pytest.raises(ValueError, match="folder per event date"):
+        store.log_events(frame(spark, EVENT_LOG, [event(2)]))
+
+
 def test_a_mistyped_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table items"):
         read_table(spark, str(tmp_path), ITEMS)
@@ -161,7 +184,7 @@ def test_overlapping_loads_store_each_event_once_under_its_own_date(spark, tmp_p
     for load in (first, second, second):
         load_events(frame(spark, SHIPMENT_EVENTS, load), str(tmp_path))
 
-    log = DatedLog(spark, str(tmp_path), DATED_EVENTS)
+    log = DatedLog(spark, str(tmp_path / DATED_EVENTS.name), DATED_EVENTS)
     assert values(log.read(), "ingest_seq") == [1, 2, 4, 5]
     assert values(read_table(spark, str(tmp_path), INCOMPLETE_EVENTS), "ingest_seq") == [3]
     dates = {path.name for path in Path(log.path).glob("event_date=2*")}

@@ -21,12 +21,16 @@ from tests.support import (
     message,
     raw_message,
     run_sql,
+    settings,
     values,
     write_table,
 )
 from waybill import schemas
+from waybill.catalog import register_all
+from waybill.operators.messages import encode_events
 from waybill.operators.routes import SUM_COLUMNS
 from waybill.plans import network_sql, streams, streams_sql
+from waybill.plans.base_sql import OVERRUN
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_MESSAGES, TableSpec
 from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore, read_table
@@ -123,8 +127,7 @@ def test_deliveries_are_consecutive_and_whole(spark, store, tmp_path, positions)
     feed = Folder(str(tmp_path / "shipment_events.parquet"), SHIPMENT_EVENTS)
     inboxes = deliveries(feed, store, "ingest_seq", 3)
     arrived = [values(inbox.read(spark), "ingest_seq") for inbox in inboxes]
-    assert all(so_far == sorted(positions)[: len(so_far)] for so_far in arrived)
-    assert arrived[-1] == sorted(positions)
+    assert [seq for part in arrived for seq in part] == sorted(positions)
     assert len(arrived) == min(3, max(1, len(set(positions))))
 
 
@@ -132,7 +135,8 @@ def test_a_large_feed_is_replayed_in_batches_and_only_once(
     spark, tiny_tables, tmp_path, monkeypatch
 ):
     size = Path(tiny_tables, "shipment_events.parquet").stat().st_size
-    monkeypatch.setattr(replay, "BATCH_BYTES_PER_PARTITION", size / 8 / 2.5)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "BATCH_BYTES_PER_CORE", size / cores / 2.5)
     for _ in range(2):
         load = streams.stream_warehouse_load(spark, tiny_tables, out_dir=str(tmp_path))
     assert_same_rows(load, run_sql(tiny_tables, streams_sql.STREAM_WAREHOUSE_LOAD))
@@ -178,14 +182,13 @@ def test_the_drill_stops_after_the_log_and_resumes_from_the_saved_progress(
     spark, awkward_tables, tmp_path, monkeypatch
 ):
     logged_batches = []
-    append = FolderStore.append
+    log_events = FolderStore.log_events
 
-    def noting_append(self, spec, rows, tag=None):
-        if spec == schemas.EVENT_LOG:
-            logged_batches.append(tag.rpartition("-")[2])
-        append(self, spec, rows, tag)
+    def noting(self, events, tag=None):
+        logged_batches.append(tag.rpartition("-")[2])
+        log_events(self, events, tag)
 
-    monkeypatch.setattr(FolderStore, "append", noting_append)
+    monkeypatch.setattr(FolderStore, "log_events", noting)
     streams.stream_ingest_restart(spark, awkward_tables, out_dir=str(tmp_path))
     assert logged_batches == ["0", "1", "1", "2"]
 
@@ -252,22 +255,106 @@ def test_each_batch_is_scored_against_the_snapshots_as_last_written(spark, store
     assert values(store.read(firsts.CRITICAL_RISK_ALERTS), "ingest_seq", "risk_score") == [(2, 80)]
 
 
-def test_catching_up_refreshes_by_the_feeds_clock(spark, store):
-    inbox = Inbox(store, SHIPMENT_MESSAGES)
-    for seconds, shipment_id in [(0, "first"), (29, "second"), (30, "third")]:
-        inbox.drop(message(seconds, shipment_id, created_at=NOW, **LATE))
-        time.sleep(0.02)
-    one_by_one = Folder(inbox.feed.path, files_per_batch=1)
-    consumers.run_live_intelligence(one_by_one.stream(spark), store, catch_up(store))
-
+def test_catching_up_refreshes_by_the_feeds_clock_even_within_a_batch(store):
+    about_to_expire = at(days=-1, seconds=1)
+    Inbox(store, SHIPMENT_MESSAGES).run(
+        partial(consumers.run_live_intelligence, backlog_period=timedelta(seconds=30)),
+        message(0, "first", created_at=about_to_expire, **LATE),
+        message(29, "second", created_at=NOW, **LATE),
+        message(30, "third", created_at=NOW, **LATE),
+    )
     findings = store.read(consumers.REFRESH_FINDINGS).where("finding = 'violation'")
     assert values(findings, "subject", "refreshed_at") == [
-        ("first", NOW),
+        ("first", at(seconds=30)),
         ("second", at(seconds=30)),
-        ("third", at(seconds=30)),
+        ("third", at(seconds=60)),
     ]
     scores = values(store.read(schemas.SHIPMENT_RISK), "shipment_id", "risk_score")
-    assert scores == [("first", 35), ("second", 60), ("third", 60)]
+    assert scores == [("first", 35), ("second", 35), ("third", 60)]
+
+
+def test_live_findings_depend_on_neither_batches_nor_partitions(spark, tiny_tables, tmp_path):
+    live_job = partial(streams.intelligence_live_job, spark, tiny_tables, period=timedelta(days=7))
+    findings = live_job(out_dir=str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(live_job(batches=2), findings)
+
+    violators = f"""
+        SELECT shipment_id FROM ({streams_sql.SHIPMENT_STATE_JOB})
+        JOIN ({streams_sql.INGEST_AND_QUERY_JOB}) USING (shipment_id)
+        WHERE {OVERRUN} > 2 AND created_at > last_received_at - INTERVAL 24 HOUR"""
+    recent_on_arrival = set(run_sql(tiny_tables, violators)["shipment_id"].to_pylist())
+    logged = values(read_table(spark, str(tmp_path), schemas.SLA_VIOLATIONS), "shipment_id")
+    assert recent_on_arrival and recent_on_arrival <= set(logged)
+
+
+def test_published_files_give_the_same_state_one_by_one_and_redelivered(
+    spark, tiny_tables, tmp_path
+):
+    messages = encode_events(read_table(spark, tiny_tables, SHIPMENT_EVENTS))
+    topic = str(tmp_path / "topic")
+    Folder(topic).publish(messages.repartition(2))
+    Folder(topic).publish(messages.orderBy("message_seq").limit(200).coalesce(1))
+    stores = {limit: FolderStore(spark, str(tmp_path / f"by-{limit}")) for limit in (None, 1)}
+    for limit, store in stores.items():
+        stream = Folder(topic, files_per_batch=limit).stream(spark)
+        consumers.run_scoring(stream, store, catch_up(store), NOW)
+    for spec in (schemas.SHIPMENTS, schemas.SHIPMENT_RISK):
+        assert_same_rows(stores[1].read(spec), stores[None].read(spec))
+
+
+def test_a_timely_event_counts_however_late_its_batch_is(store):
+    inbox = Inbox(store, SHIPMENT_EVENTS)
+    for seq in (9000, 9001, 1):
+        inbox.run(trackers.run_route_performance, event(seq))
+    assert values(store.read(trackers.TIMELY_ROUTE_PERFORMANCE), "total_shipments") == [1, 2]
+
+
+def test_a_job_on_raw_messages_gets_every_event_and_quarantines_the_rest(store):
+    job = partial(ingest.run_on_messages, "routes", trackers.run_route_performance)
+    odd_ids = [message(1, "x" * 21, timestamp=NOW), message(2, vehicle_id=None, timestamp=NOW)]
+    undecodable = [raw_message(3, "cut"), message(4, weight_kg=1e12)]
+    Inbox(store, SHIPMENT_MESSAGES).run(job, *odd_ids, *undecodable)
+    assert values(store.read(trackers.TIMELY_ROUTE_PERFORMANCE), "total_shipments") == [2]
+    quarantine = store.read(TableSpec("routes_quarantine", schemas.QUARANTINE.columns))
+    assert values(quarantine, "message_seq", "failed_fields") == [(3, "payload"), (4, "weight_kg")]
+
+
+def test_a_belated_punctual_delivery_only_withdraws_a_flag(spark, store):
+    inbox = Inbox(store, SHIPMENT_EVENTS)
+    promise = {"created_at": NOW, "estimated_delivery_hours": 1}
+    punctual = {"status": "delivered", "received_at": at(hours=1), **promise}
+    silent = [event(1, "flagged", **promise), event(2, "silent", **promise)]
+    inbox.run(overdue.run_overdue_watch, *silent, event(3, None, received_at=at(days=1)))
+    inbox.run(overdue.run_overdue_watch, event(4, "flagged", **punctual), event(5, **punctual))
+    assert values(store.read(overdue.OVERDUE_SHIPMENTS), "shipment_id") == ["flagged", "silent"]
+    register_all(store, NOW)
+    assert values(spark.table("overdue_shipments"), "shipment_id") == ["silent"]
+
+
+def test_a_drill_that_never_stops_is_an_error(store, tmp_path):
+    write_table(tmp_path, SHIPMENT_MESSAGES, [message(1), raw_message(2, None)])
+    with pytest.raises(RuntimeError, match="no batch to stop in"):
+        replay.recovery_drill(Folder(str(tmp_path / "shipment_messages.parquet")), store, 2)
+
+
+def test_an_endless_state_job_adds_metrics_with_each_batch(spark, store):
+    inbox = Inbox(store, SHIPMENT_MESSAGES)
+    store.replace(schemas.SHIPMENTS, frame(spark, schemas.SHIPMENTS, [{"shipment_id": "old"}]))
+    schedule = Schedule(f"{store.root}/_checkpoints", timedelta(seconds=0.2))
+    job = partial(consumers.run_shipment_state, inbox.feed.stream(spark), store, schedule)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            for seq in (1, 3):
+                inbox.drop(message(seq, "A"), message(seq + 1, f"B{seq}"))
+                query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    running.result()
+    assert values(store.read(schemas.DELIVERY_METRICS), "shipment_id") == ["A", "B1", "B3", "old"]
 
 
 def test_the_live_job_refreshes_while_no_messages_come(spark, store):

@@ -28,6 +28,9 @@ VIEWS: dict[str, Callable[[Store, datetime], DataFrame]] = {
     "v_warehouse_ranking": lambda store, as_of: warehouses.rank_by_delay_rate(
         warehouses.recent_warehouse_figures(store.read(schemas.SHIPMENTS), as_of)
     ),
+    "v_warehouse_snapshot_ranking": lambda store, _: warehouses.rank_by_delay_rate(
+        store.read(schemas.WAREHOUSE_HEALTH)
+    ),
     "v_active_alerts": lambda store, _: alerts.count_open(store.read(schemas.ALERTS)),
     "v_sla_summary": lambda store, as_of: sla.recent_summary(
         store.read(schemas.SLA_VIOLATIONS), as_of
@@ -63,7 +66,9 @@ def register_all(store: Store, as_of: datetime) -> None:
     """Offer the store's tables under their own names, along with all views and functions."""
     for spec in TABLES:
         if store.has(spec):
-            store.read(spec).createOrReplaceTempView(spec.name)
+            has_withdrawn_rows = spec is overdue.OVERDUE_SHIPMENTS
+            rows = overdue.overdue_shipments(store) if has_withdrawn_rows else store.read(spec)
+            rows.createOrReplaceTempView(spec.name)
     for name in VIEWS:
         register_view(store, name, as_of)
     register_functions(store.spark)

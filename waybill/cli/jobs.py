@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.catalog import TABLES
 from waybill.cli import options
 from waybill.functions.times import DAY, WEEK
-from waybill.jobs import dashboards, loads, reports
+from waybill.jobs import dashboards, event_log, loads, reports
 from waybill.jobs.rebuild import rebuild
 from waybill.jobs.refresh import refresh
 from waybill.operators.messages import encode_events
-from waybill.schemas import SHIPMENT_EVENTS
+from waybill.operators.rows import stack
+from waybill.runtime.files import exists
+from waybill.schemas import EVENT_LOG, SHIPMENT_EVENTS
 from waybill.sources.feeds import Folder
 from waybill.sources.folders import existing_store
 from waybill.sources.store import Store
 
-EVENTS_HELP = "a Parquet table of events"
+EVENTS_HELP = "Parquet tables of events, such as a log and its archive"
 PANELS_HELP = "a folder or JDBC URL for the panel tables"
 
-KEYED_TABLES = {spec.name: spec for spec in TABLES if spec.key}
+TABLES_BY_NAME = {spec.name: spec for spec in (*TABLES, EVENT_LOG)}
 
 
 def add_commands(commands) -> None:
@@ -29,7 +31,7 @@ def add_commands(commands) -> None:
     command.add_argument("--look-back", type=options.duration, default=DAY, help="default: 24h")
 
     command = options.add_command(commands, "rebuild", run_rebuild)
-    command.add_argument("--events", required=True, help=EVENTS_HELP)
+    command.add_argument("--events", required=True, nargs="+", help=EVENTS_HELP)
     options.add_tables(command)
     options.add_as_of(command)
 
@@ -54,15 +56,25 @@ def add_commands(commands) -> None:
     options.add_as_of(command)
 
     command = options.add_command(commands, "publish", run_publish)
-    command.add_argument("--events", required=True, help=EVENTS_HELP)
+    command.add_argument("--events", required=True, nargs="+", help=EVENTS_HELP)
     options.add_feed(command, "--target")
 
     command = options.add_command(commands, "load-events", run_load)
-    command.add_argument("--events", required=True, help=EVENTS_HELP)
+    command.add_argument("--events", required=True, nargs="+", help=EVENTS_HELP)
     command.add_argument("--out", required=True, help="the folder that holds the log")
 
+    command = options.add_command(commands, "archive", run_archive)
+    options.add_tables(command)
+    command.add_argument("--archive", required=True, help="the archive's folder")
+    options.add_as_of(command)
+    command.add_argument("--retention", type=options.duration, default=WEEK, help="default: 7d")
+
+    command = options.add_command(commands, "paths", run_paths)
+    command.add_argument("table", choices=TABLES_BY_NAME)
+    command.add_argument("--tables", required=True, help="the tables' folder")
+
     command = options.add_command(commands, "compact", run_compact)
-    command.add_argument("table", choices=KEYED_TABLES)
+    command.add_argument("table", choices=TABLES_BY_NAME)
     command.add_argument("--tables", required=True, help="the tables' folder")
 
     command = options.add_command(commands, "superseded", run_superseded)
@@ -113,9 +125,20 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     loads.load_events(_events(spark, args), args.out)
 
 
+def run_archive(spark: SparkSession, args: Namespace) -> None:
+    """Move finished shipments from the event log to an archive, while the ingest is stopped."""
+    event_log.archive_finished(_tables(spark, args), args.archive, args.as_of, args.retention)
+
+
+def run_paths(spark: SparkSession, args: Namespace) -> None:
+    """List the Parquet folders that make up a table now."""
+    for path in existing_store(spark, args.tables).paths(TABLES_BY_NAME[args.table]):
+        print(path)
+
+
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table as one folder, while the job that writes it is stopped."""
-    existing_store(spark, args.tables).compact(KEYED_TABLES[args.table])
+    """Rewrite a table in few files, while the job that writes it is stopped."""
+    existing_store(spark, args.tables).compact(TABLES_BY_NAME[args.table])
 
 
 def run_superseded(spark: SparkSession, args: Namespace) -> None:
@@ -129,4 +152,13 @@ def _tables(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Folder(args.events, SHIPMENT_EVENTS).read(spark)
+    return stack(*(_event_table(spark, path) for path in args.events))
+
+
+def _event_table(spark: SparkSession, path: str) -> DataFrame:
+    """A wrong path must not pass for an empty history, or a rebuild would empty every table."""
+    feed = Folder(path, SHIPMENT_EVENTS)
+    has_files = exists(spark, path) and feed.read(spark).inputFiles()
+    if not has_files or "ingest_seq" not in spark.read.parquet(path).columns:
+        raise FileNotFoundError(f"No files of events in {path}")
+    return feed.read(spark).select(*SHIPMENT_EVENTS.columns)

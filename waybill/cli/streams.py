@@ -2,18 +2,19 @@
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.cli import options
-from waybill.operators.messages import accepted_events
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_MESSAGES, TableSpec
-from waybill.sources.feeds import Topic
+from waybill.sources.feeds import Feed, Topic
 from waybill.streaming import consumers, firsts, ingest, overdue, trackers
 from waybill.streaming.runner import BATCH_INTERVAL, Schedule
 
 MESSAGE_JOBS = {
     "ingest": ingest.run_ingest,
+    "ingest-and-query": ingest.run_ingest_and_query,
     "shipment-state": consumers.run_shipment_state,
     "intelligence": consumers.run_intelligence,
     "live-intelligence": consumers.run_live_intelligence,
@@ -44,7 +45,10 @@ def _add_stream(commands, name: str, job: Callable, spec: TableSpec) -> None:
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         store = options.open_store(spark, args.tables, args)
         schedule = Schedule(args.checkpoints, None if args.once else args.interval)
-        return job(_open_stream(spark, args, spec), store, schedule, **options.keywords(args, job))
+        feed, start = _open_feed(args, spec), partial(job, **options.keywords(args, job))
+        if isinstance(feed, Topic) and spec is SHIPMENT_EVENTS:
+            start = partial(ingest.run_on_messages, name.replace("-", "_"), start)
+        return start(feed.stream(spark), store, schedule)
 
     command = options.add_command(commands, name, run, options.summary(job))
     options.add_feed(command, "--source")
@@ -62,8 +66,8 @@ def _add_stream(commands, name: str, job: Callable, spec: TableSpec) -> None:
     options.add_keywords(command, job)
 
 
-def _open_stream(spark: SparkSession, args: argparse.Namespace, spec: TableSpec) -> DataFrame:
-    feed = options.open_feed(
+def _open_feed(args: argparse.Namespace, spec: TableSpec) -> Feed:
+    return options.open_feed(
         args.source,
         spec,
         args.batch_limit,
@@ -71,5 +75,3 @@ def _open_stream(spark: SparkSession, args: argparse.Namespace, spec: TableSpec)
         fail_on_data_loss=not args.tolerate_lost_offsets,
         properties=args.topic_properties,
     )
-    needs_decoding = isinstance(feed, Topic) and spec is SHIPMENT_EVENTS
-    return accepted_events(feed.stream(spark)) if needs_decoding else feed.stream(spark)

@@ -12,13 +12,14 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
-# ISO-8601 calendar times: a date, then optionally the minute, the seconds and an offset.
-ISO_DATE = r"\d{4}-\d\d-\d\d"
-ISO_MINUTE = r"[T ]\d\d:\d\d"
-ISO_SECONDS = r":\d\d(?:\.\d+)?"
-ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-COMPLETE_ISO_TIME = rf"\A{ISO_DATE}{ISO_MINUTE}{ISO_SECONDS}{ISO_OFFSET}\z"
-ANY_ISO_TIME = rf"\A({ISO_DATE})(?:({ISO_MINUTE})({ISO_SECONDS})?({ISO_OFFSET})?)?\z"
+# ISO-8601 calendar times, with or without separators: a date, then optionally the minute, the
+# seconds and an offset.
+ISO_DATE = r"(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+ISO_MINUTE = r"[T ](?<hour>\d\d)(?<colon>:?)(?<minute>\d\d)"
+ISO_SECONDS = r"\k<colon>(?<second>\d\d(?:[.,]\d+)?)"
+ISO_OFFSET = r"(?<offset>Z|[+-]\d\d(?::?\d\d)?)"
+ANY_ISO_TIME = rf"\A{ISO_DATE}(?:{ISO_MINUTE}(?:{ISO_SECONDS})?{ISO_OFFSET}?)?\z"
+COMPLETE_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{ISO_OFFSET}\z"
 
 # Options for times in JSON and CSV. Spark's default format cuts them to milliseconds.
 TEXT_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -28,6 +29,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
+
+
 def as_interval(span: timedelta) -> str:
     """A span in the form that windows, watermarks and triggers take."""
     return f"{micros(span)} microseconds"
@@ -86,10 +91,10 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     also accept text such as ``2025`` or ``12:30``.
     """
     text = as_column(text)
-
-    def part(group: int, default: str | None) -> Column:
-        found = F.regexp_extract(text, ANY_ISO_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(part(1, None), part(2, "T00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(COMPLETE_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
+    spelled = F.regexp_replace(
+        text, ANY_ISO_TIME, "${year}-${month}-${day}T${hour}:${minute}:${second}${offset}"
+    )
+    with_zeros = F.regexp_replace(F.translate(spelled, ",", "."), r"(?<=[T:])(?!\d)", "00")
+    completed = F.regexp_replace(with_zeros, r"T[\d:.]+\z", "$0Z")
+    usable = F.when(text.rlike(COMPLETE_ISO_TIME), text).when(text.rlike(ANY_ISO_TIME), completed)
+    return usable.try_cast("timestamp")

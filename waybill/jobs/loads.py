@@ -41,7 +41,8 @@ def load_events(events: DataFrame, folder: str) -> None:
     Each ``ingest_seq`` is stored once, so loads may overlap or be repeated.
     """
     spark = events.sparkSession
-    log, quarantine = DatedLog(spark, folder, DATED_EVENTS), FolderStore(spark, folder)
+    log = DatedLog(spark, f"{folder}/{DATED_EVENTS.name}", DATED_EVENTS)
+    quarantine = FolderStore(spark, folder)
 
     def log_complete() -> None:
         complete = events.where(has_required_fields())

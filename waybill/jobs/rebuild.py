@@ -11,7 +11,7 @@ from waybill.operators.regions import performance_updates
 from waybill.operators.risk import RULE_INPUTS, as_assessments, score_events
 from waybill.operators.shipments import STATE_COLUMNS, shipment_state
 from waybill.operators.sla import unlogged_violations
-from waybill.operators.warehouses import health_updates
+from waybill.operators.warehouses import health_updates, recent_warehouse_figures
 from waybill.runtime.concurrency import run_together
 from waybill.runtime.scratch import materialize
 from waybill.schemas import (
@@ -40,9 +40,12 @@ def rebuild(events: DataFrame, store: Store, as_of: datetime) -> None:
         store.replace(SHIPMENTS, shipments.withColumn("processed_at", instant(as_of)))
 
     def warehouses() -> None:
-        # Shipments without a warehouse must not sway the rate of one that is called "Unknown".
+        store.replace(WAREHOUSE_HEALTH, health_updates(shipments, as_of))
+
+    def scoring_rates() -> DataFrame:
+        # Shipments without a warehouse must not sway the risk at one that is called "Unknown".
         placed = shipments.where("warehouse_id IS NOT NULL")
-        store.replace(WAREHOUSE_HEALTH, health_updates(placed, as_of))
+        return materialize(recent_warehouse_figures(placed, as_of))
 
     def regions() -> None:
         no_history = REGION_PERFORMANCE.empty(spark)
@@ -52,9 +55,9 @@ def rebuild(events: DataFrame, store: Store, as_of: datetime) -> None:
         found = unlogged_violations(shipments, SLA_VIOLATIONS.empty(spark), as_of, look_back=None)
         store.replace(SLA_VIOLATIONS, found)
 
-    run_together(spark, [state, warehouses, regions, violations])
+    rates, *_ = run_together(spark, [scoring_rates, state, warehouses, regions, violations])
     health, performance = store.read(WAREHOUSE_HEALTH), store.read(REGION_PERFORMANCE)
-    scored = score_events(shipments.select("shipment_id", "last_report.*"), health, performance)
+    scored = score_events(shipments.select("shipment_id", "last_report.*"), rates, performance)
     store.replace(SHIPMENT_RISK, as_assessments(scored, as_of))
     alerts = current_alerts(shipments, health, store.read(SHIPMENT_RISK))
     store.replace(ALERTS, unraised_alerts(alerts, ALERTS.empty(spark), as_of))

@@ -13,10 +13,10 @@ from waybill.operators.alerts import current_alerts, unraised_alerts
 from waybill.operators.metrics import missing_metrics
 from waybill.operators.regions import performance_updates
 from waybill.operators.rows import merge_by_key, stack
-from waybill.operators.sla import unlogged_violations
+from waybill.operators.sla import VIOLATION_INPUTS, unlogged_violations
 from waybill.operators.warehouses import DEFAULT_LIMITS, BottleneckLimits, health_updates
 from waybill.runtime.concurrency import run_together
-from waybill.runtime.scratch import materialize
+from waybill.runtime.scratch import cached, materialize
 from waybill.schemas import (
     ALERTS,
     DELIVERY_METRICS,
@@ -29,26 +29,34 @@ from waybill.schemas import (
 )
 from waybill.sources.store import Store
 
+ASSESSED_COLUMNS = (*VIOLATION_INPUTS, "status", "is_delayed", "created_at")
+
 
 def refresh(
     store: Store,
     as_of: datetime,
     look_back: timedelta = DAY,
     limits: BottleneckLimits = DEFAULT_LIMITS,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Refresh once, and list each written row as ``finding``, ``subject``, ``label``, ``amount``.
 
-    The first three steps do not depend on each other and overlap. Alerts come last, because they
-    read the refreshed snapshots.
+    ``since`` is when messages began to arrive that no refresh has seen. Violations are looked for
+    from then, so that a shipment cannot leave the look-back unjudged between two refreshes.
+
+    The recent shipments are read once, and the first three steps overlap. Alerts come last, because
+    they read the refreshed snapshots.
     """
-    warehouses, regions, violations = run_together(
-        store.spark,
-        [
-            lambda: refresh_warehouses(store, as_of, look_back, limits),
-            lambda: refresh_regions(store, as_of, look_back),
-            lambda: log_violations(store, as_of, look_back),
-        ],
-    )
+    start = min(since or as_of, as_of) - look_back
+    with cached(store.read_since(SHIPMENTS, start).select(*ASSESSED_COLUMNS)) as (recent, _):
+        warehouses, regions, violations = run_together(
+            store.spark,
+            [
+                lambda: refresh_warehouses(store, recent, as_of, look_back, limits),
+                lambda: refresh_regions(store, recent, as_of, look_back),
+                lambda: log_violations(store, recent, as_of, as_of - start),
+            ],
+        )
     alerts = raise_alerts(store, as_of, regions)
     findings = (
         warehouses.selectExpr("'warehouse'", "warehouse_id", "severity", "double(delay_rate)"),
@@ -63,26 +71,31 @@ def refresh(
 
 def refresh_warehouses(
     store: Store,
+    shipments: DataFrame,
     as_of: datetime,
     look_back: timedelta = DAY,
     limits: BottleneckLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Reassess the warehouses that had shipments recently, and return their assessments."""
-    assessed = health_updates(store.read(SHIPMENTS), as_of, look_back, limits)
+    assessed = health_updates(shipments, as_of, look_back, limits)
     return _merge_snapshot(store, WAREHOUSE_HEALTH, assessed)
 
 
-def refresh_regions(store: Store, as_of: datetime, look_back: timedelta = DAY) -> DataFrame:
+def refresh_regions(
+    store: Store, shipments: DataFrame, as_of: datetime, look_back: timedelta = DAY
+) -> DataFrame:
     """Reassess the regions that had shipments recently, and return their assessments."""
     stored = store.read(REGION_PERFORMANCE)
-    assessed = performance_updates(store.read(SHIPMENTS), stored, as_of, look_back)
+    assessed = performance_updates(shipments, stored, as_of, look_back)
     return _merge_snapshot(store, REGION_PERFORMANCE, assessed)
 
 
-def log_violations(store: Store, as_of: datetime, look_back: timedelta = DAY) -> DataFrame:
+def log_violations(
+    store: Store, shipments: DataFrame, as_of: datetime, look_back: timedelta = DAY
+) -> DataFrame:
     """Log the violations of recent shipments that are not logged yet, and return the new rows."""
     log = store.read(SLA_VIOLATIONS)
-    found = unlogged_violations(store.read(SHIPMENTS), log, as_of, look_back)
+    found = unlogged_violations(shipments, log, as_of, look_back)
     return _append_any(store, SLA_VIOLATIONS, found)
 
 

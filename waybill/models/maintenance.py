@@ -1,6 +1,6 @@
 """Vehicles that probably need maintenance.
 
-No table records breakdowns, so the evidence is indirect: a vehicle whose hauls are delayed more
+This needs no workshop log, so the evidence is indirect: a vehicle whose hauls are delayed more
 often than their routes, loads and promises explain. Hard use lowers the bar.
 """
 

@@ -105,27 +105,20 @@ def resolve_cleared(
 
     That takes positive evidence: a score below critical, or a warehouse found to be no bottleneck.
     """
-    calm = stack(
-        risk.where(F.col("risk_score") < CRITICAL_RISK_SCORE).selectExpr(
-            "shipment_id AS subject", "'critical_risk' AS alert_type"
-        ),
-        warehouse_health.where("NOT bottleneck").selectExpr(
-            "warehouse_id AS subject", "'warehouse_bottleneck' AS alert_type"
-        ),
-    ).withColumn("cleared", F.lit(True))
-    subjects = log.withColumn(
-        "subject",
-        F.expr(
-            """CASE WHEN resolved = false AND alert_type = 'critical_risk' THEN shipment_id
-                    WHEN resolved = false AND alert_type = 'warehouse_bottleneck' THEN warehouse_id
-               END"""
-        ),
-    )
-    # Most of a log is long resolved. Those rows bypass the join.
-    checked = stack(
-        subjects.where("subject IS NULL"),
-        subjects.where("subject IS NOT NULL").join(calm, ["subject", "alert_type"], "left"),
-    )
+    calm = {
+        "critical_risk": risk.where(f"risk_score < {CRITICAL_RISK_SCORE}").select("shipment_id"),
+        "warehouse_bottleneck": warehouse_health.where("NOT bottleneck").select("warehouse_id"),
+    }
+    # Each type has its own join, so a hub's many alerts meet only the small snapshot.
+    judged = [
+        open_alerts(log)
+        .where(F.col("alert_type") == alert_type)
+        .join(subjects.withColumn("cleared", F.lit(True)), subjects.columns, "left")
+        for alert_type, subjects in calm.items()
+    ]
+    # Most of a log is long resolved. Those rows bypass the joins.
+    is_judged = F.col("resolved").eqNullSafe(False) & F.col("alert_type").isin(*calm)
+    checked = stack(log.where(~is_judged.eqNullSafe(True)), *judged)
     cleared = F.col("cleared")
     outcome = {
         "resolved": F.coalesce(cleared, "resolved"),

@@ -27,12 +27,19 @@ TILES_PER_DEGREE = (1, 4, 16)
 
 def newest_reports(events: DataFrame) -> DataFrame:
     """Each shipment's newest report by event time. A report without a time counts as the newest."""
-    flagged = identified(events).withColumn("is_delayed", delayed_by_hours())
-    newest_first = (F.desc_nulls_first("event_timestamp"), F.desc("ingest_seq"))
-    newest = first_per_key(flagged, ["shipment_id"], *newest_first)
+    newest = _newest_per_shipment(events.withColumn("is_delayed", delayed_by_hours()))
     return newest.select(*MARKER_COLUMNS, "event_timestamp")
 
 
+def logged_markers(log: DataFrame) -> DataFrame:
+    """The newest reports with their flags as logged, and how often and when each was heard from."""
+    heard = log.groupBy("shipment_id").agg(
+        F.expr("count(*) AS event_count"), F.expr("max(received_at) AS last_received_at")
+    )
+    newest = _newest_per_shipment(log).select(*MARKER_COLUMNS, "event_timestamp")
+    return newest.join(heard, "shipment_id")
+
+
 def map_markers(events: DataFrame, risk: DataFrame) -> DataFrame:
     """The newest reports with their stored risk level. An unassessed shipment is Low."""
     levels = risk.selectExpr("shipment_id", "risk_level", "true AS assessed")
@@ -75,3 +82,8 @@ def vehicle_positions(events: DataFrame) -> DataFrame:
     )
     newest = F.max_by(report, F.struct("event_timestamp", "ingest_seq")).alias("newest")
     return aggregate_by(usable, ["vehicle_id"], newest).select("vehicle_id", "newest.*")
+
+
+def _newest_per_shipment(events: DataFrame) -> DataFrame:
+    newest_first = (F.desc_nulls_first("event_timestamp"), F.desc("ingest_seq"))
+    return first_per_key(identified(events), ["shipment_id"], *newest_first)

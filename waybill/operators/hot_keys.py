@@ -22,11 +22,12 @@ BUCKETS_PER_HEAVY_KEY = 16
 CHUNKS_PER_PARTITION = 4
 
 
-def heavy_keys(rows: DataFrame, key: Sequence[str], one_in: int) -> DataFrame:
-    """The keys that hold at least one in ``one_in`` rows, with exact counts.
+def heavy_keys(rows: DataFrame, key: Sequence[str], one_in: int, min_rows: int = 0) -> DataFrame:
+    """The keys that hold at least one in ``one_in`` rows and ``min_rows``, with exact counts.
 
     Returns the key, ``key_rows`` and ``all_rows``: at most ``one_in`` rows. Counting by hash
-    bucket first rules out nearly all keys, so only those in crowded buckets are shuffled.
+    bucket first rules out nearly all keys, so only those in crowded buckets are shuffled. With no
+    crowded bucket, Spark does not read the rows a second time.
     """
     bucket = F.pmod(key_hash(key), F.lit(one_in * BUCKETS_PER_HEAVY_KEY))
     keys = rows.select(*key, bucket.alias("bucket"))
@@ -34,14 +35,14 @@ def heavy_keys(rows: DataFrame, key: Sequence[str], one_in: int) -> DataFrame:
         keys.groupBy("bucket")
         .count()
         .withColumn("all_rows", F.sum("count").over(Window.partitionBy()))
-        .where(F.col("count") * one_in >= F.col("all_rows"))
+        .where((F.col("count") * one_in >= F.col("all_rows")) & (F.col("count") >= min_rows))
     )
     # No more than `one_in` buckets can be crowded.
     return (
         keys.join(F.broadcast(crowded), "bucket")
         .groupBy(*key)
         .agg(F.count("*").alias("key_rows"), F.max("all_rows").alias("all_rows"))
-        .where(F.col("key_rows") * one_in >= F.col("all_rows"))
+        .where((F.col("key_rows") * one_in >= F.col("all_rows")) & (F.col("key_rows") >= min_rows))
     )
 
 
@@ -54,7 +55,7 @@ def chunked(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFr
     """
     partitions = shuffle_partitions(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    hot_keys = heavy_keys(rows, key, partitions).where(F.col("key_rows") >= min_rows)
+    hot_keys = heavy_keys(rows, key, partitions, min_rows)
     hot_hashes = [row[0] for row in hot_keys.select(key_hash(key)).collect()]
 
     whole = rows.selectExpr("*", "bigint(1) AS copies", "int(NULL) AS chunk")

@@ -1,6 +1,7 @@
 """Decoding, checking and encoding the JSON messages that trackers send."""
 
 from datetime import datetime
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,18 +48,22 @@ def _with_event(messages: DataFrame, allow_non_finite: bool) -> DataFrame:
     """Add ``event``: a struct of the wire fields, or null unless the payload is one JSON object.
 
     Spark's parser overlooks text after an object, so payloads are parsed inside an envelope whose
-    end it has to reach. It also reports a mistyped field and broken syntax alike. The few payloads
-    with either are parsed once more, without typed fields, to tell which it was.
+    end it has to reach. A random seal names the payload's list and ends it, so a payload cannot
+    close that list or open another. The parser also reports a mistyped field and broken syntax
+    alike. The few payloads with either are parsed once more, without typed fields, to tell which.
     """
-    envelope = F.concat(F.lit('{"events":['), "payload", F.lit('],"complete":true}'))
+    seal = f"events_{token_hex(8)}"
+    closing = f',{{"seal":"{seal}"}}],"complete":true}}'
+    envelope = F.concat(F.lit(f'{{"{seal}":['), "payload", F.lit(closing))
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_non_finite).lower(),
         "columnNameOfCorruptRecord": "faulty",
     }
-    schema = f"events array<struct<{WIRE_SCHEMA}>>, complete boolean, faulty string"
+    schema = f"{seal} array<struct<{WIRE_SCHEMA}, seal: string>>, complete boolean, faulty string"
     sound = F.isnull("faulty") | F.from_json(envelope, "complete boolean", options)["complete"]
-    event = F.when(F.expr("complete AND size(events) = 1") & sound, F.expr("events[0]"))
+    sealed = F.expr(f"complete AND size({seal}) = 2 AND get({seal}, 1).seal = '{seal}'")
+    event = F.when(sealed & sound, F.expr(f"{seal}[0]"))
     # A generator keeps later filters from being pushed down, which would parse every payload again.
     parsed = messages.select("*", F.inline_outer(F.array(F.from_json(envelope, schema, options))))
     return parsed.select(*messages.columns, event.alias("event"))
@@ -85,10 +90,16 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_events(messages: DataFrame) -> DataFrame:
-    """The messages that pass the checks, as rows of the event feed."""
-    accepted = check_messages(messages).where("accepted")
-    return SHIPMENT_EVENTS.conform(accepted.withColumnRenamed("message_seq", "ingest_seq"))
+def split_decodable(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages as rows of the event feed, and the checked messages that cannot be such rows.
+
+    The feed is unchecked, so it takes missing and overlong ids. Only a payload that is no JSON
+    object, or has an amount too large for its type, is set aside.
+    """
+    checked = check_messages(messages)
+    undecodable = F.col("failed_fields").rlike("|".join(["payload", *AMOUNT_FIELDS]))
+    events = checked.where(~undecodable).withColumnRenamed("message_seq", "ingest_seq")
+    return SHIPMENT_EVENTS.conform(events), checked.where(undecodable)
 
 
 def fill_gaps(decoded: DataFrame, as_of: datetime | Column) -> DataFrame:

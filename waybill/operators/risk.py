@@ -129,13 +129,13 @@ def risk_updates(
 ) -> DataFrame:
     """The rows to upsert into the risk table: each shipment assessed on its last event."""
     scored = score_events(last_arrivals(events, order), warehouse_health, region_performance, rules)
-    return as_assessments(scored, as_of)
+    return as_assessments(scored.withColumn("last_seq", F.col(order)), as_of)
 
 
 def as_assessments(scored: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Scored shipments as rows of the risk table."""
     now = instant(as_of)
-    return SHIPMENT_RISK.conform(scored.withColumns({"created_at": now, "updated_at": now}))
+    return SHIPMENT_RISK.stored.conform(scored.withColumns({"created_at": now, "updated_at": now}))
 
 
 def count_by_level(risk: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import ColumnOrName
-from waybill.schemas import TableSpec
+from waybill.schemas import SEQUENCE_COLUMNS, TableSpec
 
 ID_LANES = 4096
 
@@ -54,14 +54,22 @@ def first_and_last(
 
 
 def merge_by_key(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """Upsert: incoming rows are added, or replace all but the fixed columns of a stored row."""
+    """Upsert: incoming rows are added, or replace all but the fixed columns of a stored row.
+
+    Where both rows have sequence numbers, those decide which came first and which last.
+    """
+    is_earlier, is_outdated = (
+        f"(new.{name} < old.{name}) <=> true" if name in spec.columns else "false"
+        for name in SEQUENCE_COLUMNS
+    )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return spec.conform(rows).selectExpr("*", "true AS _present").alias(name)
 
     def merged(name: str) -> str:
-        preferred, other = ("old", "new") if name in spec.fixed else ("new", "old")
-        return f"if({preferred}._present, {preferred}.{name}, {other}.{name}) AS {name}"
+        if name in (*spec.fixed, "first_seq"):
+            return f"if(old._present AND NOT {is_earlier}, old.{name}, new.{name}) AS {name}"
+        return f"if(new._present AND NOT {is_outdated}, new.{name}, old.{name}) AS {name}"
 
     same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in spec.key))
     pairs = side(stored, "old").join(side(incoming, "new"), same_key, "full")

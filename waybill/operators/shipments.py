@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions.delays import delayed_by_hours, delayed_by_status_or_hours, overrun_hours
 from waybill.functions.times import instant
 from waybill.operators.rows import first_and_last, first_per_key
-from waybill.schemas import EVENT_FIELDS, REQUIRED_FIELDS, SHIPMENTS
+from waybill.schemas import EVENT_FIELDS, REQUIRED_FIELDS, SEQUENCE_COLUMNS, SHIPMENTS
 
 STATE_COLUMNS = (*EVENT_FIELDS, "is_delayed")
 
@@ -59,7 +59,7 @@ def shipment_state(
     shipments table lacks are taken from the last event.
     """
     flagged = identified(events).withColumn("is_delayed", delayed_by_hours())
-    from_first = [name for name in SHIPMENTS.fixed if name in columns]
+    from_first = [name for name in (*SHIPMENTS.fixed, "first_seq") if name in columns]
     return first_and_last(flagged.select(order, *columns), SHIPMENTS.key, order, from_first)
 
 
@@ -67,7 +67,9 @@ def shipment_updates(
     events: DataFrame, as_of: datetime | Column, order: str = "ingest_seq"
 ) -> DataFrame:
     """The rows to upsert into the shipments table for a batch of events."""
-    return shipment_state(events, order).withColumn("processed_at", instant(as_of))
+    numbered = events.withColumns(dict.fromkeys(SEQUENCE_COLUMNS, F.col(order)))
+    state = shipment_state(numbered, order, (*STATE_COLUMNS, *SEQUENCE_COLUMNS))
+    return state.withColumn("processed_at", instant(as_of))
 
 
 def first_copies(events: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def append_event_log(
     is_later = F.col("received_at") >= instant(second_load_from)
     for load in (~is_later, is_later, is_later):
         loads.load_events(events.where(load), folder)
-    log = DatedLog(spark, folder, loads.DATED_EVENTS).read()
+    log = DatedLog(spark, f"{folder}/{loads.DATED_EVENTS.name}", loads.DATED_EVENTS).read()
     return log.groupBy("event_date").agg(
         F.expr("count(*) AS event_count"),
         F.expr("count_if(is_delayed) AS delayed_count"),

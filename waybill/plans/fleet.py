@@ -1,10 +1,12 @@
-"""Queries on positions, and on delays that belong together."""
+"""Queries on positions, on the use of vehicles, and on delays that belong together."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import fleet, incidents
+from waybill.operators import fleet, incidents, utilization
 from waybill.operators.shipments import matching
-from waybill.plans.base import named_query
+from waybill.plans.base import FEED_AS_OF, STORED_AS_OF, named_query
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_RISK
 from waybill.sources.folders import read_table, read_tables
 
@@ -39,6 +41,19 @@ def fleet_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.map_tiles(read_table(spark, data_dir, SHIPMENT_EVENTS))
 
 
+@named_query
+def vehicle_utilization(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = STORED_AS_OF,
+    end: datetime = FEED_AS_OF,
+) -> DataFrame:
+    """How hard each vehicle works each day: shipments carried, hours busy and peak load."""
+    events = read_table(spark, data_dir, SHIPMENT_EVENTS)
+    return utilization.daily_utilization(utilization.timed_hauls(events, start, end))
+
+
 @named_query
 def delay_hotspots(
     spark: SparkSession,

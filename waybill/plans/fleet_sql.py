@@ -3,13 +3,15 @@
 from waybill.plans.base_sql import (
     DELAYED_BY_HOURS,
     DELAYED_BY_STATUS_OR_HOURS,
+    FEED_AS_OF,
     ON_THE_MAP,
+    STORED_AS_OF,
     count_of,
     one_per_shipment,
     utc_date,
 )
 
-_NEWEST_FIRST = "event_timestamp DESC NULLS FIRST, ingest_seq DESC"
+NEWEST_FIRST = "event_timestamp DESC NULLS FIRST, ingest_seq DESC"
 _MARKER = f"""e.shipment_id, latitude, longitude, status, region, warehouse_id,
     distance_km::DOUBLE AS distance_km, {DELAYED_BY_HOURS} AS is_delayed"""
 
@@ -23,11 +25,11 @@ _LOWEST_REACHABLE = """lowest(node, name) USING KEY (node) AS (
     WHERE changed.name < known.name GROUP BY 1
 )"""
 
-LATEST_POSITIONS = f"SELECT {_MARKER}, event_timestamp FROM {one_per_shipment(_NEWEST_FIRST)} e"
+LATEST_POSITIONS = f"SELECT {_MARKER}, event_timestamp FROM {one_per_shipment(NEWEST_FIRST)} e"
 
 FLEET_MAP = f"""
     SELECT {_MARKER}, if(r.shipment_id IS NULL, 'Low', r.risk_level) AS risk_level
-    FROM {one_per_shipment(_NEWEST_FIRST, "status = 'in_transit'")} e
+    FROM {one_per_shipment(NEWEST_FIRST, "status = 'in_transit'")} e
     LEFT JOIN shipment_risk r ON r.shipment_id = e.shipment_id"""
 
 FLEET_MAP_TILES = f"""
@@ -37,9 +39,43 @@ FLEET_MAP_TILES = f"""
         {count_of("status = 'delayed'")} AS delayed, {count_of("status = 'delivered'")} AS delivered
     FROM (
         SELECT *, unnest([1, 4, 16]) AS tiles_per_degree
-        FROM {one_per_shipment(_NEWEST_FIRST, f"event_timestamp IS NOT NULL AND {ON_THE_MAP}")}
+        FROM {one_per_shipment(NEWEST_FIRST, f"event_timestamp IS NOT NULL AND {ON_THE_MAP}")}
     ) GROUP BY 1, 2, 3"""
 
+VEHICLE_UTILIZATION = f"""
+    WITH hauls AS (
+        SELECT vehicle_id, shipment_id, epoch_us(min(event_timestamp)) AS begins,
+            epoch_us(coalesce(
+                min(event_timestamp) FILTER (status = 'delivered'), max(event_timestamp)
+            )) AS ends,
+            greatest(first(weight_kg ORDER BY ingest_seq), 0) AS kg
+        FROM shipment_events
+        WHERE vehicle_id IS NOT NULL AND shipment_id IS NOT NULL
+            AND event_timestamp >= {STORED_AS_OF} AND event_timestamp < {FEED_AS_OF}
+        GROUP BY 1, 2 HAVING begins < ends
+    ),
+    pieces AS (
+        SELECT vehicle_id, shipment_id, kg, DATE '1970-01-01' + day::INTEGER AS work_date,
+            greatest(begins, day * 86400000000) AS since,
+            least(ends, (day + 1) * 86400000000) AS till
+        FROM (
+            SELECT *, unnest(range(begins // 86400000000, (ends - 1) // 86400000000 + 1)) AS day
+            FROM hauls
+        )
+    ),
+    compared AS (
+        SELECT a.vehicle_id, a.work_date, sum(b.kg) FILTER (b.till > a.since) AS aboard,
+            a.till - greatest(a.since, max(b.till) FILTER (
+                b.since < a.since OR b.shipment_id < a.shipment_id
+            )) AS beyond_earlier
+        FROM pieces a JOIN pieces b
+            ON a.vehicle_id = b.vehicle_id AND a.work_date = b.work_date AND b.since <= a.since
+        GROUP BY a.vehicle_id, a.work_date, a.shipment_id, a.since, a.till
+    )
+    SELECT vehicle_id, work_date, count(*) AS shipment_count,
+        sum(greatest(beyond_earlier, 0)) / 3.6e9 AS busy_hours, max(aboard)::DOUBLE AS peak_load_kg
+    FROM compared GROUP BY 1, 2"""
+
 DELAY_HOTSPOTS = f"""
     WITH RECURSIVE nodes AS (
         SELECT *, row_number() OVER (ORDER BY cell_y, cell_x) AS node FROM (

@@ -1,12 +1,13 @@
 """Queries that fit a model to the tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.models import maintenance, predictions, risk_weights, zones
-from waybill.plans.base import named_query
-from waybill.schemas import SHIPMENT_EVENTS, SHIPMENTS, WAREHOUSE_HEALTH
+from waybill.functions.times import WEEK
+from waybill.models import breakdowns, maintenance, predictions, risk_weights, zones
+from waybill.plans.base import FEED_AS_OF, named_query
+from waybill.schemas import SHIPMENT_EVENTS, SHIPMENTS, VEHICLE_SERVICES, WAREHOUSE_HEALTH
 from waybill.sources.folders import read_table, read_tables
 
 # By default, models learn from shipments created before this time and predict for the others.
@@ -45,3 +46,12 @@ def delivery_zones(spark: SparkSession, data_dir: str, *, count: int = zones.ZON
 def vehicle_maintenance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's use and unexplained delays, flagging those that probably need maintenance."""
     return maintenance.assess_vehicles(read_table(spark, data_dir, SHIPMENT_EVENTS))
+
+
+@named_query
+def vehicle_breakdown_risk(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = FEED_AS_OF, horizon: timedelta = WEEK
+) -> DataFrame:
+    """Each vehicle's chance of breaking down in the next week, learned from the workshop log."""
+    tables = read_tables(spark, data_dir, SHIPMENT_EVENTS, VEHICLE_SERVICES)
+    return breakdowns.breakdown_risk(*tables, as_of, horizon)

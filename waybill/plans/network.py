@@ -8,6 +8,7 @@ from waybill.catalog import register_view
 from waybill.functions.times import DAY
 from waybill.operators import history, regions, routes, stays, warehouses
 from waybill.plans.base import FEED_AS_OF, STORED_AS_OF, named_query, output_folder
+from waybill.runtime.scratch import materialize
 from waybill.schemas import REGION_PERFORMANCE, SHIPMENT_EVENTS, SHIPMENTS, WAREHOUSE_HEALTH
 from waybill.sources.exports import export_csv
 from waybill.sources.folders import existing_store, read_table, read_tables
@@ -26,7 +27,7 @@ def warehouse_bottlenecks(
     """Which warehouses are bottlenecks and why, against their own capacities; also as CSV."""
     shipments, capacities = read_tables(spark, data_dir, SHIPMENTS, WAREHOUSE_HEALTH)
     assessed = warehouses.health_updates(shipments, as_of, look_back, limits, capacities)
-    report = assessed.drop("last_checked")
+    report = materialize(assessed.drop("last_checked"))
     export_csv(report, f"{output_folder(spark, out_dir)}/warehouse_bottlenecks")
     return report
 
@@ -39,6 +40,13 @@ def warehouse_ranking(
     return register_view(existing_store(spark, data_dir), "v_warehouse_ranking", as_of)
 
 
+@named_query
+def warehouse_snapshot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouses by their stored delay rate, also the view ``v_warehouse_snapshot_ranking``."""
+    store = existing_store(spark, data_dir)
+    return register_view(store, "v_warehouse_snapshot_ranking", STORED_AS_OF)
+
+
 @named_query
 def top_delayed_warehouses(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """The warehouses with the highest stored delay rates."""

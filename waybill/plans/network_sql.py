@@ -88,12 +88,16 @@ WAREHOUSE_BOTTLENECKS = f"""
         FROM {recent_warehouses()} f LEFT JOIN warehouse_health USING (warehouse_id)
     )"""
 
-WAREHOUSE_RANKING = f"""
-    SELECT warehouse_id, total_shipments, delay_rate,
+_RANKED_WAREHOUSES = f"""
+    SELECT warehouse_id, total_shipments::BIGINT AS total_shipments,
+        delay_rate::DOUBLE AS delay_rate,
         CASE WHEN delay_rate > 20 THEN 'Critical' WHEN delay_rate > 15 THEN 'High'
             WHEN delay_rate > 10 THEN 'Medium' ELSE 'Good' END AS performance_tier,
-        {rank_by("delay_rate DESC, warehouse_id")}
-    FROM {recent_warehouses()}"""
+        {rank_by("delay_rate DESC NULLS FIRST, warehouse_id")}"""
+
+WAREHOUSE_RANKING = f"{_RANKED_WAREHOUSES} FROM {recent_warehouses()}"
+
+WAREHOUSE_SNAPSHOT_RANKING = f"{_RANKED_WAREHOUSES} FROM warehouse_health"
 
 TOP_DELAYED_WAREHOUSES = f"""
     SELECT warehouse_id, delay_rate::DOUBLE AS delay_rate,

@@ -1,19 +1,22 @@
 """Queries that run a streaming job over a stored feed and return the table that it kept.
 
 The feed is cut into as few batches as its size allows, but at least into ``batches``. The results
-do not depend on their number, except where a query says so.
+do not depend on their number.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.functions.times import DAY
+from waybill.jobs.event_log import derive_tables
 from waybill.jobs.refresh import refresh
 from waybill.operators.routes import SUM_COLUMNS
 from waybill.plans.base import FEED_AS_OF, empty_store, named_query, working_store
 from waybill.schemas import (
     DELIVERY_METRICS,
+    EVENT_FIELDS,
     EVENT_LOG,
     SHIPMENT_EVENTS,
     SHIPMENT_MESSAGES,
@@ -36,7 +39,23 @@ def stream_ingest_job(
     """Ingest raw messages into an event log, metrics and route windows, and return the log."""
     store = empty_store(spark, out_dir)
     _replay_messages(ingest.run_ingest, data_dir, store, batches)
-    return store.read(EVENT_LOG)
+    log = store.read(EVENT_LOG)
+    return log.selectExpr("ingest_seq AS message_seq", *EVENT_FIELDS, "is_delayed")
+
+
+@named_query
+def ingest_and_query_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = FEED_AS_OF,
+    batches: int = 1,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Ingest raw messages, then give each shipment's marker, window rate and risk from the log."""
+    store = empty_store(spark, out_dir)
+    _replay_messages(ingest.run_ingest, data_dir, store, batches)
+    return derive_tables(store, as_of)
 
 
 @named_query
@@ -81,15 +100,23 @@ def intelligence_job(
 
 @named_query
 def intelligence_live_job(
-    spark: SparkSession, data_dir: str, *, batches: int = 2, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: timedelta = DAY,
+    batches: int = 1,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run the live consumer by the feed's own clock, and list the findings of every refresh.
 
-    Refreshes fall between batches, and each batch is scored against the newest snapshots. More
-    batches thus mean more refreshes.
+    It refreshes at the end of each ``period`` of arrival time, and scores later messages against
+    the new snapshots.
     """
     store = working_store(spark, data_dir, out_dir)
-    _replay_messages(consumers.run_live_intelligence, data_dir, store, batches)
+    feed = _stored_feed(spark, data_dir, SHIPMENT_MESSAGES)
+    consume = partial(consumers.consume_backlog, period=period)
+    replay(consume, feed, store, "unix_micros(received_at)", batches)
+    consumers.close_backlog(store, period)
     return store.read(consumers.REFRESH_FINDINGS)
 
 
@@ -136,7 +163,8 @@ def stream_drop_resends(
     """Remove resent and replayed events from a stream, keeping the first copy of each report."""
     store = empty_store(spark, out_dir)
     _replay_events(firsts.run_resend_filter, data_dir, store, batches)
-    return DatedLog(spark, store.root, firsts.CLEAN_EVENTS).read().drop("event_date")
+    log = DatedLog(spark, f"{store.root}/{firsts.CLEAN_EVENTS.name}", firsts.CLEAN_EVENTS)
+    return log.read().drop("event_date")
 
 
 @named_query

@@ -10,9 +10,10 @@ from waybill.plans.base_sql import (
     one_per_shipment,
 )
 from waybill.plans.feeds_sql import CHECKED, DELIVERY_METRICS, NORMALIZED
+from waybill.plans.fleet_sql import NEWEST_FIRST
 from waybill.plans.network_sql import route_windows
 from waybill.plans.risk_sql import scored
-from waybill.plans.upkeep_sql import merged_shipments, refresh_findings
+from waybill.plans.upkeep_sql import INTELLIGENCE_REBUILD_JOB, merged_shipments, refresh_findings
 
 _WITH_ACCEPTED = f"WITH kept AS MATERIALIZED (SELECT * FROM {NORMALIZED} WHERE accepted)"
 _TIMED = "event_timestamp IS NOT NULL"
@@ -21,6 +22,24 @@ STREAM_INGEST_JOB = f"""
     SELECT message_seq, {EVENT_COLUMNS}, {DELAYED_BY_STATUS_OR_HOURS} AS is_delayed
     FROM {CHECKED} WHERE accepted"""
 
+INGEST_AND_QUERY_JOB = f"""
+    WITH shipment_events AS MATERIALIZED (
+        SELECT message_seq AS ingest_seq, {EVENT_COLUMNS}, m.received_at
+        FROM ({STREAM_INGEST_JOB}) JOIN shipment_messages m USING (message_seq)
+    ),
+    heard AS (
+        SELECT shipment_id, count(*) AS event_count, max(received_at) AS last_received_at
+        FROM shipment_events GROUP BY 1
+    )
+    SELECT shipment_id, latitude, longitude, status, e.region, warehouse_id, event_timestamp,
+        {DELAYED_BY_STATUS_OR_HOURS} AS is_delayed, on_time_rate AS window_on_time_rate,
+        risk_score, risk_level, event_count, last_received_at
+    FROM {one_per_shipment(NEWEST_FIRST)} e
+    JOIN heard USING (shipment_id)
+    JOIN ({INTELLIGENCE_REBUILD_JOB}) USING (shipment_id)
+    LEFT JOIN ({route_windows("true")}) w ON w.region IS NOT DISTINCT FROM e.region
+        AND window_start <= event_timestamp AND event_timestamp < window_end"""
+
 STREAM_INGEST_RESTART = f"""
     WITH log AS MATERIALIZED ({STREAM_INGEST_JOB}),
     metrics AS {one_per_shipment("message_seq", "status IN ('delivered', 'delayed')", "log")}

@@ -1,21 +1,26 @@
 """Queries that keep the stored tables current: upserts, appends, refreshes and rebuilds."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.functions.times import WEEK
 from waybill.jobs import refresh
+from waybill.jobs.event_log import archive_finished
 from waybill.jobs.rebuild import rebuild
 from waybill.operators.alerts import resolve_cleared
 from waybill.operators.audit import audit_tables
 from waybill.operators.metrics import refreshed_metrics
 from waybill.operators.risk import risk_updates
-from waybill.operators.shipments import has_required_fields, shipment_updates
+from waybill.operators.rows import first_per_key, stack
+from waybill.operators.shipments import has_required_fields, shipment_updates, with_delays
 from waybill.operators.sla import first_detections
 from waybill.plans.base import FEED_AS_OF, STORED_AS_OF, empty_store, named_query, working_store
 from waybill.schemas import (
     ALERTS,
     DELIVERY_METRICS,
+    EVENT_FIELDS,
+    EVENT_LOG,
     REGION_PERFORMANCE,
     SHIPMENT_EVENTS,
     SHIPMENT_RISK,
@@ -25,6 +30,7 @@ from waybill.schemas import (
     WAREHOUSE_HEALTH,
     TableSpec,
 )
+from waybill.sources.dated_log import DatedLog
 from waybill.sources.folders import FolderStore, read_table, read_tables
 
 
@@ -61,7 +67,7 @@ def upsert_warehouse_health(
 ) -> DataFrame:
     """Reassess warehouses on the last day's shipments, and merge them into the health snapshot."""
     store = working_store(spark, data_dir, out_dir)
-    refresh.refresh_warehouses(store, as_of)
+    refresh.refresh_warehouses(store, store.read(SHIPMENTS), as_of)
     return store.read(WAREHOUSE_HEALTH).drop("reason")
 
 
@@ -75,7 +81,7 @@ def upsert_region_performance(
 ) -> DataFrame:
     """Reassess regions on the last day's shipments, and merge them into the region snapshot."""
     store = working_store(spark, data_dir, out_dir)
-    refresh.refresh_regions(store, as_of)
+    refresh.refresh_regions(store, store.read(SHIPMENTS), as_of)
     return store.read(REGION_PERFORMANCE).drop(*TREND_BASIS)
 
 
@@ -89,7 +95,7 @@ def append_sla_violations(
 ) -> DataFrame:
     """Log the last day's violations that are not logged yet, and return the new rows."""
     store = working_store(spark, data_dir, out_dir)
-    return refresh.log_violations(store, as_of).drop("violation_id")
+    return refresh.log_violations(store, store.read(SHIPMENTS), as_of).drop("violation_id")
 
 
 @named_query
@@ -177,6 +183,27 @@ def intelligence_rebuild_job(
     return store.read(SHIPMENT_RISK).select("shipment_id", "risk_score", "risk_level", "reason")
 
 
+@named_query
+def archive_finished_shipments_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = FEED_AS_OF,
+    retention: timedelta = WEEK,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load events into a live log, archive finished shipments, and say where each event is kept."""
+    store = empty_store(spark, out_dir)
+    archive = DatedLog(spark, f"{store.root}/archived_events", EVENT_LOG)
+    if not store.has(EVENT_LOG):
+        events = read_table(spark, data_dir, SHIPMENT_EVENTS)
+        store.replace(EVENT_LOG, with_delays(first_per_key(events, ["ingest_seq"], "received_at")))
+    archive_finished(store, archive.path, as_of, retention)
+    places = {"live": store.read(EVENT_LOG), "archive": archive.read()}
+    kept = stack(*(rows.selectExpr("*", f"'{place}' AS kept_in") for place, rows in places.items()))
+    return kept.select("ingest_seq", "kept_in", *EVENT_FIELDS, "received_at")
+
+
 @named_query
 def table_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far metrics, risk, violations and alerts have drifted from the shipments table."""

@@ -164,6 +164,20 @@ INTELLIGENCE_REBUILD_JOB = f"""
     SELECT shipment_id, risk_score, risk_level, reason
     FROM {scored(LAST_EVENTS, "fresh_rates", "fresh_volumes")}"""
 
+ARCHIVE_FINISHED_SHIPMENTS_JOB = f"""
+    SELECT ingest_seq,
+        if(if(
+            shipment_id IS NULL,
+            is_old,
+            bool_and(is_old) OVER shipment AND bool_or(status = 'delivered') OVER shipment
+        ), 'archive', 'live') AS kept_in,
+        {EVENT_COLUMNS}, received_at
+    FROM (
+        SELECT *, received_at < {FEED_AS_OF} - INTERVAL 168 HOUR AS is_old FROM shipment_events
+        QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1
+    )
+    WINDOW shipment AS (PARTITION BY shipment_id)"""
+
 
 def _check(name: str, rows: str, holds: str) -> str:
     failing = f"({holds}) IS NOT TRUE"

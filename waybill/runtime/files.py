@@ -1,5 +1,8 @@
 """Looking at files on whichever file system a path names."""
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Write options that make Spark mark a finished folder, even where the cluster turns that off.
@@ -49,3 +52,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     # One call for the whole listing: asking each entry for its name is a call to the JVM.
     listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+
+
+def publish_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
+    """Write a new, small text file that readers see whole or not at all."""
+    file_system, draft = hadoop_path(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as file:
+        file.write("\n".join(lines).encode())
+    if not file_system.rename(draft, hadoop_path(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode().splitlines()

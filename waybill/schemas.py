@@ -1,10 +1,26 @@
 """Declared layouts of the feeds and tables. Nothing is ever read with an inferred schema."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The arrival numbers of the first and the last event behind a row. Null counts as the oldest.
+SEQUENCE_COLUMNS = {"first_seq": "bigint", "last_seq": "bigint"}
+
+
+class Dating(NamedTuple):
+    """A time column, and the name of the partition column that holds its UTC date."""
+
+    time: str
+    date: str
+
+
+BY_EVENT_DATE = Dating("event_timestamp", "event_date")
+BY_CREATION_DATE = Dating("created_at", "created_date")
+BY_WINDOW_DATE = Dating("window_start", "window_date")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -14,14 +30,17 @@ class TableSpec:
         columns: Column names and their Spark SQL types, in order.
         key: The columns that identify a row. Plain logs have none.
         fixed: Columns that are set when a row is inserted and that later upserts leave alone.
-        filtered_by: The column that most reads filter on. Compaction sorts the table by it.
+        dated_by: How the table is partitioned where it is kept in folders.
+        sequenced: Whether upserts go by ``SEQUENCE_COLUMNS`` instead of by their own order. The
+            earliest event then sets the fixed columns, and the latest the others.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     fixed: tuple[str, ...] = ()
-    filtered_by: str | None = None
+    dated_by: Dating | None = None
+    sequenced: bool = False
 
     @classmethod
     def of(cls, name: str, rows: DataFrame) -> "TableSpec":
@@ -32,8 +51,16 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored(self) -> "TableSpec":
+        """The layout with the columns that only upserts need."""
+        extra = SEQUENCE_COLUMNS if self.sequenced else {}
+        return replace(self, columns={**self.columns, **extra})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, in the declared order and types."""
+        if self.sequenced and (absent := SEQUENCE_COLUMNS.keys() - rows.columns):
+            rows = rows.selectExpr("*", *(f"NULL AS {name}" for name in absent))
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return rows.selectExpr(*casts)
 
@@ -82,6 +109,11 @@ SHIPMENT_EVENTS = TableSpec(
     "shipment_events", {"ingest_seq": "bigint", **EVENT_FIELDS, "received_at": "timestamp"}
 )
 
+VEHICLE_SERVICES = TableSpec(
+    "vehicle_services",
+    {"service_id": "bigint", "vehicle_id": "string", "occurred_at": "timestamp", "kind": "string"},
+)
+
 # Current state, snapshots and findings
 
 SHIPMENTS = TableSpec(
@@ -100,7 +132,8 @@ SHIPMENTS = TableSpec(
         "estimated_delivery_hours",
         "event_timestamp",
     ),
-    filtered_by="created_at",
+    dated_by=BY_CREATION_DATE,
+    sequenced=True,
 )
 
 DELIVERY_METRICS = TableSpec(
@@ -133,7 +166,8 @@ SHIPMENT_RISK = TableSpec(
     },
     key=("shipment_id",),
     fixed=("created_at",),
-    filtered_by="risk_score",
+    dated_by=BY_CREATION_DATE,
+    sequenced=True,
 )
 
 WAREHOUSE_HEALTH = TableSpec(
@@ -188,7 +222,6 @@ SLA_VIOLATIONS = TableSpec(
         "created_at": "timestamp",
     },
     key=("violation_id",),
-    filtered_by="created_at",
 )
 
 ALERTS = TableSpec(
@@ -206,7 +239,6 @@ ALERTS = TableSpec(
         "resolved_at": "timestamp",
     },
     key=("alert_id",),
-    filtered_by="resolved",
 )
 
 EXECUTIVE_SNAPSHOTS = TableSpec(
@@ -228,8 +260,11 @@ EXECUTIVE_SNAPSHOTS = TableSpec(
 
 # Outputs of the ingest
 
+# The log is the event table with one more column, so whatever reads events reads it too.
 EVENT_LOG = TableSpec(
-    "event_log", {"message_seq": "bigint", **EVENT_FIELDS, "is_delayed": "boolean"}
+    SHIPMENT_EVENTS.name,
+    {**SHIPMENT_EVENTS.columns, "is_delayed": "boolean"},
+    dated_by=BY_EVENT_DATE,
 )
 
 QUARANTINE = TableSpec("quarantine", {**SHIPMENT_MESSAGES.columns, "failed_fields": "string"})
@@ -253,11 +288,13 @@ ROUTE_PERFORMANCE = TableSpec(
         "distance_count": "bigint",
     },
     key=("region", "window_start"),
+    dated_by=BY_WINDOW_DATE,
 )
 
 CORE_TABLES = (
     SHIPMENT_MESSAGES,
     SHIPMENT_EVENTS,
+    VEHICLE_SERVICES,
     SHIPMENTS,
     DELIVERY_METRICS,
     SHIPMENT_RISK,
@@ -266,7 +303,6 @@ CORE_TABLES = (
     SLA_VIOLATIONS,
     ALERTS,
     EXECUTIVE_SNAPSHOTS,
-    EVENT_LOG,
     QUARANTINE,
     ROUTE_PERFORMANCE,
 )

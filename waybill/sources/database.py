@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.schemas import TableSpec
+from waybill.schemas import SEQUENCE_COLUMNS, TableSpec
 from waybill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ Statements = Callable[[TableSpec, str], list[str]]
 class DatabaseStore(Store):
     """Tables behind a JDBC URL, read and written over at most ``connections`` connections each.
 
-    Missing tables are created. The last column of a table's key must never be null.
+    Missing tables and sequence columns are created. The last column of a key must never be null.
     """
 
     def __init__(
@@ -70,8 +70,11 @@ class DatabaseStore(Store):
         done = f"SELECT tag FROM {WRITES_TABLE} WHERE table_name = ? AND tag = ?"
         if tag and self._first_row(done, spec.name, tag):
             return
+        spec = spec.stored
         if not self.has(spec):
             self._create(spec)
+        elif spec.sequenced:
+            self._add_sequence_columns(spec)
         staging = f"{spec.name}_{uuid4().hex[:12]}"
         try:
             options = {**self._properties, "numPartitions": str(self._connections)}
@@ -96,6 +99,11 @@ class DatabaseStore(Store):
             index = f"{spec.name}_key ON {spec.name} ({_listed(spec.key)})"
             self._execute(f"CREATE INDEX {index}")
 
+    def _add_sequence_columns(self, spec: TableSpec) -> None:
+        present = self.spark.read.jdbc(self._url, spec.name, properties=self._properties).columns
+        for name in SEQUENCE_COLUMNS.keys() - present:
+            self._execute(f'ALTER TABLE {spec.name} ADD COLUMN "{name}" BIGINT')
+
     def _read_ranges(self, spec: TableSpec) -> dict[str, str]:
         """Options that split a read into ranges of the first id or time column."""
         splittable = ("bigint", "timestamp")
@@ -192,8 +200,14 @@ def _upsert_statements(spec: TableSpec, staging: str) -> list[str]:
     matches = [equal(last)] + [
         f'({equal(name)} OR t."{name}" IS NULL AND s."{name}" IS NULL)' for name in nullable
     ]
-    updated = [name for name in spec.columns if name not in (*spec.key, *spec.fixed)]
-    assignments = ", ".join(f'"{name}" = {staged[name]}' for name in updated)
+    updated = {name: staged[name] for name in spec.columns if name not in (*spec.key, *spec.fixed)}
+    if spec.sequenced:
+        outdated, earlier = 's."last_seq" < t."last_seq"', 's."first_seq" < t."first_seq"'
+        for name in updated:
+            updated[name] = f'CASE WHEN {outdated} THEN t."{name}" ELSE {staged[name]} END'
+        for name in (*spec.fixed, "first_seq"):
+            updated[name] = f'CASE WHEN {earlier} THEN {staged[name]} ELSE t."{name}" END'
+    assignments = ", ".join(f'"{name}" = {value}' for name, value in updated.items())
     return [
         f"""MERGE INTO {spec.name} t USING {staging} s ON {" AND ".join(matches)}
             WHEN MATCHED THEN UPDATE SET {assignments}

@@ -1,47 +1,74 @@
-"""A plain Parquet log of events with one folder per event date."""
+"""Plain Parquet with one folder per date, and logs of events in that form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import utc_date
-from waybill.runtime.files import exists
-from waybill.schemas import TableSpec
+from waybill.operators.rows import unseen
+from waybill.runtime.files import child_names
+from waybill.schemas import BY_EVENT_DATE, Dating, TableSpec
 
-# Events with more distinct dates than this are compared with the whole log.
-MAX_LISTED_DATES = 2000
+# What Spark calls the folder of a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def by_date(rows: DataFrame, dating: Dating) -> DataFrameWriter:
+    """A writer that gives each date few files, yet splits a date too large for one task."""
+    dated = rows.withColumn(dating.date, utc_date(dating.time))
+    return dated.hint("rebalance", dating.date).write.partitionBy(dating.date)
+
+
+def date_folders(rows: DataFrame, dating: Dating) -> set[str]:
+    """The names of the folders that ``by_date`` would write the rows to."""
+    dates = rows.select(utc_date(dating.time).cast("string")).distinct().collect()
+    return {f"{dating.date}={date or NULL_FOLDER}" for (date,) in dates}
 
 
 class DatedLog:
-    """An append-only log that any engine can read.
+    """An append-only log at ``path`` that any engine can read.
 
     Its writers first leave out what it already holds. That makes a repeated append harmless and
     completes one that stopped halfway.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self._spark = spark
-        self._spec = TableSpec(spec.name, {**spec.columns, "event_date": "date"})
-        self.path = f"{folder.rstrip('/')}/{spec.name}"
+        self._spec = spec
+        self.path = path
 
     def read(self) -> DataFrame:
         """The table's columns and ``event_date``, the UTC date of the event time."""
-        if not exists(self._spark, self.path):
-            return self._spec.empty(self._spark)
-        return self._spark.read.schema(self._spec.ddl).parquet(self.path)
+        return self._scan([self.path] if self._dates() else [])
 
     def on_dates_of(self, events: DataFrame) -> DataFrame:
-        """The part of the log in which copies of ``events`` would lie."""
-        if not exists(self._spark, self.path):
-            return self.read()
-        found = events.select(utc_date("event_timestamp")).distinct().take(MAX_LISTED_DATES + 1)
-        if len(found) > MAX_LISTED_DATES:
-            return self.read()
-        dates = [row[0] for row in found]
-        date = F.col("event_date")
-        return self.read().where(date.isin(dates) | (date.isNull() & F.lit(None in dates)))
+        """The part of the log in which copies of ``events`` would lie. No other is even listed."""
+        stored = self._dates()
+        shared = stored and stored & date_folders(events, BY_EVENT_DATE)
+        return self._scan([f"{self.path}/{folder}" for folder in shared])
 
     def append(self, events: DataFrame) -> None:
-        rows = self._spec.conform(events.withColumn("event_date", utc_date("event_timestamp")))
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
-        writer.mode("append").parquet(self.path)
+        by_date(self._spec.conform(events), BY_EVENT_DATE).mode("append").parquet(self.path)
+
+    def lacking(self, events: DataFrame) -> DataFrame:
+        """The events whose arrival the log does not hold."""
+        if not self._dates():
+            return events
+        # Parquet's statistics let this bound skip the files of all earlier batches.
+        first = events.agg(F.min("ingest_seq")).first()[0]
+        since = self.on_dates_of(events).where(F.col("ingest_seq") >= F.lit(first))
+        return unseen(events, since, ["ingest_seq", "received_at"])
+
+    def append_unseen(self, events: DataFrame) -> None:
+        self.append(self.lacking(events))
+
+    def _dates(self) -> set[str]:
+        names = {name for name in child_names(self._spark, self.path) if name[0] not in "._"}
+        if not all(name.startswith(f"{BY_EVENT_DATE.date}=") for name in names):
+            raise ValueError(f"{self.path} is not a log with a folder per event date")
+        return names
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        dated = TableSpec(self._spec.name, {**self._spec.columns, BY_EVENT_DATE.date: "date"})
+        if not paths:
+            return dated.empty(self._spark)
+        return self._spark.read.schema(dated.ddl).option("basePath", self.path).parquet(*paths)

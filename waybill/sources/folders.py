@@ -1,45 +1,30 @@
-"""Tables kept as Parquet folders.
+"""Tables kept as plain Parquet folders, the large ones partitioned by date.
 
-Every write goes to a new numbered folder under ``<root>/<table>/`` and counts once Spark has put
-its success marker there. Nothing is overwritten, so a job can replace a table that it is reading,
-readers never see half a write, and a failed attempt needs no cleaning up.
+No file is ever changed or removed. A write goes to a new folder under ``<root>/<table>/`` and ends
+by listing there the folders that make up the table from then on. An upsert rewrites just the dates
+that it touches, so reading merges nothing: it is ``spark.read.parquet(*store.paths(spec))``.
 
 Until its first write, a table is whatever lies at ``<root>/<table>.parquet`` or in the seed folder.
 """
 
 import logging
-import re
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.rows import first_and_last, join_on, merge_by_key
-from waybill.runtime.files import MARK_SUCCESS, child_names, exists, is_marked_complete
-from waybill.schemas import TableSpec
+from waybill.functions.times import instant, utc_date
+from waybill.operators.rows import join_on, merge_by_key
+from waybill.runtime.files import child_names, exists, publish_lines, read_lines
+from waybill.runtime.scratch import cached
+from waybill.schemas import EVENT_LOG, TableSpec
+from waybill.sources.dated_log import DatedLog, by_date, date_folders
 from waybill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# A part holds either plain rows, or changes to apply to them by key.
-ROWS, CHANGES = "rows", "changes"
-PART_NAME = re.compile(rf"(\d+)-from-(\d+)-({ROWS}|{CHANGES})(?:-(.+))?")
-
-# Every 256th write takes in the last 256, and on a keyed table every 16th the last 16. A stream
-# thus leaves few folders to read, without ever rewriting the whole table.
-GATHER_EVERY = (256, 16)
-
-
-class Part(NamedTuple):
-    """The folder of write ``number``, which stands for all writes from ``start`` up to it."""
-
-    number: int
-    start: int
-    kind: str
-    tag: str | None
-    path: str
+LISTING = "_FOLDERS"
 
 
 class FolderStore(Store):
@@ -49,125 +34,122 @@ class FolderStore(Store):
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = existing_store(spark, seed) if seed else None
-        self._known_complete: set[str] = set()
 
     def has(self, spec: TableSpec) -> bool:
-        return (
-            exists(self.spark, self.plain_path(spec))
-            or bool(self._live(self._parts(spec.name)))
-            or (self._seed is not None and self._seed.has(spec))
-        )
+        return bool(self.paths(spec)) or self._folders(spec.name) is not None
+
+    def paths(self, spec: TableSpec) -> list[str]:
+        """Where the table's present rows lie, for any reader of Parquet."""
+        if (folders := self._folders(spec.name)) is not None:
+            return [f"{self.root}/{spec.name}/{folder}" for folder in folders]
+        if exists(self.spark, self.plain_path(spec)):
+            return [self.plain_path(spec)]
+        return self._seed.paths(spec) if self._seed else []
+
+    def plain_path(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        live = self._live(self._parts(spec.name))
-        if not live:
-            return self._initial_rows(spec)
-        rows = self._scan(spec, [part for part in live if part.kind == ROWS])
-        change_parts = [part for part in live if part.kind == CHANGES]
-        if not change_parts:
-            return rows
-        # Only the rows that changes touch are merged, so a few changes shuffle little.
-        changes = self._scan(spec, change_parts)
-        keys = changes.select(*spec.key)
-        touched = join_on(rows, keys, spec.key, "left_semi").withColumn("_write", F.lit(0))
-        updated = first_and_last(touched.unionByName(changes), spec.key, "_write", spec.fixed)
-        return join_on(rows, keys, spec.key, "left_anti").unionByName(updated)
+        return self._scan(spec, self.paths(spec))
+
+    def read_since(self, spec: TableSpec, start: datetime) -> DataFrame:
+        if not self._folders(spec.name):
+            return super().read_since(spec, start)
+        time, date = spec.dated_by
+        reader = self.spark.read.schema(f"{spec.ddl}, {date} date")
+        rows = reader.option("basePath", f"{self.root}/{spec.name}").parquet(*self.paths(spec))
+        on_later_dates = rows.where(F.col(date) >= utc_date(instant(start)))
+        return on_later_dates.where(F.col(time) > instant(start)).select(*spec.columns)
 
     def append(self, spec: TableSpec, rows: DataFrame, tag: str | None = None) -> None:
-        self._add(spec, spec.conform(rows), ROWS, tag)
+        if self._has_taken(spec, tag):
+            return
+        folders, rows = self._folders(spec.name), spec.stored.conform(rows)
+        if folders is None and self.has(spec):
+            rows = self.read(spec.stored).union(rows)
+        self._write(spec, rows, folders or [], tag)
 
     def upsert(self, spec: TableSpec, rows: DataFrame, tag: str | None = None) -> None:
-        self._add(spec, spec.conform(rows), CHANGES, tag)
+        if self._has_taken(spec, tag):
+            return
+        spec, folders = spec.stored, self._folders(spec.name)
+        stored = self.read(spec)
+        if not (spec.dated_by and folders):
+            self._write(spec, merge_by_key(stored, rows, spec), [], tag)
+            return
+        with cached(spec.conform(rows)) as (incoming, _):
+            affected = incoming
+            if spec.dated_by.time not in spec.key:
+                affected = incoming.union(join_on(stored, incoming, spec.key, "left_semi"))
+            dates = date_folders(affected, spec.dated_by)
+            kept = [folder for folder in folders if folder.partition("/")[2] not in dates]
+            touched = [f"{self.root}/{spec.name}/{folder}" for folder in {*folders} - {*kept}]
+            self._write(spec, merge_by_key(self._scan(spec, touched), incoming, spec), kept, tag)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._write(spec, spec.conform(rows), _next_number(self._parts(spec.name)), 0, ROWS, None)
+        self._write(spec, spec.stored.conform(rows), [], None)
+
+    def log_events(self, events: DataFrame, tag: str | None = None) -> None:
+        """The log is one folder that grows in place. What it holds tells a redone batch."""
+        replaced = self._folders(EVENT_LOG.name)
+        path = self.paths(EVENT_LOG)[-1] if replaced else self.plain_path(EVENT_LOG)
+        DatedLog(self.spark, path, EVENT_LOG).append_unseen(events)
 
     def compact(self, spec: TableSpec) -> None:
-        """Rewrite a table as one folder, sorted so that the usual filter skips most files."""
-        rows = self.read(spec)
-        self.replace(spec, rows.orderBy(spec.filtered_by, *spec.key) if spec.filtered_by else rows)
+        """Rewrite a table that many appends have left in small files."""
+        self.replace(spec, self.read(spec.stored))
 
     def superseded(self) -> Iterator[str]:
         """Folders that new readers no longer need and that a retention policy may remove."""
-        for name in child_names(self.spark, self.root):
-            parts = self._parts(name)
-            if live := self._live(parts):
-                older = (part for part in parts if part.number < live[0].number)
-                yield from (part.path for part in older if part not in live)
-
-    def plain_path(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.name}.parquet"
-
-    def _initial_rows(self, spec: TableSpec) -> DataFrame:
-        if exists(self.spark, self.plain_path(spec)):
-            return self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
-        return self._seed.read(spec) if self._seed else spec.empty(self.spark)
-
-    def _add(self, spec: TableSpec, rows: DataFrame, kind: str, tag: str | None) -> None:
-        parts = self._parts(spec.name)
-        if tag and any(part.tag == tag and self._is_complete(part) for part in parts):
-            return
-        number, live = _next_number(parts), self._live(parts)
-        if not live:
-            # The first write takes in the initial rows, and the table stands alone from then on.
-            if self.has(spec):
-                stored = self._initial_rows(spec)
-                rows = stored.union(rows) if kind == ROWS else merge_by_key(stored, rows, spec)
-            self._write(spec, rows, number, 0, ROWS, tag)
-            return
-
-        gathered = _parts_to_gather(spec, live, number, kind)
-        if kind == CHANGES:
-            rows = rows.withColumn("_write", F.lit(number))
-        if gathered:
-            rows = self._scan(spec, gathered).unionByName(rows)
-        if gathered and kind == CHANGES:
-            rows = first_and_last(rows, spec.key, "_write", spec.fixed)
-            rows = rows.withColumn("_write", F.lit(number))
-        self._write(spec, rows, number, gathered[-1].start if gathered else number, kind, tag)
-
-    def _write(
-        self, spec: TableSpec, rows: DataFrame, number: int, start: int, kind: str, tag: str | None
-    ) -> None:
-        name = f"{number:08d}-from-{start}-{kind}" + (f"-{tag}" if tag else "")
-        rows.write.options(**MARK_SUCCESS).parquet(f"{self.root}/{spec.name}/{name}")
-        if sum(part.number == number for part in self._parts(spec.name)) > 1:
-            raise RuntimeError(f"Two jobs made write {number} of {self.root}/{spec.name}")
-        log.info("Wrote %s/%s/%s", self.root, spec.name, name)
-
-    def _scan(self, spec: TableSpec, parts: Sequence[Part]) -> DataFrame:
-        schema = spec.ddl if parts[0].kind == ROWS else f"{spec.ddl}, _write int"
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
-
-    def _parts(self, table: str) -> list[Part]:
+        for table in child_names(self.spark, self.root):
+            newest = self._newest_write(table) or ""
+            needed = set(self._folders(table) or [])
+            for write in (name for name in self._writes(table) if name < newest):
+                names = child_names(self.spark, f"{self.root}/{table}/{write}")
+                dates = {f"{write}/{name}" for name in names if "=" in name}
+                unneeded = (dates if dates & needed else {write}) - needed
+                yield from (f"{self.root}/{table}/{folder}" for folder in sorted(unneeded))
+
+    def _write(self, spec: TableSpec, rows: DataFrame, kept: list[str], tag: str | None) -> None:
+        numbered = f"write={_next_number(self._writes(spec.name)):08d}"
+        name = f"{numbered}-{tag}" if tag else numbered
+        path = f"{self.root}/{spec.name}/{name}"
+        (by_date(rows, spec.dated_by) if spec.dated_by else rows.write).parquet(path)
+        if sum(write.startswith(numbered) for write in self._writes(spec.name)) > 1:
+            raise RuntimeError(f"Two jobs are writing {self.root}/{spec.name}")
+        added = [name]
+        if spec.dated_by and spec.key:
+            added = [f"{name}/{date}" for date in child_names(self.spark, path) if "=" in date]
+        publish_lines(self.spark, f"{path}/{LISTING}", [*kept, *added])
+        log.info("Wrote %s", path)
+
+    def _scan(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return spec.empty(self.spark)
+        return self.spark.read.schema(spec.ddl).parquet(*paths, recursiveFileLookup=True)
+
+    def _writes(self, table: str) -> list[str]:
         """Every attempted write, newest first."""
-        folder = f"{self.root}/{table}"
-        names = filter(None, map(PART_NAME.fullmatch, child_names(self.spark, folder)))
-        parts = [Part(int(n[1]), int(n[2]), n[3], n[4], f"{folder}/{n[0]}") for n in names]
-        return sorted(parts, key=lambda part: part.number, reverse=True)
-
-    def _live(self, parts: Sequence[Part]) -> list[Part]:
-        """The complete parts that no later one stands for, newest first."""
-        live: list[Part] = []
-        for part in parts:
-            if (not live or part.number < live[-1].start) and self._is_complete(part):
-                live.append(part)
-        return live
+        names = child_names(self.spark, f"{self.root}/{table}")
+        return [name for name in reversed(names) if name.startswith("write=")]
 
-    def _is_complete(self, part: Part) -> bool:
-        if part.path not in self._known_complete and is_marked_complete(self.spark, part.path):
-            self._known_complete.add(part.path)
-        return part.path in self._known_complete
+    def _newest_write(self, table: str, suffix: str = "") -> str | None:
+        folder = f"{self.root}/{table}"
+        for name in self._writes(table):
+            if name.endswith(suffix) and exists(self.spark, f"{folder}/{name}/{LISTING}"):
+                return name
+        return None
 
+    def _folders(self, table: str) -> list[str] | None:
+        write = self._newest_write(table)
+        return write and read_lines(self.spark, f"{self.root}/{table}/{write}/{LISTING}")
 
-def _next_number(parts: Sequence[Part]) -> int:
-    return parts[0].number + 1 if parts else 1
+    def _has_taken(self, spec: TableSpec, tag: str | None) -> bool:
+        return bool(tag and self._newest_write(spec.name, f"-{tag}"))
 
 
-def _parts_to_gather(spec: TableSpec, live: Sequence[Part], number: int, kind: str) -> list[Part]:
-    spans = GATHER_EVERY if spec.key else GATHER_EVERY[:1]
-    span = next((span for span in spans if number % span == 0), 1)
-    return list(takewhile(lambda part: part.kind == kind and part.start > number - span, live))
+def _next_number(writes: Sequence[str]) -> int:
+    return int(writes[0].removeprefix("write=").partition("-")[0]) + 1 if writes else 1
 
 
 def existing_store(spark: SparkSession, folder: str) -> FolderStore:

@@ -1,10 +1,13 @@
 """What jobs need from the place that holds their tables."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waybill.schemas import TableSpec
+from waybill.functions.times import instant
+from waybill.schemas import EVENT_LOG, TableSpec
 
 
 class Store(ABC):
@@ -39,3 +42,11 @@ class Store(ABC):
     @abstractmethod
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from its present rows."""
+
+    def read_since(self, spec: TableSpec, start: datetime) -> DataFrame:
+        """The rows of a dated table whose time lies after ``start``."""
+        return self.read(spec).where(F.col(spec.dated_by.time) > instant(start))
+
+    def log_events(self, events: DataFrame, tag: str | None = None) -> None:
+        """Add rows to the event log."""
+        self.append(EVENT_LOG, events, tag)

@@ -4,20 +4,21 @@ Each takes an optional ``as_of`` that fixes its clock, for backfills and tests.
 message that lacks a time is dated by its arrival.
 """
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import instant
+from waybill.functions.times import DAY, floor_time, from_micros, instant, micros
 from waybill.jobs.refresh import add_missing_metrics, refresh
 from waybill.operators.messages import check_messages, drop_accepted_payloads, fill_gaps
+from waybill.operators.metrics import metric_rows
 from waybill.operators.risk import risk_updates
+from waybill.operators.rows import unseen
 from waybill.operators.shipments import shipment_updates
 from waybill.runtime.scratch import scratch_scope
 from waybill.schemas import (
+    DELIVERY_METRICS,
     REGION_PERFORMANCE,
     SHIPMENT_RISK,
     SHIPMENTS,
@@ -41,45 +42,34 @@ REFRESH_FINDINGS = TableSpec(
     },
 )
 
-
-class Periodic:
-    """A task that runs when it is offered a time at least ``interval`` after its last run."""
-
-    def __init__(self, task: Callable[[datetime], object], interval: timedelta):
-        self._task = task
-        self._interval = interval
-        self._last_run: datetime | None = None
-        self._lock = Lock()
-
-    def offer(self, now: datetime | None = None) -> None:
-        now = now or datetime.now(UTC)
-        with self._lock:
-            if self._last_run is None or now - self._last_run >= self._interval:
-                self._task(now)
-                self._last_run = now
+# The end of the period of a backlog that is being consumed.
+OPEN_PERIOD = TableSpec("open_period", {"period_end": "timestamp"})
 
 
 def run_shipment_state(
-    messages: DataFrame,
-    store: Store,
-    schedule: Schedule,
-    as_of: datetime | None = None,
-    metrics_interval: timedelta = REFRESH_INTERVAL,
+    messages: DataFrame, store: Store, schedule: Schedule, as_of: datetime | None = None
 ) -> None:
     """Upsert messages into the shipments table, and give every shipment delivery metrics.
 
-    Metrics are added when the stream ends and, while it runs without end, at each interval.
+    The whole tables are compared once: when the stream ends or, if it has no end, before it starts.
+    An endless stream then looks only at the shipments of each batch.
     """
+    update_state = _state_writer(store, as_of)
+    endless = schedule.interval is not None
 
-    def add_metrics(now: datetime) -> None:
-        with scratch_scope(store.spark):
-            add_missing_metrics(store, as_of or now)
+    def write(events: DataFrame, tag: str) -> None:
+        update_state(events, tag)
+        if endless:
+            lacking = unseen(events, store.read(DELIVERY_METRICS), SHIPMENTS.key)
+            new = store.read(SHIPMENTS).join(lacking, "shipment_id", "left_semi")
+            store.append(DELIVERY_METRICS, metric_rows(new, as_of or datetime.now(UTC)), tag)
 
-    write = with_quarantine(store, _state_writer(store, as_of))
-    query = start_stream("shipment_state", _normalized(messages, as_of), write, schedule)
-    endless = schedule.interval is not None
-    await_end(query, meanwhile=Periodic(add_metrics, metrics_interval).offer if endless else None)
-    add_metrics(datetime.now(UTC))
+    if endless:
+        add_missing_metrics(store, as_of or datetime.now(UTC))
+    checked = _normalized(messages, as_of)
+    await_end(start_stream("shipment_state", checked, with_quarantine(store, write), schedule))
+    if not endless:
+        add_missing_metrics(store, as_of or datetime.now(UTC))
 
 
 def run_scoring(
@@ -103,30 +93,72 @@ def run_live_intelligence(
     store: Store,
     schedule: Schedule,
     refresh_interval: timedelta = REFRESH_INTERVAL,
+    backlog_period: timedelta = DAY,
 ) -> None:
     """Update shipments and risk, refreshing at each interval and logging the findings.
 
-    Every batch is scored against the newest snapshots. Running without end, the job refreshes by
-    the wall clock, beside the stream and also when no messages come. Catching up on a backlog, it
-    refreshes between batches by the arrival times of the messages.
+    Every message is scored against the newest snapshots. Running without end, the job refreshes by
+    the wall clock, beside the stream and also when no messages come. Taking only what is waiting,
+    it refreshes after each ``backlog_period`` of arrival time instead.
     """
+    if schedule.interval is None:
+        consume_backlog(messages, store, schedule, backlog_period)
+        close_backlog(store, backlog_period)
+        return
 
-    def refresh_and_log(now: datetime) -> None:
-        with scratch_scope(store.spark):
-            findings = refresh(store, now).withColumn("refreshed_at", instant(now))
-            store.append(REFRESH_FINDINGS, findings)
+    previous = latest_time(store.read(REFRESH_FINDINGS), "refreshed_at")
 
-    refreshes = Periodic(refresh_and_log, refresh_interval)
-    endless = schedule.interval is not None
+    def refresh_if_due() -> None:
+        nonlocal previous
+        now = datetime.now(UTC)
+        if previous is None or now - previous >= refresh_interval:
+            _refresh_and_log(store, now, previous and previous - schedule.interval)
+            previous = now
+
+    write = _scoring_writer(store, None)
+    query = start_stream("intelligence", _normalized(messages, None), write, schedule)
+    await_end(query, meanwhile=refresh_if_due)
+
+
+def consume_backlog(
+    messages: DataFrame, store: Store, schedule: Schedule, period: timedelta = DAY
+) -> None:
+    """Update shipments and risk, refreshing at the end of every period in which messages arrived.
+
+    Periods are counted from the epoch by ``received_at``, and batches must come in its order. Their
+    sizes then change nothing: a batch is cut where periods end, and a period is refreshed only when
+    a later one begins. ``close_backlog`` refreshes the last.
+    """
     consume = _scoring_writer(store, None)
+    period_end = F.unix_micros(floor_time("received_at", period)) + micros(period)
 
     def write(checked: DataFrame, tag: str) -> None:
-        consume(checked, tag)
-        if not endless:
-            refreshes.offer(latest_time(checked, "received_at"))
-
-    query = start_stream("intelligence", _normalized(messages, None), write, schedule)
-    await_end(query, meanwhile=refreshes.offer if endless else None)
+        open_end = latest_time(store.read(OPEN_PERIOD), "period_end")
+        for (end_micros,) in sorted(checked.select(period_end).distinct().collect()):
+            end = from_micros(end_micros)
+            if open_end is None or open_end < end:
+                if open_end is not None:
+                    _refresh_and_log(store, open_end, open_end - period)
+                one_row = store.spark.range(1, numPartitions=1)
+                store.replace(OPEN_PERIOD, one_row.withColumn("period_end", instant(end)))
+                open_end = end
+            consume(checked.where(period_end == end_micros), f"{tag}-{end_micros}")
+
+    await_end(start_stream("intelligence", _normalized(messages, None), write, schedule))
+
+
+def close_backlog(store: Store, period: timedelta = DAY) -> None:
+    """Refresh at the end of the last period that was consumed, or now if that is still ahead."""
+    if end := latest_time(store.read(OPEN_PERIOD), "period_end"):
+        _refresh_and_log(store, min(end, datetime.now(UTC)), end - period)
+
+
+def _refresh_and_log(store: Store, now: datetime, since: datetime | None) -> None:
+    """Findings that an earlier attempt at this refresh has logged are left out."""
+    with scratch_scope(store.spark):
+        findings = refresh(store, now, since=since).withColumn("refreshed_at", instant(now))
+        logged = store.read(REFRESH_FINDINGS).where(F.col("refreshed_at") == instant(now))
+        store.append(REFRESH_FINDINGS, findings.join(logged, ["finding", "subject"], "left_anti"))
 
 
 def _normalized(messages: DataFrame, as_of: datetime | None) -> DataFrame:

@@ -78,7 +78,7 @@ def run_resend_filter(events: DataFrame, store: Store, schedule: Schedule) -> No
     """
     if not isinstance(store, FolderStore):
         raise ValueError("The clean event log can only be kept in a folder")
-    log = DatedLog(store.spark, store.root, CLEAN_EVENTS)
+    log = DatedLog(store.spark, f"{store.root}/{CLEAN_EVENTS.name}", CLEAN_EVENTS)
 
     def write(reports: DataFrame, _tag: str) -> None:
         log.append(unseen(reports, log.on_dates_of(reports), CLEAN_EVENTS.key))

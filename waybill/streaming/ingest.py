@@ -1,17 +1,20 @@
 """The ingest: raw messages become an event log, delivery metrics and route windows."""
 
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.delays import delayed_by_status_or_hours
-from waybill.operators.messages import check_messages, drop_accepted_payloads
+from waybill.jobs.event_log import derive_tables
+from waybill.operators.messages import check_messages, drop_accepted_payloads, split_decodable
 from waybill.operators.metrics import first_outcome_metrics
 from waybill.operators.routes import add_windows, route_windows
 from waybill.operators.rows import join_on, stack, unseen
 from waybill.runtime.concurrency import run_together
-from waybill.schemas import DELIVERY_METRICS, EVENT_LOG, QUARANTINE, ROUTE_PERFORMANCE
+from waybill.schemas import DELIVERY_METRICS, EVENT_LOG, QUARANTINE, ROUTE_PERFORMANCE, TableSpec
 from waybill.sources.store import Store
 from waybill.streaming.runner import BatchWriter, Schedule, await_end, start_stream
 
@@ -20,24 +23,56 @@ def run_ingest(messages: DataFrame, store: Store, schedule: Schedule) -> None:
     """Check a stream of messages, quarantine the unfit, and keep the three ingest tables."""
 
     def log_events(events: DataFrame, tag: str) -> None:
-        store.append(EVENT_LOG, events.withColumn("is_delayed", delayed_by_status_or_hours()), tag)
+        numbered = events.withColumnRenamed("message_seq", "ingest_seq")
+        store.log_events(numbered.withColumn("is_delayed", delayed_by_status_or_hours()), tag)
 
     def add_metrics(events: DataFrame, tag: str) -> None:
         metrics = first_outcome_metrics(events, F.col("received_at"), "message_seq")
         fresh = unseen(metrics, store.read(DELIVERY_METRICS), DELIVERY_METRICS.key)
         store.append(DELIVERY_METRICS, fresh, tag)
 
-    def update_windows(events: DataFrame, tag: str) -> None:
-        # The table is the state, not a watermark, so a message counts however late it is.
-        windows = route_windows(events)
-        stored = join_on(store.read(ROUTE_PERFORMANCE), windows, ROUTE_PERFORMANCE.key, "left_semi")
-        store.upsert(ROUTE_PERFORMANCE, add_windows(stored, windows), tag)
-
     checked = drop_accepted_payloads(check_messages(messages))
-    write = with_quarantine(store, log_events, add_metrics, update_windows)
+    write = with_quarantine(store, log_events, add_metrics, window_writer(store, ROUTE_PERFORMANCE))
     await_end(start_stream("ingest", checked, write, schedule))
 
 
+def run_ingest_and_query(
+    messages: DataFrame, store: Store, schedule: Schedule, as_of: datetime | None = None
+) -> DataFrame:
+    """Ingest the waiting messages, then derive the map, windows, state and risk from the log."""
+    run_ingest(messages, store, Schedule(schedule.checkpoints, interval=None))
+    return derive_tables(store, as_of or datetime.now(UTC))
+
+
+def run_on_messages(
+    name: str, job: Callable, messages: DataFrame, store: Store, schedule: Schedule
+) -> None:
+    """Run a job for events on raw messages. The undecodable ones go to ``<name>_quarantine``."""
+    events, undecodable = split_decodable(messages)
+    table = TableSpec(f"{name}_quarantine", QUARANTINE.columns)
+    quarantine = start_stream(table.name, undecodable, partial(store.append, table), schedule)
+    try:
+        job(events, store, schedule)
+        if schedule.interval is None or not quarantine.isActive:
+            await_end(quarantine)
+    finally:
+        quarantine.stop()
+
+
+def window_writer(store: Store, spec: TableSpec) -> BatchWriter:
+    """A writer that adds events to a table of route windows.
+
+    The table is the state, not a watermark, so an event counts in whichever batch it comes.
+    """
+
+    def write(events: DataFrame, tag: str) -> None:
+        windows = route_windows(events)
+        stored = join_on(store.read(spec), windows, spec.key, "left_semi")
+        store.upsert(spec, add_windows(stored, windows), tag)
+
+    return write
+
+
 def with_quarantine(store: Store, *writers: BatchWriter) -> BatchWriter:
     """A writer of checked messages: rejected ones go to the quarantine, the rest to ``writers``."""
 

@@ -51,8 +51,8 @@ def run_overdue_watch(
         now = max(filter(None, [before, latest_time(heard, "last_heard_at")]))
         watched = OVERDUE_SHIPMENTS.conform(heard.where("shipment_id IS NOT NULL AND has_news"))
         passed = F.col("deadline") < instant(now)
-        noted = store.read(COMING_DEADLINES)
-        flags = _flags(watched.where(passed), noted.where(passed), before)
+        noted, flagged = store.read(COMING_DEADLINES), store.read(OVERDUE_SHIPMENTS)
+        flags = _flags(watched.where(passed), noted.where(passed), flagged, before)
         store.upsert(OVERDUE_SHIPMENTS, flags, tag)
 
         coming = watched.where(~passed)
@@ -98,7 +98,9 @@ def _standings(events: DataFrame, grace_hours: int) -> DataFrame:
     )
 
 
-def _flags(news: DataFrame, noted: DataFrame, before: datetime | None) -> DataFrame:
+def _flags(
+    news: DataFrame, noted: DataFrame, flagged: DataFrame, before: datetime | None
+) -> DataFrame:
     """Rows to upsert, from this batch's news and the noted deadlines that have now passed."""
     if before is None:
         return news.where(MISSED)
@@ -110,4 +112,6 @@ def _flags(news: DataFrame, noted: DataFrame, before: datetime | None) -> DataFr
         .agg(F.min("delivery_received_at").alias("delivery_received_at"))
     )
     # News about an older deadline raises, completes or withdraws a flag.
-    return newly_due.where(MISSED).unionByName(news.where(~just_passed))
+    belated = news.where(~just_passed)
+    withdrawals = belated.where(f"NOT ({MISSED})").join(flagged, "shipment_id", "left_semi")
+    return newly_due.unionByName(belated).where(MISSED).unionByName(withdrawals)

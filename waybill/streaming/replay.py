@@ -1,7 +1,7 @@
 """Feeding a stored table to a streaming job, for backfills and recovery drills."""
 
 from collections.abc import Callable
-from itertools import accumulate, count
+from itertools import count
 from math import ceil
 
 from pyspark.errors import StreamingQueryException
@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.runtime.files import MARK_SUCCESS, child_names, exists, is_marked_complete, size_of
-from waybill.runtime.session import shuffle_partitions
-from waybill.schemas import TableSpec
+from waybill.schemas import EVENT_LOG, TableSpec
 from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore
 from waybill.streaming.ingest import run_ingest
 from waybill.streaming.runner import Schedule
 
-# A batch is cached and shuffled whole, so its size goes by the number of shuffle partitions.
-BATCH_BYTES_PER_PARTITION = 256 * 2**20
+# A batch is cached whole, so its size goes by the cluster and not by the feed.
+BATCH_BYTES_PER_CORE = 64 * 2**20
 
 StreamJob = Callable[[DataFrame, FolderStore, Schedule], object]
 
@@ -30,27 +29,31 @@ def catch_up(store: FolderStore) -> Schedule:
 def replay(
     job: StreamJob, feed: Folder, store: FolderStore, position: str, batches: int = 1
 ) -> None:
-    """Run a job over a stored feed in order of ``position``.
-
-    The feed is cut into at least ``batches`` batches, and into more if it is too large for that.
-    A table's files may be in any order, so only a single batch can take them as they lie.
+    """Run a job over a stored feed in order of ``position``, in at least ``batches`` batches.
 
     Repeating a replay of the same feed with the same settings does only what is left. For a feed
     that still grows, run the job itself on its folder.
     """
-    spark = store.spark
-    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    batches = max(batches, ceil(size_of(spark, feed.path) / batch_bytes))
-    for source in [feed] if batches == 1 else deliveries(feed, store, position, batches):
-        job(source.stream(spark), store, catch_up(store))
+    for source in deliveries(feed, store, position, batches):
+        job(source.stream(store.spark), store, catch_up(store))
 
 
 def deliveries(feed: Folder, store: FolderStore, position: str, batches: int) -> list[Folder]:
-    """The feed as it would look after each of ``batches`` deliveries, from one sliced copy."""
+    """The feed in so many consecutive parts, or in more if those would be too large to cache.
+
+    A table's files may be in any order, so only a single part can take them as they lie. Once a
+    replay has begun, its parts stay the same even if the cluster's size changes.
+    """
+    spark = store.spark
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = max(batches, ceil(size_of(spark, feed.path) / batch_bytes))
+    has_begun = exists(spark, catch_up(store).checkpoints)
+    if (batches == 1 or has_begun) and not exists(spark, f"{store.root}/_inbox"):
+        return [feed]
     inbox = _sliced_copy(feed, store, position, batches)
-    names = [name for name in child_names(store.spark, inbox) if name.startswith("slice=")]
-    arrived = accumulate(names, lambda earlier, name: f"{earlier},{name}")
-    return [Folder(f"{inbox}/{{{pattern}}}", feed.spec) for pattern in arrived] or [feed]
+    names = [name for name in child_names(spark, inbox) if name.startswith("slice=")]
+    # Given as a pattern, a folder lets the stream find its earlier files outside it.
+    return [Folder(f"{inbox}/{{{name}}}", feed.spec) for name in names] or [feed]
 
 
 def _sliced_copy(feed: Folder, store: FolderStore, position: str, slices: int) -> str:
@@ -86,17 +89,21 @@ class _StoppingStore(FolderStore):
 
 
 def recovery_drill(feed: Folder, store: FolderStore, batches: int = 3) -> None:
-    """Replay messages through the ingest, stopping it between the writes of its second batch.
+    """Replay messages through the ingest, stopping it between the writes of a batch.
 
-    The restart takes up the saved progress and redoes that batch, so the tables must end up as
-    after an uninterrupted run.
+    That is the second batch, or the next one that has an accepted message. The restart takes up the
+    saved progress and redoes the batch, so the tables must end up as after an uninterrupted run.
     """
-    spark = store.spark
-    for number, inbox in enumerate(deliveries(feed, store, "message_seq", batches)):
-        if number == 1:
+    spark, stopped = store.spark, False
+    inboxes = deliveries(feed, store, "message_seq", batches)
+    for number, inbox in enumerate(inboxes):
+        if not stopped and (number > 0 or len(inboxes) == 1):
             try:
                 run_ingest(inbox.stream(spark), _StoppingStore(spark, store.root), catch_up(store))
             except StreamingQueryException as failure:
                 if DrillStop.__name__ not in str(failure):
                     raise
+                stopped = True
         run_ingest(inbox.stream(spark), store, catch_up(store))
+    if not stopped and store.has(EVENT_LOG):
+        raise RuntimeError("The drill found no batch to stop in, so it shows nothing")

@@ -5,13 +5,13 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.times import as_interval
+from waybill.functions.times import as_interval, from_micros
 from waybill.runtime.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -114,6 +114,4 @@ def is_new(entry: str) -> Column:
 def latest_time(rows: DataFrame, column: str) -> datetime | None:
     """The greatest value of a time column, in UTC."""
     since_epoch = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    if since_epoch is None:
-        return None
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
+    return None if since_epoch is None else from_micros(since_epoch)

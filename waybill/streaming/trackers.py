@@ -1,31 +1,38 @@
 """Streams of events that keep running state: route windows, positions, load and transit times.
 
-State is held by Spark's streaming aggregates. They reduce each batch before the shuffle, so a
-stuck tracker overloads no task, and a batch's work does not grow with the history.
+Windows are added up in their tables. Other state is held by Spark's streaming aggregates, which
+reduce each batch before the shuffle, so that a stuck tracker overloads no task.
 """
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import HOUR, as_interval, in_hours, micros, micros_between
+from waybill.functions.times import HOUR, in_hours, micros, micros_between
 from waybill.operators.fleet import vehicle_positions
 from waybill.operators.quality import ALLOWED_LATENESS, is_timely
-from waybill.operators.routes import route_windows
 from waybill.operators.rows import aggregate_by
 from waybill.operators.shipments import identified
 from waybill.operators.warehouses import rolling_intake, with_stress
-from waybill.schemas import ROUTE_PERFORMANCE, SHIPMENT_EVENTS, WAREHOUSE_HEALTH, TableSpec
+from waybill.runtime.concurrency import run_together
+from waybill.schemas import (
+    BY_WINDOW_DATE,
+    ROUTE_PERFORMANCE,
+    SHIPMENT_EVENTS,
+    WAREHOUSE_HEALTH,
+    TableSpec,
+)
 from waybill.sources.store import Store
+from waybill.streaming.ingest import window_writer
 from waybill.streaming.runner import Schedule, await_end, is_new, start_stream, with_batch_time
 
 # Reported hours may be this far from the measured transit time.
 REPORTING_TOLERANCE = timedelta(hours=2)
 
-TIMELY_ROUTE_PERFORMANCE = TableSpec(
-    "timely_route_performance", ROUTE_PERFORMANCE.columns, ROUTE_PERFORMANCE.key
-)
+TIMELY_ROUTE_PERFORMANCE = replace(ROUTE_PERFORMANCE, name="timely_route_performance")
 UNTIMELY_EVENTS = TableSpec("untimely_events", SHIPMENT_EVENTS.columns)
 
 VEHICLE_POSITIONS = TableSpec(
@@ -55,6 +62,7 @@ WAREHOUSE_LOAD = TableSpec(
         "stressed": "boolean",
     },
     key=("warehouse_id", "window_start"),
+    dated_by=BY_WINDOW_DATE,
 )
 
 TRANSIT_TIMES = TableSpec(
@@ -77,22 +85,17 @@ def run_route_performance(
 ) -> None:
     """Keep route windows of the timely events, and set the others aside in a table of their own.
 
-    Events must come in order of ``received_at``. A timely one is then never behind the watermark,
-    and a tracker whose clock runs ahead cannot move the watermark past open windows.
+    Every event reaches one of the two tables, in whatever order events come.
     """
+    timely, add_to_windows = is_timely(lateness), window_writer(store, TIMELY_ROUTE_PERFORMANCE)
 
-    def write_windows(windows: DataFrame, tag: str) -> None:
-        store.upsert(TIMELY_ROUTE_PERFORMANCE, windows, tag)
+    def write(batch: DataFrame, tag: str) -> None:
+        steps = [partial(add_to_windows, batch.where(timely), tag)]
+        if not batch.where(~timely).isEmpty():
+            steps.append(partial(store.append, UNTIMELY_EVENTS, batch.where(~timely), tag))
+        run_together(store.spark, steps)
 
-    def set_aside(untimely: DataFrame, tag: str) -> None:
-        store.append(UNTIMELY_EVENTS, untimely, tag)
-
-    timely = is_timely(lateness)
-    watermarked = events.where(timely).withWatermark("event_timestamp", as_interval(lateness))
-    await_end(
-        start_stream("route_windows", route_windows(watermarked), write_windows, schedule),
-        start_stream("untimely_events", events.where(~timely), set_aside, schedule),
-    )
+    await_end(start_stream("route_performance", events, write, schedule))
 
 
 def run_vehicle_positions(events: DataFrame, store: Store, schedule: Schedule) -> None:
