@@ -23,9 +23,10 @@ class Adam:
         self._steps = 0
         self._states = [(array, np.zeros_like(array), np.zeros_like(array)) for array in parameters]
 
-    def step(self, gradients: Sequence[np.ndarray]) -> None:
+    def step(self, gradients: Sequence[np.ndarray], pace: float = 1.0) -> None:
+        """Take one step, at this share of the full rate."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = pace * self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for (array, mean, mean_square), gradient in zip(self._states, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             mean_square += 0.001 * (gradient * gradient - mean_square)

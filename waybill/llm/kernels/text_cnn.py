@@ -142,19 +142,24 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> TextCnn:
     rows = find_sorted(buckets, word_buckets)
     optimizer = Adam(model.dense_arrays(), training.rate)
     per_epoch = -(-len(labels) // training.batch_texts)
-    for _ in range(max(training.epochs, -(-training.min_steps // per_epoch))):
-        for batch in np.array_split(random.permutation(len(labels)), per_epoch):
-            batch_words = [words_of[text] for text in batch]
-            encoded = pa.array(np.concatenate(batch_words)).dictionary_encode()
-            dense, touched, of_words = model.gradients(
-                rows[encoded.dictionary.to_numpy()],
-                encoded.indices.to_numpy(),
-                offsets_of(list(map(len, batch_words))),
-                labels[batch],
-            )
-            optimizer.step(dense)
-            np.subtract.at(model.embeddings, touched, training.embedding_rate * of_words[:, None])
-            model.embeddings[-1] = 0
+    epochs = range(max(training.epochs, -(-training.min_steps // per_epoch)))
+    orders = (random.permutation(len(labels)) for _ in epochs)
+    batches = [batch for order in orders for batch in np.array_split(order, per_epoch)]
+    for number, batch in enumerate(batches):
+        batch_words = [words_of[text] for text in batch]
+        encoded = pa.array(np.concatenate(batch_words)).dictionary_encode()
+        dense, touched, of_words = model.gradients(
+            rows[encoded.dictionary.to_numpy()],
+            encoded.indices.to_numpy(),
+            offsets_of(list(map(len, batch_words))),
+            labels[batch],
+        )
+        # Slowing down in the second half keeps the last few batches from tilting all scores.
+        pace = min(1, 2 * (1 - number / len(batches)))
+        optimizer.step(dense, pace)
+        moves = pace * training.embedding_rate * of_words[:, None]
+        np.subtract.at(model.embeddings, touched, moves)
+        model.embeddings[-1] = 0
     return model
 
 
