@@ -71,7 +71,8 @@ def build_index(docs: DataFrame, shard_postings: int = 3_000_000) -> InvertedInd
     """Index every whole ``text``, in shards of about so many postings.
 
     A null text is an empty one: it counts as a document, and is never a hit. Rows with a null
-    ``doc_id`` are left out, and repeated rows are each indexed. Other columns are ignored.
+    ``doc_id`` are left out, and repeated rows are each indexed. A long text is indexed in full,
+    and no rows give an index that finds nothing. Other columns are ignored.
     """
 
     def index_partition(batches):

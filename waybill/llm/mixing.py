@@ -110,7 +110,8 @@ def fit_mixture(
     every total is within ``tolerance`` of the budget from its target, or comes no nearer. Targets
     that ``max_rate`` puts out of reach are met as nearly as it allows; ``expected`` shows how.
 
-    A null ``source`` is a source of its own, named None. A null text is an empty one.
+    A null ``source`` is a source of its own, named None. A null text is an empty one, which has
+    one token, and a long one is counted in full. With no rows, all targets are 0.
     """
     if budget <= 0 or max_rate <= 0:
         raise ValueError("The budget and the highest rate must be positive")

@@ -73,8 +73,8 @@ def find_pii(docs: DataFrame, tagger: SkipChainCrf, confidence: float = 0.8) ->
     They are ordered by start. Matches of different patterns may overlap. The field adds words that
     it labels with at least that ``confidence``, and never touches a pattern's match.
 
-    A null or empty text has no spans, and a long one is read in full. Repeated rows are each kept.
-    Other columns are kept, whatever they hold, unless they are named ``spans``.
+    A null or empty text has no spans, and a long one is read in full. Repeated rows are each kept,
+    and no rows give no rows. Other columns are kept, unless they are named ``spans``.
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:

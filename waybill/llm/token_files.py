@@ -61,8 +61,8 @@ def write_token_files(
     on a file system that both Spark and PyArrow reach from every executor.
 
     A null text is empty, and so is just the end id. Null ids come first. Rows with the same id are
-    all written, ordered by a checksum of their texts. No rows give an empty index. Other columns
-    are ignored.
+    all written, ordered by a checksum of their texts. A long text spans chunks of one file. No rows
+    give an empty index. Other columns are ignored.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/index"):

@@ -74,8 +74,8 @@ def judge_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each document's ``score``, its language's ``threshold``, and whether it is ``rejected``.
 
     A null text is scored as the empty one, and a long one in full. A null ``lang`` is a language of
-    its own, and one without labels has the default threshold. Repeated rows are each kept. Other
-    columns are kept, unless they are named like an added one.
+    its own, and one without labels has the default threshold. Repeated rows are each kept, and no
+    rows give no rows. Other columns are kept, unless they are named like an added one.
     """
     lang, calibrated = unused_name(), unused_name()
     thresholds = broadcast_if_small(model.thresholds.toDF(lang, calibrated))

@@ -98,8 +98,8 @@ def judge_urls(
     blocked if its template's purity is at least ``reject_from``. A URL whose shape ``templates``
     lacks has none, and is allowed.
 
-    A null URL, or one without ``://``, has an empty host and path. Repeated rows are each kept.
-    Other columns are kept, unless they are named like an added one.
+    A null URL, or one without ``://``, has an empty host and path. Repeated rows are each kept,
+    and no rows give no rows. Other columns are kept, unless they are named like an added one.
     """
     url = F.col("url")
     # Any numbers that tell pages apart spread a URL that very many of them have.
