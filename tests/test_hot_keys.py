@@ -4,9 +4,16 @@ from random import Random
 from statistics import median
 
 import pytest
-
-from tests.support import at, event, frame, values
-from waybill.operators.hot_keys import chunked, heavy_keys, order_statistics
+from pyspark.sql import functions as F
+
+from tests.support import at, event, frame, settings, values
+from waybill.operators.hot_keys import (
+    chunked,
+    heavy_keys,
+    hot_key_hashes,
+    order_statistics,
+    salted_lookup,
+)
 from waybill.operators.stays import transitions
 from waybill.schemas import SHIPMENT_EVENTS, TableSpec
 
@@ -25,6 +32,20 @@ def test_heavy_keys_are_exactly_those_at_or_above_the_share(spark):
     assert values(found) == [(None, 300, 1000), ("at", 100, 1000)]
 
 
+def test_a_lookup_spreads_a_hot_key_and_matches_every_row_once(spark):
+    rows = readings(spark, [(None, n) for n in range(4000)] + [("cold", -1), ("absent", -2)])
+    table = readings(spark, [(None, 1), ("cold", 2)]).toDF("key", "found")
+    plain_shuffle = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, plain_shuffle):
+        joined = salted_lookup(rows, table, ["key"], hot_key_hashes(rows, ["key"]))
+        found, tasks = zip(*joined.select("found", F.spark_partition_id()).collect())
+    assert Counter(found) == {1: 4000, 2: 1, None: 1}
+    assert max(Counter(tasks).values()) < 1300
+
+
 def test_a_hot_key_is_cut_into_small_consecutive_chunks(spark):
     pairs = [("hot", n) for n in range(3000)] + [("hot", 7)] * 3000
     pairs += [(f"k{n}", n) for n in range(3000)]

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import settings
+from tests.support import NOW, settings
+from waybill.operators.alerts import resolve_cleared
 from waybill.operators.messages import split_decodable
 from waybill.plans import QUERIES
-from waybill.schemas import SHIPMENT_MESSAGES
-from waybill.sources.folders import read_table
+from waybill.schemas import ALERTS, SHIPMENT_MESSAGES, SHIPMENT_RISK, WAREHOUSE_HEALTH
+from waybill.sources.folders import read_table, read_tables
 
 
 @pytest.fixture
@@ -85,3 +86,11 @@ def test_snapshots_are_broadcast_only_while_they_are_small(spark, plan_of):
 def test_the_fields_of_a_payload_are_parsed_once(spark, small_tables, plan_of):
     events, _ = split_decodable(read_table(spark, small_tables, SHIPMENT_MESSAGES))
     assert plan_of(events).count("from_json(StructField(events") == 1
+
+
+def test_warehouse_alerts_meet_their_snapshot_by_broadcast_however_large_the_risk_table(
+    spark, small_tables, plan_of
+):
+    log, risk, health = read_tables(spark, small_tables, ALERTS, SHIPMENT_RISK, WAREHOUSE_HEALTH)
+    plan = plan_of(resolve_cleared(log, risk.hint("merge"), health, NOW))
+    assert "BroadcastHashJoin [warehouse_id" in plan and "SortMergeJoin [shipment_id" in plan

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.rows import join_on
+from waybill.operators.hot_keys import hot_key_hashes, salted_lookup
 from waybill.runtime.concurrency import run_together
 from waybill.runtime.scratch import cached, materialize
 
@@ -101,6 +101,7 @@ def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Exampl
     )
     counters = [partial(_label_counts, rows, name) for name in groups]
     tables = run_together(rows.sparkSession, counters)
+    hot = run_together(rows.sparkSession, [partial(hot_key_hashes, rows, [g]) for g in groups])
     totals = tables[0].selectExpr("zeroifnull(sum(positives))", "zeroifnull(sum(negatives))")
     positives, negatives = totals.first()
     rate = _base_rate(positives + negatives, positives)
@@ -111,8 +112,8 @@ def examples(bookings: DataFrame, groups: Sequence[str], fold_by: str) -> Exampl
 
     encoded = f"{over_prior('positives', rate)} - {over_prior('negatives', 1 - rate)}"
     features = list(BOOKING_FEATURES)
-    for name, counts in zip(groups, tables, strict=True):
-        joined = join_on(rows, counts, [name], "left")
+    for name, counts, hot_hashes in zip(groups, tables, hot, strict=True):
+        joined = salted_lookup(rows, counts, [name], hot_hashes)
         rows = joined.selectExpr(*rows.columns, f"{encoded} AS {name}_odds")
         features += [f"{name}_odds", f"{name}_odds * sqrt(km)"]
     described = rows.selectExpr(*bookings.columns, f"array({', '.join(features)}) AS features")

@@ -46,18 +46,34 @@ def heavy_keys(rows: DataFrame, key: Sequence[str], one_in: int, min_rows: int =
     )
 
 
-def chunked(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``chunk`` and ``copies`` columns, so that no chunk of a key overloads a task.
-
-    A key is hot if it would fill a shuffle partition by itself. Its identical rows are merged
-    into one with a count of ``copies``, and its chunk numbers rise with ``order``. Rows of other
-    keys have a null chunk and one copy. ``rows`` is read several times.
-    """
+def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would fill a shuffle partition by themselves."""
     partitions = shuffle_partitions(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     hot_keys = heavy_keys(rows, key, partitions, min_rows)
-    hot_hashes = [row[0] for row in hot_keys.select(key_hash(key)).collect()]
+    return [row[0] for row in hot_keys.select(key_hash(key)).collect()]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot_hashes: Sequence[int]
+) -> DataFrame:
+    """Left-join a table with one row per key, spreading the rows of hot keys over all tasks."""
+    if not hot_hashes:
+        return join_on(rows, table, key, "left")
+    partitions = shuffle_partitions(rows.sparkSession)
+    salts = F.when(key_hash(key).isin(hot_hashes), partitions * CHUNKS_PER_PARTITION).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(spread, copied, [*key, "_salt"], "left").drop("_salt")
 
+
+def chunked(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``chunk`` and ``copies`` columns, so that no chunk of a key overloads a task.
+
+    A hot key's identical rows are merged into one with a count of ``copies``, and its chunk numbers
+    rise with ``order``. Other rows have a null chunk and one copy. ``rows`` is read several times.
+    """
+    partitions, hot_hashes = shuffle_partitions(rows.sparkSession), hot_key_hashes(rows, key)
     whole = rows.selectExpr("*", "bigint(1) AS copies", "int(NULL) AS chunk")
     if not hot_hashes:
         return whole

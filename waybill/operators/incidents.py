@@ -8,6 +8,7 @@ from waybill.functions.numbers import percent_exceeds
 from waybill.functions.positions import grid_cell, on_the_map
 from waybill.functions.times import utc_date
 from waybill.operators.components import connected_components
+from waybill.operators.hot_keys import hot_key_hashes, salted_lookup
 from waybill.operators.shipments import identified
 from waybill.runtime.scratch import materialize
 
@@ -87,7 +88,7 @@ def linked_groups(events: DataFrame) -> DataFrame:
         .join(delayed.selectExpr(shipment_node), "node", "left_semi")
         .selectExpr("node", "coalesce(trip, node)")
     )
-    members = (
+    members = materialize(
         connected_components(links)
         .where("startswith(node, 's')")
         .selectExpr("substr(node, 2) AS shipment_id", "component")
@@ -95,5 +96,5 @@ def linked_groups(events: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(shipment_id) AS group_id"), F.expr("count(*) AS group_size")
     )
-    # One group may hold most shipments. Spark splits such a key only in a join of plain inputs.
-    return members.join(materialize(groups), "component").drop("component")
+    giant_groups = hot_key_hashes(members, ["component"])
+    return salted_lookup(members, groups, ["component"], giant_groups).drop("component")
