@@ -7,6 +7,8 @@ import pytest
 
 from tests.llm.corpus import table, with_clashes
 from waybill.llm.kernels.hilbert import hilbert_keys
+from waybill.llm.kernels.vectors import TILE_ROWS, best_in_tiles
+from waybill.llm.kernels.windows import Windows
 from waybill.llm.neighbours import CurveSettings, nearest_neighbours
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -54,6 +56,33 @@ def test_the_window_adapts_to_reach_the_recall(spark, spread, widest_reach):
     assert np.allclose([hit.score for hit in hits], exact, rtol=1e-12)
 
 
+def test_vectors_without_structure_take_fewer_products_than_a_scan(spark):
+    vectors = np.random.default_rng(2).normal(size=(12_000, 32)).astype(np.float32).astype(float)
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    result = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10)
+
+    assert recall_of(result.hits.collect(), vectors, range(0, 12_000, 20), 10) >= 0.93
+    assert result.products < 0.8 * len(vectors)
+
+
+def test_windows_merge_and_are_cut_at_blocks_and_at_the_ends_of_the_curve():
+    means = np.eye(5)[None]
+    windows = Windows(9 * TILE_ROWS - 1, 2 * TILE_ROWS, means, reach=TILE_ROWS, stretches=1)
+    places = np.array([[0], [3 * TILE_ROWS]])
+    tiles = defaultdict(list)
+    for query, _, block, wanted in zip(*windows.visits(means[0, [4, 2]], places, 4)):
+        tiles[query] += (4 * block + np.flatnonzero(wanted)).tolist()
+    assert tiles == {0: [0, 1, 8], 1: [2, 3, 4, 5]}
+
+
+def test_a_query_meets_only_its_tiles():
+    vectors = np.arange(2.0 * TILE_ROWS + 2)[:, None]
+    wanted = np.array([[True, True, False], [False, False, True]])
+    query, row, scores = best_in_tiles(np.ones((2, 1)), vectors, 3, wanted)
+    assert query.tolist() == [0, 0, 0, 1, 1]
+    assert row.tolist() == scores.tolist() == list(range(2 * TILE_ROWS - 3, 2 * TILE_ROWS + 2))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_lower_ids(spark, either_join):
     usable = [(1, [1, 0]), (2, [1, 0]), (3, [1, 0]), (4, [5, 1]), (4, [5, 1]), (5, [-1, 0])]
     nan, inf = float("nan"), float("inf")

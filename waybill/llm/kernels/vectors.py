@@ -10,6 +10,10 @@ from waybill.llm.kernels.hilbert import grid_cells, hilbert_keys
 
 KEY_BITS = 56
 MAX_CURVES = 64
+# So many consecutive vectors of a curve are scored for a query all together or not at all.
+TILE_ROWS = 32
+
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,19 +53,44 @@ class ShiftedCurves:
         return np.column_stack(keys) | np.arange(len(keys)) << KEY_BITS
 
 
-def best_pairs(
-    queries: np.ndarray, vectors: np.ndarray, k: int, allowed: np.ndarray | bool = True
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query numbers, vector numbers and scores that include each query's ``k`` best allowed pairs.
+def best_pairs(queries: np.ndarray, vectors: np.ndarray, k: int) -> Pairs:
+    """Query numbers, vector numbers and scores that include each query's ``k`` best pairs.
 
     A matrix product picks them, with room for its rounding. They are then summed in the order of
     their components, so that equal vectors get equal scores in whichever block they lie.
     """
-    rough = np.where(allowed, queries @ vectors.T, -np.inf)
-    place = max(len(vectors) - k, 0)
+    query, row = _shortlist(queries @ vectors.T, _rounding(queries, vectors), k)
+    return _rescored(queries, vectors, query, row)
+
+
+def best_in_tiles(queries: np.ndarray, vectors: np.ndarray, k: int, wanted: np.ndarray) -> Pairs:
+    """Like ``best_pairs``, but a query meets only the tiles that its row of ``wanted`` flags."""
+    taken = np.zeros(len(queries), np.intp)
+    tiles = np.zeros((len(queries), wanted.sum(1).max()), np.intp)
+    rough = np.full((*tiles.shape, TILE_ROWS), -np.inf)
+    for tile in np.flatnonzero(wanted.any(0)):
+        asking, members = np.flatnonzero(wanted[:, tile]), vectors[tile * TILE_ROWS :][:TILE_ROWS]
+        rough[asking, taken[asking], : len(members)] = queries[asking] @ members.T
+        tiles[asking, taken[asking]] = tile
+        taken[asking] += 1
+    query, column = _shortlist(rough.reshape(len(queries), -1), _rounding(queries, vectors), k)
+    row = tiles[query, column // TILE_ROWS] * TILE_ROWS + column % TILE_ROWS
+    filled = (column // TILE_ROWS < taken[query]) & (row < len(vectors))
+    return _rescored(queries, vectors, query[filled], row[filled])
+
+
+def _rounding(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per query, how far a matrix product may be off."""
+    return 4 * queries.shape[1] * np.finfo(float).eps * (abs(queries) @ abs(vectors).max(0))
+
+
+def _shortlist(rough: np.ndarray, rounding: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    place = max(rough.shape[1] - k, 0)
     cutoff = np.partition(rough, place, axis=1)[:, place]
-    rounding = 4 * queries.shape[1] * np.finfo(float).eps * (abs(queries) @ abs(vectors).max(0))
-    query, row = np.nonzero(allowed & (rough >= (cutoff - rounding)[:, None]))
+    return np.nonzero(rough >= (cutoff - rounding)[:, None])
+
+
+def _rescored(queries, vectors, query: np.ndarray, row: np.ndarray) -> Pairs:
     scores = np.zeros(len(query))
     for of_queries, of_vectors in zip(queries.T, vectors.T):
         scores += of_queries[query] * of_vectors[row]

@@ -2,12 +2,12 @@
 
 Every vector's direction is projected to a few dimensions for each curve, and the grid is shifted
 so that its seams fall elsewhere (Liao, Lopez and Leutenegger, 2001). Vectors and queries are
-range-sorted by their keys. A query is scored against a window around its place on each curve, and
-the windows' best are merged and ranked by their exact scores.
+range-sorted by their keys. On each curve a query is scored against the window around its place and
+the windows that neighbour it in space. Their best are merged and ranked by their exact scores.
 
-How wide a window must be depends on the data: narrow where vectors form clusters, and a good part
-of the curve where they have no structure. So a sample of the queries is first searched by brute
-force, and the width is the smallest that gives them the wanted recall.
+How much the windows must cover depends on the data: little where vectors form clusters, and a good
+part of the curve where they have no structure. So a sample of the queries is first searched by
+brute force, and the windows are the cheapest that give them the wanted recall.
 """
 
 from dataclasses import dataclass
@@ -22,18 +22,28 @@ from waybill.llm.distributed.histogram_sort import compound_key, histogram_sort
 from waybill.llm.distributed.joins import Lanes, look_up
 from waybill.llm.distributed.sampling import uniform_sample
 from waybill.llm.distributed.top_k import HIT_LISTS, hit_lists, merge_hits, ranked_hits
-from waybill.llm.kernels.arrays import nest
-from waybill.llm.kernels.vectors import ShiftedCurves, as_matrix, best_pairs
+from waybill.llm.kernels.arrays import from_raw_bytes, nest, raw_bytes
+from waybill.llm.kernels.vectors import (
+    TILE_ROWS,
+    ShiftedCurves,
+    as_matrix,
+    best_in_tiles,
+    best_pairs,
+)
+from waybill.llm.kernels.windows import Windows
 from waybill.runtime.scratch import materialize
 
+# These two bound a task's memory, however many queries it gets and however wide their windows are.
 QUERIES_PER_PRODUCT = 256
+TILES_PER_ROUTING = 1 << 20
 
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """The projections are fitted on ``sample_vectors``, and the window on ``sample_queries``.
+    """The projections are fitted on ``sample_vectors``, and the windows on ``sample_queries``.
 
-    One task scores at most ``block_rows`` vectors against about as many queries.
+    One task scores about ``block_rows`` vectors against at most about as many queries. Each curve
+    is summarised by the means of at most ``max_stretches``, which bounds what every task is sent.
     """
 
     curves: int = 4
@@ -42,7 +52,8 @@ class CurveSettings:
     min_reach: int = 32
     sample_vectors: int = 4096
     sample_queries: int = 256
-    block_rows: int = 2048
+    max_stretches: int = 2048
+    block_rows: int = 8192
     seed: int = 0
 
 
@@ -50,11 +61,13 @@ class CurveSettings:
 class Neighbours:
     """``hits`` has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Windows took in ``reach`` vectors on either side, which gave the sample this ``recall``.
+    A query's own windows took in ``reach`` vectors on either side. With its other windows it took
+    about so many inner ``products``, which gave the sample this ``recall``.
     """
 
     hits: DataFrame
     reach: int
+    products: int
     recall: float
 
 
@@ -78,21 +91,24 @@ def nearest_neighbours(
     asked = materialize(_usable(queries).where(F.size("vector") == F.lit(length)))
     if asked.isEmpty():
         no_lists = vectors.sparkSession.createDataFrame([], HIT_LISTS)
-        return Neighbours(ranked_hits(no_lists, "vec_id"), 0, 1.0)
+        return Neighbours(ranked_hits(no_lists, "vec_id"), 0, 0, 1.0)
 
     # Equal queries are searched once, for one hit more in case that is the query's own row.
     asked = asked.selectExpr("id AS own_id", "xxhash64(vector) AS id", "vector")
     size = points.count()
-    placed = _place_on_curves(points, asked.drop("own_id").distinct(), settings)
+    placed = _place_on_curves(points, asked.drop("own_id").distinct(), size, settings)
     index, probes = placed.where("NOT is_query"), placed.where("is_query")
-    reach, recall = _calibrate(index, probes, size, k + 1, settings)
-    lists = materialize(_search_windows(index, probes, size, reach, k + 1, settings))
+    stretch_rows = TILE_ROWS * ceil(size / (TILE_ROWS * settings.max_stretches))
+    means = _stretch_means(index, size, stretch_rows, settings.curves, length)
+    narrowest = Windows(size, stretch_rows, means, max(settings.min_reach, k + 1))
+    windows, recall = _calibrate(index, probes, narrowest, k + 1, settings)
+    lists = materialize(_search_windows(index, probes, windows, k + 1, settings))
 
     answered = look_up(asked.drop("vector"), lists.toDF("id", "hits"), ["id"], "own_id")
     others = answered.selectExpr(
         "own_id AS query_id", f"slice(filter(hits, hit -> hit.id != own_id), 1, {k}) AS hits"
     )
-    return Neighbours(ranked_hits(others, "vec_id"), reach, recall)
+    return Neighbours(ranked_hits(others, "vec_id"), windows.reach, windows.products, recall)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -105,11 +121,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return sound.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _place_on_curves(points: DataFrame, probes: DataFrame, settings: CurveSettings) -> DataFrame:
-    """Both kinds of rows with their ``places``: per curve, how many points come before them.
-
-    The curves follow one another in one order, so a place also counts the earlier curves' points.
-    """
+def _place_on_curves(
+    points: DataFrame, probes: DataFrame, size: int, settings: CurveSettings
+) -> DataFrame:
+    """Both kinds of rows with their ``places``: per curve, how many points come before them."""
     sample = uniform_sample(points.select("vector"), settings.sample_vectors)
     curves = ShiftedCurves.fit(
         as_matrix(sample["vector"]), settings.curves, settings.dimensions, settings.seed
@@ -128,16 +143,48 @@ def _place_on_curves(points: DataFrame, probes: DataFrame, settings: CurveSettin
     within_cell = F.when(F.col("is_query"), F.lit(-(1 << 63))).otherwise(F.col("id"))
     weight = F.expr("int(NOT is_query)")
     in_order = histogram_sort(keys, compound_key(F.col("key"), within_cell), weight)
-    places = in_order.groupBy("id", "is_query").agg(
-        F.sort_array(F.collect_list("place.weight_before")).alias("places")
-    )
+    # The curves follow one another in that order, so the earlier curves' points are taken off.
+    overall = F.sort_array(F.collect_list("place.weight_before"))
+    on_curves = F.transform(overall, lambda place, curve: place - curve.cast("long") * size)
+    places = in_order.groupBy("id", "is_query").agg(on_curves.alias("places"))
     return materialize(rows.join(places, ["id", "is_query"]))
 
 
+def _places(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return as_matrix(rows["places"]).astype(np.int64)
+
+
+def _stretch_means(
+    index: DataFrame, size: int, stretch_rows: int, curves: int, length: int
+) -> np.ndarray:
+    """The mean vector of every stretch of every curve. Each task adds up its own rows first."""
+    members = np.diff([*range(0, size, stretch_rows), size])
+    shape = (curves, len(members), length)
+
+    def partial_sums(batches):
+        sums = np.zeros(shape)
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            for of_curve, places in zip(sums, _places(batch).T):
+                np.add.at(of_curve, places // stretch_rows, vectors)
+        curve, stretch = np.nonzero(sums.any(2))
+        lists = nest(sums[curve, stretch].ravel(), np.arange(len(curve) + 1) * length)
+        yield pa.record_batch({"stretch": curve * len(members) + stretch, "sums": lists})
+
+    partial = index.select("vector", "places").mapInArrow(
+        partial_sums, "stretch long, sums array<double>"
+    )
+    cells = partial.select("stretch", F.posexplode("sums").alias("component", "value"))
+    totals = cells.groupBy(F.col("stretch") * length + F.col("component")).sum("value").toArrow()
+    sums = np.zeros(shape)
+    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return sums / members[:, None]
+
+
 def _calibrate(
-    index: DataFrame, probes: DataFrame, size: int, k: int, settings: CurveSettings
-) -> tuple[int, float]:
-    """The reach that finds enough of the sampled queries' true neighbours, and their recall."""
+    index: DataFrame, probes: DataFrame, narrowest: Windows, k: int, settings: CurveSettings
+) -> tuple[Windows, float]:
+    """The windows that find enough of the sampled queries' true neighbours, and their recall."""
     sample = uniform_sample(probes.select("vector", "places"), settings.sample_queries)
     queries = as_matrix(sample["vector"])
 
@@ -147,37 +194,31 @@ def _calibrate(
             yield hit_lists(query, batch["id"].to_numpy()[row], scores, k)
 
     lists = index.select("id", "vector").mapInArrow(scan, HIT_LISTS)
-    truth = ranked_hits(merge_hits(lists, k, size // settings.block_rows), "id")
+    truth = ranked_hits(merge_hits(lists, k, narrowest.size // settings.block_rows), "id")
     found = index.join(F.broadcast(truth), "id").select("query_id", "places").toArrow()
-    own_places = as_matrix(sample["places"])[found["query_id"].to_numpy()]
-    distances = abs(as_matrix(found["places"]) - own_places).min(1)
-    needed = np.quantile(distances, settings.recall, method="higher")
-    reach = max(int(needed), settings.min_reach, k)
-    return reach, float(np.mean(distances <= reach))
+    return narrowest.widened_to_find(
+        queries, _places(sample), found["query_id"].to_numpy(), _places(found), settings.recall
+    )
 
 
 def _search_windows(
-    index: DataFrame, probes: DataFrame, size: int, reach: int, k: int, settings: CurveSettings
+    index: DataFrame, probes: DataFrame, windows: Windows, k: int, settings: CurveSettings
 ) -> DataFrame:
     """Send each query to the blocks of the curves that its windows touch, and merge their hits."""
-    block_rows = settings.block_rows
-    on_curves = f"posexplode(transform(places, (p, n) -> p - n * {size}L)) AS (curve, place)"
-    touched = F.sequence(
-        F.expr(f"greatest(place - {reach}, 0) DIV {block_rows}"),
-        F.expr(f"least(place + {reach}, {size - 1}) DIV {block_rows}"),
-    )
-    visits = probes.selectExpr("id AS query_id", "vector AS query", on_curves)
-    visits = visits.withColumn("block", F.explode(touched))
-    members = index.selectExpr("id AS point_id", "vector AS point", on_curves)
-    members = members.withColumn("block", F.expr(f"place DIV {block_rows}"))
+    block_tiles = ceil(settings.block_rows / TILE_ROWS)
+    block_rows = block_tiles * TILE_ROWS
+    visits = _visits(probes, windows, block_tiles)
+    members = index.selectExpr(
+        "id AS point_id", "vector AS point", "posexplode(places) AS (curve, place)"
+    ).withColumn("block", F.expr(f"place DIV {block_rows}"))
 
     def score_block(points: pa.Table, visitors: pa.Table) -> pa.Table:
         lists = [hit_lists(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)]
-        ids, places = points["point_id"].to_numpy(), points["place"].to_numpy()
-        vectors = as_matrix(points["point"])
+        points = points.sort_by("place")
+        ids, vectors = points["point_id"].to_numpy(), as_matrix(points["point"])
         for some in filter(len, visitors.to_batches(QUERIES_PER_PRODUCT)):
-            in_window = abs(places - some["place"].to_numpy()[:, None]) <= reach
-            query, row, scores = best_pairs(as_matrix(some["query"]), vectors, k, in_window)
+            wanted = np.unpackbits(raw_bytes(some["tiles"])[0]).reshape(len(some), -1)
+            query, row, scores = best_in_tiles(as_matrix(some["query"]), vectors, k, wanted)
             lists.append(hit_lists(some["query_id"].to_numpy()[query], ids[row], scores, k))
         return pa.Table.from_batches(lists)
 
@@ -185,5 +226,34 @@ def _search_windows(
     blocks = lanes.copy_to_all(members).groupBy("curve", "block", "lane")
     visitors = lanes.deal(visits, "query_id").groupBy("curve", "block", "lane")
     lists = blocks.cogroup(visitors).applyInArrow(score_block, HIT_LISTS)
-    lists_per_query = settings.curves * (ceil(2 * reach / block_rows) + 1)
+    at_edges = 2 * settings.curves * (1 + windows.stretches)
+    all_blocks = settings.curves * ceil(windows.size / block_rows)
+    lists_per_query = min(windows.products // block_rows + at_edges, all_blocks)
     return merge_hits(lists, k, lists_per_query, repeats=settings.curves)
+
+
+def _visits(probes: DataFrame, windows: Windows, block_tiles: int) -> DataFrame:
+    """A row per query and block that its windows touch, with a bit for each of the ``tiles``."""
+    at_once = min(ceil(TILES_PER_ROUTING * TILE_ROWS / windows.products), QUERIES_PER_PRODUCT)
+
+    def route(batches):
+        for batch in batches:
+            for start in range(0, len(batch), at_once):
+                some = batch.slice(start, at_once)
+                queries = as_matrix(some["vector"])
+                query, curve, block, wanted = windows.visits(queries, _places(some), block_tiles)
+                bits = np.packbits(wanted, axis=1)
+                offsets = np.arange(len(bits) + 1) * bits.shape[1]
+                yield pa.record_batch(
+                    {
+                        "query_id": some["id"].take(query),
+                        "query": some["vector"].take(query),
+                        "curve": curve.astype(np.int32),
+                        "block": block,
+                        "tiles": from_raw_bytes(bits.ravel(), offsets, pa.binary()),
+                    }
+                )
+
+    kind = dict(probes.dtypes)["vector"]
+    schema = f"query_id long, query {kind}, curve int, block long, tiles binary"
+    return probes.select("id", "vector", "places").mapInArrow(route, schema)
