@@ -30,6 +30,25 @@ def test_shards_meet_the_tolerance_although_a_third_are_copies(spark):
     assert sum(count - 1 for count in homes.values()) < len(shards)
 
 
+def test_repeated_rows_part_to_meet_the_tolerance_and_stay_in_key_order(spark):
+    ids = "CASE id % 3 WHEN 0 THEN 2000 WHEN 1 THEN 2001 ELSE id END AS doc_id"
+    docs = spark.range(9000).selectExpr(ids, "'same' AS text")
+    sharded = assign_shards(docs, 5, key=F.col("doc_id"))
+    shards = by_shard(sharded.collect())
+
+    assert sharded.columns == ["doc_id", "text", "size", "shard", "slot"]
+    assert all(abs(len(shards[shard]) / 1800 - 1) <= 0.01 for shard in range(5))
+    in_order = [row.doc_id for rows in shards.values() for row in rows]
+    assert in_order == sorted(row.doc_id for row in docs.collect())
+
+
+def test_no_task_gets_all_rows_without_id_and_text(spark):
+    docs = with_clashes(documents(spark, [(None, None)] * 2000))
+    tasks = assign_shards(docs, 1).select("slot", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.slot for row in tasks) == list(range(2000))
+    assert max(Counter(row.task for row in tasks).values()) <= 400
+
+
 def test_documents_are_exchanged_once_and_never_reach_python(spark):
     plan = physical_plan(assign_shards(spark.range(99).selectExpr("id doc_id", "'a' text"), 3))
     assert plan.count("Exchange") == 1

@@ -6,7 +6,8 @@ finely. The rows are then exchanged once. Since the weight below each splitter i
 running totals over the whole table need nothing but a window inside each range.
 
 The rounds read a scratch table of keys and weights. Only the histogram is collected, and its size
-follows the number of ranges, not of rows.
+follows the number of ranges, not of rows. A key that so many rows share that a boundary has to fall
+among them is widened into a run of keys, over which those rows are spread.
 """
 
 from bisect import bisect_left
@@ -27,6 +28,7 @@ PROBES_PER_ROUND = 4096
 MIN_PROBES_PER_SPLITTER = 8
 # The ranges within a part only share out its work, so they need not be very even.
 RANGE_TOLERANCE = 0.2
+KEYS_PER_CROWD = 1 << 32
 
 
 class Boundary(NamedTuple):
@@ -44,6 +46,13 @@ class Bucket(NamedTuple):
     end: Boundary
 
 
+class Splitters(NamedTuple):
+    """The boundaries found, and the keys whose many rows kept one from its mark."""
+
+    boundaries: list[Boundary]
+    crowded: list[int]
+
+
 def compound_key(major: Column, minor: Column) -> Column:
     """One key that orders by ``major``, a signed 63-bit integer, and then by a 64-bit ``minor``.
 
@@ -64,8 +73,9 @@ def histogram_sort(
     """Sort rows by an integer key into ``parts`` of equal weight, and say where each one lies.
 
     The added struct ``into`` holds the ``part``, and the ``rows_before`` and ``weight_before`` the
-    row in that part. Each part's weight is within ``tolerance`` of the mean, unless rows with one
-    key weigh more than that, as they always stay together. Large parts span several partitions.
+    row in that part. Each part's weight is within ``tolerance`` of the mean, or as near as whole
+    rows allow. Large parts span several partitions. Rows with equal keys come in any order, and are
+    parted where they would overfill a part or a partition; ``rows`` is then stored once before.
 
     Keys and weights must not be null. ``rows`` is read twice and must not change in between.
     """
@@ -76,7 +86,15 @@ def histogram_sort(
         for number in range(1, parts * per_part)
     ]
     keys = materialize(rows.select(key.alias("key"), weight.alias("weight")))
-    starts = [Boundary(0, 0, 0), *find_splitters(keys, slacks)]
+    boundaries, crowded = find_splitters(keys, slacks)
+    widened = unused_name()
+    if crowded:
+        # Stored, because a task that is run again could spread the rows differently.
+        rows, key = materialize(rows.withColumn(widened, _widen(key, crowded))), F.col(widened)
+        keys = rows.select(key.alias("key"), weight.alias("weight"))
+        boundaries, _ = find_splitters(keys, slacks)
+
+    starts = [Boundary(0, 0, 0), *boundaries]
     part_starts = [starts[number - number % per_part] for number in range(len(starts))]
     rows_below = _literals([a.rows - b.rows for a, b in zip(starts, part_starts)], "long")
     weight_below = _literals([a.weight - b.weight for a, b in zip(starts, part_starts)], "long")
@@ -91,10 +109,11 @@ def histogram_sort(
         (weight_below[number] + F.sum(weight).over(so_far) - weight).alias("weight_before"),
     )
     numbered = rows.withColumn(name, _count_at_most([start.key for start in starts[1:]], key))
-    return numbered.repartitionById(len(starts), number).withColumn(into, place).drop(name)
+    placed = numbered.repartitionById(len(starts), number).withColumn(into, place)
+    return placed.drop(name, widened)
 
 
-def find_splitters(keys: DataFrame, slacks: Sequence[float]) -> list[Boundary]:
+def find_splitters(keys: DataFrame, slacks: Sequence[float]) -> Splitters:
     """Boundaries that cut ``key`` into ``len(slacks) + 1`` ranges of equal ``weight``.
 
     Each may miss its mark by its slack, which is a share of one range's weight.
@@ -103,21 +122,33 @@ def find_splitters(keys: DataFrame, slacks: Sequence[float]) -> list[Boundary]:
     while buckets := _histogram(keys, probes):
         ends = [bucket.end.weight for bucket in buckets]
         range_weight = ends[-1] / (len(slacks) + 1)
-        splitters, to_keep, too_coarse = [], set(), Counter()
+        splitters, crowded, to_keep, too_coarse = [], set(), set(), Counter()
         for number, slack in enumerate(slacks, 1):
             mark = number * range_weight
             bucket = buckets[bisect_left(ends, mark)]
             miss, nearest = min((abs(edge.weight - mark), edge) for edge in bucket)
             splitters.append(nearest)
             to_keep |= {bucket.start.key, bucket.end.key}
-            if miss > slack * range_weight and bucket.end.key - bucket.start.key > 1:
+            if miss <= slack * range_weight:
+                continue
+            if bucket.end.key - bucket.start.key > 1:
                 too_coarse[bucket] += 1
+            elif bucket.end.rows - bucket.start.rows > 1:
+                crowded.add(bucket.start.key)
         if not too_coarse:
-            return splitters
+            return Splitters(splitters, sorted(crowded))
         each = max(MIN_PROBES_PER_SPLITTER, PROBES_PER_ROUND // too_coarse.total())
         finer = (_probes_within(bucket, each * marks) for bucket, marks in too_coarse.items())
         probes = sorted(to_keep.union(*finer))
-    return [Boundary(0, 0, 0)] * len(slacks)
+    return Splitters([Boundary(0, 0, 0)] * len(slacks), [])
+
+
+def _widen(key: Column, crowded: Sequence[int]) -> Column:
+    """Keys in the same order, in which each crowded one has become a run of many."""
+    crowds_below = _count_at_most(crowded, key - 1)
+    is_crowded = _count_at_most(crowded, key) > crowds_below
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(KEYS_PER_CROWD))
+    return key + crowds_below * KEYS_PER_CROWD + F.when(is_crowded, salt).otherwise(0)
 
 
 def _probes_within(bucket: Bucket, at_most: int) -> range:

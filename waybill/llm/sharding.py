@@ -21,8 +21,9 @@ def assign_shards(
     a shard would otherwise miss the tolerance. The documents are shuffled once.
 
     A null text has no bytes, and a null id is an id like any other. Rows with equal keys, such as
-    repeated rows, share a shard and get a slot each. A long text is never split. With few
-    documents or none, shards stay empty. Other columns are kept, unless named like an added one.
+    repeated rows, get a slot each in any order, and likewise part only for the tolerance's sake. A
+    long text is never split. With few documents or none, shards stay empty. Other columns are kept,
+    unless named like an added one.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
