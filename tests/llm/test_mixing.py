@@ -60,6 +60,15 @@ def test_expected_and_drawn_tokens_meet_the_targets(rated):
         assert expected / budget == pytest.approx(weight, abs=0.002)
 
 
+def test_each_of_hundreds_of_sources_meets_its_own_target(docs, classifier):
+    scattered = docs.selectExpr("doc_id", "text", "concat('site ', doc_id DIV 2) AS source")
+    mixture = fit_mixture(scattered, classifier, tempered(1), tempered(0), tolerance=1e-4)
+    expected = Counter()
+    for row in assign_rates(scattered, mixture).collect():
+        expected[row.source] += row.rate * row.tokens
+    assert list(expected.values()) == pytest.approx([expected.total() / 500] * 500, rel=0.05)
+
+
 def test_rates_stop_at_their_bounds_when_targets_are_out_of_reach(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"poems": 1}, max_rate=2)
     rates = {row.doc_id: row.rate for row in assign_rates(docs, mixture).collect()}

@@ -7,7 +7,8 @@ tokens of each domain, and of each source, meet their targets. A token is a word
 The fit is accelerated projected gradient descent (Beck and Teboulle, 2009) over all documents. A
 document's gradient is the product of its memberships and one short vector per step, so those
 vectors describe all the rates. Each step is a pass over a table of memberships that returns only
-totals, and applying the rates needs no join.
+totals, and applying the rates needs no join. A document has just one source, so the work for it
+does not grow with the number of sources.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,7 +16,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.distributed.sampling import SampleLimit, balanced_sample, uniform_draw
@@ -24,8 +26,9 @@ from waybill.llm.kernels.arrays import nest
 from waybill.llm.kernels.domain_classifier import DomainClassifier, train
 from waybill.runtime.scratch import materialize
 
+# These two bound the totals that are collected and the steps that every task is sent.
 MAX_DOMAINS = 64
-MAX_SOURCES = 128
+MAX_SOURCES = 50_000
 # Stands for all the domains, or all the sources, beyond those numbers.
 OTHER = "(other)"
 MAX_STEPS = 40
@@ -37,6 +40,24 @@ Shares = Mapping[str | None, float]
 Weights = Shares | Callable[[Shares], Shares]
 
 
+@dataclass(frozen=True)
+class Memberships:
+    """A sparse matrix with a row per document, and a column per domain and then per source."""
+
+    posteriors: np.ndarray
+    source_numbers: np.ndarray
+    source_count: int
+
+    def times(self, step: np.ndarray) -> np.ndarray:
+        of_domains, of_sources = np.split(step, [self.posteriors.shape[1]])
+        return self.posteriors @ of_domains + of_sources[self.source_numbers]
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """What each domain and source gets of the documents' amounts."""
+        of_sources = np.bincount(self.source_numbers, amounts, self.source_count)
+        return np.concatenate([amounts @ self.posteriors, of_sources])
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The rates, as the ``steps`` of the descent from ``start_rate``.
@@ -52,23 +73,19 @@ class Mixture:
     targets: np.ndarray | None = None
     expected: np.ndarray | None = None
 
-    def memberships(self, posteriors: pa.Array, source_numbers: pa.Array) -> np.ndarray:
-        """A row per document, and a column per domain and source."""
+    def memberships(self, posteriors: pa.Array, sources: pa.Array) -> Memberships:
         of_domains = posteriors.flatten().to_numpy().reshape(-1, len(self.classifier.domains))
-        return np.hstack([of_domains, np.eye(len(self.sources))[source_numbers.to_numpy()]])
+        named = pa.array(self.sources[:-1], sources.type)
+        numbers = pc.index_in(sources, named).fill_null(len(named)).to_numpy()
+        return Memberships(of_domains.astype(np.float64), numbers, len(self.sources))
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = previous = np.full(len(memberships), self.start_rate)
+    def rates(self, memberships: Memberships) -> np.ndarray:
+        rates = previous = np.full(len(memberships.posteriors), self.start_rate, np.float64)
         for number, step in enumerate(self.steps):
             ahead = _look_ahead(rates, previous, number)
-            rates, previous = np.clip(ahead - memberships @ step, 0, self.max_rate), rates
+            rates, previous = np.clip(ahead - memberships.times(step), 0, self.max_rate), rates
         return rates
 
-    def source_number(self) -> Column:
-        named = F.array(*map(F.lit, self.sources[:-1])).cast("array<string>")
-        matches = F.transform(named, lambda name: name.eqNullSafe(F.col("source").cast("string")))
-        return F.pmod(F.array_position(matches, True) - 1, F.lit(len(self.sources)))
-
 
 def tempered(exponent: float) -> Callable[[Shares], Shares]:
     """Weights that follow a power of the natural shares: 1 keeps them, and 0 evens them out."""
@@ -111,7 +128,8 @@ def fit_mixture(
     that ``max_rate`` puts out of reach are met as nearly as it allows; ``expected`` shows how.
 
     A null ``source`` is a source of its own, named None. A null text is an empty one, which has
-    one token, and a long one is counted in full. With no rows, all targets are 0.
+    one token, and a long one is counted in full. With no rows, all targets are 0. Beyond the
+    ``MAX_SOURCES`` largest sources, the rest share one target under the name ``OTHER``.
     """
     if budget <= 0 or max_rate <= 0:
         raise ValueError("The budget and the highest rate must be positive")
@@ -124,11 +142,14 @@ def fit_mixture(
     mixture = Mixture(classifier, sources, min(budget, max_rate), max_rate)
 
     domains, groups = len(classifier.domains), len(classifier.domains) + len(sources)
-    overlap = _summed(members, mixture, lambda tokens, rows: (rows.T * tokens) @ rows)
-    if not len(overlap):
+
+    def shared_tokens(tokens: np.ndarray, rows: Memberships) -> np.ndarray:
+        return np.array([rows.totals(tokens * share) for share in (*rows.posteriors.T, 1)])
+
+    summed = _summed(members, mixture, shared_tokens, (domains + 1, groups))
+    overlap, natural = summed[:-1], summed[-1]
+    if not natural.any():
         return replace(mixture, targets=np.zeros(groups), expected=np.zeros(groups))
-    overlap = overlap.reshape(groups, groups)
-    natural = overlap[:, domains:].sum(1)
     total = budget * natural[domains:].sum()
     shares = [
         *_target_shares(classifier.domains, natural[:domains], domain_weights),
@@ -145,13 +166,13 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     rerun task repeats it. Other columns are kept, unless they are named like an added one.
     """
 
-    def describe(texts: pa.Array, source_numbers: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array, sources: pa.Array) -> pa.Array:
         members = _members(mixture.classifier, texts)
-        rates = mixture.rates(mixture.memberships(members["posteriors"], source_numbers))
+        rates = mixture.rates(mixture.memberships(members["posteriors"], sources))
         return members.append_column("rate", pa.array(rates)).to_struct_array()
 
     name = unused_name()
-    described = per_text(describe, f"{MEMBERS}, rate double", mixture.source_number())
+    described = per_text(describe, f"{MEMBERS}, rate double", F.col("source").cast("string"))
     domains = F.lit(list(mixture.classifier.domains))
     rated = docs.withColumn(name, described).withColumns(
         {
@@ -189,18 +210,31 @@ def _target_shares(names, natural: np.ndarray, weights: Weights) -> np.ndarray:
 def _descend(members: DataFrame, mixture: Mixture, overlap, natural, slack: float) -> Mixture:
     """Weighing the misses by the inverse overlap of the groups makes 1 a safe step length."""
     reachable = _reachable_targets(mixture, natural)
-    metric = np.linalg.inv(overlap + np.diag(RIDGE * np.maximum(natural, 1)))
     totals = previous = mixture.start_rate * natural
     for number in range(MAX_STEPS):
         stalled = number > 0 and abs(totals - previous).max() <= slack / 10
         if stalled or abs(totals - reachable).max() <= slack:
             break
-        step = metric @ (_look_ahead(totals, previous, number) - reachable)
+        step = _step_for(_look_ahead(totals, previous, number) - reachable, overlap, natural)
         mixture = replace(mixture, steps=(*mixture.steps, step))
         totals, previous = _expected_tokens(members, mixture), totals
     return replace(mixture, expected=totals)
 
 
+def _step_for(misses: np.ndarray, overlap: np.ndarray, natural: np.ndarray) -> np.ndarray:
+    """Divide the misses by the groups' overlap, of which ``overlap`` has the rows of the domains.
+
+    Sources do not overlap one another, so eliminating them leaves one equation per domain.
+    """
+    domains = len(overlap)
+    ridge = RIDGE * np.maximum(natural, 1)
+    within, across = np.hsplit(overlap, [domains])
+    diagonal = (natural + ridge)[domains:]
+    reduced = within + np.diag(ridge[:domains]) - (across / diagonal) @ across.T
+    of_domains = np.linalg.solve(reduced, misses[:domains] - (across / diagonal) @ misses[domains:])
+    return np.concatenate([of_domains, (misses[domains:] - of_domains @ across) / diagonal])
+
+
 def _reachable_targets(mixture: Mixture, natural: np.ndarray) -> np.ndarray:
     """Cut each target to what its group can supply. The mix then gets smaller."""
     capped = np.minimum(mixture.targets, mixture.max_rate * natural)
@@ -214,18 +248,25 @@ def _look_ahead(current: np.ndarray, previous: np.ndarray, step_number: int) ->
 
 
 def _expected_tokens(members: DataFrame, mixture: Mixture) -> np.ndarray:
-    return _summed(members, mixture, lambda tokens, rows: (tokens * mixture.rates(rows)) @ rows)
+    def drawn_tokens(tokens: np.ndarray, rows: Memberships) -> np.ndarray:
+        return rows.totals(tokens * mixture.rates(rows))
+
+    return _summed(members, mixture, drawn_tokens, mixture.targets.shape)
 
 
-def _summed(members: DataFrame, mixture: Mixture, of_batch: Callable) -> np.ndarray:
+def _summed(members: DataFrame, mixture: Mixture, of_batch: Callable, shape: tuple) -> np.ndarray:
     """The sum over all documents of an array made from their tokens and memberships."""
 
     def partial_sums(batches):
+        sums = np.zeros(shape)
         for batch in batches:
             memberships = mixture.memberships(batch["posteriors"], batch["source"])
-            values = of_batch(batch["tokens"].to_numpy(), memberships).ravel()
-            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
-
-    numbered = members.withColumn("source", mixture.source_number())
-    partial = numbered.mapInArrow(partial_sums, "place long, value double")
-    return partial.groupBy("place").sum("value").toArrow().sort_by("place")[1].to_numpy()
+            sums += of_batch(batch["tokens"].to_numpy(), memberships)
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "value": sums.flat[places]})
+
+    partial = members.mapInArrow(partial_sums, "place long, value double")
+    places, values = partial.groupBy("place").sum("value").toArrow().columns
+    totals = np.zeros(shape)
+    totals.flat[places.to_numpy()] = values.to_numpy()
+    return totals
