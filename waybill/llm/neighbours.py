@@ -22,7 +22,7 @@ from waybill.llm.distributed.histogram_sort import compound_key, histogram_sort
 from waybill.llm.distributed.joins import Lanes, look_up
 from waybill.llm.distributed.sampling import uniform_sample
 from waybill.llm.distributed.top_k import HIT_LISTS, hit_lists, merge_hits, ranked_hits
-from waybill.llm.kernels.arrays import from_raw_bytes, nest, raw_bytes
+from waybill.llm.kernels.arrays import flatten, from_raw_bytes, nest, raw_bytes
 from waybill.llm.kernels.vectors import (
     TILE_ROWS,
     ShiftedCurves,
@@ -159,26 +159,27 @@ def _stretch_means(
 ) -> np.ndarray:
     """The mean vector of every stretch of every curve. Each task adds up its own rows first."""
     members = np.diff([*range(0, size, stretch_rows), size])
-    shape = (curves, len(members), length)
 
-    def partial_sums(batches):
-        sums = np.zeros(shape)
+    def add_up(batches):
+        sums = np.zeros((curves * len(members), length))
         for batch in batches:
             vectors = as_matrix(batch["vector"])
-            for of_curve, places in zip(sums, _places(batch).T):
-                np.add.at(of_curve, places // stretch_rows, vectors)
-        curve, stretch = np.nonzero(sums.any(2))
-        lists = nest(sums[curve, stretch].ravel(), np.arange(len(curve) + 1) * length)
-        yield pa.record_batch({"stretch": curve * len(members) + stretch, "sums": lists})
-
-    partial = index.select("vector", "places").mapInArrow(
-        partial_sums, "stretch long, sums array<double>"
-    )
-    cells = partial.select("stretch", F.posexplode("sums").alias("component", "value"))
-    totals = cells.groupBy(F.col("stretch") * length + F.col("component")).sum("value").toArrow()
-    sums = np.zeros(shape)
-    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    return sums / members[:, None]
+            for stretches in as_matrix(batch["stretches"]).astype(np.intp).T:
+                np.add.at(sums, stretches, vectors)
+        met = np.flatnonzero(sums.any(1))
+        offsets = np.arange(len(met) + 1)
+        yield pa.record_batch(
+            {"stretches": nest(met, offsets), "vector": nest(sums[met].ravel(), offsets * length)}
+        )
+
+    numbers = f"transform(places, (place, n) -> n * {len(members)} + place DIV {stretch_rows})"
+    schema = "stretches array<long>, vector array<double>"
+    partial = index.selectExpr(f"{numbers} AS stretches", "vector").mapInArrow(add_up, schema)
+    totals = partial.repartition("stretches").mapInArrow(add_up, schema).toArrow()
+    stretches, values = (flatten(column.combine_chunks())[0] for column in totals.columns)
+    sums = np.zeros((curves * len(members), length))
+    sums[stretches] = values.reshape(-1, length)
+    return sums.reshape(curves, -1, length) / members[:, None]
 
 
 def _calibrate(
