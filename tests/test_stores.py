@@ -155,6 +155,19 @@ def test_after_many_upserts_a_table_is_plain_parquet_that_prunes_by_date(spark,
     assert values(last_day, "shipment_id") == ["0"]
 
 
+def test_stored_windows_are_looked_for_only_on_their_own_dates(spark, store):
+    windows = [
+        {"region": region, "window_start": at(days=day)}
+        for region in ("north", None)
+        for day in range(5)
+    ]
+    store.upsert(ROUTE_PERFORMANCE, frame(spark, ROUTE_PERFORMANCE, windows))
+    wanted = frame(spark, ROUTE_PERFORMANCE, windows[-1:])
+    found = store.read_matching(ROUTE_PERFORMANCE, wanted)
+    assert values(found) == values(wanted)
+    assert len({Path(file).parent for file in found.inputFiles()}) == 1
+
+
 def test_compaction_joins_appends_into_one_folder(spark, store):
     for key in range(3):
         store.append(ITEMS, items(spark, ("a", key, 0, 0)))

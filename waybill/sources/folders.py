@@ -61,6 +61,14 @@ class FolderStore(Store):
         on_later_dates = rows.where(F.col(date) >= utc_date(instant(start)))
         return on_later_dates.where(F.col(time) > instant(start)).select(*spec.columns)
 
+    def read_matching(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Where the key holds the table's time, only the dates of ``rows`` are read."""
+        folders = self._folders(spec.name)
+        if not (folders and spec.dated_by and spec.dated_by.time in spec.key):
+            return super().read_matching(spec, rows)
+        on_their_dates, _ = self._split_by_dates(spec, folders, rows)
+        return join_on(on_their_dates, rows, spec.key, "left_semi")
+
     def append(self, spec: TableSpec, rows: DataFrame, tag: str | None = None) -> None:
         if self._has_taken(spec, tag):
             return
@@ -73,18 +81,15 @@ class FolderStore(Store):
         if self._has_taken(spec, tag):
             return
         spec, folders = spec.stored, self._folders(spec.name)
-        stored = self.read(spec)
         if not (spec.dated_by and folders):
-            self._write(spec, merge_by_key(stored, rows, spec), [], tag)
+            self._write(spec, merge_by_key(self.read(spec), rows, spec), [], tag)
             return
         with cached(spec.conform(rows)) as (incoming, _):
             affected = incoming
             if spec.dated_by.time not in spec.key:
-                affected = incoming.union(join_on(stored, incoming, spec.key, "left_semi"))
-            dates = date_folders(affected, spec.dated_by)
-            kept = [folder for folder in folders if folder.partition("/")[2] not in dates]
-            touched = [f"{self.root}/{spec.name}/{folder}" for folder in {*folders} - {*kept}]
-            self._write(spec, merge_by_key(self._scan(spec, touched), incoming, spec), kept, tag)
+                affected = incoming.union(self.read_matching(spec, incoming))
+            touched, kept = self._split_by_dates(spec, folders, affected)
+            self._write(spec, merge_by_key(touched, incoming, spec), kept, tag)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         self._write(spec, spec.stored.conform(rows), [], None)
@@ -123,6 +128,15 @@ class FolderStore(Store):
         publish_lines(self.spark, f"{path}/{LISTING}", [*kept, *added])
         log.info("Wrote %s", path)
 
+    def _split_by_dates(
+        self, spec: TableSpec, folders: list[str], rows: DataFrame
+    ) -> tuple[DataFrame, list[str]]:
+        """What is stored on the dates of ``rows``, and the folders of all other dates."""
+        dates = date_folders(rows, spec.dated_by)
+        others = [folder for folder in folders if folder.partition("/")[2] not in dates]
+        touched = [f"{self.root}/{spec.name}/{folder}" for folder in {*folders} - {*others}]
+        return self._scan(spec, touched), others
+
     def _scan(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return spec.empty(self.spark)

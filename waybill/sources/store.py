@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import instant
+from waybill.operators.rows import join_on
 from waybill.schemas import EVENT_LOG, TableSpec
 
 
@@ -47,6 +48,10 @@ class Store(ABC):
         """The rows of a dated table whose time lies after ``start``."""
         return self.read(spec).where(F.col(spec.dated_by.time) > instant(start))
 
+    def read_matching(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``."""
+        return join_on(self.read(spec), rows, spec.key, "left_semi")
+
     def log_events(self, events: DataFrame, tag: str | None = None) -> None:
         """Add rows to the event log."""
         self.append(EVENT_LOG, events, tag)

@@ -12,7 +12,7 @@ from waybill.jobs.event_log import derive_tables
 from waybill.operators.messages import check_messages, drop_accepted_payloads, split_decodable
 from waybill.operators.metrics import first_outcome_metrics
 from waybill.operators.routes import add_windows, route_windows
-from waybill.operators.rows import join_on, stack, unseen
+from waybill.operators.rows import stack, unseen
 from waybill.runtime.concurrency import run_together
 from waybill.schemas import DELIVERY_METRICS, EVENT_LOG, QUARANTINE, ROUTE_PERFORMANCE, TableSpec
 from waybill.sources.store import Store
@@ -67,8 +67,7 @@ def window_writer(store: Store, spec: TableSpec) -> BatchWriter:
 
     def write(events: DataFrame, tag: str) -> None:
         windows = route_windows(events)
-        stored = join_on(store.read(spec), windows, spec.key, "left_semi")
-        store.upsert(spec, add_windows(stored, windows), tag)
+        store.upsert(spec, add_windows(store.read_matching(spec, windows), windows), tag)
 
     return write
 
