@@ -9,7 +9,6 @@ A term is the 64-bit hash of a lower-cased run of letters, marks and digits.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -29,7 +28,8 @@ from waybill.llm.kernels.arrays import (
 )
 from waybill.llm.kernels.wand import BlockMaxIndex
 from waybill.llm.kernels.words import hash_words, lower_case_words
-from waybill.runtime.scratch import materialize
+from waybill.runtime.files import child_names
+from waybill.runtime.scratch import materialize, scratch_folder
 
 SHARD = (
     "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, "
@@ -120,10 +120,18 @@ def search(
     once = counted.groupBy("id").agg(F.max(F.struct("terms", "counts")).alias("query"))
     asked = materialize(once.select("id", "query.*"))
     size = asked.agg(F.sum(F.size("terms") + k)).first()[0] or 1
-    blocks = ceil(size / block_terms)
-    number = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    lists = [_search_block(index, asked.where(number == n), k, k1, b) for n in range(blocks)]
-    return ranked_hits(reduce(DataFrame.union, lists), "doc_id")
+    dealt = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(ceil(size / block_terms))))
+    wanted = dealt.select("block", F.explode("terms").alias("term")).distinct()
+    of_queries, of_terms = map(_store_by_block, (dealt, wanted.join(index.vocabulary, "term")))
+
+    spark = queries.sparkSession
+    of_hits = scratch_folder(spark)
+    for name in (name for name in child_names(spark, of_terms) if name.startswith("block=")):
+        in_block = spark.read.schema(TERM_COUNTS).parquet(f"{of_queries}/{name}")
+        known = spark.read.schema(index.vocabulary.schema).parquet(f"{of_terms}/{name}")
+        block = _query_block(in_block.toArrow(), known.toArrow(), index.doc_count)
+        _search_block(index, block, f"{of_hits}/{name}", k, k1, b)
+    return ranked_hits(spark.read.schema(HIT_LISTS).parquet(of_hits), "doc_id")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -167,33 +175,39 @@ def _invert(counted: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _search_block(index: InvertedIndex, asked: DataFrame, k: int, k1: float, b: float) -> DataFrame:
+def _store_by_block(rows: DataFrame) -> str:
+    """Write a scratch folder with a subfolder per ``block``, so that a pass reads just its own."""
+    folder = f"{scratch_folder(rows.sparkSession)}/blocks"
+    rows.repartition("block").write.partitionBy("block").parquet(folder)
+    return folder
+
+
+def _search_block(
+    index: InvertedIndex, asked: QueryBlock, folder: str, k: int, k1: float, b: float
+) -> None:
+    """Write the merged ``HIT_LISTS`` of one block of queries."""
     # As a plain dictionary, since a broadcast carries no classes to the executors.
-    shared = asked.sparkSession.sparkContext.broadcast(vars(_load_block(index, asked)))
+    shared = index.shards.sparkSession.sparkContext.broadcast(vars(asked))
     mean_length = index.mean_length
 
     def search_shards(batches):
         block = QueryBlock(**shared.value)
         floors = np.zeros(len(block.ids))
         for batch in batches:
-            for row in range(len(batch) if len(block.ids) else 0):
+            for row in range(len(batch)):
                 yield _search_shard(batch.slice(row, 1), block, floors, k, k1, b, mean_length)
 
     lists = index.shards.mapInArrow(search_shards, HIT_LISTS)
-    merged = materialize(merge_hits(lists, k, index.shard_count))
+    merge_hits(lists, k, index.shard_count).write.parquet(folder)
     shared.destroy()
-    return merged
 
 
-def _load_block(index: InvertedIndex, asked: DataFrame) -> QueryBlock:
-    table = asked.toArrow()
+def _query_block(table: pa.Table, known: pa.Table, doc_count: int) -> QueryBlock:
     all_terms, offsets = flatten(table["terms"].combine_chunks())
     terms, codes = np.unique(all_terms, return_inverse=True)
-    wanted = asked.select(F.explode("terms").alias("term")).distinct()
-    known = index.vocabulary.join(wanted, "term").toArrow()
     frequency = np.zeros(len(terms))
     frequency[np.searchsorted(terms, known["term"].to_numpy())] = known["frequency"].to_numpy()
-    idf = np.log1p((index.doc_count - frequency + 0.5) / (frequency + 0.5))
+    idf = np.log1p((doc_count - frequency + 0.5) / (frequency + 0.5))
     counts, _ = flatten(table["counts"].combine_chunks())
     return QueryBlock(table["id"].to_numpy(), offsets, codes.astype(np.int32), counts, terms, idf)
 
