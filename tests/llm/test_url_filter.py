@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import physical_plan, table, with_clashes
 from waybill.llm.queries import URL_RULES
-from waybill.llm.url_filter import TreeSettings, fit_templates, judge_urls
+from waybill.llm.url_filter import TreeSettings, fit_templates, judge_urls, match_templates
 
 URLS = pa.schema({"url": pa.string(), "bad": pa.bool_()})
 TWO_LEVELS = TreeSettings(levels=2)
@@ -33,10 +33,15 @@ def crawl(spark):
 
 
 @pytest.fixture(scope="module")
-def templates(crawl):
+def tree(crawl):
     return fit_templates(crawl, TWO_LEVELS)
 
 
+@pytest.fixture(scope="module")
+def templates(crawl, tree):
+    return match_templates(crawl, tree)
+
+
 def test_variable_segments_become_wildcards_and_similar_branches_merge(templates):
     assert {(row.host.split(".")[0], row.template) for row in templates.collect()} == {
         ("mixed", "/{casino..pills}/*.html"),
@@ -58,21 +63,34 @@ def test_purity_is_smoothed_towards_the_parent(templates):
 
 
 def test_the_tree_is_the_same_when_nothing_is_broadcast(crawl, templates, without_broadcasts):
-    assert set(fit_templates(crawl, TWO_LEVELS).collect()) == set(templates.collect())
+    matched = match_templates(crawl, fit_templates(crawl, TWO_LEVELS))
+    assert set(matched.collect()) == set(templates.collect())
+
+
+def test_new_paths_follow_wildcards_as_far_as_the_tree_goes(spark, tree):
+    expected = [
+        ("http://slugs.example/p/never-seen", "/p/*", "allow"),
+        ("http://slugs.example/p", "/p", "allow"),
+        ("http://mixed.example/casino/never-seen", "/{casino..pills}", "block"),
+        ("http://mixed.example/other/casino", "", "allow"),
+        ("http://unknown.example/casino/1.html", None, "allow"),
+    ]
+    judged = judge_urls(table(spark, [row[:1] for row in expected], URLS), tree)
+    assert sorted(judged.select("url", "template", "verdict").collect()) == sorted(expected)
 
 
-def test_unseen_pages_of_impure_templates_are_blocked(spark, templates):
+def test_unseen_pages_of_impure_templates_are_blocked(spark, tree):
     expected = {
         "http://MIXED.example/pills/987654.html": "block",
         "http://mixed.example/news/987654.html": "allow",
         "http://tiny.example/once/0.html": "allow",
         "http://unknown.example/pills/1.html": "allow",
     }
-    judged = judge_urls(table(spark, zip(expected), URLS), templates)
+    judged = judge_urls(table(spark, zip(expected), URLS), tree)
     assert dict(judged.select("url", "verdict").collect()) == expected
 
 
-def test_the_longest_rule_decides_and_odd_urls_are_parsed(spark, templates):
+def test_the_longest_rule_decides_and_odd_urls_are_parsed(spark, tree):
     expected = [
         ("http://A.Example.ORG/es/x?q#f", "a.example.org", "/es/x", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -86,15 +104,15 @@ def test_the_longest_rule_decides_and_odd_urls_are_parsed(spark, templates):
         (None, "", "", None, "allow"),
     ] * 2
     pages = with_clashes(table(spark, [row[:1] for row in expected], URLS))
-    judged = judge_urls(pages, templates, URL_RULES).collect()
+    judged = judge_urls(pages, tree, URL_RULES).collect()
     found = [(row.url, row.host, row.path, row.rule, row.verdict) for row in judged]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert {(row.shape, row["with.dot"]) for row in judged} == {("extra", "extra")}
 
 
-def test_no_python_runs_on_the_executors(spark, templates):
+def test_no_python_runs_on_the_executors(spark, tree):
     pages = spark.range(3).selectExpr("string(id) AS url")
-    assert not re.search("Python|Arrow|Pandas", physical_plan(judge_urls(pages, templates)))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(judge_urls(pages, tree)))
 
 
 def test_no_rows(spark):

@@ -4,12 +4,14 @@ Numbers and long hexadecimal ids in a path become wildcards at once, so the tree
 table of path shapes that is far smaller than the pages. It grows a level at a time. Under each
 node, rare segments become one wildcard, branches whose labels do not differ significantly from
 their siblings' are merged, and so are those that differ alike. A template's purity is its share of
-bad labels, smoothed towards its parent's. Only built-in functions run on the executors.
+bad labels, smoothed towards its parent's. A URL is judged by walking it down the tree, so a tree
+also serves later crawls. Only built-in functions run on the executors.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +50,19 @@ class TreeSettings:
     levels: int = 5
 
 
+@dataclass(frozen=True)
+class TemplateTree:
+    """``branches`` has a row per ``branch``, a hash of a node and a segment, with its ``child``.
+
+    A child holds its ``node``, its ``template``, the template's ``purity``, and how many
+    ``labelled`` URLs that rests on. Paths are cut into ``levels``, and the longest has ``depth``.
+    """
+
+    branches: DataFrame
+    levels: int
+    depth: int
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -58,24 +73,23 @@ def path_of(url: Column) -> Column:
     return _url_part(url, 2)
 
 
-def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> TemplateTree:
     """Grow the tree from every ``url`` and whether it is ``bad``, which is null where unknown.
 
-    The result has a row per ``host`` and path ``shape``, with its ``template``, the template's
-    ``purity``, and how many ``labelled`` URLs that rests on. A merged branch is written as its
-    first and last segment, like ``{de..fr}``. Repeated rows count again. No labels give purity 0.
+    A merged branch is written as its first and last segment, like ``{de..fr}``. Repeated rows
+    count again. No labels give purity 0.
     """
     url = F.col("url")
     shapes = urls.groupBy(host_of(url).alias("host"), _shape_of(url).alias("shape")).agg(
         F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    segments = F.slice(F.split("shape", "/", settings.levels + 1), 2, settings.levels)
-    shapes = materialize(shapes.withColumn("segments", segments))
+    shapes = materialize(shapes.withColumn("segments", _segments(settings.levels)))
     totals = shapes.agg(F.sum("labelled"), F.sum("bad"), F.max(F.size("segments"))).first()
     labelled, bad, depth = (total or 0 for total in totals)
 
     hosts = shapes.withColumns(
         {
+            "branch": F.xxhash64("host"),
             "node": F.xxhash64("host"),
             "segment": F.lit(None).cast("string"),
             "template": F.lit(""),
@@ -83,19 +97,47 @@ def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> D
             "node_labelled": F.lit(None).cast("long"),
         }
     )
-    nodes = _assess_nodes(hosts, settings)
+    grown = [_assess_nodes(hosts, settings)]
     for level in range(depth):
-        nodes = _assess_nodes(_branch_out(nodes, level, settings), settings)
-    return nodes.selectExpr("host", "shape", "template", "purity", "node_labelled AS labelled")
+        grown.append(_assess_nodes(_branch_out(grown[-1], level, settings), settings))
+    child = "struct(node, template, purity, node_labelled AS labelled) AS child"
+    branches = reduce(DataFrame.union, (nodes.selectExpr("branch", child) for nodes in grown))
+    return TemplateTree(materialize(branches.distinct()), settings.levels, depth)
+
+
+def match_templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per ``host`` and path ``shape`` of ``url``: its ``template``, ``purity`` and ``labelled``.
+
+    Each segment takes its own branch, or else its node's wildcard. A path that finds neither has
+    the template of the last node that it reached. On a host that the tree lacks, all three are null.
+    """
+    url = F.col("url")
+    shapes = urls.select(host_of(url).alias("host"), _shape_of(url).alias("shape")).distinct()
+    start = {"segments": _segments(tree.levels), "spread": F.xxhash64("host", "shape")}
+
+    def follow(walk: DataFrame, branch: Column, into: str) -> DataFrame:
+        children = tree.branches.toDF("branch", into)
+        return look_up(walk.withColumn("branch", branch), children, ["branch"], "spread")
+
+    at_hosts = follow(materialize(shapes).withColumns(start), F.xxhash64("host"), "reached")
+    walk = at_hosts.withColumn("node", F.col("reached.node"))
+    for level in range(tree.depth):
+        segment = F.get("segments", level)
+        walk = follow(materialize(walk), _own_branch(segment), "own")
+        walk = follow(walk, F.when(segment.isNotNull(), _wildcard_branch()), "wildcard")
+        child = F.coalesce("own", "wildcard")
+        moved = {"node": child["node"], "reached": F.coalesce(child, "reached")}
+        walk = walk.withColumns(moved).drop("own", "wildcard")
+    return materialize(walk.select("host", "shape", "reached.*").drop("node"))
 
 
 def judge_urls(
-    pages: DataFrame, templates: DataFrame, rules: Sequence[UrlRule] = (), reject_from: float = 0.6
+    pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] = (), reject_from: float = 0.6
 ) -> DataFrame:
     """Add the ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of ``url``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a URL is
-    blocked if its template's purity is at least ``reject_from``. A URL whose shape ``templates``
+    blocked if its template's purity is at least ``reject_from``. A URL on a host that the tree
     lacks has none, and is allowed.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows are each kept,
@@ -111,7 +153,8 @@ def judge_urls(
         path_of(url).alias("path"),
         _shape_of(url).alias("shape"),
     )
-    placed = look_up(parsed, templates.drop("labelled"), ["host", "shape"], "spread")
+    templates = match_templates(pages, tree).drop("labelled")
+    placed = look_up(parsed, templates, ["host", "shape"], "spread")
     rule = _longest_rule(rules)
     learned = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
     added = {
@@ -134,10 +177,23 @@ def _shape_of(url: Column) -> Column:
     return F.regexp_replace(path_of(url), _VARIABLE_PART, "*")
 
 
+def _segments(levels: int) -> Column:
+    return F.slice(F.split("shape", "/", levels + 1), 2, levels)
+
+
+def _own_branch(segment: Column) -> Column:
+    """The branch of ``node`` for one segment, or for the paths that end there if that is null."""
+    return F.xxhash64("node", F.isnull(segment), segment)
+
+
+def _wildcard_branch() -> Column:
+    return F.xxhash64("node")
+
+
 def _branch_out(nodes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Move each shape to a child of its ``node``, by its ``segment`` at this level."""
     stepping = nodes.withColumn("segment", F.get("segments", level))
-    stepping = stepping.withColumn("branch", F.xxhash64("node", F.isnull("segment"), "segment"))
+    stepping = stepping.withColumn("branch", _own_branch(F.col("segment")))
     branches = stepping.groupBy("branch", "node_labelled", "node_bad").agg(
         *(F.sum(name).alias(name) for name in _COUNTS)
     )
@@ -155,10 +211,11 @@ def _branch_out(nodes: DataFrame, level: int, settings: TreeSettings) -> DataFra
     grouped = look_up(stepping, groups, ["branch"], "shape")
     ended, variable = F.isnull("segment"), F.isnull("group")
     moved = {
+        "branch": F.when(variable & ~ended, _wildcard_branch()).otherwise(F.col("branch")),
         "node": F.xxhash64("node", ended, variable, "group"),
         "segment": F.when(~ended, F.when(variable, "*").otherwise(F.col("segment"))),
     }
-    return materialize(grouped.withColumns(moved).drop("branch", "group"))
+    return materialize(grouped.withColumns(moved).drop("group"))
 
 
 def _assess_nodes(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
