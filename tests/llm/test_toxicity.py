@@ -3,8 +3,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_corpus, physical_plan, prose, with_clashes
+from waybill.llm.distributed.joins import labelled_values
 from waybill.llm.distributed.sampling import SampleLimit, balanced_sample
 from waybill.llm.kernels.text_cnn import Training, train
 from waybill.llm.toxicity import calibrate_thresholds, fit_toxicity, judge_toxicity
@@ -93,6 +95,12 @@ def test_the_sample_keeps_its_bounds_and_evens_out_the_classes(docs, labels):
     assert 0.35 <= sample.labels.mean() <= 0.65
 
 
+def test_an_id_that_rows_and_labels_both_repeat_counts_once(spark, either_join):
+    docs = documents(spark, [(1, "same")] * 50 + [(2, "same"), (None, "same")])
+    labels = spark.createDataFrame([(1, 1)] * 50 + [(2, 1), (None, 1)], "doc_id long, label int")
+    assert labelled_values(docs, labels, size=F.length("text")).collect() == [(1, 4), (1, 4)]
+
+
 def test_without_rows_or_labels_nothing_is_rejected(spark, docs):
     untaught = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert judge_toxicity(docs, untaught).where("rejected").isEmpty()

@@ -44,12 +44,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def labelled_values(docs: DataFrame, labels: DataFrame, **values: Column) -> DataFrame:
     """``label`` and the ``values`` of each document that ``labels`` lists by ``doc_id``.
 
+    Repeated labels and repeated rows count once, so an id that both sides repeat does not multiply.
     No text is shuffled: a few labels go to the documents, and many meet only the values.
     """
     named = [value.alias(name) for name, value in values.items()]
+    labels = labels.select("doc_id", "label").distinct()
     if is_small(labels):
-        return docs.drop("label").join(F.broadcast(labels), "doc_id").select("label", *named)
-    identified = docs.where("doc_id IS NOT NULL").select("doc_id", *named)
+        labelled = docs.drop("label").join(F.broadcast(labels), "doc_id")
+        return labelled.select("doc_id", "label", *named).distinct().drop("doc_id")
+    identified = docs.where("doc_id IS NOT NULL").select("doc_id", *named).distinct()
     return identified.join(labels, "doc_id").select("label", *values)
 
 

@@ -96,8 +96,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = labels.agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS bad"))
     doc_id = F.regexp_extract(path_of(F.col("url")), r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1)
     linked = pages.withColumn("doc_id", doc_id.try_cast("long"))
-    templates = fit_templates(look_up(linked, materialize(verdicts), ["doc_id"], "page_id"))
-    return judge_urls(pages, templates, URL_RULES).drop("url")
+    tree = fit_templates(look_up(linked, materialize(verdicts), ["doc_id"], "page_id"))
+    return judge_urls(pages, tree, URL_RULES).drop("url")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def training_mixture(docs: DataFrame, folder: str, budget: float, max_rate: floa
     labelled_docs = read_table(docs.sparkSession, folder, "documents")
     labels = training_labels(docs.sparkSession, folder).select("doc_id", "quality")
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
-    domains = labels.join(labelled_docs.select("doc_id", "lang"), "doc_id")
+    domains = labels.distinct().join(labelled_docs.select("doc_id", "lang").distinct(), "doc_id")
     classifier = fit_domain_classifier(labelled_docs, domains.withColumn("domain", domain))
     temper = tempered(MIXING_EXPONENT)
 

@@ -38,8 +38,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` 0 or 1.
 
-    Null and other labels are ignored, and a repeated label counts again. Labels of one kind, or
-    none at all, give a network that scores all texts alike: below 0.5 unless most are toxic.
+    Null and other labels are ignored, and repeated labels and rows count once. Labels of one kind,
+    or none at all, give a network that scores all texts alike: below 0.5 unless most are toxic.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     drawn = balanced_sample(docs, known, 2, sample)
