@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, odd_corpus, prose, table, with_clashes
+from waybill.llm import simhash
 from waybill.llm.kernels.arrays import offsets_of
 from waybill.llm.kernels.bk_forest import BkForest
 from waybill.llm.simhash import (
@@ -95,6 +96,24 @@ def test_crowded_cells_lose_no_link(spark, either_join):
     assert groups_of(prints, links) == true_groups(prints)
 
 
+def test_only_the_fringe_of_a_dense_crowd_searches_other_lanes(spark, monkeypatch):
+    chance = random.Random(6)
+    crowd = {chance.getrandbits(12) for _ in range(800)}
+    fringe = {value | 0b1111 << 12 + 4 * n for n, value in enumerate(sorted(crowd)[::80])}
+    search, searched = simhash._search_trees, []
+
+    def recording_search(probes, trees, radius):
+        searched.append({probe for row in probes.collect() for probe in row.probes})
+        return search(probes, trees, radius)
+
+    monkeypatch.setattr(simhash, "_search_trees", recording_search)
+    prints = crowd | fringe
+    distinct = table(spark, zip(prints), pa.schema({"fingerprint": pa.int64()}))
+    links = link_fingerprints(distinct, 4, tree_nodes=32).collect()
+    assert groups_of(prints, links) == true_groups(prints) == {frozenset(prints)}
+    assert set() < searched[1] <= fringe
+
+
 def test_groups_equal_brute_force(spark, rows, expected):
     result = find_near_duplicates(with_clashes(documents(spark, rows))).collect()
     unsigned = [(row.doc_id, row.fingerprint % (1 << 64), row.component_id) for row in result]

@@ -6,6 +6,10 @@ Das Sarma, 2007). Fingerprints that agree on one choice of blocks form a cell, a
 split into lanes, and each lane gets a tree. The trees go to the fingerprints of their cell: by
 broadcast if their measured size allows, else by a shuffle. No link is lost on the way.
 
+Lanes do not all search one another. Each first searches its own tree, which already connects nearly
+all of a crowd of near copies. Only what that leaves outside a cell's largest group goes on to the
+other lanes' trees, since a link within that group would change nothing.
+
 Equal fingerprints are searched once. A task passes on only enough links to connect what it found,
 and neither fingerprints nor links are ever collected.
 """
@@ -26,6 +30,7 @@ from waybill.llm.kernels.arrays import bounded_runs, flatten, nest, owners_of
 from waybill.llm.kernels.bk_forest import BITS, BkForest
 from waybill.operators.components import connected_components, lowest_connected
 from waybill.runtime.scratch import materialize
+from waybill.runtime.session import shuffle_partitions
 
 HASH_SEED = 42
 MAX_TREE_NODES = 1024
@@ -112,7 +117,9 @@ def link_fingerprints(
     masks = np.array(block_masks(distinct.count(), radius), np.uint64).view(np.int64)
     masked = distinct.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
     cells = masked.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS cell")
-    lanes = Lanes(cells, ["cell"], tree_nodes).deal(cells, "fingerprint")
+    # Each cell deals in its own way, so the lanes of one cell tie those of another together.
+    drawn = cells.withColumn("draw", F.xxhash64("cell", "fingerprint"))
+    lanes = Lanes(cells, ["cell"], tree_nodes).deal(drawn, "draw")
     members = lanes.groupBy("cell", "lane", "lanes").agg(
         F.sort_array(F.collect_set("fingerprint")).alias("nodes")
     )
@@ -121,18 +128,14 @@ def link_fingerprints(
             _grow_trees, "cell long, lane long, lanes long, nodes array<long>, edges array<long>"
         )
     )
-
-    def search_trees(batches):
-        for batch in batches:
-            yield from _spanning_links(batch, radius)
-
-    # Links go both ways, so a lane searches only its own tree and those of later lanes.
-    searched = "explode(sequence(lane, lanes - 1)) AS lane"
-    probes = trees.selectExpr("cell", searched, "nodes AS probes")
-    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    if fits_broadcast(trees.sparkSession, 2 * nodes):
-        trees = F.broadcast(trees)
-    return probes.join(trees, ["cell", "lane"]).mapInArrow(search_trees, "left long, right long")
+    own_nodes = trees.selectExpr("cell", "lane", "nodes AS probes")
+    within_lanes = _search_trees(own_nodes, trees, radius)
+    crowded = trees.where("lanes > 1")
+    if crowded.isEmpty():
+        return within_lanes
+    other_lanes = "explode(array_remove(sequence(0, lanes - 1), lane)) AS lane"
+    strays = _strays(crowded, within_lanes).selectExpr("cell", other_lanes, "probes")
+    return within_lanes.union(_search_trees(strays, crowded, radius))
 
 
 def block_masks(fingerprints: int, radius: int) -> list[int]:
@@ -146,10 +149,41 @@ def block_masks(fingerprints: int, radius: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
 
 
+def _search_trees(probes: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
+    """The stored links between each list of ``probes`` and the tree of its cell and lane."""
+
+    def search(batches):
+        for batch in batches:
+            yield from _spanning_links(batch, radius)
+
+    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
+    if fits_broadcast(trees.sparkSession, 2 * nodes):
+        trees = F.broadcast(trees)
+    met = probes.join(trees, ["cell", "lane"])
+    return materialize(met.mapInArrow(search, "left long, right long"))
+
+
+def _strays(trees: DataFrame, links: DataFrame) -> DataFrame:
+    """Per tree, as ``probes``, the nodes that ``links`` leave outside their cell's largest group.
+
+    A further link can change the groups only if one of its ends is among them.
+    """
+    members = trees.selectExpr("cell", "struct(lane, lanes) AS home", "explode(nodes) AS node")
+    named = members.join(connected_components(links), "node", "left")
+    grouped = materialize(named.withColumn("component", F.coalesce("component", "node")))
+    sizes = grouped.groupBy("cell", "component").count()
+    largest = sizes.groupBy("cell").agg(F.max_by("component", "count").alias("largest"))
+    outside = look_up(grouped, materialize(largest), ["cell"], "node").where("component != largest")
+    # A fixed count, or Spark would merge these small partitions and all their searches with them.
+    spread = outside.repartition(shuffle_partitions(trees.sparkSession), "cell", "home")
+    listed = spread.groupBy("cell", "home").agg(F.collect_list("node").alias("probes"))
+    return listed.select("cell", "home.*", "probes")
+
+
 def _with_group_minimum(prints: DataFrame, column: str, radius: int) -> DataFrame:
     """Add ``lowest``, the least value that the column has in each row's group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("first")))
-    components = connected_components(materialize(link_fingerprints(distinct, radius)))
+    components = connected_components(link_fingerprints(distinct, radius))
     named = distinct.join(components.toDF("fingerprint", "group"), "fingerprint", "left")
     groups = materialize(named.withColumn("group", F.coalesce("group", "fingerprint")))
     minima = materialize(groups.groupBy("group").agg(F.min("first").alias("lowest")))
