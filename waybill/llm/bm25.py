@@ -122,7 +122,8 @@ def search(
     size = asked.agg(F.sum(F.size("terms") + k)).first()[0] or 1
     dealt = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(ceil(size / block_terms))))
     wanted = dealt.select("block", F.explode("terms").alias("term")).distinct()
-    of_queries, of_terms = map(_store_by_block, (dealt, wanted.join(index.vocabulary, "term")))
+    of_queries = _store_by_block(dealt, "id")
+    of_terms = _store_by_block(wanted.join(index.vocabulary, "term"), "term")
 
     spark = queries.sparkSession
     of_hits = scratch_folder(spark)
@@ -175,10 +176,10 @@ def _invert(counted: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _store_by_block(rows: DataFrame) -> str:
+def _store_by_block(rows: DataFrame, spread_by: str) -> str:
     """Write a scratch folder with a subfolder per ``block``, so that a pass reads just its own."""
     folder = f"{scratch_folder(rows.sparkSession)}/blocks"
-    rows.repartition("block").write.partitionBy("block").parquet(folder)
+    rows.repartitionByRange("block", spread_by).write.partitionBy("block").parquet(folder)
     return folder
 
 

@@ -109,7 +109,7 @@ def match_templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per ``host`` and path ``shape`` of ``url``: its ``template``, ``purity`` and ``labelled``.
 
     Each segment takes its own branch, or else its node's wildcard. A path that finds neither has
-    the template of the last node that it reached. On a host that the tree lacks, all three are null.
+    the template of the last node that it reached. On an unknown host, all three are null.
     """
     url = F.col("url")
     shapes = urls.select(host_of(url).alias("host"), _shape_of(url).alias("shape")).distinct()
