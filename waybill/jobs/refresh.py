@@ -5,10 +5,12 @@ therefore completed by running it again, and nothing is logged twice.
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waybill.functions.times import DAY
+from waybill.functions.times import DAY, instant, utc_date
 from waybill.operators.alerts import current_alerts, unraised_alerts
 from waybill.operators.metrics import missing_metrics
 from waybill.operators.regions import performance_updates
@@ -32,23 +34,38 @@ from waybill.sources.store import Store
 ASSESSED_COLUMNS = (*VIOLATION_INPUTS, "status", "is_delayed", "created_at")
 
 
+class PendingState(NamedTuple):
+    """Shipments, with their date column, and risk scores that the store has yet to be given."""
+
+    shipments: DataFrame
+    risk: DataFrame
+
+    def shipments_since(self, start: datetime) -> DataFrame:
+        time, date = SHIPMENTS.dated_by
+        on_later_dates = self.shipments.where(F.col(date) >= utc_date(instant(start)))
+        return on_later_dates.where(F.col(time) > instant(start))
+
+
 def refresh(
     store: Store,
     as_of: datetime,
     look_back: timedelta = DAY,
     limits: BottleneckLimits = DEFAULT_LIMITS,
     since: datetime | None = None,
+    pending: PendingState | None = None,
 ) -> DataFrame:
     """Refresh once, and list each written row as ``finding``, ``subject``, ``label``, ``amount``.
 
     ``since`` is when messages began to arrive that no refresh has seen. Violations are looked for
     from then, so that a shipment cannot leave the look-back unjudged between two refreshes.
+    ``pending`` is judged in place of the stored shipments and risk.
 
     The recent shipments are read once, and the first three steps overlap. Alerts come last, because
     they read the refreshed snapshots.
     """
     start = min(since or as_of, as_of) - look_back
-    with cached(store.read_since(SHIPMENTS, start).select(*ASSESSED_COLUMNS)) as (recent, _):
+    shipments = pending.shipments_since(start) if pending else store.read_since(SHIPMENTS, start)
+    with cached(shipments.select(*ASSESSED_COLUMNS)) as (recent, _):
         warehouses, regions, violations = run_together(
             store.spark,
             [
@@ -57,7 +74,7 @@ def refresh(
                 lambda: log_violations(store, recent, as_of, as_of - start),
             ],
         )
-    alerts = raise_alerts(store, as_of, regions)
+    alerts = raise_alerts(store, as_of, regions, pending)
     findings = (
         warehouses.selectExpr("'warehouse'", "warehouse_id", "severity", "double(delay_rate)"),
         regions.selectExpr("'region'", "region", "trend", "double(on_time_rate)"),
@@ -100,11 +117,16 @@ def log_violations(
 
 
 def raise_alerts(
-    store: Store, as_of: datetime, assessed_regions: DataFrame | None = None
+    store: Store,
+    as_of: datetime,
+    assessed_regions: DataFrame | None = None,
+    pending: PendingState | None = None,
 ) -> DataFrame:
     """Log the alerts that are not open yet, and return the new rows."""
-    tables = map(store.read, (SHIPMENTS, WAREHOUSE_HEALTH, SHIPMENT_RISK))
-    current = current_alerts(*tables, assessed_regions)
+    shipments, risk = pending or map(store.read, (SHIPMENTS, SHIPMENT_RISK))
+    health = store.read(WAREHOUSE_HEALTH)
+    # Left as a union, each type of alert would search the log on its own.
+    current = materialize(current_alerts(shipments, health, risk, assessed_regions))
     return _append_any(store, ALERTS, unraised_alerts(current, store.read(ALERTS), as_of))
 
 

@@ -1,6 +1,7 @@
 """Picking, merging, matching and numbering rows by key."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from waybill.schemas import SEQUENCE_COLUMNS, TableSpec
 
 ID_LANES = 4096
 
+# The step that brought a version of a row and the one that replaced it. Null is no limit.
+VALIDITY = {"valid_from": "bigint", "valid_until": "bigint"}
+
 
 def key_hash(key: Sequence[str]) -> Column:
     """A hash to put in front of a key that Spark has to sort by.
@@ -58,22 +62,67 @@ def merge_by_key(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> Dat
 
     Where both rows have sequence numbers, those decide which came first and which last.
     """
+    return _merge(_side(stored, spec), _side(incoming, spec), spec)
+
+
+def accumulate(updates: DataFrame, spec: TableSpec) -> DataFrame:
+    """Merge each update of a sequenced table with the earlier ones of its key.
+
+    ``valid_from`` numbers the steps in which they come, with at most one per key in each step.
+    ``valid_until`` is added: the step of the key's next update, or null for its last.
+    """
+    from_first = [*spec.fixed, "first_seq"]
+    from_last = [name for name in spec.columns if name not in (*spec.key, *from_first)]
+    steps = Window.partitionBy(key_hash(spec.key), *spec.key).orderBy("valid_from")
+    so_far = steps.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min_by(F.struct(*from_first), F.struct("first_seq", "valid_from"))
+    last = F.max_by(F.struct(*from_last), F.struct("last_seq", "valid_from"))
+    ends = updates.select(
+        *spec.key,
+        "valid_from",
+        F.lead("valid_from").over(steps).alias("valid_until"),
+        first.over(so_far).alias("first"),
+        last.over(so_far).alias("last"),
+    )
+    return ends.select(*spec.key, *VALIDITY, "first.*", "last.*")
+
+
+def merge_versions(stored: DataFrame, accumulated: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every row that a table holds at some step of a series of upserts, from a single join."""
+    versioned = replace(spec, columns={**spec.columns, **VALIDITY})
+    # These change nothing. They pair with the stored rows to end them at their first update.
+    waits = accumulated.groupBy(*spec.key).agg(F.min("valid_from").alias("valid_until"))
+    incoming = stack(_side(accumulated, versioned), waits)
+    exists = "old._present OR new._present AS _present"
+    versions = _merge(_side(stored, spec), incoming, spec, *VALIDITY, exists)
+    return versions.where("_present").drop("_present")
+
+
+def valid_at(versions: DataFrame, step: int) -> DataFrame:
+    """The rows as they stand after the upserts up to and including ``step``."""
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= step)
+    lasting = F.isnull("valid_until") | (F.col("valid_until") > step)
+    return versions.where(begun & lasting).drop(*VALIDITY)
+
+
+def _side(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return spec.conform(rows).selectExpr("*", "true AS _present")
+
+
+def _merge(old: DataFrame, new: DataFrame, spec: TableSpec, *further: str) -> DataFrame:
     is_earlier, is_outdated = (
         f"(new.{name} < old.{name}) <=> true" if name in spec.columns else "false"
         for name in SEQUENCE_COLUMNS
     )
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return spec.conform(rows).selectExpr("*", "true AS _present").alias(name)
-
     def merged(name: str) -> str:
         if name in (*spec.fixed, "first_seq"):
             return f"if(old._present AND NOT {is_earlier}, old.{name}, new.{name}) AS {name}"
         return f"if(new._present AND NOT {is_outdated}, new.{name}, old.{name}) AS {name}"
 
     same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in spec.key))
-    pairs = side(stored, "old").join(side(incoming, "new"), same_key, "full")
-    return pairs.selectExpr(*map(merged, spec.columns))
+    pairs = old.alias("old").join(new.alias("new"), same_key, "full")
+    return pairs.selectExpr(*map(merged, spec.columns), *further)
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -50,25 +50,33 @@ def last_arrivals(events: DataFrame, order: str = "ingest_seq") -> DataFrame:
 
 
 def shipment_state(
-    events: DataFrame, order: str = "ingest_seq", columns: Sequence[str] = STATE_COLUMNS
+    events: DataFrame,
+    order: str = "ingest_seq",
+    columns: Sequence[str] = STATE_COLUMNS,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per shipment, as it stands after its events in arrival order.
 
     The last event sets the status, the actual hours and the delayed flag. Everything else stays
     as first reported. Asking for fewer ``columns`` reads and shuffles less, and any that the
-    shipments table lacks are taken from the last event.
+    shipments table lacks are taken from the last event. Events that differ in ``also_by`` give
+    separate rows.
     """
     flagged = identified(events).withColumn("is_delayed", delayed_by_hours())
     from_first = [name for name in (*SHIPMENTS.fixed, "first_seq") if name in columns]
-    return first_and_last(flagged.select(order, *columns), SHIPMENTS.key, order, from_first)
+    key = [*SHIPMENTS.key, *also_by]
+    return first_and_last(flagged.select(order, *columns, *also_by), key, order, from_first)
 
 
 def shipment_updates(
-    events: DataFrame, as_of: datetime | Column, order: str = "ingest_seq"
+    events: DataFrame,
+    as_of: datetime | Column,
+    order: str = "ingest_seq",
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows to upsert into the shipments table for a batch of events."""
     numbered = events.withColumns(dict.fromkeys(SEQUENCE_COLUMNS, F.col(order)))
-    state = shipment_state(numbered, order, (*STATE_COLUMNS, *SEQUENCE_COLUMNS))
+    state = shipment_state(numbered, order, (*STATE_COLUMNS, *SEQUENCE_COLUMNS), also_by)
     return state.withColumn("processed_at", instant(as_of))
 
 

@@ -48,8 +48,10 @@ def unlogged_violations(
     """New rows for the log: violators created within ``look_back``, or ever, that it lacks."""
     if look_back is not None:
         shipments = shipments.where(trailing("created_at", as_of, look_back))
-    logged = log.select("shipment_id").distinct()
-    fresh = find_violations(shipments).join(logged, "shipment_id", "left_anti")
+    found = find_violations(shipments)
+    # Narrowed first, so that a long log is neither aggregated nor broadcast whole.
+    logged = log.select("shipment_id").join(found, "shipment_id", "left_semi").distinct()
+    fresh = found.join(logged, "shipment_id", "left_anti")
     numbered = with_new_ids(fresh, log, "violation_id", ["shipment_id"])
     return SLA_VIOLATIONS.conform(numbered.withColumn("created_at", instant(as_of)))
 

@@ -1,6 +1,6 @@
 """Declared layouts of the feeds and tables. Nothing is ever read with an inferred schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -57,6 +57,10 @@ class TableSpec:
         extra = SEQUENCE_COLUMNS if self.sequenced else {}
         return replace(self, columns={**self.columns, **extra})
 
+    def narrowed(self, names: Sequence[str]) -> "TableSpec":
+        """The layout with only some columns, the key among them."""
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, in the declared order and types."""
         if self.sequenced and (absent := SEQUENCE_COLUMNS.keys() - rows.columns):
