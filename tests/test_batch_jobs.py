@@ -3,7 +3,9 @@ from functools import reduce
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import NOW, assert_same_rows, at, event, frame, records, run_sql, sql_of, values
 from waybill.jobs.event_log import archive_finished
 from waybill.jobs.refresh import refresh
@@ -239,3 +241,59 @@ def test_a_stopped_move_to_the_archive_is_completed_and_the_log_goes_on(spark, s
     store.log_events(frame(spark, EVENT_LOG, [event(7, "new", received_at=at(days=11))]))
     assert values(spark.read.parquet(archive), "ingest_seq") == [1, 2, 3]
     assert values(store.read(SHIPMENT_EVENTS), "ingest_seq") == [4, 5, 6, 7]
+
+
+def test_archiving_reads_a_large_log_four_times(spark, store, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    class CountingStore(FolderStore):
+        def read(self, spec):
+            return super().read(spec).where(counted.asNondeterministic()())
+
+    events = [event(1), event(2, status="delivered"), event(3, None), event(4, "under way")]
+    store.log_events(frame(spark, EVENT_LOG, events))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        archive_finished(CountingStore(spark, store.root), str(tmp_path / "archive"), at(days=10))
+    assert values(store.read(EVENT_LOG), "ingest_seq") == [4]
+    assert rows_read.value == 4 * len(events)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_archiving_takes_nulls_and_repeated_rows(spark, store, tmp_path, broadcast_bytes):
+    undated = event(1, status=None, event_timestamp=None)
+    moving = [undated, undated, event(2, status="delivered"), event(3, None)]
+    staying = [
+        event(4, received_at=None),
+        event(5, None, received_at=None),
+        event(6, None, received_at=at(days=3)),
+        event(7, "no status", status=None),
+        event(8, "3"),
+        event(8, "3"),
+    ]
+    store.log_events(frame(spark, EVENT_LOG, [*moving, *staying]))
+    archive = str(tmp_path / "archive")
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        for _ in range(2):
+            archive_finished(store, archive, at(days=10))
+            assert values(spark.read.parquet(archive), "ingest_seq") == [1, 1, 2, 3]
+            assert_same_rows(store.read(EVENT_LOG), frame(spark, EVENT_LOG, staying))
+
+
+def test_rows_archived_before_a_stop_leave_the_log_even_if_their_shipment_reports_again(
+    spark, store, tmp_path
+):
+    store.log_events(frame(spark, EVENT_LOG, [event(1, status="delivered")]))
+    archive, failing = str(tmp_path / "archive"), FailingStore(spark, store.root)
+    failing.broken = EVENT_LOG
+    with pytest.raises(OSError, match="stopped"):
+        archive_finished(failing, archive, at(days=10))
+
+    store.log_events(frame(spark, EVENT_LOG, [event(2, received_at=at(days=9))]))
+    archive_finished(store, archive, at(days=10))
+    assert values(spark.read.parquet(archive), "ingest_seq") == [1]
+    assert values(store.read(EVENT_LOG), "ingest_seq") == [2]

@@ -67,8 +67,12 @@ def archive_finished(
     events, archive = store.read(EVENT_LOG), DatedLog(store.spark, archive_path, EVENT_LOG)
     is_old = F.col("received_at") < instant(as_of - retention)
     is_finished = F.every(is_old) & F.bool_or(F.col("status") == "delivered")
-    finished = events.groupBy("shipment_id").agg(is_finished.alias("finished")).where("finished")
-    old = events.where(is_old)
-    moved = old.join(finished, "shipment_id", "left_semi")
-    archive.append_unseen(materialize(moved.unionByName(old.where("shipment_id IS NULL"))))
+    shipments = events.groupBy("shipment_id").agg(
+        F.bool_or(is_old).alias("has_old_events"), is_finished.alias("finished")
+    )
+    unfinished = shipments.where("has_old_events AND finished IS NOT TRUE")
+    held_back = materialize(unfinished.selectExpr("shipment_id AS held_id"))
+    # Events without a shipment match nothing. Their numbers spread them over the join's tasks.
+    is_held = "shipment_id IS NOT NULL AND coalesce(shipment_id, string(ingest_seq)) = held_id"
+    archive.append_unseen(events.where(is_old).join(held_back, F.expr(is_held), "left_anti"))
     store.replace(EVENT_LOG, archive.lacking(events))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import ColumnOrName
+from waybill.runtime.session import would_broadcast
 from waybill.schemas import SEQUENCE_COLUMNS, TableSpec
 
 ID_LANES = 4096
@@ -133,12 +134,15 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a cached batch whose key is not in ``stored``.
+    """The rows of a batch whose key is not in ``stored``.
 
     Spark cannot broadcast the left side of an anti join. Narrowing ``stored`` to the batch's keys
-    first means that a small batch scans the stored keys but does not shuffle them.
+    first means that a small batch scans the stored keys but does not shuffle them. A batch too
+    large to broadcast would shuffle them all the same, so it is read just once, for the anti join.
     """
-    known = join_on(stored.select(*key), batch.select(*key), key, "left_semi")
+    known, wanted = stored.select(*key), batch.select(*key)
+    if would_broadcast(wanted):
+        known = join_on(known, wanted, key, "left_semi")
     return join_on(batch, known, key, "left_anti")
 
 

@@ -7,7 +7,7 @@ import sys
 from collections.abc import Mapping
 
 from pyspark import SparkConf, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +33,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's planner takes the rows to be small enough to broadcast. Nothing is run."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's or package's code with the tasks that use it, so executors need no copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

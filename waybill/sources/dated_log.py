@@ -1,5 +1,7 @@
 """Plain Parquet with one folder per date, and logs of events in that form."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,15 @@ def by_date(rows: DataFrame, dating: Dating) -> DataFrameWriter:
     return dated.hint("rebalance", dating.date).write.partitionBy(dating.date)
 
 
-def date_folders(rows: DataFrame, dating: Dating) -> set[str]:
-    """The names of the folders that ``by_date`` would write the rows to."""
-    dates = rows.select(utc_date(dating.time).cast("string")).distinct().collect()
-    return {f"{dating.date}={date or NULL_FOLDER}" for (date,) in dates}
+def date_folders(rows: DataFrame, dating: Dating, lowest_of: str | None = None) -> dict[str, Any]:
+    """The names of the folders that ``by_date`` would write the rows to.
+
+    Each maps to the least value that its rows have in the column ``lowest_of``, or else to None.
+    """
+    lowest = F.min(lowest_of) if lowest_of else F.lit(None)
+    dates = rows.groupBy(utc_date(dating.time).alias("date")).agg(lowest.alias("lowest"))
+    found = dates.selectExpr("string(date)", "lowest").collect()
+    return {f"{dating.date}={date or NULL_FOLDER}": value for date, value in found}
 
 
 class DatedLog:
@@ -40,11 +47,18 @@ class DatedLog:
         """The table's columns and ``event_date``, the UTC date of the event time."""
         return self._scan([self.path] if self._dates() else [])
 
-    def on_dates_of(self, events: DataFrame) -> DataFrame:
-        """The part of the log in which copies of ``events`` would lie. No other is even listed."""
+    def on_dates_of(self, events: DataFrame, from_lowest: str | None = None) -> DataFrame:
+        """The part of the log in which copies of ``events`` would lie. No other is even listed.
+
+        If ``from_lowest`` names a column, the part starts at the events' lowest value of it.
+        """
         stored = self._dates()
-        shared = stored and stored & date_folders(events, BY_EVENT_DATE)
-        return self._scan([f"{self.path}/{folder}" for folder in shared])
+        wanted = date_folders(events, BY_EVENT_DATE, from_lowest) if stored else {}
+        part = self._scan([f"{self.path}/{folder}" for folder in stored & wanted.keys()])
+        if not from_lowest:
+            return part
+        lowest = min((value for value in wanted.values() if value is not None), default=None)
+        return part.where(F.col(from_lowest) >= F.lit(lowest))
 
     def append(self, events: DataFrame) -> None:
         by_date(self._spec.conform(events), BY_EVENT_DATE).mode("append").parquet(self.path)
@@ -54,8 +68,7 @@ class DatedLog:
         if not self._dates():
             return events
         # Parquet's statistics let this bound skip the files of all earlier batches.
-        first = events.agg(F.min("ingest_seq")).first()[0]
-        since = self.on_dates_of(events).where(F.col("ingest_seq") >= F.lit(first))
+        since = self.on_dates_of(events, from_lowest="ingest_seq")
         return unseen(events, since, ["ingest_seq", "received_at"])
 
     def append_unseen(self, events: DataFrame) -> None:
