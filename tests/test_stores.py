@@ -184,6 +184,29 @@ def test_events_are_not_logged_into_a_table_of_another_layout(spark, store):
         store.log_events(frame(spark, EVENT_LOG, [event(2)]))
 
 
+def test_only_a_batch_that_overlaps_the_log_is_joined_with_it(spark, tmp_path, capsys):
+    class ExplainingLog(DatedLog):
+        def append(self, events):
+            events.explain()
+            super().append(events)
+
+    log, joined = ExplainingLog(spark, str(tmp_path / "log"), EVENT_LOG), []
+    for batch in ([1, 2], [3, 4], [3, 4, 5]):
+        log.append_unseen(frame(spark, EVENT_LOG, [event(seq) for seq in batch]))
+        joined.append("Join" in capsys.readouterr().out)
+    assert joined == [False, False, True]
+    assert values(log.read(), "ingest_seq") == [1, 2, 3, 4, 5]
+
+
+def test_the_log_completes_a_batch_that_was_cut_short_and_skips_a_finished_one(spark, store):
+    batch = frame(spark, EVENT_LOG, [event(1), event(2, event_timestamp=None)])
+    store.log_events(batch.where("ingest_seq = 1"))
+    store.log_events(batch, "batch-0")
+    store.log_events(batch.where("raise_error('read again') IS NULL"), "batch-0")
+    assert values(store.read(EVENT_LOG), "ingest_seq") == [1, 2]
+    assert values(spark.read.parquet(*store.paths(EVENT_LOG)), "ingest_seq") == [1, 2]
+
+
 def test_a_mistyped_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table items"):
         read_table(spark, str(tmp_path), ITEMS)

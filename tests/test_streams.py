@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,6 +33,7 @@ from waybill.operators.routes import SUM_COLUMNS
 from waybill.plans import network_sql, streams, streams_sql
 from waybill.plans.base_sql import OVERRUN
 from waybill.schemas import SHIPMENT_EVENTS, SHIPMENT_MESSAGES, TableSpec
+from waybill.sources import folders
 from waybill.sources.feeds import Folder
 from waybill.sources.folders import FolderStore, read_table
 from waybill.streaming import consumers, firsts, ingest, overdue, replay, trackers
@@ -197,6 +199,32 @@ def test_the_drill_stops_after_the_log_and_resumes_from_the_saved_progress(
     assert_same_rows(windows, run_sql(awkward_tables, from_the_log))
 
 
+def test_a_batch_of_windows_finds_its_dates_once_and_rewrites_no_others(spark, store, monkeypatch):
+    date_folders = Mock(wraps=folders.date_folders)
+    monkeypatch.setattr(folders, "date_folders", date_folders)
+    write = ingest.window_writer(store, schemas.ROUTE_PERFORMANCE)
+    write(frame(spark, SHIPMENT_EVENTS, [event(1), event(2, event_timestamp=at(days=-1))]), "a")
+    earlier_date = store.paths(schemas.ROUTE_PERFORMANCE)[0]
+
+    write(frame(spark, SHIPMENT_EVENTS, [event(3), event(4, event_timestamp=at(days=1))]), "b")
+    assert date_folders.call_count == 1
+    assert earlier_date in store.paths(schemas.ROUTE_PERFORMANCE)
+    windows = values(store.read(schemas.ROUTE_PERFORMANCE), "window_start", "total_shipments")
+    assert windows == [(at(days=-1), 1), (NOW, 2), (at(days=1), 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_later_batches_of_the_ingest_take_nulls_and_repeated_rows(spark, store, broadcast_bytes):
+    inbox = Inbox(store, SHIPMENT_MESSAGES)
+    twice = message(3, status="delayed", timestamp=NOW)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        inbox.run(ingest.run_ingest, message(1, status="delivered", timestamp=NOW))
+        inbox.run(ingest.run_ingest, message(2, "undated", status="delivered", region="north"))
+        inbox.run(ingest.run_ingest, twice, twice, message(4, None), raw_message(5, None))
+    assert values(ingest.reconcile(store)) == [(None, 3, 2, 1, 1, 3), ("north", 1, 0, 1, 0, 0)]
+    assert values(store.read(schemas.QUARANTINE), "message_seq") == [4, 5]
+
+
 def test_the_ingest_writes_nothing_for_an_empty_batch(store):
     def tables() -> set[str]:
         return {path.name for path in Path(store.root).iterdir()} - {"_checkpoints"}

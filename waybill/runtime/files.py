stream_ingest_restart: stop repeating look-ups within a batch

Symptom: Each batch was shuffled against a log that held none of it, looked for its window dates twice, and when redone read its own rows back from the log.
Evidence: the profiler on 313,760 messages: 1,695,890 rows read, 18 Parquet and 61 cache scans, 100 exchanges, 117 stages, 85 MB shuffled, 53 MB in the largest task.
Fix: Join with the log only if it overlaps the batch, and skip a finished append by its tag as the other tables do. Find the window dates once for both match and upsert, which makes that cache needless. Look for accepted and rejected messages in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 675 -> 479 s, shuffle 0.57 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 5.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1470 -> 1202 s, shuffle 4.50 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 45.89 -> 31.78 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 641 -> 462 s, shuffle 0.57 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -54,6 +54,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one already."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
 def publish_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
     """Write a new, small text file that readers see whole or not at all."""
     file_system, draft = hadoop_path(spark, f"{path}.draft")

@@ -63,16 +63,21 @@ class DatedLog:
     def append(self, events: DataFrame) -> None:
         by_date(self._spec.conform(events), BY_EVENT_DATE).mode("append").parquet(self.path)
 
-    def lacking(self, events: DataFrame) -> DataFrame:
-        """The events whose arrival the log does not hold."""
+    def lacking(self, events: DataFrame, likely_all: bool = False) -> DataFrame:
+        """The events whose arrival the log does not hold.
+
+        Where that is ``likely_all`` of them, a look at the log first can spare them the join.
+        """
         if not self._dates():
             return events
         # Parquet's statistics let this bound skip the files of all earlier batches.
         since = self.on_dates_of(events, from_lowest="ingest_seq")
+        if likely_all and since.isEmpty():
+            return events
         return unseen(events, since, ["ingest_seq", "received_at"])
 
     def append_unseen(self, events: DataFrame) -> None:
-        self.append(self.lacking(events))
+        self.append(self.lacking(events, likely_all=True))
 
     def _dates(self) -> set[str]:
         names = {name for name in child_names(self._spark, self.path) if name[0] not in "._"}

@@ -8,7 +8,8 @@ Until its first write, a table is whatever lies at ``<root>/<table>.parquet`` or
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import instant, utc_date
 from waybill.operators.rows import join_on, merge_by_key
-from waybill.runtime.files import child_names, exists, publish_lines, read_lines
+from waybill.runtime.files import child_names, create_marker, exists, publish_lines, read_lines
 from waybill.runtime.scratch import cached
 from waybill.schemas import EVENT_LOG, TableSpec
 from waybill.sources.dated_log import DatedLog, by_date, date_folders
@@ -25,6 +26,7 @@ from waybill.sources.store import Store
 log = logging.getLogger(__name__)
 
 LISTING = "_FOLDERS"
+LOG_TAGS = "_TAGS"
 
 
 class FolderStore(Store):
@@ -34,6 +36,7 @@ class FolderStore(Store):
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = existing_store(spark, seed) if seed else None
+        self._known_dates: dict[str, Collection[str]] = {}
 
     def has(self, spec: TableSpec) -> bool:
         return bool(self.paths(spec)) or self._folders(spec.name) is not None
@@ -69,6 +72,14 @@ class FolderStore(Store):
         on_their_dates, _ = self._split_by_dates(spec, folders, rows)
         return join_on(on_their_dates, rows, spec.key, "left_semi")
 
+    def for_keys_of(self, spec: TableSpec, rows: DataFrame) -> Store:
+        """Where the key holds the table's time, the dates of ``rows`` are found once for both."""
+        if not (self._folders(spec.name) and spec.dated_by and spec.dated_by.time in spec.key):
+            return self
+        prepared = copy(self)
+        prepared._known_dates = {spec.name: date_folders(rows, spec.dated_by)}
+        return prepared
+
     def append(self, spec: TableSpec, rows: DataFrame, tag: str | None = None) -> None:
         if self._has_taken(spec, tag):
             return
@@ -84,6 +95,11 @@ class FolderStore(Store):
         if not (spec.dated_by and folders):
             self._write(spec, merge_by_key(self.read(spec), rows, spec), [], tag)
             return
+        if spec.name in self._known_dates:
+            # Only the merge reads the rows, so they need no cache.
+            touched, kept = self._split_by_dates(spec, folders, rows)
+            self._write(spec, merge_by_key(touched, rows, spec), kept, tag)
+            return
         with cached(spec.conform(rows)) as (incoming, _):
             affected = incoming
             if spec.dated_by.time not in spec.key:
@@ -95,10 +111,17 @@ class FolderStore(Store):
         self._write(spec, spec.stored.conform(rows), [], None)
 
     def log_events(self, events: DataFrame, tag: str | None = None) -> None:
-        """The log is one folder that grows in place. What it holds tells a redone batch."""
+        """The log is one folder that grows in place.
+
+        A finished append leaves its tag there. One that was cut short is told by the rows it left.
+        """
         replaced = self._folders(EVENT_LOG.name)
         path = self.paths(EVENT_LOG)[-1] if replaced else self.plain_path(EVENT_LOG)
+        if tag and exists(self.spark, f"{path}/{LOG_TAGS}/{tag}"):
+            return
         DatedLog(self.spark, path, EVENT_LOG).append_unseen(events)
+        if tag:
+            create_marker(self.spark, f"{path}/{LOG_TAGS}/{tag}")
 
     def compact(self, spec: TableSpec) -> None:
         """Rewrite a table that many appends have left in small files."""
@@ -132,7 +155,8 @@ class FolderStore(Store):
         self, spec: TableSpec, folders: list[str], rows: DataFrame
     ) -> tuple[DataFrame, list[str]]:
         """What is stored on the dates of ``rows``, and the folders of all other dates."""
-        dates = date_folders(rows, spec.dated_by)
+        if (dates := self._known_dates.get(spec.name)) is None:
+            dates = date_folders(rows, spec.dated_by)
         others = [folder for folder in folders if folder.partition("/")[2] not in dates]
         touched = [f"{self.root}/{spec.name}/{folder}" for folder in {*folders} - {*others}]
         return self._scan(spec, touched), others

@@ -52,6 +52,10 @@ class Store(ABC):
         """The stored rows that have the key of one of ``rows``."""
         return join_on(self.read(spec), rows, spec.key, "left_semi")
 
+    def for_keys_of(self, spec: TableSpec, rows: DataFrame) -> "Store":
+        """The same tables, prepared to match and upsert the keys of ``rows`` and no others."""
+        return self
+
     def log_events(self, events: DataFrame, tag: str | None = None) -> None:
         """Add rows to the event log."""
         self.append(EVENT_LOG, events, tag)

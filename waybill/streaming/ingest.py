@@ -67,7 +67,8 @@ def window_writer(store: Store, spec: TableSpec) -> BatchWriter:
 
     def write(events: DataFrame, tag: str) -> None:
         windows = route_windows(events)
-        store.upsert(spec, add_windows(store.read_matching(spec, windows), windows), tag)
+        tables = store.for_keys_of(spec, windows)
+        tables.upsert(spec, add_windows(tables.read_matching(spec, windows), windows), tag)
 
     return write
 
@@ -76,14 +77,13 @@ def with_quarantine(store: Store, *writers: BatchWriter) -> BatchWriter:
     """A writer of checked messages: rejected ones go to the quarantine, the rest to ``writers``."""
 
     def quarantine(rejected: DataFrame, tag: str) -> None:
-        if not rejected.isEmpty():
-            store.append(QUARANTINE, rejected, tag)
+        store.append(QUARANTINE, rejected, tag)
 
     def write(checked: DataFrame, tag: str) -> None:
-        accepted = checked.where("accepted")
-        steps = [partial(quarantine, checked.where("NOT accepted"), tag)]
-        if not accepted.isEmpty():
-            steps += [partial(writer, accepted, tag) for writer in writers]
+        any_fit, any_unfit = checked.selectExpr("any(accepted)", "any(NOT accepted)").first()
+        steps = [partial(quarantine, checked.where("NOT accepted"), tag)] if any_unfit else []
+        if any_fit:
+            steps += [partial(writer, checked.where("accepted"), tag) for writer in writers]
         run_together(store.spark, steps)
 
     return write
