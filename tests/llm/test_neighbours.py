@@ -1,11 +1,13 @@
 from collections import defaultdict
-from itertools import product
+from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import table, with_clashes
+from waybill.llm.distributed.top_k import hit_lists
 from waybill.llm.kernels.hilbert import hilbert_keys
 from waybill.llm.kernels.vectors import TILE_ROWS, best_in_tiles
 from waybill.llm.kernels.windows import Windows
@@ -83,6 +85,35 @@ def test_a_query_meets_only_its_tiles():
     assert row.tolist() == scores.tolist() == list(range(2 * TILE_ROWS - 3, 2 * TILE_ROWS + 2))
 
 
+def test_one_wide_window_does_not_make_all_queries_rank_the_whole_block(monkeypatch):
+    random = np.random.default_rng(3)
+    queries, vectors = random.normal(size=(10, 8)), random.normal(size=(64 * TILE_ROWS, 8))
+    wanted = random.random((10, 64)) < 0.2
+    wanted[0] = True
+    monkeypatch.setattr(np, "partition", Mock(wraps=np.partition))
+    best_in_tiles(queries, vectors, 3, wanted)
+    ranked = sum(call.args[0].size for call in np.partition.call_args_list)
+    assert 0 < ranked <= wanted.size + len(queries) * 3 * TILE_ROWS
+
+
+@pytest.mark.parametrize("k", [1, 5, 400])
+@pytest.mark.parametrize("distinct", [1, 12, 5000])
+def test_the_best_in_tiles_are_exactly_those_of_a_scan_even_among_copies(k, distinct):
+    random = np.random.default_rng(4)
+    ids = random.permutation(9 * TILE_ROWS + 3)
+    vectors = random.normal(size=(distinct, 40))[random.integers(distinct, size=len(ids))]
+    queries, wanted = random.normal(size=(6, 40)), random.random((6, 10)) < 0.7
+    wanted[0], wanted[1] = np.arange(10) == 9, False
+    query, row, scores = best_in_tiles(queries, vectors, k, wanted)
+    lists = hit_lists(query, ids[row], scores, k).to_pydict()
+
+    assert lists["query_id"] == [0, 2, 3, 4, 5]
+    for number, hits in zip(lists["query_id"], lists["hits"]):
+        met = [n for n in range(len(ids)) if wanted[number, n // TILE_ROWS]]
+        scan = sorted((-[*accumulate(queries[number] * vectors[n])][-1], ids[n]) for n in met)
+        assert [(hit["negated_score"], hit["id"]) for hit in hits] == scan[:k]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_lower_ids(spark, either_join):
     usable = [(1, [1, 0]), (2, [1, 0]), (3, [1, 0]), (4, [5, 1]), (4, [5, 1]), (5, [-1, 0])]
     nan, inf = float("nan"), float("inf")

embedding_neighbours: rank and rescore candidates with less work

Symptom: Scoring queries against blocks of vectors was the costliest stage, and it grows with queries times vectors.
Evidence: the profiler on 51,282 vectors: that stage took 11 task s, only 2 of them in the JVM; a GB took 610 Python, 931 JVM and 41 GC seconds. A profile put most Python time in picking the best pairs from rows padded to the widest window, not in the products.
Fix: Drop the tiles that k other tiles beat before ranking, and sum the exact scores along whole rows in bounded chunks. Windows, candidates and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 372 -> 313 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 6226 -> 1250 s, shuffle 6.64 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 92 -> 13 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 348 -> 305 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,6 +1,7 @@
 """Curve keys and exact inner products for blocks of vectors."""
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ KEY_BITS = 56
 MAX_CURVES = 64
 # So many consecutive vectors of a curve are scored for a query all together or not at all.
 TILE_ROWS = 32
+# This bounds the memory of exact scoring, however many pairs tie.
+TERMS_PER_SUM = 1 << 14
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -65,35 +68,63 @@ def best_pairs(queries: np.ndarray, vectors: np.ndarray, k: int) -> Pairs:
 
 def best_in_tiles(queries: np.ndarray, vectors: np.ndarray, k: int, wanted: np.ndarray) -> Pairs:
     """Like ``best_pairs``, but a query meets only the tiles that its row of ``wanted`` flags."""
-    taken = np.zeros(len(queries), np.intp)
-    tiles = np.zeros((len(queries), wanted.sum(1).max()), np.intp)
-    rough = np.full((*tiles.shape, TILE_ROWS), -np.inf)
-    for tile in np.flatnonzero(wanted.any(0)):
-        asking, members = np.flatnonzero(wanted[:, tile]), vectors[tile * TILE_ROWS :][:TILE_ROWS]
-        rough[asking, taken[asking], : len(members)] = queries[asking] @ members.T
-        tiles[asking, taken[asking]] = tile
-        taken[asking] += 1
-    query, column = _shortlist(rough.reshape(len(queries), -1), _rounding(queries, vectors), k)
+    rounding = _rounding(queries, vectors)
+    query, tile, rough = _contending_tiles(queries, vectors, k, wanted, rounding)
+    taken = np.bincount(query, minlength=len(queries))
+    in_use = np.arange(taken.max()) < taken[:, None]
+    tiles, rough = _padded(tile, in_use, 0), _padded(rough, in_use, -np.inf)
+    query, column = _shortlist(rough.reshape(len(queries), -1), rounding, k)
     row = tiles[query, column // TILE_ROWS] * TILE_ROWS + column % TILE_ROWS
     filled = (column // TILE_ROWS < taken[query]) & (row < len(vectors))
     return _rescored(queries, vectors, query[filled], row[filled])
 
 
+def _contending_tiles(queries, vectors, k: int, wanted: np.ndarray, rounding: np.ndarray) -> Pairs:
+    """In order of query, the wanted tiles that may hold one of its best pairs, and their products.
+
+    If ``k`` tiles each hold a better pair than all those of another, that one is out.
+    """
+    query, tile = np.nonzero(wanted)
+    rough = np.full((len(query), TILE_ROWS), -np.inf)
+    by_tile = np.argsort(tile)
+    numbers, starts = np.unique(tile[by_tile], return_index=True)
+    for number, visits in zip(numbers, np.split(by_tile, starts[1:])):
+        members = vectors[number * TILE_ROWS :][:TILE_ROWS]
+        rough[visits, : len(members)] = queries[query[visits]] @ members.T
+    peaks = np.full(wanted.shape, -np.inf)
+    peaks[query, tile] = rough.max(1)
+    beaten = peaks[query, tile] < (_kth_best(peaks, k) - rounding)[query]
+    return query[~beaten], tile[~beaten], rough[~beaten]
+
+
+def _padded(values: np.ndarray, in_use: np.ndarray, padding: float) -> np.ndarray:
+    table = np.full((*in_use.shape, *values.shape[1:]), padding, values.dtype)
+    table[in_use] = values
+    return table
+
+
 def _rounding(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Per query, how far a matrix product may be off."""
     return 4 * queries.shape[1] * np.finfo(float).eps * (abs(queries) @ abs(vectors).max(0))
 
 
 def _shortlist(rough: np.ndarray, rounding: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    place = max(rough.shape[1] - k, 0)
-    cutoff = np.partition(rough, place, axis=1)[:, place]
-    return np.nonzero(rough >= (cutoff - rounding)[:, None])
+    listed = rough >= (_kth_best(rough, k) - rounding)[:, None]
+    return np.divmod(np.flatnonzero(listed), listed.shape[1])
+
+
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    place = max(scores.shape[1] - k, 0)
+    return np.partition(scores, place, axis=1)[:, place]
 
 
 def _rescored(queries, vectors, query: np.ndarray, row: np.ndarray) -> Pairs:
     scores = np.zeros(len(query))
-    for of_queries, of_vectors in zip(queries.T, vectors.T):
-        scores += of_queries[query] * of_vectors[row]
+    at_once = ceil(TERMS_PER_SUM / queries.shape[1])
+    for start in range(0, len(query), at_once):
+        some = slice(start, start + at_once)
+        # Unlike a plain sum, a running sum keeps the order of its terms.
+        scores[some] += (queries[query[some]] * vectors[row[some]]).cumsum(1)[:, -1]
     return query, row, scores
 
 
